@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.tables import EXTRACTS
+from tillhouse.sources.inputs import EXTRACTS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -1,4 +1,4 @@
-"""The analyses, run on a folder of extracts."""
+"""The analyses, run on the tables at `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tillhouse.analytics import products, sketches, trends
 from tillhouse.analytics.rules import association_rules
 from tillhouse.reports.model import sales_with
 from tillhouse.schemas import BRANCH, CUSTOMER, DAY, PRODUCT
-from tillhouse.sources.tables import read_extract, read_normalised
+from tillhouse.sources.inputs import read_normalised, read_table
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
@@ -44,7 +44,7 @@ def margin_bridge_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_profile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities, customer groups, product lines and payment methods go together."""
-    return association_rules(read_extract(spark, data_dir, "sales_data"))
+    return association_rules(read_table(spark, data_dir, "sales_data"))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least one in two hundred stored sales."""
-    return sketches.heavy_hitters(read_extract(spark, data_dir, "nds_sales"))
+    return sketches.heavy_hitters(read_table(spark, data_dir, "nds_sales"))

@@ -1,15 +1,18 @@
 """Revenue over time, per store and for the whole chain.
 
 The functions take sales that carry `full_date`. They sum per store and day or month first, so their
-windows hold a row per calendar day or per store, however many sales there are.
+windows and lists hold at most a row per calendar day, however many sales there are.
 """
 
+from statistics import fmean
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.literals import array_of
 from tillhouse.schemas import MONEY_SUM
 from tillhouse.sources.scratch import materialise
 
@@ -69,28 +72,40 @@ def trailing_revenue(sales: DataFrame) -> DataFrame:
 def same_store_index(sales: DataFrame, iterations: int = INDEX_ITERATIONS) -> DataFrame:
     """A daily revenue index, averaging 1, that stores opening, pausing and closing do not move.
 
-    A store's revenue on a day is taken to be its size times the day's index, and the two are fitted in
-    turns. Both steps are linear in the index, so scaling it to a mean of 1 once, at the end, gives the same
-    as scaling it after every iteration.
+    A store's revenue on a day is taken to be its size times the day's index, and the two are fitted in turns.
+    The indexes are the model, one number per calendar day. An iteration is one pass over the stores.
     """
-    store, day = Window.partitionBy("branch_id"), Window.partitionBy("full_date")
-    cells = (
-        _dated(sales)
-        .where(F.col("total") > 0)
-        .groupBy("branch_id", "full_date")
-        .agg(F.sum("total").alias("revenue"), F.lit(1.0).alias("day_index"))
+    cells = materialise(
+        _dated(sales).where(F.col("total") > 0).groupBy("branch_id", "full_date").agg(F.sum("total").alias("revenue"))
     )
-    for _ in range(iterations):
-        cells = cells.withColumn("size", ratio(F.sum("revenue").over(store), F.sum("day_index").over(store)))
-        cells = cells.withColumn("day_index", ratio(F.sum("revenue").over(day), F.sum("size").over(day)))
-    days = materialise(
-        cells.groupBy("full_date").agg(
-            F.count("*").alias("store_count"),
-            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-            F.max("day_index").alias("day_index"),
-        )
+    days = cells.groupBy("full_date").agg(
+        F.count("*").alias("store_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")
     )
-    return days.withColumn("day_index", F.col("day_index") / days.select(F.avg("day_index")).scalar())
+    calendar = sorted(days.select(F.unix_date("full_date"), F.col("revenue").cast("double")).collect())
+    day_numbers = cells.sparkSession.range(1).select(F.posexplode(array_of([day for day, _ in calendar], "int")))
+    day_numbers = day_numbers.select(F.date_from_unix_date("col").alias("full_date"), F.col("pos").alias("day"))
+    stores = materialise(
+        cells.join(day_numbers, "full_date")
+        .groupBy("branch_id")
+        .agg(F.sum("revenue").cast("double").alias("revenue"), F.collect_list("day").alias("days"))
+    )
+
+    indexes = [1.0] * len(calendar)
+    for _ in range(iterations if calendar else 0):
+        sizes = _trading_size_by_day(stores, indexes)
+        indexes = [revenue / sizes[day] for day, (_, revenue) in enumerate(calendar)]
+        mean = fmean(indexes)
+        indexes = [index / mean for index in indexes]
+    day_index = F.get(array_of(indexes, "double"), "day")
+    return days.join(day_numbers, "full_date").select(*days.columns, day_index.alias("day_index"))
+
+
+def _trading_size_by_day(stores: DataFrame, indexes: list[float]) -> dict[int, float]:
+    """For each day, the summed sizes that the given indexes imply for the stores trading on it."""
+    index_of_day = array_of(indexes, "double")
+    size = F.col("revenue") / F.aggregate("days", F.lit(0.0), lambda total, day: total + F.get(index_of_day, day))
+    trading = stores.withColumn("size", size).select(F.explode("days").alias("day"), "size")
+    return dict(trading.groupBy("day").sum("size").collect())
 
 
 def _dated(sales: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The audits, run on a folder of extracts."""
+"""The audits, run on the tables at `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tillhouse.audits.spellings import conform_cities
 from tillhouse.operators.joins import union_all
 from tillhouse.reports.model import sales_with
 from tillhouse.schemas import BRANCH, DAY, PRODUCT
-from tillhouse.sources.tables import Extracts, read_extract, read_normalised
+from tillhouse.sources.inputs import open_tables, read_normalised, read_table
 from tillhouse.sources.warehouse import scratch_warehouse
 
 _UNENFORCED_KEYS = {"sales_raw": "invoice_id", "nds_sales": "invoice_id", "nds_dates": "full_date"}
@@ -18,8 +18,9 @@ _UNENFORCED_KEYS = {"sales_raw": "invoice_id", "nds_sales": "invoice_id", "nds_d
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated key values of raw records, stored sales and dates."""
+    tables = open_tables(spark, data_dir)
     return union_all(
-        keys.repeated_keys(read_extract(spark, data_dir, name), key).select(F.lit(name).alias("table_name"), "*")
+        keys.repeated_keys(tables.read(name), key).select(F.lit(name).alias("table_name"), "*")
         for name, key in _UNENFORCED_KEYS.items()
     )
 
@@ -31,23 +32,24 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sales that lookups in the stored dimensions would silently drop."""
-    return keys.failed_lookups(read_extract(spark, data_dir, "sales_data"), read_normalised(spark, data_dir))
+    tables = read_normalised(spark, data_dir)
+    return keys.failed_lookups(tables.source.read("sales_data"), tables)
 
 
 def narrowing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged values that will not fit the narrower columns of the later layers."""
-    return layers.values_that_will_not_fit(read_extract(spark, data_dir, "sales_data"))
+    return layers.values_that_will_not_fit(read_table(spark, data_dir, "sales_data"))
 
 
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far rounding to cents moves each store's monthly revenue."""
-    return layers.drift_by_store_month(read_extract(spark, data_dir, "sales_data"))
+    return layers.drift_by_store_month(read_table(spark, data_dir, "sales_data"))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the invoices that staging and stored sales lack, repeat, disagree or agree on."""
-    stored = sales_with(read_normalised(spark, data_dir), DAY, how="left")
-    return layers.reconcile(read_extract(spark, data_dir, "sales_data"), stored)
+    tables = read_normalised(spark, data_dir)
+    return layers.reconcile(tables.source.read("sales_data"), sales_with(tables, DAY, how="left"))
 
 
 def amount_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def amount_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_swapped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored sales with exchanged income and margin put right; returns the repaired rows."""
     with scratch_warehouse(spark).draft() as draft:
-        repaired = amounts.repair_measures(draft, read_extract(spark, data_dir, "nds_sales"))
+        repaired = amounts.repair_measures(draft, read_table(spark, data_dir, "nds_sales"))
     return repaired.select("invoice_id", "date_id", "gross_margin_percentage", "gross_income")
 
 
@@ -69,26 +71,26 @@ def outlier_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that seem to have been rung up twice under different invoice ids."""
-    return repeats.double_charges(read_extract(spark, data_dir, "sales_data"))
+    return repeats.double_charges(read_table(spark, data_dir, "sales_data"))
 
 
 def reissued_invoice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice ids in the till feed that are one sale, reissued and corrected any number of times."""
-    return repeats.reissue_groups(read_extract(spark, data_dir, "till_feed"))
+    return repeats.reissue_groups(read_table(spark, data_dir, "till_feed"))
 
 
 def known_invoice_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed's invoice ids against a stored summary of all staged and stored ones."""
-    extracts = Extracts(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     warehouse = scratch_warehouse(spark)
     with warehouse.draft() as draft:
-        repeats.summarise_known_invoices(draft, extracts.read("sales_data"), extracts.read("nds_sales"))
-    return repeats.screen_invoices(warehouse.snapshot(), extracts.read("till_feed"))
+        repeats.summarise_known_invoices(draft, tables.read("sales_data"), tables.read("nds_sales"))
+    return repeats.screen_invoices(warehouse.snapshot(), tables.read("till_feed"))
 
 
 def conform_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map variant and misspelt city names in staging to one spelling each."""
-    return conform_cities(read_extract(spark, data_dir, "sales_data"))
+    return conform_cities(read_table(spark, data_dir, "sales_data"))
 
 
 def branch_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +101,4 @@ def branch_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of one in a hundred staged invoices of every store, and at least five."""
-    return draw_sample(read_extract(spark, data_dir, "sales_data"))
+    return draw_sample(read_table(spark, data_dir, "sales_data"))

@@ -1,11 +1,14 @@
-"""What a field of a raw sales record may look like, and the value it stands for."""
+"""What a field of a raw sales record may look like, and the value it stands for.
+
+The rules are written as SQL text. A record has 17 fields, and building their checks operator by operator
+would take thousands of calls into the JVM.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import all_of, any_of, names_where
 from tillhouse.functions.dates import date_parts
 from tillhouse.schemas import RECORD_FIELDS, STAGING
 
@@ -33,75 +36,93 @@ MISSING_MARKERS = (
 )
 
 # Accepted spellings of the fields that are not free text: month/day/year, hour:minute, plain numbers.
-DATE_FORMAT = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
-TIME_FORMAT = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
-QUANTITY_FORMAT = r"-?[0-9]{1,9}"
+DATE_FORMAT = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+TIME_FORMAT = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
+QUANTITY_FORMAT = "-?[0-9]{1,9}"
 NUMBER_FORMAT = r"-?[0-9]{1,20}(?:\.[0-9]{1,18})?"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+_FORMATS = {"sale_date": DATE_FORMAT, "sale_time": TIME_FORMAT, "quantity": QUANTITY_FORMAT}
+
 
 def is_missing(column: str) -> Column:
     """Whether the raw text is null or exactly a missing marker."""
-    return F.isnull(column) | F.col(column).isin(*MISSING_MARKERS)
+    return F.expr(_missing(column))
+
 
+def unless_missing(column: str) -> Column:
+    """The raw text under its own name, or null where it is missing."""
+    return F.expr(f"if({_missing(column)}, NULL, {column}) AS {column}")
 
-def is_well_formed(field: str, column: str | None = None) -> Column:
-    """Whether raw text that is present has the form `field` asks for. Nothing is trimmed.
+
+def is_malformed(field: str, column: str | None = None) -> Column:
+    """Whether raw text is present but lacks the form that `field` asks for. Nothing is trimmed.
 
     The text is read from `column`, by default the one named like the field.
     """
-    column = column or field
-    if field in STAGING.widths:
-        return F.length(column) <= STAGING.widths[field]
-    if field == "sale_date":
-        is_real_day = F.year(_date(column)).between(FIRST_YEAR, LAST_YEAR).eqNullSafe(True)
-        return _matches(column, DATE_FORMAT) & is_real_day
-    if field == "sale_time":
-        return _matches(column, TIME_FORMAT)
-    return _matches(column, QUANTITY_FORMAT if field == "quantity" else NUMBER_FORMAT)
+    return F.expr(_malformed(field, column or field))
 
 
-def is_malformed(field: str, column: str | None = None) -> Column:
-    """Whether the raw text is present but cannot be staged as `field`."""
-    return ~is_missing(column or field) & ~is_well_formed(field, column)
+def any_missing() -> Column:
+    """Whether some field of the record is missing."""
+    return F.expr(" OR ".join(map(_missing, RECORD_FIELDS)))
 
 
 def all_well_formed() -> Column:
     """Whether a record without missing fields can be staged."""
-    return all_of(is_well_formed(field) for field in RECORD_FIELDS)
+    return F.expr(" AND ".join(_well_formed(field, field) for field in RECORD_FIELDS))
 
 
-def any_missing() -> Column:
-    """Whether some field of the record is missing."""
-    return any_of(is_missing(field) for field in RECORD_FIELDS)
+def missing_fields() -> Column:
+    """The names of the record's missing fields, in record order and separated by commas."""
+    return _fields_where(_missing)
 
 
-def fields_where(test: Callable[[str], Column]) -> Column:
-    """The names of the fields for which `test` holds, in record order and separated by commas."""
-    return names_where({field: test(field) for field in RECORD_FIELDS})
+def malformed_fields() -> Column:
+    """The names of the record's malformed fields, in record order and separated by commas."""
+    return _fields_where(lambda field: _malformed(field, field))
 
 
 def typed(field: str) -> Column:
-    """The value of a well-formed raw field in its staging type. No text makes it raise."""
+    """The value of a well-formed raw field in its staging type, under the field's name. No text makes it raise."""
     if field == "sale_date":
-        return _date(field)
-    if field == "sale_time":
-        hour, minute = F.substring_index(field, ":", 1), F.substring_index(field, ":", -1)
-        return F.concat(F.lpad(hour, 2, "0"), F.lit(":"), F.lpad(minute, 2, "0"), F.lit(":00"))
-    return F.col(field).try_cast(STAGING.schema[field].dataType)
+        value = _date(field)
+    elif field == "sale_time":
+        hour, minute = (f"lpad(substring_index({field}, ':', {side}), 2, '0')" for side in (1, -1))
+        value = f"concat({hour}, ':', {minute}, ':00')"
+    else:
+        value = f"try_cast({field} AS {STAGING.schema[field].dataType.simpleString()})"
+    return F.expr(f"{value} AS {field}")
 
 
 def staging_columns() -> list[Column]:
     """The columns of the staging table, computed from a well-formed raw record."""
-    values = {field: typed(field) for field in RECORD_FIELDS}
-    values |= date_parts(values["sale_date"])
-    return [values[name].alias(name) for name in STAGING.columns]
+    parts = date_parts(F.expr(_date("sale_date")))
+    return [parts[name].alias(name) if name in parts else typed(name) for name in STAGING.columns]
+
+
+def _missing(column: str) -> str:
+    return f"({column} IS NULL OR {column} IN {MISSING_MARKERS})"
+
+
+def _malformed(field: str, column: str) -> str:
+    return f"NOT {_missing(column)} AND NOT ({_well_formed(field, column)})"
+
+
+def _well_formed(field: str, column: str) -> str:
+    if field in STAGING.widths:
+        return f"length({column}) <= {STAGING.widths[field]}"
+    has_format = rf"{column} RLIKE r'\A{_FORMATS.get(field, NUMBER_FORMAT)}\z'"
+    if field == "sale_date":
+        return f"{has_format} AND (year({_date(column)}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}) IS TRUE"
+    return has_format
 
 
-def _date(column: str) -> Column:
-    year, month_and_day = F.substring_index(column, "/", -1), F.substring_index(column, "/", 2)
-    return F.concat(year, F.lit("-"), F.replace(month_and_day, F.lit("/"), F.lit("-"))).try_cast("date")
+def _date(column: str) -> str:
+    year, month_and_day = f"substring_index({column}, '/', -1)", f"substring_index({column}, '/', 2)"
+    return f"try_cast(concat({year}, '-', replace({month_and_day}, '/', '-')) AS DATE)"
 
 
-def _matches(column: str, pattern: str) -> Column:
-    return F.col(column).rlike(rf"\A{pattern}\z")
+def _fields_where(condition: Callable[[str], str]) -> Column:
+    names = ", ".join(f"if({condition(field)}, '{field}', NULL)" for field in RECORD_FIELDS)
+    return F.expr(f"concat_ws(',', {names})")

@@ -42,8 +42,7 @@ def movements(arrivals: DataFrame, ledger: DataFrame | None, pick: Pick = LATEST
     """
     versions = arrivals.where(F.isnotnull("invoice_id")).withColumn("sign", F.lit(0))
     if ledger is not None:
-        invoices = versions.select("invoice_id").distinct()
-        versions = union_all([versions, lookup(ledger.where(F.col("sign") == 1), invoices, ["invoice_id"], "semi")])
+        versions = union_all([versions, lookup(ledger.where(F.col("sign") == 1), arrivals, ["invoice_id"], "semi")])
     version = _version(arrivals)
     changed = (
         versions.groupBy("invoice_id")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import estimated_bytes, join, union_all
+from tillhouse.operators.joins import estimated_bytes, join, lookup, union_all
 from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Draft, Snapshot
 
@@ -38,11 +38,11 @@ class KeyedTable:
         return join(base, changes, self.key, "anti", nulls_match=True).unionByName(self._alive(changes))
 
     def rows_for(self, source: Snapshot, keys: DataFrame) -> DataFrame:
-        """The current rows of the given distinct keys."""
+        """The current rows of the keys that occur in `keys`."""
         stored = source.read_or_empty(self.table.name, self.table.schema)
         if not self._pending_merges(source):
-            return join(stored, keys, self.key, "semi", nulls_match=True)
-        versions = join(union_all([stored, source.read(self._changes)]), keys, self.key, "semi", nulls_match=True)
+            return lookup(stored, keys, self.key, "semi", nulls_match=True)
+        versions = lookup(union_all([stored, source.read(self._changes)]), keys, self.key, "semi", nulls_match=True)
         return self._alive(self._latest(versions))
 
     def merge(self, draft: Draft, rows: DataFrame, delete: Column | None = None) -> None:

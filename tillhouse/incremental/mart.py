@@ -39,7 +39,7 @@ def apply_deliveries(draft: Draft, deliveries: DataFrame) -> None:
     """Update the groups that the deliveries' invoices enter or leave. Applying them again changes nothing."""
     arrivals = _as_invoices(deliveries.withColumn("sale_date", utc_date("sold_at")))
     entries = draft.append(LEDGER, movements(arrivals, draft.read(LEDGER)))
-    touched = entries.where(~F.col("is_void")).select(*_GROUP).distinct()
+    touched = entries.where(~F.col("is_void"))
     groups = _summarise(lookup(draft.read(LEDGER), touched, list(_GROUP), "semi", nulls_match=True))
     DAILY_MART.merge(draft, groups, delete=F.col("invoice_count") == 0)
 

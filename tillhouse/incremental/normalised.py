@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
 from tillhouse.incremental.staging import ORIGINS
-from tillhouse.operators.joins import join, lookup, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans import normalise
 from tillhouse.plans.dimensions import (
@@ -34,7 +34,7 @@ def new_members(offered: DataFrame, stored: LayerTables, reserved: DataFrame | N
     used = known if reserved is None else union_all([known, reserved])
     last_ids = dict(used.groupBy("dimension").agg(or_zero(F.max("member_id"))).collect())
     last_id = F.coalesce(*[F.when(F.col("dimension") == d.name, last_ids.get(d.name, 0)) for d in DIMENSIONS])
-    lacking = join(offered, known.drop("member_id").distinct(), ["dimension", *KEY_COLUMNS], "anti", nulls_match=True)
+    lacking = lookup(offered, known, ["dimension", *KEY_COLUMNS], "anti", nulls_match=True)
     return number_members(lacking).withColumn("member_id", F.col("member_id") + last_id)
 
 
@@ -57,7 +57,7 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -> Data
     stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
     incoming = attach_ids(accepted, one_id_per_key).select(*NDS_SALES.columns)
     upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
-    kept = lookup(stored.sales, accepted.select("invoice_id"), ["invoice_id"], "anti").withColumn("origin", F.lit("kept"))
+    kept = lookup(stored.sales, accepted, ["invoice_id"], "anti").withColumn("origin", F.lit("kept"))
     merged, _ = side_by_side(
         draft.spark,
         [

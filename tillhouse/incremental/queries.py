@@ -1,4 +1,4 @@
-"""The incremental jobs, run on a folder of extracts. Each writes to a scratch warehouse, never to the extracts."""
+"""The incremental jobs, run on the tables at `data_dir`. Each writes to a scratch warehouse, never to its input."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,30 +7,31 @@ from tillhouse.incremental import archive, history, mart, normalised, staging
 from tillhouse.operators.joins import union_all
 from tillhouse.reports.model import NATURAL_KEYS, sales_with, with_attributes
 from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension
-from tillhouse.sources.tables import Extracts, LayerTables, read_extract, read_normalised
+from tillhouse.sources.inputs import open_tables, read_normalised, read_table
+from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
 def upsert_staging_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, corrected and voided invoices into staging; returns it with each row's origin."""
-    extracts = Extracts(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        return staging.merge_feed(draft, extracts.read("sales_data"), extracts.read("till_feed"))
+        return staging.merge_feed(draft, tables.read("sales_data"), tables.read("till_feed"))
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the members newly seen in staging to the stored dimensions; returns all members, keys as text."""
-    staged = read_extract(spark, data_dir, "sales_data")
+    stored = read_normalised(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        extended = normalised.extend_from_staging(draft, read_normalised(spark, data_dir), staged)
+        extended = normalised.extend_from_staging(draft, stored, stored.source.read("sales_data"))
     return union_all(_listed(dimension, rows) for dimension, rows in extended.items())
 
 
 def merge_staging_into_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staging into the stored sales; returns every sale with its origin and natural keys."""
-    staged = read_extract(spark, data_dir, "sales_data")
+    stored = read_normalised(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        merged = normalised.merge_staging(draft, read_normalised(spark, data_dir), staged)
+        merged = normalised.merge_staging(draft, stored, stored.source.read("sales_data"))
     described = with_attributes(merged, LayerTables(draft, NORMALISED), DIMENSIONS, "left")
     return described.select("invoice_id", "origin", *NATURAL_KEYS, "quantity", "total", "rating")
 
@@ -38,33 +39,33 @@ def merge_staging_into_normalised(spark: SparkSession, data_dir: str) -> DataFra
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored sales by month, then reload the months that staging covers; returns each month's fate."""
     warehouse = scratch_warehouse(spark)
-    stored = sales_with(read_normalised(spark, data_dir), DAY).withColumnRenamed("full_date", "sale_date")
+    stored = read_normalised(spark, data_dir)
     with warehouse.draft() as before:
-        archive.archive_months(before, stored)
+        archive.archive_months(before, sales_with(stored, DAY).withColumnRenamed("full_date", "sale_date"))
     with warehouse.draft() as after:
-        reloaded = archive.archive_months(after, read_extract(spark, data_dir, "sales_data"))
+        reloaded = archive.archive_months(after, stored.source.read("sales_data"))
     return archive.reload_report(before, after, reloaded)
 
 
 def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each invoice in the till feed, with its period of validity."""
     with scratch_warehouse(spark).draft() as draft:
-        history.write_history(draft, read_extract(spark, data_dir, "till_feed"))
+        history.write_history(draft, read_table(spark, data_dir, "till_feed"))
     shown = ("delivery_id", "is_void", "quantity", "total", "payment_method", "valid_from", "valid_to", "is_current")
     return draft.read(history.INVOICE_HISTORY).select("invoice_id", "version_no", *shown)
 
 
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue as known at midnight, against its final value."""
-    return history.restatements(read_extract(spark, data_dir, "till_feed"))
+    return history.restatements(read_table(spark, data_dir, "till_feed"))
 
 
 def maintain_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise staging per day and store, then apply the till feed month by month; returns the summary."""
-    warehouse = scratch_warehouse(spark)
+    tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark)
     with warehouse.draft() as draft:
-        mart.start_mart(draft, read_extract(spark, data_dir, "sales_data"))
-    for deliveries in mart.monthly_deliveries(read_extract(spark, data_dir, "till_feed")):
+        mart.start_mart(draft, tables.read("sales_data"))
+    for deliveries in mart.monthly_deliveries(tables.read("till_feed")):
         with warehouse.draft() as draft:
             mart.apply_deliveries(draft, deliveries)
     return mart.DAILY_MART.read(warehouse.snapshot())

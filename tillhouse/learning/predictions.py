@@ -9,16 +9,15 @@ import logging
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Pipeline, Predictor
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Predictor
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_of_day
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft
 
 logger = logging.getLogger(__name__)
@@ -28,10 +27,11 @@ MEMBER_PREDICTIONS, MEMBER_QUALITY = "membership_predictions", "membership_model
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
-# Only this many of the most common traits get an effect, which bounds the model whatever the data holds.
-_MAX_TRAITS = 1 << 16
+# The size of a model: this many of the most common traits get an effect. Up to here MLlib solves the normal
+# equations, which takes a few passes over the sales where gradient descent takes dozens.
+_MAX_TRAITS = 4000
 # The ridge penalties, as the number of rows that pull each effect towards zero.
-_RATING_PRIOR_ROWS, _MEMBER_PRIOR_ROWS = 4.0, 3.0
+_RATING_PRIOR_ROWS, _MEMBER_PRIOR_ROWS = 4.0, 15.0
 
 
 def predict_ratings(draft: Draft, staging: DataFrame, cutoff: date) -> None:
@@ -66,13 +66,12 @@ def predict_members(draft: Draft, staging: DataFrame, cutoff: date) -> None:
     training, later = _split(staging, cutoff, "customer_type", is_member)
     rows, members = training.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if 0 < members < rows:
-        regression = LogisticRegression(regParam=_MEMBER_PRIOR_ROWS / rows, standardization=False, tol=1e-4)
-        scored, probability = _fit(regression, training)(later), vector_to_array(F.col("probability"))[1]
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_MEMBER_PRIOR_ROWS / rows, tol=0.02)
+        scored = _fit(regression, training)(later)
     else:
-        scored, probability = later, F.lit(0.5)
-    stored = draft.replace(
-        MEMBER_PREDICTIONS, scored.select("invoice_id", "customer_type", probability.alias("member_probability"))
-    )
+        scored = later.withColumn("prediction", F.lit(0.5))
+    probability = F.col("prediction").alias("member_probability")
+    stored = draft.replace(MEMBER_PREDICTIONS, scored.select("invoice_id", "customer_type", probability))
 
     tested = stored.withColumn("label", is_member).where(F.isnotnull("label"))
     area = BinaryClassificationEvaluator(rawPredictionCol="member_probability").evaluate(tested)
@@ -108,12 +107,13 @@ def _split(staging: DataFrame, cutoff: date, target: str, label: Column) -> tupl
     traits = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in _traits().items() if name != target]
     sales = staging.select("invoice_id", "sale_date", target, F.array(*traits).alias("traits"))
     training = sales.where((F.col("sale_date") < cutoff) & label.isNotNull()).select("traits", label.alias("label"))
-    return training, sales.where(F.col("sale_date") >= cutoff)
+    return materialise(training), sales.where(F.col("sale_date") >= cutoff)
 
 
 def _fit(predictor: Predictor, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    return Pipeline(stages=[encoder, predictor]).fit(training).transform
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(training)
+    model = predictor.fit(materialise(encoder.transform(training).drop("traits")))
+    return lambda sales: model.transform(encoder.transform(sales))
 
 
 def _report(draft: Draft, name: str, quality: DataFrame) -> None:

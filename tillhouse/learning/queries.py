@@ -1,4 +1,4 @@
-"""The models, trained and applied on a folder of extracts."""
+"""The models, trained and applied on the tables at `data_dir`."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from tillhouse.learning.forecast import backtest_forecast
 from tillhouse.learning.segments import segment_invoices
 from tillhouse.reports.model import sales_with
 from tillhouse.schemas import DAY, PRODUCT
-from tillhouse.sources.tables import read_extract, read_normalised
+from tillhouse.sources.inputs import read_normalised, read_table
 from tillhouse.sources.warehouse import scratch_warehouse
 
 DEFAULT_CUTOFF = date(2025, 10, 1)
@@ -18,20 +18,20 @@ DEFAULT_CUTOFF = date(2025, 10, 1)
 
 def invoice_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of the staged invoices by price, quantity and rating."""
-    return segment_invoices(read_extract(spark, data_dir, "sales_data"))
+    return segment_invoices(read_table(spark, data_dir, "sales_data"))
 
 
 def predict_rating(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The rating to expect for each staged sale from the cut-off on, learned from the sales before it."""
     with scratch_warehouse(spark).draft() as draft:
-        predictions.predict_ratings(draft, read_extract(spark, data_dir, "sales_data"), cutoff)
+        predictions.predict_ratings(draft, read_table(spark, data_dir, "sales_data"), cutoff)
     return draft.read(predictions.RATING_PREDICTIONS)
 
 
 def predict_membership(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """How likely each staged sale from the cut-off on is a member's, learned from the sales before it."""
     with scratch_warehouse(spark).draft() as draft:
-        predictions.predict_members(draft, read_extract(spark, data_dir, "sales_data"), cutoff)
+        predictions.predict_members(draft, read_table(spark, data_dir, "sales_data"), cutoff)
     return draft.read(predictions.MEMBER_PREDICTIONS)
 
 
@@ -47,7 +47,7 @@ def price_elasticity_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_invoice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each staged invoice is for its store, line and hour, and what stands out most."""
-    staging = read_extract(spark, data_dir, "sales_data")
+    staging = read_table(spark, data_dir, "sales_data")
     with scratch_warehouse(spark).draft() as draft:
         unusual.learn_usual_sales(draft, staging)
     return unusual.score_invoices(draft, staging)

@@ -6,9 +6,10 @@ are the same on every run. MLlib's k-means cannot be given its starting points.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import array_of
 from tillhouse.sources.scratch import materialise
 
 SEGMENTS = 5
@@ -53,12 +54,11 @@ def _standardised(staging: DataFrame) -> DataFrame:
 
 def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """The points with their nearest centre, the lowest-numbered one on a tie."""
-    squares = {f"square_{segment}": _squared_distance(centre) for segment, centre in enumerate(centres, start=1)}
-    least = F.least(*squares, F.lit(float("inf")))
-    nearest = F.coalesce(*[F.when(F.col(name) == least, segment) for segment, name in enumerate(squares, start=1)])
-    return points.withColumns(squares).select(*points.columns, nearest.alias("segment"), F.sqrt(least).alias("distance"))
-
-
-def _squared_distance(centre: Point) -> Column:
-    offsets = [F.col(axis) - coordinate for axis, coordinate in zip(_AXES, centre)]
-    return sum(offset * offset for offset in offsets)
+    squares = [
+        F.expr(" + ".join(f"pow({axis} - centres[{centre}][{number}], 2)" for number, axis in enumerate(_AXES)))
+        for centre in range(len(centres))
+    ]
+    measured = points.withColumn("centres", array_of(centres, "array<double>")).withColumn("squares", F.array(*squares))
+    least = F.array_min("squares")
+    nearest = F.array_position("squares", least).cast("int")
+    return measured.select(*points.columns, nearest.alias("segment"), F.sqrt(least).alias("distance"))

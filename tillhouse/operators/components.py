@@ -1,12 +1,12 @@
 """Groups of things connected by chains of shared keys.
 
-This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Its passes grow with the logarithm of the longest chain, and the number of
-links never rises. A link always runs from a greater `node` to a smaller `target`.
+The method follows Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019).
+A link runs from a greater `node` to a smaller `target`, and a node's lowest target is its parent. In each
+pass, the link to a parent moves on to the grandparent, and any other link moves up to the parents of both
+its ends. Chains about halve in each pass, and the number of links never rises.
 """
 
 from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,39 +22,28 @@ def linked_groups(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     of a key are linked to the smallest of them rather than to each other, so no pairs are listed.
     """
     shared = rows.groupBy(*key).agg(F.min(node).alias("target"), F.max(node).alias("greatest"))
-    hubs = measured(shared.where(F.col("target") != F.col("greatest")).drop("greatest"))
-    links = lookup(rows, hubs, key).select(F.col(node).alias("node"), "target")
-    stars = _contract(materialise(links.where(F.col("node") != F.col("target")).distinct()))
-    centres = stars.select(F.col("target").alias("node"), "target").distinct()
-    return stars.unionByName(centres).toDF(node, "group_id")
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    """Rewire the links until every group is a star around its smallest node."""
-    moves = cycle((_large_star, _small_star))
-    passes_without_change = 0
-    while passes_without_change < 2:
-        lowest = links.groupBy("node").agg(F.min("target").alias("lowest"))
-        rewired = next(moves)(links, lowest).groupBy("node", "target").agg(F.max("has_moved").alias("has_moved"))
-        rewired = materialise(rewired)
-        passes_without_change = passes_without_change + 1 if rewired.where("has_moved").isEmpty() else 0
-        links = rewired.drop("has_moved")
-    return links
-
-
-def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Point every link on to the lowest neighbour of its target."""
-    onward = lookup(links, lowest.withColumnRenamed("node", "target"), ["target"], "left")
-    return onward.select(
-        "node", F.coalesce("lowest", "target").alias("target"), F.isnotnull("lowest").alias("has_moved")
+    hubs = materialise(shared.where(F.col("target") != F.col("greatest")).drop("greatest"))
+    links = _stored(lookup(rows, hubs, key).select(F.col(node).alias("node"), "target", F.lit(True).alias("has_moved")))
+    while not links.where("has_moved").isEmpty():
+        links = _stored(_moved_up(links.drop("has_moved")))
+    centres = links.select(F.col("target").alias("node"), "target").distinct()
+    return links.select("node", "target").unionByName(centres).toDF(node, "group_id")
+
+
+def _moved_up(links: DataFrame) -> DataFrame:
+    parents = measured(links.groupBy("node").agg(F.min("target").alias("parent")))
+    ends = lookup(lookup(links, parents, ["node"], "left"), parents.toDF("target", "onward"), ["target"], "left")
+    is_to_parent = F.col("target") == F.col("parent")
+    one_end = F.when(is_to_parent, F.col("node")).otherwise(F.col("parent"))
+    other_end = F.coalesce("onward", "target")
+    return ends.select(
+        F.greatest(one_end, other_end).alias("node"),
+        F.least(one_end, other_end).alias("target"),
+        (~is_to_parent | F.isnotnull("onward")).alias("has_moved"),
     )
 
 
-def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Keep each node's link to its lowest target, and hang its other targets from that one."""
-    has_moved = F.col("target") != F.col("lowest")
-    return lookup(links, lowest, ["node"]).select(
-        F.when(has_moved, F.col("target")).otherwise(F.col("node")).alias("node"),
-        F.col("lowest").alias("target"),
-        has_moved.alias("has_moved"),
-    )
+def _stored(links: DataFrame) -> DataFrame:
+    """The links without loops and repeats, written out so that the next pass starts a new lineage."""
+    distinct = links.where(F.col("node") != F.col("target")).groupBy("node", "target")
+    return materialise(distinct.agg(F.max("has_moved").alias("has_moved")))

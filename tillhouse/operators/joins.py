@@ -17,13 +17,18 @@ _SALT = "_salt"
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join `rows` to a `table` that has few rows per key. `how` is inner, left, semi or anti.
+    """Join `rows` to a `table`. `how` is inner or left, for a table with few rows per key, or semi or anti.
 
     The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides
     are shuffled, with the rows of hot keys salted over all partitions and their table rows repeated.
     """
+    needs_keys_only = how in ("semi", "anti")
+    if needs_keys_only:
+        table = table.select(*on)
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), on, how, nulls_match)
+    if needs_keys_only:
+        table = table.distinct()
     is_hot = hot_key_test(rows, on)
     if is_hot is None:
         return join(rows, table, on, how, nulls_match)

@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join
+from tillhouse.operators.joins import fits_broadcast, join
 from tillhouse.sources.scratch import materialise
 
 
 def number_rows(rows: DataFrame, series: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each series from 1 without gaps, ascending by `order`, in the column `name`.
 
-    `series` is a column with a handful of non-null values, such as the name of a dimension. The rows
-    are sorted into range slices, each slice counts its own rows, and the sizes of the slices before it
-    are added. The slices are written out first, because sorting again could cut them elsewhere.
+    `series` is a column with a handful of non-null values, such as the name of a dimension. Unless the rows
+    are few enough to broadcast, they are sorted into range slices, each slice counts its own rows, and the
+    sizes of the slices before it are added. The result is stored, so every reader sees the same numbers.
     """
+    if fits_broadcast(rows):
+        number = F.row_number().over(Window.partitionBy(series).orderBy(*order))
+        return materialise(rows.withColumn(name, number.cast("bigint")))
     sliced = materialise(
         rows.repartitionByRange(series, *order)
         .sortWithinPartitions(series, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
     )
     slices_so_far = Window.partitionBy(series).orderBy("_slice")
-    shifts = (
+    shifts = materialise(
         sliced.groupBy(series, "_slice")
         .agg(F.count("*").alias("size"), F.max("_counter").alias("last_counter"))
         .select(series, "_slice", (F.sum("size").over(slices_so_far) - F.col("last_counter")).alias("_shift"))

@@ -119,7 +119,7 @@ def judge_files(tallies: DataFrame, taken_invoices: DataFrame | None = None) ->
 
 def staged_rows(exports: DataFrame, verdicts: DataFrame, *keep: str) -> DataFrame:
     """The complete records of the loaded files, typed for staging, after any columns named in `keep`."""
-    loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
+    loaded = verdicts.where(F.col("status") == "loaded")
     return lookup(exports.where(_is_complete()), loaded, ["file_name"], "semi").select(*keep, *staging_columns())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.records import is_missing, is_well_formed, typed
+from tillhouse.functions.records import is_malformed, is_missing, typed, unless_missing
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.joins import join, lookup, union_all
 from tillhouse.schemas import QUALITY_LOG
@@ -78,10 +78,8 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def checkable(raw: DataFrame) -> DataFrame:
     """The id and total of raw records, null where they are missing or where the total is malformed."""
-    return raw.select(
-        F.when(~is_missing("invoice_id"), F.col("invoice_id")).alias("invoice_id"),
-        F.when(is_well_formed("total"), typed("total")).alias("total"),
-    )
+    has_total = ~is_missing("total") & ~is_malformed("total")
+    return raw.select(unless_missing("invoice_id"), F.when(has_total, typed("total")).alias("total"))
 
 
 def log_checks(draft: Draft, sales: DataFrame, table_name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The build jobs, run on a folder of extracts. Each writes to a scratch warehouse and returns what it stored."""
+"""The build jobs, run on the tables at `data_dir`. Each writes to a scratch warehouse and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from tillhouse.schemas import (
     STAR,
 )
 from tillhouse.sources.exports import read_exports, restore_exports
+from tillhouse.sources.inputs import open_tables, read_normalised, read_table
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import Extracts, LayerTables, read_extract, read_normalised
+from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
@@ -49,45 +50,45 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every raw record that is good on its own; returns the staging table."""
     with scratch_warehouse(spark).draft() as draft:
-        raw.stage_clean_records(draft, read_extract(spark, data_dir, "sales_raw"))
+        raw.stage_clean_records(draft, read_table(spark, data_dir, "sales_raw"))
     return draft.read(STAGING.name)
 
 
 def quarantine_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw records that cannot be staged, so that stores can mend and resend them."""
     with scratch_warehouse(spark).draft() as draft:
-        raw.quarantine_records(draft, read_extract(spark, data_dir, "sales_raw"))
+        raw.quarantine_records(draft, read_table(spark, data_dir, "sales_raw"))
     return draft.read(raw.QUARANTINE).select("invoice_id", "branch", "city", "total", "reason", "bad_fields")
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each raw field for missing, malformed and over-long values."""
-    return raw.profile_fields(read_extract(spark, data_dir, "sales_raw"))
+    return raw.profile_fields(read_table(spark, data_dir, "sales_raw"))
 
 
 def build_normalised_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise staging; returns the sales table with the price of each sale's product."""
     with scratch_warehouse(spark).draft() as draft:
-        normalise.build_normalised(draft, read_extract(spark, data_dir, "sales_data"))
+        normalise.build_normalised(draft, read_table(spark, data_dir, "sales_data"))
     ids, measures = NDS_SALES.columns[:5], NDS_SALES.columns[5:]
     return sales_with(LayerTables(draft, NORMALISED), PRODUCT).select(*ids, "unit_price", *measures)
 
 
 def legacy_measure_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and margin as the old positional insert stored them, each in the other's column."""
-    return normalise.exchanged_measures(read_extract(spark, data_dir, "sales_data"))
+    return normalise.exchanged_measures(read_table(spark, data_dir, "sales_data"))
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the customer groups alone, and label them as the dashboard does."""
     with scratch_warehouse(spark).draft() as draft:
-        customers = normalise.refresh_dimension(draft, read_extract(spark, data_dir, "sales_data"), CUSTOMER)
+        customers = normalise.refresh_dimension(draft, read_table(spark, data_dir, "sales_data"), CUSTOMER)
     return customers.withColumn("label", F.concat_ws(" ", *CUSTOMER.natural_key))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the products alone, and count the unrounded prices that each one stands for."""
-    staging = read_extract(spark, data_dir, "sales_data")
+    staging = read_table(spark, data_dir, "sales_data")
     with scratch_warehouse(spark).draft() as draft:
         return normalise.refresh_dimension(draft, staging, PRODUCT, source_prices=F.count_distinct("unit_price"))
 
@@ -95,14 +96,14 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stores alone, and tell which of their codes fit the star."""
     with scratch_warehouse(spark).draft() as draft:
-        branches = normalise.refresh_dimension(draft, read_extract(spark, data_dir, "sales_data"), BRANCH)
+        branches = normalise.refresh_dimension(draft, read_table(spark, data_dir, "sales_data"), BRANCH)
     return branches.withColumn("fits_star", ~exceeds(DIM_BRANCH.widths))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dates alone, from the days on which something was sold."""
     with scratch_warehouse(spark).draft() as draft:
-        return normalise.refresh_dimension(draft, read_extract(spark, data_dir, "sales_data"), DAY)
+        return normalise.refresh_dimension(draft, read_table(spark, data_dir, "sales_data"), DAY)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -110,22 +111,22 @@ def run_quality_checks(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
     warehouse = scratch_warehouse(spark)
     for _ in range(runs):
         with warehouse.draft() as draft:
-            quality.log_checks(draft, read_extract(spark, data_dir, NDS_SALES.name), NDS_SALES.name)
+            quality.log_checks(draft, read_table(spark, data_dir, NDS_SALES.name), NDS_SALES.name)
     return warehouse.read(QUALITY_LOG.name)
 
 
 def quality_checks_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality checks on raw, fed, staged and stored sales, to see where the faults sit."""
-    extracts = Extracts(spark, data_dir)
-    typed_tables = {name: extracts.read(name) for name in ("till_feed", "sales_data", "nds_sales")}
-    return quality.check_tables({"sales_raw": quality.checkable(extracts.read("sales_raw")), **typed_tables})
+    tables = open_tables(spark, data_dir)
+    typed_tables = {name: tables.read(name) for name in ("till_feed", "sales_data", "nds_sales")}
+    return quality.check_tables({"sales_raw": quality.checkable(tables.read("sales_raw")), **typed_tables})
 
 
 def publish_checked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each store's month only if it passes the quality checks; returns the verdict on each."""
-    extracts = Extracts(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        quality.gate_batches(draft, extracts.read("nds_sales"), extracts.read("nds_dates"))
+        quality.gate_batches(draft, tables.read("nds_sales"), tables.read("nds_dates"))
     return quality.gate_report(draft)
 
 
@@ -160,5 +161,5 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restored_exports(spark: SparkSession, data_dir: str) -> str:
     folder = f"{scratch_folder(spark, 'exports')}/files"
-    restore_exports(read_extract(spark, data_dir, "export_lines"), folder)
+    restore_exports(read_table(spark, data_dir, "export_lines"), folder)
     return folder

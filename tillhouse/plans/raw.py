@@ -8,9 +8,10 @@ from tillhouse.functions.conditions import first_that_applies
 from tillhouse.functions.records import (
     all_well_formed,
     any_missing,
-    fields_where,
     is_malformed,
     is_missing,
+    malformed_fields,
+    missing_fields,
     staging_columns,
 )
 from tillhouse.operators.copies import collapse_copies
@@ -32,9 +33,8 @@ def quarantine_records(draft: Draft, raw: DataFrame) -> None:
     reason = first_that_applies(
         {"incomplete": any_missing(), "malformed": ~all_well_formed(), "conflict": F.col("is_conflict")}
     )
-    bad_fields = F.when(F.col("reason") == "incomplete", fields_where(is_missing)).when(
-        F.col("reason") == "malformed", fields_where(is_malformed)
-    )
+    found = F.col("reason")
+    bad_fields = F.when(found == "incomplete", missing_fields()).when(found == "malformed", malformed_fields())
     judged = lookup(raw, conflicts, ["invoice_id"], "left").select(*RECORD_FIELDS, reason.alias("reason"))
     draft.replace(QUARANTINE, judged.where(F.isnotnull("reason")).withColumn("bad_fields", bad_fields))
 

@@ -1,11 +1,12 @@
-"""The reports, run on the normalised layer of a folder of extracts."""
+"""The reports, run on the normalised layer of the tables at `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import dashboard, selections, summaries
 from tillhouse.reports.model import register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
-from tillhouse.sources.tables import read_extract, read_normalised
+from tillhouse.schemas import PRODUCT
+from tillhouse.sources.inputs import read_normalised
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
@@ -61,8 +62,8 @@ def customer_type_weekly_sales(spark: SparkSession, data_dir: str, parameters: P
 
 def selection_totals(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """What each set of marks picked on the dashboard covers."""
-    marks = read_extract(spark, data_dir, "mark_selections")
-    return selections.totals_by_selection(_model(spark, data_dir), marks, parameters)
+    tables = read_normalised(spark, data_dir)
+    return selections.totals_by_selection(sales_model(tables), tables.source.read("mark_selections"), parameters)
 
 
 def default_measures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,9 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_parameter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precomputed rating and basket figures for every month and customer group on offer."""
-    products = read_extract(spark, data_dir, "nds_products")
+    tables = read_normalised(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        summaries.write_parameter_extract(draft, _model(spark, data_dir), products)
+        summaries.write_parameter_extract(draft, sales_model(tables), tables.dimension(PRODUCT))
     return draft.read(summaries.PARAMETER_EXTRACT)
 
 

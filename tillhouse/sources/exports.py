@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.records import is_missing
+from tillhouse.functions.records import unless_missing
 from tillhouse.schemas import RECORD_FIELDS, TEXT, struct_of
 
 LINES_PER_PART = 1_000_000
@@ -79,7 +79,7 @@ def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFra
     separators = F.length(F.regexp_replace(_ODD_LINE, r'"[^"]*"|[^",]+|"', ""))
     return lines.select(
         _export_name().alias("file_name"),
-        *[F.when(~is_missing(field), F.col(field)).alias(field) for field in RECORD_FIELDS],
+        *map(unless_missing, RECORD_FIELDS),
         F.when(separators >= len(RECORD_FIELDS), F.col(_ODD_LINE)).alias("wide_line"),
     )
 

@@ -1,4 +1,4 @@
-"""Reading tables by name from a folder of Parquet extracts or from a warehouse."""
+"""Tables by name and by layer, wherever they are kept."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,21 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import (
-    EXPORT_LINES,
-    MARK_SELECTIONS,
-    NORMALISED,
-    SALES_RAW,
-    STAGING_EXTRACT,
-    TILL_FEED,
-    Dimension,
-    Layer,
-)
-
-EXTRACTS = {
-    table.name: table
-    for table in (EXPORT_LINES, SALES_RAW, STAGING_EXTRACT, TILL_FEED, *NORMALISED.tables, MARK_SELECTIONS)
-}
+from tillhouse.schemas import Dimension, Layer
 
 
 class TableSource(Protocol):
@@ -31,18 +17,6 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
-@dataclass(frozen=True)
-class Extracts:
-    """A folder with one `<table>.parquet` file or subfolder per table."""
-
-    spark: SparkSession
-    location: str
-
-    def read(self, name: str) -> DataFrame:
-        """Scan a table with its declared schema, which spares Spark a job to infer one."""
-        return self.spark.read.schema(EXTRACTS[name].schema).parquet(f"{self.location}/{name}.parquet")
-
-
 @dataclass(frozen=True)
 class LayerTables:
     """A layer as some source holds it. Each table is opened when it is first asked for."""
@@ -62,16 +36,6 @@ class LayerTables:
         return self.source.read(self.layer.dimensions[dimension].name)
 
 
-def read_extract(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of a folder of extracts."""
-    return Extracts(spark, location).read(name)
-
-
-def read_normalised(spark: SparkSession, location: str) -> LayerTables:
-    """The normalised layer of a folder of extracts."""
-    return LayerTables(Extracts(spark, location), NORMALISED)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

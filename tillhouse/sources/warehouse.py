@@ -21,6 +21,10 @@ from tillhouse.sources.tables import no_rows
 _VERSIONS = "_versions"
 
 
+class MissingTable(LookupError):
+    """A warehouse was asked for a table that no job has written yet."""
+
+
 class Snapshot:
     """The tables of a warehouse as of one version.
 
@@ -44,7 +48,7 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         """Where the table's Parquet files are, for tools that read them directly."""
         if name not in self:
-            raise LookupError(f"the warehouse at {self.location} has no table {name}")
+            raise MissingTable(f"the warehouse at {self.location} has no table {name}")
         return [f"{self.location}/{folder}" for folder in self._tables[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:

@@ -42,9 +42,9 @@ def _load_batch(draft: Draft, exports: DataFrame) -> None:
     invoices = tallies.where(F.isnotnull("invoice_id"))
     taken = None
     if TAKEN_INVOICES in draft:
-        taken = lookup(draft.read(TAKEN_INVOICES), invoices.select("invoice_id"), ["invoice_id"], "semi")
+        taken = lookup(draft.read(TAKEN_INVOICES), invoices, ["invoice_id"], "semi")
     verdicts = draft.append(FILE_VERDICTS, judge_files(tallies, taken))
-    sound = lookup(invoices, verdicts.where(F.col("status") != "unsound").select("file_name"), ["file_name"], "semi")
+    sound = lookup(invoices, verdicts.where(F.col("status") != "unsound"), ["file_name"], "semi")
     side_by_side(
         draft.spark,
         [

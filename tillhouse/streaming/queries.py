@@ -1,9 +1,9 @@
-"""The streaming jobs, replayed over a folder of extracts into a scratch warehouse. Each returns its final table."""
+"""The streaming jobs, replayed over the tables at `data_dir` into a scratch warehouse. Each returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports.model import facts_with_keys
-from tillhouse.sources.tables import read_extract
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.warehouse import Snapshot, scratch_warehouse
 from tillhouse.streaming import load, quality, refunds, routing, spells, star, totals
 from tillhouse.streaming.replay import Job, replay_exports, replay_feed
@@ -12,7 +12,7 @@ from tillhouse.streaming.replay import Job, replay_exports, replay_feed
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports as they arrive; returns each file's status, rows and revenue."""
     warehouse = scratch_warehouse(spark)
-    replay_exports(load.start_loading, read_extract(spark, data_dir, "export_lines"), warehouse)
+    replay_exports(load.start_loading, read_table(spark, data_dir, "export_lines"), warehouse)
     return load.load_summary(warehouse.snapshot())
 
 
@@ -54,5 +54,5 @@ def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(job: Job, spark: SparkSession, data_dir: str) -> Snapshot:
     warehouse = scratch_warehouse(spark)
-    replay_feed(job, read_extract(spark, data_dir, "till_feed"), warehouse)
+    replay_feed(job, read_table(spark, data_dir, "till_feed"), warehouse)
     return warehouse.snapshot()

@@ -1,13 +1,13 @@
 """Starting streams that write to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import TILL_FEED
+from tillhouse.session import temporary_settings
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Draft, Warehouse
 
@@ -45,7 +45,8 @@ class Runner:
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _temporary_settings(self.warehouse.spark, settings):
+        # A stream copies the session's settings when it starts, so they can be put back straight away.
+        with temporary_settings(self.warehouse.spark, settings):
             return writer.start()
 
     def start_batches(
@@ -77,19 +78,3 @@ def stream_feed(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BAT
     """The till deliveries that arrive as Parquet files under `folder`, in batches of bounded size."""
     reader = spark.readStream.schema(TILL_FEED.schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back straight away."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -79,7 +79,7 @@ def _book(draft: Draft, batch: DataFrame, totals: KeyedTable, pick: Pick) -> Non
         F.when(F.isnotnull("total"), sign).alias("bill_count"),
         (sign * F.col("total")).alias("total_sum"),
     )
-    standing = totals.rows_for(draft, entries.select(*totals.key).distinct())
+    standing = totals.rows_for(draft, entries)
     updated = standing.unionByName(differences).groupBy(*totals.key).agg(*_added_up())
     totals.merge(draft, updated, delete=F.col("invoice_count") == 0)
 
