@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of
 from tillhouse.operators.constraints import dangling_ids
+from tillhouse.operators.copies import flag_repeats
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import MEMBER_ID, ids_in, members_of
 from tillhouse.plans.normalise import in_normalised_terms
@@ -18,7 +19,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     `version_count` is the number of different rows with the value: 1 means plain copies, more means rows
     that disagree.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    doubtful = flag_repeats(rows, key).where(F.col("may_repeat") | F.isnull(key))
+    versions = doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy(F.col(key).cast("string").alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))

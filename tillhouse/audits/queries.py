@@ -1,5 +1,7 @@
 """The audits, run on the tables at `data_dir`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillhouse.audits.sample import draw_sample
 from tillhouse.audits.silence import silent_spells
 from tillhouse.audits.spellings import conform_cities
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.parallel import side_by_side
 from tillhouse.reports.model import sales_with
 from tillhouse.schemas import BRANCH, DAY, PRODUCT
 from tillhouse.sources.inputs import open_tables, read_normalised, read_table
@@ -19,10 +22,9 @@ _UNENFORCED_KEYS = {"sales_raw": "invoice_id", "nds_sales": "invoice_id", "nds_d
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated key values of raw records, stored sales and dates."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        keys.repeated_keys(tables.read(name), key).select(F.lit(name).alias("table_name"), "*")
-        for name, key in _UNENFORCED_KEYS.items()
-    )
+    searches = [partial(keys.repeated_keys, tables.read(name), key) for name, key in _UNENFORCED_KEYS.items()]
+    found = zip(_UNENFORCED_KEYS, side_by_side(spark, searches))
+    return union_all(violations.select(F.lit(name).alias("table_name"), "*") for name, violations in found)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

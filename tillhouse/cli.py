@@ -19,13 +19,14 @@ from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import NDS_SALES, NORMALISED, STAGING, STAR, TILL_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.exports import stream_exports
+from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import MissingTable, Warehouse
 from tillhouse.streaming.load import start_loading
 from tillhouse.streaming.quality import start_quality_log
 from tillhouse.streaming.refunds import start_matching
 from tillhouse.streaming.routing import start_routing
-from tillhouse.streaming.runner import Runner, stream_feed
+from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.spells import start_spells
 from tillhouse.streaming.star import start_star
 from tillhouse.streaming.totals import start_city_payment_totals, start_hourly_totals

@@ -1,5 +1,7 @@
 """Exact arithmetic on amounts. Money is rounded per row, halves away from zero, and summed as a decimal."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,7 +19,8 @@ def narrowed(column: str, target: DecimalType) -> Column:
 
 def overflows(column: str, target: DecimalType) -> Column:
     """Whether the value is too large for `target` once rounded. A null always fits."""
-    return F.isnotnull(column) & narrowed(column, target).isNull()
+    limit = (10**target.precision - Decimal("0.5")).scaleb(-target.scale)
+    return F.isnotnull(column) & ((F.col(column) >= limit) | (F.col(column) <= -limit))
 
 
 def or_zero(value: Column | str) -> Column:

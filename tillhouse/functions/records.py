@@ -42,7 +42,12 @@ QUANTITY_FORMAT = "-?[0-9]{1,9}"
 NUMBER_FORMAT = r"-?[0-9]{1,20}(?:\.[0-9]{1,18})?"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_FORMATS = {"sale_date": DATE_FORMAT, "sale_time": TIME_FORMAT, "quantity": QUANTITY_FORMAT}
+_FORMATS = {
+    "sale_date": DATE_FORMAT,
+    "sale_time": TIME_FORMAT,
+    "quantity": QUANTITY_FORMAT,
+    **dict.fromkeys(STAGING.decimals, NUMBER_FORMAT),
+}
 
 
 def is_missing(column: str) -> Column:
@@ -69,8 +74,13 @@ def any_missing() -> Column:
 
 
 def all_well_formed() -> Column:
-    """Whether a record without missing fields can be staged."""
-    return F.expr(" AND ".join(_well_formed(field, field) for field in RECORD_FIELDS))
+    """Whether a record without missing fields can be staged.
+
+    No format admits a comma, so the formatted fields are joined by commas and matched in one go.
+    """
+    have_formats = _matches(f"concat_ws(',', {', '.join(_FORMATS)})", ",".join(_FORMATS.values()))
+    have_widths = [_well_formed(field, field) for field in STAGING.widths]
+    return F.expr(" AND ".join([*have_widths, have_formats, _is_real_day("sale_date")]))
 
 
 def missing_fields() -> Column:
@@ -112,10 +122,16 @@ def _malformed(field: str, column: str) -> str:
 def _well_formed(field: str, column: str) -> str:
     if field in STAGING.widths:
         return f"length({column}) <= {STAGING.widths[field]}"
-    has_format = rf"{column} RLIKE r'\A{_FORMATS.get(field, NUMBER_FORMAT)}\z'"
-    if field == "sale_date":
-        return f"{has_format} AND (year({_date(column)}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}) IS TRUE"
-    return has_format
+    has_format = _matches(column, _FORMATS[field])
+    return f"{has_format} AND {_is_real_day(column)}" if field == "sale_date" else has_format
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _is_real_day(column: str) -> str:
+    return f"right({column}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}' AND {_date(column)} IS NOT NULL"
 
 
 def _date(column: str) -> str:

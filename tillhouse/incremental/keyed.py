@@ -25,14 +25,10 @@ class KeyedTable:
     table: Table
     key: tuple[str, ...]
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.table.name}_changes"
-
     def read(self, source: Snapshot) -> DataFrame:
         """The current rows; none if nothing has been merged yet."""
         base = source.read_or_empty(self.table.name, self.table.schema)
-        if not self._pending_merges(source):
+        if self._changes not in source:
             return base
         changes = self._latest(source.read(self._changes))
         return join(base, changes, self.key, "anti", nulls_match=True).unionByName(self._alive(changes))
@@ -40,38 +36,35 @@ class KeyedTable:
     def rows_for(self, source: Snapshot, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
         stored = source.read_or_empty(self.table.name, self.table.schema)
-        if not self._pending_merges(source):
+        if self._changes not in source:
             return lookup(stored, keys, self.key, "semi", nulls_match=True)
         versions = lookup(union_all([stored, source.read(self._changes)]), keys, self.key, "semi", nulls_match=True)
         return self._alive(self._latest(versions))
 
     def merge(self, draft: Draft, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace `rows`, which have one row per key, and remove the keys for which `delete` holds."""
-        change_no = self._pending_merges(draft) + 1
+        change_no = draft.notes[self._changes]["merges"] + 1 if self._changes in draft else 1
         changes = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.table.schema],
+            *[F.col(name).cast(data_type) for name, data_type in self.table.types.items()],
             F.lit(change_no).alias("change_no"),
             F.lit(False if delete is None else delete).alias("is_deleted"),
         )
-        if self.table.name not in draft:
+        if self.table.name not in draft or not draft.folders(self.table.name):
             draft.replace(self.table.name, self._alive(changes))
             return
         draft.append(self._changes, changes)
+        draft.notes[self._changes] = {"key": self.key, "merges": change_no}
         if change_no >= _FOLD_AFTER_MERGES and self._has_outgrown(draft):
-            self.fold(draft)
-
-    def fold(self, draft: Draft) -> None:
-        """Write the current rows as a plain table, with no changes left pending."""
-        if self._pending_merges(draft):
             self.replace(draft, self.read(draft))
 
     def replace(self, draft: Draft, rows: DataFrame) -> None:
-        """Start afresh with the given rows."""
+        """Start afresh with the given rows and no changes pending."""
         draft.replace(self.table.name, rows.to(self.table.schema))
         draft.drop(self._changes)
 
-    def _pending_merges(self, source: Snapshot) -> int:
-        return len(source.folders(self._changes)) if self._changes in source else 0
+    @property
+    def _changes(self) -> str:
+        return _changes_of(self.table.name)
 
     def _has_outgrown(self, source: Snapshot) -> bool:
         pending, base = (estimated_bytes(source.read(name)) for name in (self._changes, self.table.name))
@@ -83,3 +76,21 @@ class KeyedTable:
 
     def _alive(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("is_deleted").eqNullSafe(True)).select(*self.table.columns)
+
+
+@dataclass(frozen=True)
+class CurrentTables:
+    """The tables of a snapshot for readers that do not know which are keyed: pending changes are applied."""
+
+    snapshot: Snapshot
+
+    def read(self, name: str) -> DataFrame:
+        stored = self.snapshot.read(name)
+        if _changes_of(name) not in self.snapshot:
+            return stored
+        key = self.snapshot.notes[_changes_of(name)]["key"]
+        return KeyedTable(Table(name, stored.schema), tuple(key)).read(self.snapshot)
+
+
+def _changes_of(name: str) -> str:
+    return f"{name}_changes"

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans import normalise
 from tillhouse.plans.dimensions import (
-    KEY_COLUMNS,
+    MEMBER_KEY,
     attach_ids,
     dimension_rows,
     fits,
@@ -34,7 +34,7 @@ def new_members(offered: DataFrame, stored: LayerTables, reserved: DataFrame | N
     used = known if reserved is None else union_all([known, reserved])
     last_ids = dict(used.groupBy("dimension").agg(or_zero(F.max("member_id"))).collect())
     last_id = F.coalesce(*[F.when(F.col("dimension") == d.name, last_ids.get(d.name, 0)) for d in DIMENSIONS])
-    lacking = lookup(offered, known, ["dimension", *KEY_COLUMNS], "anti", nulls_match=True)
+    lacking = lookup(offered, known, MEMBER_KEY, "anti", nulls_match=True)
     return number_members(lacking).withColumn("member_id", F.col("member_id") + last_id)
 
 
@@ -51,7 +51,8 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -> Data
     New members avoid the ids that stored sales use, so a dangling id never comes to mean something.
     """
     accepted = normalise.accepted_sales(staging)
-    extended = _write_extended(draft, stored, new_members(members_in(accepted), stored, ids_in(stored.sales)))
+    greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
+    extended = _write_extended(draft, stored, new_members(members_in(accepted), stored, greatest_used))
     one_id_per_key = {d: rows.groupBy(*d.natural_key).agg(F.min(d.id).alias(d.id)) for d, rows in extended.items()}
 
     stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import first_that_applies
 from tillhouse.incremental.deliveries import per_invoice, with_sale_moment
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.schemas import STAGING
@@ -18,19 +17,17 @@ ORIGINS = ("kept", "updated", "inserted")
 def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
     """Store staging with each invoice's latest delivery applied: it replaces, adds or, if void, removes it.
 
-    Deliveries without an invoice id are set aside. Returns the stored rows with their `origin`.
+    Deliveries without an invoice id are set aside. Returns the stored rows with their `origin`. Each side
+    meets only the distinct ids of the other, so staging is not shuffled for a feed that is small.
     """
-    fields = [field for field in staging.schema if field.name != "invoice_id"]
-    sale = F.struct(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
-    delivered = with_sale_moment(per_invoice(feed)).select("invoice_id", "is_void", sale.alias("delivered"))
-    origin = first_that_applies({"kept": F.isnull("delivered"), "updated": F.isnotnull("staged")}, "inserted")
-    merged = (
-        staging.select("invoice_id", sale.alias("staged"))
-        .join(delivered, "invoice_id", "full")
-        .where(~F.col("is_void").eqNullSafe(True))
-        .select("invoice_id", F.coalesce("delivered", "staged").alias("sale"), origin.alias("origin"))
-        .select("invoice_id", "sale.*", "origin")
+    kept = staging.join(feed.select("invoice_id").distinct(), "invoice_id", "anti")
+    delivered = with_sale_moment(per_invoice(feed).where(~F.col("is_void")))
+    upserted = (
+        delivered.select(*[F.col(field.name).cast(field.dataType) for field in staging.schema])
+        .join(staging.select("invoice_id", F.lit("updated").alias("origin")), "invoice_id", "left")
+        .fillna({"origin": "inserted"})
     )
+    merged = kept.withColumn("origin", F.lit("kept")).unionByName(upserted)
     stored, _ = side_by_side(
         draft.spark,
         [

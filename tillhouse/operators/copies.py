@@ -1,8 +1,28 @@
-"""Telling harmless copies of a row from rows that contradict each other."""
+"""Telling harmless copies of a row from rows that contradict each other.
+
+Few keys are repeated, and comparing whole rows means shuffling them. So jobs first find the repeated keys
+from the key column alone, and compare only the rows that have one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialise
+
+_FINGERPRINT = "_fingerprint"
+
+
+def flag_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with `may_repeat`, which is false only if no other row has the same key.
+
+    Keys are counted by their 64-bit hash. A collision flags a row needlessly, but never misses one.
+    """
+    hashed = rows.withColumn(_FINGERPRINT, F.xxhash64(key))
+    counted = hashed.groupBy(_FINGERPRINT).agg((F.count("*") > 1).alias("may_repeat"))
+    flagged = lookup(hashed, materialise(counted.where("may_repeat")), [_FINGERPRINT], "left")
+    return flagged.select(*rows.columns, F.isnotnull("may_repeat").alias("may_repeat"))
+
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, with `is_conflict` true if the key's rows are not all equal; nulls equal each other.

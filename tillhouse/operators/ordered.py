@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.operators.joins import join
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.skew import hot_key_test
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialise
 
 _GROUP, _SLICE = "_group", "_slice"
@@ -109,14 +110,13 @@ class OrderedGroups:
             *[running.summarise(running.value, F.struct(*self.order)).alias(name) for name, running in columns.items()]
         )
         carried = summaries.withColumns({name: running.over(F.col(name), across) for name, running in columns.items()})
+        combined = {
+            name: running.combine(running.over(running.value, within), F.col(name)) for name, running in columns.items()
+        }
         return (
-            join(sliced, carried, [*group, _SLICE], "inner", nulls_match=True)
-            .withColumns(
-                {
-                    name: running.combine(running.over(running.value, within), F.col(name))
-                    for name, running in columns.items()
-                }
-            )
+            lookup(sliced, measured(carried), [*group, _SLICE], nulls_match=True)
+            .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+            .withColumns(combined)
             .drop(_GROUP, _SLICE)
         )
 

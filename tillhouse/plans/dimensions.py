@@ -20,6 +20,7 @@ from tillhouse.sources.tables import LayerTables, TableSource
 
 KEY_COLUMNS = tuple(column for dimension in DIMENSIONS for column in dimension.natural_key)
 MEMBER_ID = ("dimension", "member_id")
+MEMBER_KEY = ("dimension", *KEY_COLUMNS)
 
 
 def members_in(sales: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def validate_layer(source: TableSource, layer: Layer) -> None:
     """Raise ConstraintViolation unless the stored layer keeps its primary, natural and foreign keys and widths."""
     tables = LayerTables(source, layer)
     members = members_of(tables.dimensions)
-    natural_keys = members.select(F.struct("dimension", *KEY_COLUMNS).alias("natural_key"))
+    natural_keys = members.select(F.struct(*MEMBER_KEY).alias("natural_key"))
     enforce(
         {
             f"primary key of {layer.sales.name}": key_violations(tables.sales, ["invoice_id"]),

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.functions.conditions import all_present, any_of, first_that_applies, names_where
-from tillhouse.functions.records import all_well_formed, staging_columns
+from tillhouse.functions.conditions import any_of, first_that_applies, names_where
+from tillhouse.functions.records import all_well_formed, any_missing, staging_columns, unless_missing
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.joins import lookup, measured, union_all
 from tillhouse.schemas import LAYER_TABLES, RECORD_FIELDS, STAGING
@@ -18,6 +18,7 @@ from tillhouse.sources.exports import read_exports, read_records
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft
 
+FILE_REPORT = "file_report"
 FILE_VERDICTS = "file_verdicts"
 LANDED_RECORDS = "landed_records"
 WIDE_LINES = "wide_lines"
@@ -34,35 +35,56 @@ def reset_layers(draft: Draft) -> None:
 
 
 def load_exports(draft: Draft, folder: str, all_or_nothing: bool = False) -> None:
-    """Replace staging with the exports in `folder`, and record each file's status and reason.
+    """Replace staging with the exports in `folder`, and note the status and reason of each file with records.
 
     With `all_or_nothing`, a single refused file raises ConstraintViolation instead.
     """
-    exports = read_exports(draft.spark, folder)
-    verdicts = draft.replace(FILE_VERDICTS, judge_files(tally_invoices(exports)))
+    records = read_records(draft.spark, folder)
+    verdicts = draft.replace(FILE_VERDICTS, judge_files(tally_invoices(records)))
     if all_or_nothing:
         enforce({"every export loads": verdicts.where(F.col("status") != "loaded")})
-    draft.replace(STAGING.name, staged_rows(exports, verdicts))
+    draft.replace(STAGING.name, staged_rows(records, verdicts))
 
 
 def land_exports(draft: Draft, folder: str) -> None:
-    """Store the exports as untyped records traced to their files, with over-long lines set aside."""
-    records = read_records(draft.spark, folder).withColumn("is_wide", F.isnotnull("wide_line"))
+    """Store the exports as untyped records traced to their files, null where missing; over-long lines go aside."""
+    records = read_records(draft.spark, folder).select(
+        "file_name", *map(unless_missing, RECORD_FIELDS), "wide_line", F.isnotnull("wide_line").alias("is_wide")
+    )
     draft.route(records, "is_wide", {"false": LANDED_RECORDS, "true": WIDE_LINES})
 
 
+def inspect_exports(draft: Draft, folder: str) -> None:
+    """Store, without loading anything, each file's faults and how many of its invoices other files hold too."""
+    tallies = tally_invoices(read_exports(draft.spark, folder))
+    # An invoice has at most one tally per file, which bounds the window.
+    files_holding = F.count("*").over(Window.partitionBy("invoice_id"))
+    shared = (
+        tallies.where(F.isnotnull("invoice_id"))
+        .select("file_name", files_holding.alias("files"))
+        .groupBy("file_name")
+        .agg(F.count_if(F.col("files") > 1).alias("shared_invoices"))
+    )
+    report = (
+        _file_figures(tallies)
+        .join(shared, "file_name", "left")
+        .withColumn("shared_invoices", or_zero("shared_invoices"))
+        .select("file_name", *_RECORD_COUNTS, "repeated_invoices", "shared_invoices", "is_sound")
+    )
+    draft.replace(FILE_REPORT, report)
+
+
 def tally_invoices(exports: DataFrame) -> DataFrame:
     """Record counts per file and invoice; a file's records that are not complete share a null `invoice_id`.
 
     Every verdict follows from this narrow table, so it is stored and the files are checked only once.
     """
-    is_wide = F.isnotnull("wide_line")
-    checked = exports.select(
+    checked = exports.withColumn("is_complete", _is_complete()).select(
         "file_name",
         "is_record",
-        F.when(_is_complete(), F.col("invoice_id")).alias("invoice_id"),
-        is_wide.alias("is_wide"),
-        (_is_complete() & ~all_well_formed()).alias("is_malformed"),
+        F.when(F.col("is_complete"), F.col("invoice_id")).alias("invoice_id"),
+        F.isnotnull("wide_line").alias("is_wide"),
+        (F.col("is_complete") & ~all_well_formed()).alias("is_malformed"),
     )
     return materialise(
         checked.groupBy("file_name", "invoice_id").agg(
@@ -74,24 +96,6 @@ def tally_invoices(exports: DataFrame) -> DataFrame:
     )
 
 
-def inspect_files(tallies: DataFrame) -> DataFrame:
-    """Per file, its faults and the number of its invoices that any other file holds too."""
-    # An invoice has at most one tally per file, which bounds the window.
-    files_holding = F.count("*").over(Window.partitionBy("invoice_id"))
-    shared = (
-        tallies.where(F.isnotnull("invoice_id"))
-        .select("file_name", files_holding.alias("files"))
-        .groupBy("file_name")
-        .agg(F.count_if(F.col("files") > 1).alias("shared_invoices"))
-    )
-    return (
-        _file_figures(tallies)
-        .join(shared, "file_name", "left")
-        .withColumn("shared_invoices", or_zero("shared_invoices"))
-        .select("file_name", *_RECORD_COUNTS, "repeated_invoices", "shared_invoices", "is_sound")
-    )
-
-
 def judge_files(tallies: DataFrame, taken_invoices: DataFrame | None = None) -> DataFrame:
     """Per file, its `status` (loaded, repeat or unsound), the `reason` for a refusal, and its counts.
 
@@ -124,7 +128,7 @@ def staged_rows(exports: DataFrame, verdicts: DataFrame, *keep: str) -> DataFram
 
 
 def _is_complete() -> Column:
-    return F.isnull("wide_line") & all_present(*RECORD_FIELDS)
+    return F.isnull("wide_line") & ~any_missing()
 
 
 def _faults() -> dict[str, Column]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import exceeds
 from tillhouse.plans import load, normalise, quality, raw, star
+from tillhouse.plans.dimensions import members_of
 from tillhouse.plans.rebuild import rebuild, table_summary
 from tillhouse.reports.model import facts_with_keys, sales_with
 from tillhouse.schemas import (
@@ -20,31 +21,31 @@ from tillhouse.schemas import (
     STAGING,
     STAR,
 )
-from tillhouse.sources.exports import read_exports, restore_exports
-from tillhouse.sources.inputs import open_tables, read_normalised, read_table
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.inputs import open_tables, read_normalised, read_table, restored_exports
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the layers and load the CSV exports strictly; returns the staging table."""
-    with scratch_warehouse(spark).draft() as draft:
+    with scratch_warehouse(spark).draft() as draft, restored_exports(spark, data_dir) as exports:
         load.reset_layers(draft)
-        load.load_exports(draft, _restored_exports(spark, data_dir))
+        load.load_exports(draft, exports)
     return draft.read(STAGING.name)
 
 
 def scan_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV exports as untyped records, each traced to its file."""
-    with scratch_warehouse(spark).draft() as draft:
-        load.land_exports(draft, _restored_exports(spark, data_dir))
+    with scratch_warehouse(spark).draft() as draft, restored_exports(spark, data_dir) as exports:
+        load.land_exports(draft, exports)
     return draft.read(load.LANDED_RECORDS).drop("wide_line")
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before loading, which exports the strict load would refuse and why."""
-    return load.inspect_files(load.tally_invoices(read_exports(spark, _restored_exports(spark, data_dir))))
+    with scratch_warehouse(spark).draft() as draft, restored_exports(spark, data_dir) as exports:
+        load.inspect_exports(draft, exports)
+    return draft.read(load.FILE_REPORT)
 
 
 def clean_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,27 +140,22 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star id of every normalised id, for tracing rows and re-keying dependent tables."""
-    with scratch_warehouse(spark).draft() as draft:
-        star.write_dimensions(draft, read_normalised(spark, data_dir))
-    return star.key_maps(draft)
+    stored = members_of(read_normalised(spark, data_dir).dimensions)
+    return star.key_maps(stored, star.star_members(stored))
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the master job from CSV exports to star; returns the control totals of all twelve tables."""
     warehouse = scratch_warehouse(spark)
-    rebuild(warehouse, _restored_exports(spark, data_dir))
+    with restored_exports(spark, data_dir) as exports:
+        rebuild(warehouse, exports)
     return table_summary(warehouse.snapshot())
 
 
 def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a rebuild halfway through the normalised layer and start it again; returns the published star."""
-    warehouse, exports = scratch_warehouse(spark), _restored_exports(spark, data_dir)
-    rebuild(warehouse, exports, stop_after="normalised_dimensions")
-    rebuild(warehouse, exports)
+    warehouse = scratch_warehouse(spark)
+    with restored_exports(spark, data_dir) as exports:
+        rebuild(warehouse, exports, stop_after="normalised_dimensions")
+        rebuild(warehouse, exports)
     return facts_with_keys(LayerTables(warehouse.snapshot(), STAR), "total")
-
-
-def _restored_exports(spark: SparkSession, data_dir: str) -> str:
-    folder = f"{scratch_folder(spark, 'exports')}/files"
-    restore_exports(read_table(spark, data_dir, "export_lines"), folder)
-    return folder

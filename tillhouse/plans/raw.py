@@ -13,29 +13,39 @@ from tillhouse.functions.records import (
     malformed_fields,
     missing_fields,
     staging_columns,
+    typed,
 )
-from tillhouse.operators.copies import collapse_copies
+from tillhouse.operators.copies import collapse_copies, flag_repeats
 from tillhouse.operators.joins import lookup, measured, union_all
 from tillhouse.schemas import RECORD_FIELDS, STAGING
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft
 
 QUARANTINE = "quarantined_records"
 
+_REPEATED_INVOICES = "repeated_raw_invoices"
+
 
 def stage_clean_records(draft: Draft, raw: DataFrame) -> None:
     """Replace staging with the good records. Copies count once; invoices in several versions are left out."""
-    draft.replace(STAGING.name, _invoices(raw).where(~F.col("is_conflict")).drop("is_conflict"))
+    good = flag_repeats(raw, "invoice_id").where(_is_good()).select(*staging_columns(), "may_repeat")
+    draft.route(good, "may_repeat", {"false": STAGING.name, "true": _REPEATED_INVOICES})
+    repeated = collapse_copies(draft.read(_REPEATED_INVOICES), "invoice_id")
+    draft.append(STAGING.name, repeated.where(~F.col("is_conflict")).drop("is_conflict"))
+    draft.drop(_REPEATED_INVOICES)
 
 
 def quarantine_records(draft: Draft, raw: DataFrame) -> None:
     """Store every record that cannot be staged, unchanged, with its `reason` and `bad_fields`."""
-    conflicts = measured(_invoices(raw).where("is_conflict").select("invoice_id", "is_conflict"))
+    doubtful = materialise(flag_repeats(raw, "invoice_id").where(F.col("may_repeat") | ~_is_good()))
+    invoices = collapse_copies(doubtful.where(_is_good()).select(*map(typed, RECORD_FIELDS)), "invoice_id")
+    conflicts = measured(invoices.where("is_conflict").select("invoice_id", "is_conflict"))
     reason = first_that_applies(
         {"incomplete": any_missing(), "malformed": ~all_well_formed(), "conflict": F.col("is_conflict")}
     )
     found = F.col("reason")
     bad_fields = F.when(found == "incomplete", missing_fields()).when(found == "malformed", malformed_fields())
-    judged = lookup(raw, conflicts, ["invoice_id"], "left").select(*RECORD_FIELDS, reason.alias("reason"))
+    judged = lookup(doubtful, conflicts, ["invoice_id"], "left").select(*RECORD_FIELDS, reason.alias("reason"))
     draft.replace(QUARANTINE, judged.where(F.isnotnull("reason")).withColumn("bad_fields", bad_fields))
 
 
@@ -65,10 +75,8 @@ def profile_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def _invoices(raw: DataFrame) -> DataFrame:
-    """The well-formed records, typed and collapsed to one row per invoice."""
-    well_formed = raw.where(~any_missing() & all_well_formed())
-    return collapse_copies(well_formed.select(*staging_columns()), "invoice_id")
+def _is_good() -> Column:
+    return ~any_missing() & all_well_formed()
 
 
 def _rows_where(condition: Column) -> Column:

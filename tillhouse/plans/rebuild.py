@@ -17,6 +17,7 @@ from tillhouse.functions.amounts import in_cents, sum_or_zero
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import load, normalise, quality, star
 from tillhouse.schemas import EXACT_SUM, LAYER_TABLES, NDS_SALES, NORMALISED, QUALITY_LOG, STAGING
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Draft, Warehouse
 
@@ -118,7 +119,7 @@ def _run_with_retries(warehouse: Warehouse, task: Task, progress: dict) -> dict:
 
 def _run(warehouse: Warehouse, task: Task, progress: dict) -> dict:
     """Run one task on the tables held back so far, and publish the progress that results."""
-    with warehouse.draft() as draft:
+    with scratch_scope(), warehouse.draft() as draft:
         draft.take_up(progress["held"])
         task.run(draft, Request(*progress["request"]))
         progress = {**progress, "finished": [*progress["finished"], task.name]}

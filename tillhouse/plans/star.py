@@ -10,74 +10,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_present, any_of, names_where
-from tillhouse.operators.copies import collapse_copies
+from tillhouse.operators.copies import collapse_copies, flag_repeats
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.dimensions import dimension_rows, fits, members_of, number_members, validate_layer
-from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR, Dimension
+from tillhouse.plans.dimensions import MEMBER_KEY, dimension_rows, fits, members_of, number_members, validate_layer
+from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR, TEXT, Table, struct_of
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Draft
 
-CONFLICTING_INVOICES = "star_conflicting_invoices"
-REJECTED_SALES = "star_rejected_sales"
+REJECTED_SALES = Table("star_rejected_sales", struct_of(**FACT_SALES.types, reason=TEXT))
 
+_KEY_MAPS = {dimension.name: f"{dimension.name}_key_map" for dimension in DIMENSIONS}
 _STAR_IDS = {dimension.id: f"star_{dimension.id}" for dimension in DIMENSIONS}
+_DOUBTFUL_SALES = "star_doubtful_sales"
 
 
 def build_star(draft: Draft, normalised: LayerTables) -> None:
-    """Replace the whole star. Sales that cannot enter it are set aside with a reason."""
+    """Replace the whole star. Sales that cannot enter it are set aside with their old ids and a reason."""
     write_dimensions(draft, normalised)
     write_facts(draft, normalised.sales)
 
 
 def write_dimensions(draft: Draft, normalised: LayerTables) -> None:
     """Replace the star's dimensions with the distinct normalised keys that fit, and store the key maps."""
-    members = number_members(members_of(normalised.dimensions).where(fits(STAR)).drop("member_id").distinct())
+    stored = members_of(normalised.dimensions)
+    members = star_members(stored)
+    writes = [partial(draft.replace, table.name, dimension_rows(members, d)) for d, table in STAR.dimensions.items()]
+    side_by_side(draft.spark, [*writes, partial(draft.route, key_maps(stored, members), "dimension", _KEY_MAPS)])
 
-    def write(dimension: Dimension) -> None:
-        stored = draft.replace(STAR.dimensions[dimension].name, dimension_rows(members, dimension))
-        star_ids = stored.select(F.col(dimension.id).alias("star_id"), *dimension.natural_key)
-        translated = lookup(normalised.dimensions[dimension], star_ids, dimension.natural_key, "left")
-        draft.replace(_key_map(dimension), translated.select(F.col(dimension.id).alias("nds_id"), "star_id"))
 
-    side_by_side(draft.spark, [partial(write, dimension) for dimension in DIMENSIONS])
+def star_members(stored: DataFrame) -> DataFrame:
+    """The distinct normalised members that fit the star, numbered afresh."""
+    return number_members(stored.where(fits(STAR)).select(*MEMBER_KEY).distinct())
+
+
+def key_maps(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The translation of every normalised id: `dimension`, `nds_id` and `star_id`, null if it is left out."""
+    old, new = stored.withColumnRenamed("member_id", "nds_id"), members.withColumnRenamed("member_id", "star_id")
+    return lookup(old, new, MEMBER_KEY, "left", nulls_match=True).select("dimension", "nds_id", "star_id")
 
 
 def write_facts(draft: Draft, sales: DataFrame) -> None:
     """Replace the fact table, using the draft's key maps, and validate the star.
 
-    Rows that are equal once re-keyed count once. An invoice that still has several rows is refused whole,
-    since nothing says which of them is right.
+    A sale with an invoice id of its own and four known members goes straight through. Only the others,
+    of which a layer that was validated has few or none, are looked at a second time.
     """
-    translated = sales
-    for dimension in DIMENSIONS:
-        key_map = draft.read(_key_map(dimension)).toDF(dimension.id, _STAR_IDS[dimension.id])
-        translated = lookup(translated, key_map, [dimension.id], "left")
-
-    candidates = translated.where(all_present("invoice_id", *_STAR_IDS.values())).select(
-        *[F.col(_STAR_IDS.get(column, column)).alias(column) for column in FACT_SALES.columns]
-    )
-    destinations = {"false": FACT_SALES.name, "true": CONFLICTING_INVOICES}
-    draft.route(collapse_copies(candidates, "invoice_id"), "is_conflict", destinations)
+    translated = _with_star_ids(draft, flag_repeats(sales, "invoice_id"))
+    is_plain = all_present("invoice_id", *_STAR_IDS.values()) & ~F.col("may_repeat")
+    ids = {column: F.when(is_plain, F.col(star_id)).otherwise(F.col(column)) for column, star_id in _STAR_IDS.items()}
+    routed = translated.withColumns(ids).select(*FACT_SALES.columns, is_plain.alias("is_plain"))
+    draft.route(routed, "is_plain", {"true": FACT_SALES.name, "false": _DOUBTFUL_SALES})
 
-    rejected = _rejected(translated, draft.read(CONFLICTING_INVOICES)).select(*sales.columns, "reason")
-    side_by_side(draft.spark, [partial(draft.replace, REJECTED_SALES, rejected), partial(validate_layer, draft, STAR)])
+    draft.create(REJECTED_SALES.name, REJECTED_SALES.schema)
+    if draft.folders(_DOUBTFUL_SALES):
+        _settle(draft, _with_star_ids(draft, draft.read(_DOUBTFUL_SALES)))
+    draft.drop(_DOUBTFUL_SALES)
+    validate_layer(draft, STAR)
 
 
-def key_maps(source: TableSource) -> DataFrame:
-    """The stored translation of every normalised id: `dimension`, `nds_id` and `star_id`, null if left out."""
-    return union_all(source.read(_key_map(d)).select(F.lit(d.name).alias("dimension"), "*") for d in DIMENSIONS)
-
+def _with_star_ids(source: TableSource, sales: DataFrame) -> DataFrame:
+    for dimension in DIMENSIONS:
+        key_map = source.read(_KEY_MAPS[dimension.name]).toDF(dimension.id, _STAR_IDS[dimension.id])
+        sales = lookup(sales, key_map, [dimension.id], "left")
+    return sales
 
-def _key_map(dimension: Dimension) -> str:
-    return f"{dimension.name}_key_map"
 
+def _settle(draft: Draft, doubtful: DataFrame) -> None:
+    """Add the doubtful sales that are only copies to the facts, once, and reject the others.
 
-def _rejected(translated: DataFrame, conflicts: DataFrame) -> DataFrame:
-    flagged = lookup(translated, conflicts.select("invoice_id", F.lit(True).alias("conflicts")), ["invoice_id"], "left")
+    An invoice whose rows still differ once re-keyed is refused whole, since nothing says which is right.
+    """
+    doubtful = materialise(doubtful)
+    candidates = doubtful.where(all_present("invoice_id", *_STAR_IDS.values())).select(
+        *[F.col(_STAR_IDS.get(column, column)).alias(column) for column in FACT_SALES.columns]
+    )
+    invoices = collapse_copies(candidates, "invoice_id")
+    judged = lookup(doubtful, invoices.where("is_conflict").select("invoice_id", "is_conflict"), ["invoice_id"], "left")
     objections = {
         **{f"no_{dimension.name}": F.isnull(_STAR_IDS[dimension.id]) for dimension in DIMENSIONS},
         "invoice_id_null": F.isnull("invoice_id"),
-        "conflicting_invoice": F.isnotnull("conflicts"),
+        "conflicting_invoice": F.isnotnull("is_conflict"),
     }
-    return flagged.where(any_of(objections.values())).withColumn("reason", names_where(objections))
+    rejected = judged.where(any_of(objections.values())).withColumn("reason", names_where(objections))
+    side_by_side(
+        draft.spark,
+        [
+            partial(draft.append, FACT_SALES.name, invoices.where(~F.col("is_conflict")).drop("is_conflict")),
+            partial(draft.replace, REJECTED_SALES.name, rejected.select(*REJECTED_SALES.columns)),
+        ],
+    )

@@ -4,10 +4,12 @@ A selection is a set of marks. Each mark names values for one set of fields, and
 selection if it matches any of its marks. A null matches nothing.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import exact_mean, sum_or_zero
+from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import MONEY_SUM
@@ -22,8 +24,50 @@ FIELD_SETS = {
 }
 
 
-def with_selections(model: DataFrame, marks: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """The model with `selection_ids`, the distinct selections that each sale belongs to.
+def selected_sales(model: DataFrame, marks: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The model rows that match any of the marks. The result is a model, so any sheet can be drawn from it."""
+    kept = model.withColumn("sale", F.struct("*"))
+    return _with_matches(kept, marks, parameters).where(F.size(_selection_ids()) > 0).select("sale.*")
+
+
+def totals_by_selection(model: DataFrame, marks: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Sales, revenue and mean rating of every selection, also of those that cover nothing."""
+    return (
+        union_all([_covered(model, marks, parameters), marks.select("selection_id")])
+        .groupBy("selection_id")
+        .agg(
+            or_zero(F.sum("sale_count")).alias("sale_count"),
+            sum_or_zero("total_sum", MONEY_SUM).alias("total_sum"),
+            ratio(F.sum("rating_sum"), F.sum("rating_count")).alias("rating_mean"),
+        )
+    )
+
+
+def breakdown_by_selection(
+    model: DataFrame, marks: DataFrame, by: Sequence[str], parameters: Parameters = DEFAULTS
+) -> DataFrame:
+    """Sales and revenue per selection and group: what a sheet shows while that selection filters it."""
+    groups = _covered(model, marks, parameters, by).groupBy("selection_id", *by)
+    return groups.agg(F.sum("sale_count").alias("sale_count"), F.sum("total_sum").cast(MONEY_SUM).alias("total_sum"))
+
+
+def _covered(model: DataFrame, marks: DataFrame, parameters: Parameters, by: Sequence[str] = ()) -> DataFrame:
+    """Partial sums for each `selection_id`. Sales that match the same marks are summed before they fan out."""
+    sums = (
+        _with_matches(model, marks, parameters)
+        .groupBy(*FIELD_SETS, *by)
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.sum("total").alias("total_sum"),
+            F.count("rating").alias("rating_count"),
+            F.sum("rating").alias("rating_sum"),
+        )
+    )
+    return sums.withColumn("selection_id", F.explode(_selection_ids())).drop(*FIELD_SETS)
+
+
+def _with_matches(model: DataFrame, marks: DataFrame, parameters: Parameters) -> DataFrame:
+    """The model with one array per field set, of the selections in which such a mark matches the sale.
 
     Marks are first grouped by the values they name, so every lookup finds at most one row: sales are
     neither multiplied nor shuffled to count them once.
@@ -42,27 +86,10 @@ def with_selections(model: DataFrame, marks: DataFrame, parameters: Parameters =
     marks = union_all([marks, everything])
     for field_set, fields in FIELD_SETS.items():
         marked = marks.where(F.col("field_set") == field_set).groupBy(*fields)
-        tagged = lookup(tagged, marked.agg(F.collect_set("selection_id").alias(field_set)), fields, "left")
-    selection_ids = F.array_distinct(F.concat(*[F.coalesce(field_set, F.array()) for field_set in FIELD_SETS]))
-    return tagged.select(*model.columns, selection_ids.alias("selection_ids"))
-
-
-def selected_sales(model: DataFrame, marks: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """The model rows that match any of the marks. The result is a model, so any sheet can be drawn from it."""
-    return with_selections(model, marks, parameters).where(F.size("selection_ids") > 0).drop("selection_ids")
+        selections = marked.agg(F.sort_array(F.collect_set("selection_id")).alias(field_set))
+        tagged = lookup(tagged, selections, fields, "left")
+    return tagged
 
 
-def totals_by_selection(model: DataFrame, marks: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """Sales, revenue and mean rating of every selection, also of those that cover nothing."""
-    covered = with_selections(model, marks, parameters).select(
-        F.explode("selection_ids").alias("selection_id"), "total", "rating", F.lit(True).alias("is_sale")
-    )
-    return (
-        union_all([covered, marks.select("selection_id")])
-        .groupBy("selection_id")
-        .agg(
-            F.count("is_sale").alias("sale_count"),
-            sum_or_zero("total", MONEY_SUM).alias("total_sum"),
-            exact_mean("rating").alias("rating_mean"),
-        )
-    )
+def _selection_ids() -> Column:
+    return F.array_distinct(F.concat(*[F.coalesce(field_set, F.array()) for field_set in FIELD_SETS]))

@@ -63,9 +63,13 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def types(self) -> dict[str, DataType]:
+        return {column.name: column.dataType for column in self.schema}
+
     @property
     def decimals(self) -> dict[str, DecimalType]:
-        return {f.name: f.dataType for f in self.schema if isinstance(f.dataType, DecimalType)}
+        return {name: data_type for name, data_type in self.types.items() if isinstance(data_type, DecimalType)}
 
 
 def _sale(number: DataType, quantity: DataType, **moment: DataType) -> dict[str, DataType]:

@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.records import unless_missing
 from tillhouse.schemas import RECORD_FIELDS, TEXT, struct_of
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.inbox import inbox_reader
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 _EXPORT = "export"
 _ODD_LINE = "odd_line"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 _BLANKS_ONLY = r"\A[\x00-\x20]+\z"
+_EMPTY_FOLDER_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: `file_name`, the 17 fields as text or null where missing, and `wide_line`.
+    """One row per record: `file_name`, the 17 fields as raw text, `wide_line`, and `is_record`, which is true.
 
     `wide_line` holds the whole line if it has more than 17 fields, and is null otherwise.
     """
@@ -30,13 +32,14 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The records, with `is_record` true, and one more row per file, so that files without records show too."""
-    return _with_files(_records(spark.read, folder), _file_names(spark.read, folder))
+    """The records, and one row per file with `is_record` false, so that files without records show too."""
+    return _records(spark.read, folder).unionByName(_files(spark.read, folder), allowMissingColumns=True)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """`read_exports` as a stream. Each batch takes all exports that have arrived, so none is cut in two."""
-    return _with_files(_records(spark.readStream, folder), _file_names(spark.readStream, folder))
+    records, files = _records(inbox_reader(spark), folder), _files(inbox_reader(spark), folder)
+    return records.unionByName(files, allowMissingColumns=True)
 
 
 def restore_exports(
@@ -44,26 +47,28 @@ def restore_exports(
 ) -> None:
     """Turn archived lines (`file_name`, `line_no`, `line_text`) back into exports, in a new folder.
 
-    Every export is written in parts of `lines_per_part` lines under a standard header, so a large one
-    is spread over many tasks. `subfolders` names further columns to sort the exports into folders by.
+    Runs of `lines_per_part` lines are dealt out to the tasks in turn, so a large export is written by many
+    of them, each into one file under a standard header. `subfolders` names further columns to sort the
+    exports into folders by.
     """
-    text = F.col("line_text")
-    place = [*subfolders, _EXPORT, "part"]
-    placed = lines.withColumns({_EXPORT: F.url_encode("file_name"), "part": F.floor(F.col("line_no") / lines_per_part)})
-    headers = placed.select(*place).distinct().withColumn("line_text", F.lit(",".join(RECORD_FIELDS)))
+    tasks = shuffle_partitions(lines.sparkSession)
+    task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / lines_per_part), tasks)
+    dealt = lines.withColumn("task", task.cast("int"))
+    headers = dealt.select(*subfolders, "file_name", "task", F.lit(",".join(RECORD_FIELDS)).alias("line_text"))
     # CSV readers skip a line of blanks; in quotes it stays the one-field record that it is.
-    records = placed.where(F.col("line_no") != 1).select(
-        *place,
-        "line_no",
-        F.when(text.rlike(_BLANKS_ONLY), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text).alias("line_text"),
+    text = F.col("line_text")
+    is_blank = (text < "!") & text.rlike(_BLANKS_ONLY)
+    records = dealt.where(F.col("line_no") != 1).withColumn(
+        "line_text", F.when(is_blank, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     )
     (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition(*place)
-        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
-        .select(*place, "line_text")
+        records.unionByName(headers.distinct(), allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .withColumn(_EXPORT, F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")))
+        .sortWithinPartitions(*subfolders, _EXPORT, F.asc_nulls_first("line_no"))
+        .select(*subfolders, _EXPORT, "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*place)
+        .partitionBy(*subfolders, _EXPORT)
         .text(folder)
     )
 
@@ -79,24 +84,22 @@ def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFra
     separators = F.length(F.regexp_replace(_ODD_LINE, r'"[^"]*"|[^",]+|"', ""))
     return lines.select(
         _export_name().alias("file_name"),
-        *map(unless_missing, RECORD_FIELDS),
+        *RECORD_FIELDS,
         F.when(separators >= len(RECORD_FIELDS), F.col(_ODD_LINE)).alias("wide_line"),
+        F.lit(True).alias("is_record"),
     )
 
 
-def _file_names(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(folder)
-    return files.select(_export_name().alias("file_name"))
-
-
-def _with_files(records: DataFrame, file_names: DataFrame) -> DataFrame:
-    files = file_names.withColumn("is_record", F.lit(False))
-    return records.withColumn("is_record", F.lit(True)).unionByName(files, allowMissingColumns=True)
+def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    listing = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(folder)
+    return listing.select(_export_name().alias("file_name"), F.lit(False).alias("is_record"))
 
 
 def _export_name() -> Column:
     """The name of the export that a row's file belongs to."""
     # Paths come as URIs, and partitioned writes escape a folder name once more.
-    folder = F.regexp_extract("_metadata.file_path", f"/{_EXPORT}=([^/]+)/", 1)
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.when(folder == "", own_name).otherwise(F.url_decode(F.replace(folder, F.lit("%2525"), F.lit("%"))))
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    label = F.replace(F.substring_index(parent, "=", -1), F.lit(_EMPTY_FOLDER_LABEL))
+    folder_name = F.replace(label, F.lit("%2525"), F.lit("%"))
+    own_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(parent.startswith(f"{_EXPORT}="), folder_name).otherwise(own_name))

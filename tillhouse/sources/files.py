@@ -25,6 +25,10 @@ class Folder:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if len(found) else None
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._path()).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path())
 

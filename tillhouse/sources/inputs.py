@@ -1,10 +1,14 @@
 """Opening the tables that a query reads: those of a warehouse, or a folder of Parquet extracts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import EXPORT_LINES, MARK_SELECTIONS, NORMALISED, SALES_RAW, STAGING_EXTRACT, TILL_FEED
+from tillhouse.sources.exports import restore_exports
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,3 +44,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_normalised(spark: SparkSession, location: str) -> LayerTables:
     """The normalised layer at a location. Its `source` serves the other tables as of the same moment."""
     return LayerTables(open_tables(spark, location), NORMALISED)
+
+
+@contextmanager
+def restored_exports(spark: SparkSession, location: str) -> Iterator[str]:
+    """A scratch folder with the CSV exports whose lines are archived at a location, for the length of a block."""
+    with scratch_scope():
+        folder = f"{scratch_folder(spark, 'exports')}/files"
+        restore_exports(read_table(spark, location, EXPORT_LINES.name), folder)
+        yield folder

@@ -18,6 +18,8 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import no_rows
 
+SMALL_FOLDER_BYTES = 128 << 20
+
 _VERSIONS = "_versions"
 
 
@@ -52,14 +54,17 @@ class Snapshot:
         return [f"{self.location}/{folder}" for folder in self._tables[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
-        schema = StructType.fromJson(self._tables[name]["schema"])
+        """Scan a table; raises MissingTable if no job has written it."""
+        folders, schema = self.folders(name), self._schema(name)
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or no rows of the given schema if it does not exist yet."""
         return self.read(name) if name in self else no_rows(self.spark, schema)
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
 
 class Draft(Snapshot):
     """The next version of a warehouse. It reads its own writes; nobody else does until it is published.
@@ -80,6 +85,7 @@ class Draft(Snapshot):
         self._tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table."""
         folder, written = self._write(name, rows)
         self._point(name, rows.schema, [folder])
         return written
@@ -110,6 +116,16 @@ class Draft(Snapshot):
             self._point(name, rows.drop(by).schema, folders)
         return written
 
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Rewrite each table's small folders, as many appends leave them, into one. Partitions stay apart."""
+        for name in self.table_names:
+            folders = dict(zip(self._tables[name]["folders"], self.folders(name)))
+            small = [f for f, path in folders.items() if "=" not in f and Folder(self.spark, path).size() < small_bytes]
+            if len(small) > 1:
+                rows = self.spark.read.schema(self._schema(name)).parquet(*[folders.pop(folder) for folder in small])
+                self._point(name, rows.schema, list(folders))
+                self.append(name, rows)
+
     def hold_back(self, *exceptions: str) -> dict:
         """Take the changes to all but the named tables out of the draft, and return them as a JSON value."""
         held = {
@@ -140,7 +156,7 @@ class Draft(Snapshot):
     def _folders_to_extend(self, name: str, schema: StructType) -> list[str]:
         if name not in self:
             return []
-        stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
+        stored = self._schema(name).simpleString()
         if stored != schema.simpleString():
             raise ValueError(f"{name} holds {stored}, but the new rows are {schema.simpleString()}")
         return self._tables[name]["folders"]
@@ -163,8 +179,24 @@ class Warehouse:
         return Snapshot(self.spark, self.location, version, self._contents(version))
 
     def read(self, name: str) -> DataFrame:
+        """Scan a table as of the latest version."""
         return self.snapshot().read(name)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last `keep_versions` versions needs, for a retention policy to remove.
+
+        Folders that a running job or an unfinished rebuild has written count as needed.
+        """
+        latest = self._latest_version()
+        kept = [json.dumps(self._contents(version)) for version in range(latest, 0, -1)[: max(keep_versions, 1)]]
+        folders = [
+            f"{table}/{name}"
+            for table in Folder(self.spark, self.location).names()
+            for name in Folder(self.spark, f"{self.location}/{table}").names("v[0-9]*-*")
+            if int(name[1:].partition("-")[0]) <= latest
+        ]
+        return [f"{self.location}/{folder}" for folder in folders if not any(folder in text for text in kept)]
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Collect writes, and publish them all if the block ends without an error.

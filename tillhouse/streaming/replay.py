@@ -15,9 +15,10 @@ from tillhouse.operators.joins import estimated_bytes
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.exports import restore_exports, stream_exports
 from tillhouse.sources.files import Folder
+from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import Runner, stream_feed
+from tillhouse.streaming.runner import Runner
 
 INSTALMENTS = 3
 
@@ -59,6 +60,9 @@ def _instalment(position: Column, starts: list) -> Column:
 
 def _release(spark: SparkSession, waiting: str, start: Callable[[str], StreamingQuery]) -> None:
     archive, inbox = Folder(spark, waiting), scratch_folder(spark, "inbox")
-    for name in sorted(archive.names("instalment=*"), key=lambda name: int(name.partition("=")[2])):
+    instalments = sorted(archive.names("instalment=*"), key=lambda name: int(name.partition("=")[2]))
+    if not instalments:
+        start(inbox).awaitTermination()
+    for name in instalments:
         archive.move(name, f"{inbox}/{name}")
         start(inbox).awaitTermination()

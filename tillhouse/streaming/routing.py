@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.conditions import all_present, first_that_applies
 from tillhouse.functions.dates import whole_seconds_between
@@ -16,7 +15,7 @@ from tillhouse.streaming.runner import Runner
 LATE_AFTER_SECONDS = 24 * 3600
 
 _FOLDER = "routed_deliveries"
-_ROUTED = StructType([*TILL_FEED.schema, *struct_of(lag_seconds=LONG, route=TEXT)])
+_ROUTED = struct_of(**TILL_FEED.types, lag_seconds=LONG, route=TEXT)
 
 
 def start_routing(runner: Runner, feed: DataFrame) -> StreamingQuery:

@@ -3,16 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.schemas import TILL_FEED
 from tillhouse.session import temporary_settings
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Draft, Warehouse
 
-MAX_BATCH_BYTES = 64 << 30
-
 # State is never evicted, so it lives in RocksDB rather than on the heap and is checkpointed as changes.
 # Sessions are merged before the shuffle as well, so that a busy store does not fill one task.
 _STATE_SETTINGS = {
@@ -31,12 +28,14 @@ class Runner:
 
     Without an `interval` such as "1 minute", a stream takes in what has arrived and stops. Starting it again
     goes on from its checkpoint. `state_partitions` is fixed at a stream's first start; by default it is the
-    session's number of shuffle partitions. A warehouse has one writer, so each running stream needs its own.
+    session's number of shuffle partitions. The small folders that batches append are gathered once every
+    `compact_every` batches. A warehouse has one writer, so each running stream needs its own.
     """
 
     warehouse: Warehouse
     interval: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 30
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose sink is exactly-once by itself."""
@@ -69,12 +68,8 @@ class Runner:
                 return
             with scratch_scope(), self.warehouse.draft() as draft:
                 apply(draft, batch)
+                if (batch_no + 1) % self.compact_every == 0:
+                    draft.compact()
                 draft.notes[progress] = batch_no
 
         return self.start(name, stream.writeStream.outputMode(output_mode).foreachBatch(write))
-
-
-def stream_feed(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The till deliveries that arrive as Parquet files under `folder`, in batches of bounded size."""
-    reader = spark.readStream.schema(TILL_FEED.schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)

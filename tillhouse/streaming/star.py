@@ -2,24 +2,22 @@
 
 The stream's state holds the winning delivery of each invoice, so a batch brings exactly the facts to insert,
 replace or delete. Dimension members are added before the facts that use them, and keep their ids for good.
+The tables are those of the batch star, with `live_` before their names.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.amounts import narrowed, overflows
 from tillhouse.functions.conditions import any_of, names_where
 from tillhouse.incremental.deliveries import RANK, with_sale_moment
-from tillhouse.incremental.keyed import KeyedTable
-from tillhouse.incremental.normalised import new_members
+from tillhouse.incremental.keyed import CurrentTables, KeyedTable
+from tillhouse.incremental.star import with_lasting_ids
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.dimensions import attach_ids, dimension_rows, members_in
 from tillhouse.schemas import (
     DELIVERED,
     FACT_SALES,
@@ -29,6 +27,7 @@ from tillhouse.schemas import (
     STAR,
     TEXT,
     TILL_FEED,
+    Layer,
     Table,
     struct_of,
 )
@@ -37,20 +36,27 @@ from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft, Snapshot
 from tillhouse.streaming.runner import Runner
 
+# Only price and total are booked in cents. The other measures stay as delivered, so they cannot overflow.
 _BOOKED = ("unit_price", "total")
+_FACT_TYPES = FACT_SALES.types | {column: DELIVERED for column in FACT_SALES.decimals if column not in _BOOKED}
 
-# Only price and total are booked in cents. The other measures stay as delivered, so they cannot overflow.
-_FACT_TYPES = {f.name: f.dataType for f in FACT_SALES.schema} | {
-    column: DELIVERED for column in FACT_SALES.decimals if column not in _BOOKED
-}
-FACTS = KeyedTable(Table(FACT_SALES.name, struct_of(**_FACT_TYPES)), key=("invoice_id",))
+LIVE_STAR = Layer(
+    Table(f"live_{FACT_SALES.name}", struct_of(**_FACT_TYPES)),
+    {dimension: Table(f"live_{table.name}", table.schema) for dimension, table in STAR.dimensions.items()},
+)
+FACTS = KeyedTable(LIVE_STAR.sales, key=("invoice_id",))
 REJECTED_DELIVERIES = KeyedTable(
-    Table("rejected_deliveries", StructType([*TILL_FEED.schema, *struct_of(reason=TEXT)])), key=("delivery_id",)
+    Table("rejected_deliveries", struct_of(**TILL_FEED.types, reason=TEXT)), key=("delivery_id",)
 )
 
 
 def start_star(runner: Runner, feed: DataFrame) -> StreamingQuery:
     """Keep the star current. Deliveries with a null or an overflowing amount are set aside and change nothing."""
+    if LIVE_STAR.sales.name not in runner.warehouse.snapshot():
+        with runner.warehouse.draft() as draft:
+            for table in LIVE_STAR.tables:
+                draft.create(table.name, table.schema)
+
     is_rejected = ~F.col("is_void") & any_of(_objections().values())
     # A rejected delivery competes with nothing, so it is a group of its own.
     winners = (
@@ -64,17 +70,7 @@ def start_star(runner: Runner, feed: DataFrame) -> StreamingQuery:
 
 def live_star(source: Snapshot) -> LayerTables:
     """The star as of a snapshot, ready for the reporting model."""
-    return LayerTables(_LiveTables(source), STAR)
-
-
-@dataclass(frozen=True)
-class _LiveTables:
-    source: Snapshot
-
-    def read(self, name: str) -> DataFrame:
-        if name == FACT_SALES.name:
-            return FACTS.read(self.source)
-        return self.source.read_or_empty(name, next(table.schema for table in STAR.tables if table.name == name))
+    return LayerTables(CurrentTables(source), LIVE_STAR)
 
 
 def _objections() -> dict[str, Column]:
@@ -100,10 +96,5 @@ def _upsert_facts(draft: Draft, winners: DataFrame) -> None:
         .withColumnsRenamed(NORMALISED_NAMES)
         .withColumns({field: narrowed(field, MONEY) for field in _BOOKED})
     )
-    added = new_members(members_in(sales), live_star(draft))
-    side_by_side(
-        draft.spark,
-        [partial(draft.append, table.name, dimension_rows(added, d)) for d, table in STAR.dimensions.items()],
-    )
     voids = winners.where("is_void").select("invoice_id", "is_void")
-    FACTS.merge(draft, union_all([attach_ids(sales, live_star(draft).dimensions), voids]), delete=F.col("is_void"))
+    FACTS.merge(draft, union_all([with_lasting_ids(draft, LIVE_STAR, sales), voids]), delete=F.col("is_void"))
