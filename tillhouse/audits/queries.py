@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits import amounts, keys, layers, repeats
+from tillhouse.audits.drift import monthly_drift
 from tillhouse.audits.sample import draw_sample
 from tillhouse.audits.silence import silent_spells
 from tillhouse.audits.spellings import conform_cities
+from tillhouse.audits.timeliness import lag_by_store
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.reports.model import sales_with
@@ -104,3 +106,13 @@ def branch_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of one in a hundred staged invoices of every store, and at least five."""
     return draw_sample(read_table(spark, data_dir, "sales_data"))
+
+
+def delivery_lag_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each store's invoices take to arrive, and how many come early or over a day late."""
+    return lag_by_store(read_table(spark, data_dir, "till_feed"))
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of cities, customers, lines and payment methods in staging shifts from month to month."""
+    return monthly_drift(read_table(spark, data_dir, "sales_data"))

@@ -3,20 +3,25 @@
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from tillhouse.catalog import all_queries
+from tillhouse.incremental.keyed import CurrentTables
 from tillhouse.incremental.normalised import merge_staging
 from tillhouse.incremental.staging import merge_feed
+from tillhouse.incremental.star import merge_into_star
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import load, quality
 from tillhouse.plans.normalise import build_normalised
-from tillhouse.plans.rebuild import TASK_NAMES, rebuild, table_summary
+from tillhouse.plans.rebuild import TASK_NAMES, rebuild
 from tillhouse.plans.star import build_star
+from tillhouse.plans.summary import record_funnel, table_summary
 from tillhouse.reports import dashboard
-from tillhouse.reports.model import sales_model
+from tillhouse.reports.model import register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
-from tillhouse.schemas import NDS_SALES, NORMALISED, STAGING, STAR, TILL_FEED
+from tillhouse.schemas import EXPORT_LINES, FACT_SALES, NDS_SALES, NORMALISED, STAGING, STAR, TILL_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.inbox import stream_feed
@@ -25,22 +30,23 @@ from tillhouse.sources.warehouse import MissingTable, Warehouse
 from tillhouse.streaming.load import start_loading
 from tillhouse.streaming.quality import start_quality_log
 from tillhouse.streaming.refunds import start_matching
+from tillhouse.streaming.replay import replay_exports, replay_feed
 from tillhouse.streaming.routing import start_routing
 from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.spells import start_spells
 from tillhouse.streaming.star import start_star
 from tillhouse.streaming.totals import start_city_payment_totals, start_hourly_totals
 
-# Each streaming job, and how it reads its inbox.
+# The streaming load reads CSV exports; all other streams read till deliveries.
 STREAMS = {
-    "load": (start_loading, stream_exports),
-    "routing": (start_routing, stream_feed),
-    "star": (start_star, stream_feed),
-    "city-payment": (start_city_payment_totals, stream_feed),
-    "hourly": (start_hourly_totals, stream_feed),
-    "quality": (start_quality_log, stream_feed),
-    "spells": (start_spells, stream_feed),
-    "refunds": (start_matching, stream_feed),
+    "load": start_loading,
+    "routing": start_routing,
+    "star": start_star,
+    "city-payment": start_city_payment_totals,
+    "hourly": start_hourly_totals,
+    "quality": start_quality_log,
+    "spells": start_spells,
+    "refunds": start_matching,
 }
 
 Options = argparse.Namespace
@@ -71,7 +77,15 @@ def _rebuild(options: Options) -> None:
         start_over=options.start_over,
     )
     if TASK_NAMES[-1] in ran:
-        table_summary(warehouse.snapshot()).show(truncate=False)
+        _print(table_summary(warehouse.snapshot()), options)
+        _print(record_funnel(warehouse.snapshot()).orderBy("stage", "outcome"), options)
+
+
+def _inspect(options: Options) -> None:
+    """Tell which CSV exports are unsound or share invoices with others, without loading any."""
+    with _warehouse(options).draft() as draft:
+        load.inspect_exports(draft, options.exports)
+    _print(draft.read(load.FILE_REPORT).where("NOT is_sound OR shared_invoices > 0").orderBy("file_name"), options)
 
 
 def _load(options: Options) -> None:
@@ -79,7 +93,7 @@ def _load(options: Options) -> None:
     with _warehouse(options).draft() as draft:
         load.reset_layers(draft)
         load.load_exports(draft, options.exports, options.all_or_nothing)
-    draft.read(load.FILE_VERDICTS).groupBy("status", "reason").count().show(truncate=False)
+    _print(draft.read(load.FILE_VERDICTS).groupBy("status", "reason").count(), options)
 
 
 def _normalise(options: Options) -> None:
@@ -92,7 +106,7 @@ def _check(options: Options) -> None:
     """Run the quality checks on a sales table and log the verdicts."""
     with _warehouse(options).draft() as draft:
         entries = quality.log_checks(draft, draft.read(options.table), options.table)
-    entries.show(truncate=False)
+    _print(entries, options)
     if options.stop_on_failed_check:
         quality.require_passed(draft)
 
@@ -107,8 +121,13 @@ def _dashboard(options: Options) -> None:
     """Compute the dashboard from the star, and store each sheet as the table dashboard_<sheet>."""
     parameters = Parameters(month=options.month, customer_group=options.customer_group)
     with _warehouse(options).draft() as draft:
-        for name, sheet in dashboard.refresh(sales_model(LayerTables(draft, STAR)), parameters).items():
-            draft.replace(f"dashboard_{name}", sheet)
+        star = LayerTables(draft, STAR)
+        if options.sheet:
+            sheets = {options.sheet: dashboard.SHEETS[options.sheet].compute_validated(star, parameters)}
+        else:
+            sheets = dashboard.refresh(sales_model(star), parameters)
+        for name, figures in sheets.items():
+            draft.replace(f"dashboard_{name}", figures)
 
 
 def _merge_feed(options: Options) -> None:
@@ -118,35 +137,61 @@ def _merge_feed(options: Options) -> None:
 
 
 def _merge_staging(options: Options) -> None:
-    """Merge staging into the normalised layer, keeping its ids and its older sales."""
+    """Merge staging into the normalised layer and the star, keeping their ids and their older sales."""
     warehouse = _warehouse(options)
     with warehouse.draft() as draft:
         merge_staging(draft, LayerTables(warehouse.snapshot(), NORMALISED), draft.read(STAGING.name))
+        merge_into_star(draft, draft.read(STAGING.name))
 
 
 def _stream(options: Options) -> None:
     """Run a streaming job on an inbox folder: until it has caught up, or for good with --interval."""
     warehouse = _warehouse(options)
-    start, read = STREAMS[options.job]
-    start(Runner(warehouse, options.interval), read(warehouse.spark, options.inbox)).awaitTermination()
+    read = stream_exports if options.job == "load" else stream_feed
+    STREAMS[options.job](Runner(warehouse, options.interval), read(warehouse.spark, options.inbox)).awaitTermination()
+
+
+def _replay(options: Options) -> None:
+    """Run a streaming job over a Parquet archive of export lines or till deliveries, into a new warehouse."""
+    warehouse = _warehouse(options)
+    replay, table = (replay_exports, EXPORT_LINES) if options.job == "load" else (replay_feed, TILL_FEED)
+    replay(STREAMS[options.job], warehouse.spark.read.schema(table.schema).parquet(options.archive), warehouse)
+
+
+def _compact(options: Options) -> None:
+    """Gather the small folders that appends have left in the tables."""
+    with _warehouse(options).draft() as draft:
+        draft.compact()
+
+
+def _unused(options: Options) -> None:
+    """List the folders that recent versions no longer need. Nothing is removed."""
+    for folder in _warehouse(options).unused_folders(options.keep_versions):
+        print(folder)
 
 
 def _show(options: Options) -> None:
     """List the tables of a warehouse, or print the first rows of one."""
     snapshot = _warehouse(options).snapshot(options.version)
     if options.table:
-        snapshot.read(options.table).show(truncate=False)
+        _print(CurrentTables(snapshot).read(options.table), options)
     else:
         print(f"version {snapshot.version}", *snapshot.table_names, sep="\n")
 
 
+def _sql(options: Options) -> None:
+    """Run Spark SQL over the tables of a warehouse and, if it has a star, the view sales_model."""
+    snapshot = _warehouse(options).snapshot(options.version)
+    for name in snapshot.table_names:
+        CurrentTables(snapshot).read(name).createOrReplaceTempView(name)
+    if FACT_SALES.name in snapshot:
+        register_model(LayerTables(snapshot, STAR))
+    _deliver(snapshot.spark.sql(options.statement), options)
+
+
 def _query(options: Options) -> None:
     """Run a ready-made query on a warehouse or a folder of extracts."""
-    result = all_queries()[options.name](build_session(options.master), options.data)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[options.name](build_session(options.master), options.data), options)
 
 
 def _list(_: Options) -> None:
@@ -159,49 +204,76 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse)
 
 
+def _print(rows: DataFrame, options: Options) -> None:
+    rows.show(options.rows, truncate=False)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        _print(result, options)
+
+
+# Every argument of a subcommand, as keywords for argparse.
+_ARGUMENTS = {
+    "--warehouse": dict(required=True, help="location of the warehouse"),
+    "--exports": dict(required=True, help="folder of CSV exports"),
+    "--exchange-measures": dict(action="store_true", help="exchange income and margin, as the old load did"),
+    "--stop-on-failed-check": dict(action="store_true", help="exit with 1 after logging a FAIL"),
+    "--stop-after": dict(choices=TASK_NAMES, help="pause once this task has finished"),
+    "--start-over": dict(action="store_true", help="forget a rebuild that stopped"),
+    "--all-or-nothing": dict(action="store_true", help="load nothing if any file is refused"),
+    "--table": dict(default=NDS_SALES.name, help="the sales table to check"),
+    "--month": dict(type=int, choices=DEFAULTS.allowed_months, default=DEFAULTS.month),
+    "--customer-group": dict(choices=DEFAULTS.allowed_customer_groups, default=DEFAULTS.customer_group),
+    "--sheet": dict(choices=dashboard.SHEETS, help="compute this sheet alone"),
+    "--feed": dict(required=True, help="Parquet folder of till deliveries"),
+    "job": dict(choices=STREAMS),
+    "--inbox": dict(required=True, help="folder in which exports or deliveries arrive"),
+    "--interval": dict(help='time between batches, such as "1 minute"'),
+    "--archive": dict(required=True, help="Parquet folder of export lines or till deliveries"),
+    "--keep-versions": dict(type=int, default=10, help="how many of the latest versions must stay readable"),
+    "table": dict(nargs="?"),
+    "--version": dict(type=int, help="an earlier version of the warehouse"),
+    "statement": dict(help="a query in Spark SQL"),
+    "name": dict(choices=all_queries(), metavar="name", help="a name that `list` prints"),
+    "--data": dict(required=True, help="a warehouse, or a folder of <table>.parquet extracts"),
+    "--out": dict(help="new Parquet folder for the result; without it, the first rows are printed"),
+}
+
+_COMMANDS = {
+    "rebuild": (
+        _rebuild,
+        ["--warehouse", "--exports", "--exchange-measures", "--stop-on-failed-check", "--stop-after", "--start-over"],
+    ),
+    "inspect": (_inspect, ["--warehouse", "--exports"]),
+    "load": (_load, ["--warehouse", "--exports", "--all-or-nothing"]),
+    "normalise": (_normalise, ["--warehouse", "--exchange-measures"]),
+    "check": (_check, ["--warehouse", "--table", "--stop-on-failed-check"]),
+    "star": (_star, ["--warehouse"]),
+    "dashboard": (_dashboard, ["--warehouse", "--month", "--customer-group", "--sheet"]),
+    "merge-feed": (_merge_feed, ["--warehouse", "--feed"]),
+    "merge-staging": (_merge_staging, ["--warehouse"]),
+    "stream": (_stream, ["job", "--warehouse", "--inbox", "--interval"]),
+    "replay": (_replay, ["job", "--warehouse", "--archive"]),
+    "compact": (_compact, ["--warehouse"]),
+    "unused": (_unused, ["--warehouse", "--keep-versions"]),
+    "show": (_show, ["table", "--warehouse", "--version"]),
+    "sql": (_sql, ["statement", "--warehouse", "--version", "--out"]),
+    "query": (_query, ["name", "--data", "--out"]),
+    "list": (_list, []),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument("--rows", type=int, default=40, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[Options], None], on_warehouse: bool = True) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        if on_warehouse:
-            subparser.add_argument("--warehouse", required=True, help="location of the warehouse")
-        return subparser
-
-    rebuilding, loading = command("rebuild", _rebuild), command("load", _load)
-    normalising, checking = command("normalise", _normalise), command("check", _check)
-    for subparser in (rebuilding, loading):
-        subparser.add_argument("--exports", required=True, help="folder of CSV exports")
-    for subparser in (rebuilding, normalising):
-        subparser.add_argument("--exchange-measures", action="store_true", help="exchange income and margin")
-    for subparser in (rebuilding, checking):
-        subparser.add_argument("--stop-on-failed-check", action="store_true", help="exit with 1 after logging a FAIL")
-    rebuilding.add_argument("--stop-after", choices=TASK_NAMES, help="pause once this task has finished")
-    rebuilding.add_argument("--start-over", action="store_true", help="forget a rebuild that stopped")
-    loading.add_argument("--all-or-nothing", action="store_true", help="load nothing if any file is refused")
-    checking.add_argument("--table", default=NDS_SALES.name)
-    command("star", _star)
-
-    drawing = command("dashboard", _dashboard)
-    drawing.add_argument("--month", type=int, choices=DEFAULTS.allowed_months, default=DEFAULTS.month)
-    drawing.add_argument("--customer-group", choices=DEFAULTS.allowed_customer_groups, default=DEFAULTS.customer_group)
-
-    command("merge-feed", _merge_feed).add_argument("--feed", required=True, help="Parquet folder of deliveries")
-    command("merge-staging", _merge_staging)
-    streaming = command("stream", _stream)
-    streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--inbox", required=True, help="folder in which exports or deliveries arrive")
-    streaming.add_argument("--interval", help='time between batches, such as "1 minute"')
-
-    showing = command("show", _show)
-    showing.add_argument("table", nargs="?")
-    showing.add_argument("--version", type=int, help="an earlier version of the warehouse")
-    querying = command("query", _query, on_warehouse=False)
-    querying.add_argument("name", choices=all_queries(), metavar="name")
-    querying.add_argument("--data", required=True, help="a warehouse, or a folder of <table>.parquet extracts")
-    querying.add_argument("--out", help="new Parquet folder for the result; without it, the first rows are printed")
-    command("list", _list, on_warehouse=False)
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

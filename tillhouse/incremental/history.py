@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import in_cents, sum_or_zero
+from tillhouse.functions.amounts import in_cents, ratio, sum_or_zero
 from tillhouse.functions.dates import utc_date
 from tillhouse.incremental.deliveries import RANK
 from tillhouse.operators.ordered import OrderedGroups, next_row, previous_row, rows_before
@@ -12,7 +12,8 @@ from tillhouse.sources.warehouse import Draft
 
 INVOICE_HISTORY = "invoice_history"
 
-_CONTENT = ("is_void", *(field for field in SALE_FIELDS if field != "invoice_id"))
+_VALUES = tuple(field for field in SALE_FIELDS if field != "invoice_id")
+_CONTENT = ("is_void", *_VALUES)
 
 
 def write_history(draft: Draft, feed: DataFrame) -> None:
@@ -21,17 +22,8 @@ def write_history(draft: Draft, feed: DataFrame) -> None:
     A delivery opens a version if it differs from the one before it. So a resend opens none, while a return
     to older values does.
     """
-    deliveries = feed.where(F.isnotnull("invoice_id"))
-    invoices = OrderedGroups.of(deliveries, ["invoice_id"], RANK)
-    if invoices.is_hot is not None:
-        # Copies open no version, but they rank alike, so a great many of them could not be sliced.
-        deliveries = deliveries.where(~invoices.is_hot).unionByName(deliveries.where(invoices.is_hot).distinct())
-    openings = (
-        invoices.annotate(deliveries, earlier=previous_row(*_CONTENT))
-        .where(~F.struct(*_CONTENT).eqNullSafe(F.col("earlier")))
-        .drop("earlier")
-    )
-    versions = invoices.annotate(openings, older=rows_before(), newer=next_row("received_at")).select(
+    invoices, openings = _openings(feed)
+    versions = invoices.annotate(openings.drop("earlier"), older=rows_before(), newer=next_row("received_at")).select(
         "invoice_id",
         (F.col("older") + 1).cast("int").alias("version_no"),
         "delivery_id",
@@ -43,6 +35,21 @@ def write_history(draft: Draft, feed: DataFrame) -> None:
     draft.replace(INVOICE_HISTORY, versions)
 
 
+def corrections_by_field(feed: DataFrame) -> DataFrame:
+    """Per sale field, how many corrections changed it, and their share of all. It shows what tills get wrong.
+
+    A correction is a version that follows another one of its invoice, neither of them void.
+    """
+    _, openings = _openings(feed)
+    figures = []
+    for field in _VALUES:
+        changed = F.count_if(~F.col(field).eqNullSafe(F.col(f"earlier.{field}")))
+        share = ratio(changed, F.count("*"))
+        figures.append(F.struct(F.lit(field).alias("field_name"), changed.alias("changed_count"), share.alias("share")))
+    corrections = openings.where(~F.col("is_void") & ~F.col("earlier.is_void"))
+    return corrections.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def restatements(feed: DataFrame) -> DataFrame:
     """Each UTC day's invoices and revenue as known at its midnight, beside their final values.
 
@@ -71,3 +78,14 @@ def restatements(feed: DataFrame) -> DataFrame:
         )
         .withColumn("restated_by", (F.col("final_total") - F.col("reported_total")).cast(DELIVERED_SUM))
     )
+
+
+def _openings(feed: DataFrame) -> tuple[OrderedGroups, DataFrame]:
+    """The order within invoices, and the deliveries that open a version, with the `earlier` one's content."""
+    deliveries = feed.where(F.isnotnull("invoice_id"))
+    invoices = OrderedGroups.of(deliveries, ["invoice_id"], RANK)
+    if invoices.is_hot is not None:
+        # Copies open no version, but they rank alike, so a great many of them could not be sliced.
+        deliveries = deliveries.where(~invoices.is_hot).unionByName(deliveries.where(invoices.is_hot).distinct())
+    compared = invoices.annotate(deliveries, earlier=previous_row(*_CONTENT))
+    return invoices, compared.where(~F.struct(*_CONTENT).eqNullSafe(F.col("earlier")))

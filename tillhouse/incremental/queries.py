@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental import archive, history, mart, normalised, staging
+from tillhouse.incremental import archive, history, mart, normalised, staging, star
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.star import build_star
 from tillhouse.reports.model import NATURAL_KEYS, sales_with, with_attributes
-from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension
+from tillhouse.schemas import DAY, DIMENSIONS, FACT_SALES, NORMALISED, Dimension
 from tillhouse.sources.inputs import open_tables, read_normalised, read_table
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
@@ -36,6 +37,16 @@ def merge_staging_into_normalised(spark: SparkSession, data_dir: str) -> DataFra
     return described.select("invoice_id", "origin", *NATURAL_KEYS, "quantity", "total", "rating")
 
 
+def merge_staging_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the stored sales, then upsert staging into it under lasting ids; returns the facts."""
+    stored, warehouse = read_normalised(spark, data_dir), scratch_warehouse(spark)
+    with warehouse.draft() as draft:
+        build_star(draft, stored)
+    with warehouse.draft() as draft:
+        star.merge_into_star(draft, stored.source.read("sales_data"))
+    return warehouse.read(FACT_SALES.name)
+
+
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored sales by month, then reload the months that staging covers; returns each month's fate."""
     warehouse = scratch_warehouse(spark)
@@ -55,6 +66,11 @@ def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.read(history.INVOICE_HISTORY).select("invoice_id", "version_no", *shown)
 
 
+def corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the tills' corrections change each field of an invoice."""
+    return history.corrections_by_field(read_table(spark, data_dir, "till_feed"))
+
+
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue as known at midnight, against its final value."""
     return history.restatements(read_table(spark, data_dir, "till_feed"))

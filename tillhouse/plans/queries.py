@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import exceeds
 from tillhouse.plans import load, normalise, quality, raw, star
 from tillhouse.plans.dimensions import members_of
-from tillhouse.plans.rebuild import rebuild, table_summary
-from tillhouse.reports.model import facts_with_keys, sales_with
+from tillhouse.plans.rebuild import rebuild
+from tillhouse.plans.summary import record_funnel, table_summary
+from tillhouse.reports import dashboard
+from tillhouse.reports.model import facts_with_keys, sales_model, sales_with
 from tillhouse.schemas import (
     BRANCH,
     CUSTOMER,
@@ -23,7 +25,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.inputs import open_tables, read_normalised, read_table, restored_exports
 from tillhouse.sources.tables import LayerTables
-from tillhouse.sources.warehouse import scratch_warehouse
+from tillhouse.sources.warehouse import Snapshot, scratch_warehouse
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +148,7 @@ def star_key_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the master job from CSV exports to star; returns the control totals of all twelve tables."""
-    warehouse = scratch_warehouse(spark)
-    with restored_exports(spark, data_dir) as exports:
-        rebuild(warehouse, exports)
-    return table_summary(warehouse.snapshot())
+    return table_summary(_rebuilt(spark, data_dir))
 
 
 def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +158,20 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         rebuild(warehouse, exports, stop_after="normalised_dimensions")
         rebuild(warehouse, exports)
     return facts_with_keys(LayerTables(warehouse.snapshot(), STAR), "total")
+
+
+def trace_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the master job and account for every exported record: published, or left behind where and why."""
+    return record_funnel(_rebuilt(spark, data_dir))
+
+
+def dashboard_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go the whole way: run the master job on the CSV exports, then draw the dashboard from its star."""
+    return dashboard.as_marks(dashboard.refresh(sales_model(LayerTables(_rebuilt(spark, data_dir), STAR))))
+
+
+def _rebuilt(spark: SparkSession, data_dir: str) -> Snapshot:
+    warehouse = scratch_warehouse(spark)
+    with restored_exports(spark, data_dir) as exports:
+        rebuild(warehouse, exports)
+    return warehouse.snapshot()

@@ -11,14 +11,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import in_cents, sum_or_zero
-from tillhouse.operators.joins import union_all
 from tillhouse.plans import load, normalise, quality, star
-from tillhouse.schemas import EXACT_SUM, LAYER_TABLES, NDS_SALES, NORMALISED, QUALITY_LOG, STAGING
+from tillhouse.schemas import NDS_SALES, NORMALISED, QUALITY_LOG, STAGING
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.tables import LayerTables, TableSource
+from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -95,19 +92,6 @@ def rebuild(
     return ran
 
 
-def table_summary(source: TableSource) -> DataFrame:
-    """Control totals as read back: each table's rows, the revenue of each layer and the failed checks."""
-    summaries = []
-    for table in (*LAYER_TABLES, QUALITY_LOG):
-        figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
-        if "total" in table.columns:
-            figures.append(sum_or_zero(in_cents("total"), EXACT_SUM).alias("total_sum"))
-        if table is QUALITY_LOG:
-            figures.append(F.count_if(F.col("check_result") == "FAIL").alias("failed_checks"))
-        summaries.append(source.read(table.name).agg(*figures))
-    return union_all(summaries)
-
-
 def _run_with_retries(warehouse: Warehouse, task: Task, progress: dict) -> dict:
     for _ in range(task.retries):
         try:

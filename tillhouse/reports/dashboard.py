@@ -4,7 +4,7 @@ A sheet is a grain at which the model is summed, and a step that turns those sum
 sheet can be computed on its own. `refresh` sums at all grains in a single pass over the sales instead.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import exact_mean, single_value
 from tillhouse.operators.joins import union_all
+from tillhouse.reports.model import sales_with
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import EXACT, MONEY_SUM, RATING_SUM
 from tillhouse.sources.scratch import materialise
+from tillhouse.sources.tables import LayerTables
+
+_DATE_PARTS = {"month": F.month, "day": F.dayofmonth}
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,14 @@ class Sheet:
     present: Callable[[DataFrame, Parameters], DataFrame]
 
     def compute(self, model: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
-        return self.present(_with_date_parts(model).groupBy(*self.grain).agg(*_measures()), parameters)
+        """The sheet's figures for the sales of a model."""
+        return self.present(_with_date_parts(model, self.grain).groupBy(*self.grain).agg(*_measures()), parameters)
+
+    def compute_validated(self, tables: LayerTables, parameters: Parameters = DEFAULTS) -> DataFrame:
+        """The same for a layer whose foreign keys hold, such as a built star: unused dimensions are not joined."""
+        used = {"full_date" if field in _DATE_PARTS else field for field in self.grain}
+        needed = [dimension for dimension, table in tables.layer.dimensions.items() if used & set(table.columns)]
+        return self.compute(sales_with(tables, *needed), parameters)
 
 
 def _city_payment(sums: DataFrame, _: Parameters) -> DataFrame:
@@ -89,15 +100,15 @@ RATING_RANKS = Sheet("rating_ranks", ("product_line", "month"), _rating_ranks)
 BASKET = Sheet("basket", ("product_line", "gender", "customer_type"), _basket)
 
 DASHBOARD = (CITY_PAYMENT, CITY_BRANCH, MEAN_BILL, EXTREME_DAYS, RATING, BASKET)
+SHEETS = {sheet.name: sheet for sheet in (*DASHBOARD, RATING_RANKS)}
 
 
 def refresh(model: DataFrame, parameters: Parameters = DEFAULTS) -> dict[str, DataFrame]:
     """The figures of every sheet by name. The model is read once, so all show the same state of it."""
     grains = list(dict.fromkeys(sheet.grain for sheet in DASHBOARD))
     fields = list(dict.fromkeys(field for grain in grains for field in grain))
-    sums = materialise(
-        _with_date_parts(model).groupingSets(grains, *fields).agg(F.grouping_id().alias("rolled_up"), *_measures())
-    )
+    groups = _with_date_parts(model, fields).groupingSets(grains, *fields)
+    sums = materialise(groups.agg(F.grouping_id().alias("rolled_up"), *_measures()))
 
     def at(grain: tuple[str, ...]) -> DataFrame:
         rolled_up = sum(1 << bit for bit, field in enumerate(reversed(fields)) if field not in grain)
@@ -131,8 +142,8 @@ def as_marks(sheets: Mapping[str, DataFrame], parameters: Parameters = DEFAULTS)
     )
 
 
-def _with_date_parts(model: DataFrame) -> DataFrame:
-    return model.withColumns({"month": F.month("full_date"), "day": F.dayofmonth("full_date")})
+def _with_date_parts(model: DataFrame, fields: Collection[str]) -> DataFrame:
+    return model.withColumns({name: part("full_date") for name, part in _DATE_PARTS.items() if name in fields})
 
 
 def _measures() -> list[Column]:

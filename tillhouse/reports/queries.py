@@ -66,6 +66,18 @@ def selection_totals(spark: SparkSession, data_dir: str, parameters: Parameters
     return selections.totals_by_selection(sales_model(tables), tables.source.read("mark_selections"), parameters)
 
 
+def selection_city_payment(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Revenue by city and payment method as the dashboard shows it under each set of picked marks."""
+    tables = read_normalised(spark, data_dir)
+    marks = tables.source.read("mark_selections")
+    return selections.breakdown_by_selection(sales_model(tables), marks, dashboard.CITY_PAYMENT.grain, parameters)
+
+
+def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and mean bill by weekday, week number, week, month and year."""
+    return summaries.period_totals(_model(spark, data_dir))
+
+
 def default_measures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's default aggregates per year and hour of sale."""
     return summaries.default_measures(_model(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
-from tillhouse.functions.dates import WEEKDAYS, hour_of_day, week_start, week_year
+from tillhouse.functions.dates import WEEKDAYS, date_parts, hour_of_day, month_start, week_start, week_year
 from tillhouse.reports.parameters import (
     CUSTOMER_LABELS,
     DEFAULTS,
@@ -37,6 +37,34 @@ def weekly_sales(model: DataFrame, parameters: Parameters = DEFAULTS) -> DataFra
     ).agg(F.sum("sale_count").alias("sale_count"), *per_weekday, sum_or_zero("total", MONEY_SUM).alias("week_total"))
 
 
+def period_totals(model: DataFrame) -> DataFrame:
+    """Sales, revenue and mean bill under each part of the date that the dashboard can group or highlight by.
+
+    Sales are summed per day first, so only those sums are repeated for the five kinds of period.
+    """
+    periods = {
+        "weekday": date_parts("full_date")["weekday"],
+        "week_no": F.weekofyear("full_date"),
+        "week_start": week_start("full_date"),
+        "month_start": month_start("full_date"),
+        "year_no": F.year("full_date"),
+    }
+    figures = {"sale_count": F.count("*"), "total_sum": F.sum("total"), "bill_count": F.count("total")}
+    return (
+        model.where(F.isnotnull("full_date"))
+        .groupBy("full_date")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .withColumns({name: value.cast("string") for name, value in periods.items()})
+        .unpivot(list(figures), list(periods), "period", "period_label")
+        .groupBy("period", "period_label")
+        .agg(
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("total_sum").cast(MONEY_SUM).alias("total_sum"),
+            ratio(F.sum("total_sum"), F.sum("bill_count")).alias("mean_bill"),
+        )
+    )
+
+
 def default_measures(model: DataFrame) -> DataFrame:
     """The model under its default aggregates: dates by year, times by hour, numbers summed, text counted."""
     summed = ("quantity", "total", "tax_5_percent", "gross_income", "cogs")
