@@ -6,8 +6,8 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.amounts import or_zero, ratio
 from tillhouse.functions.conditions import all_present, first_that_applies
-from tillhouse.operators.joins import measured
 from tillhouse.operators.ordered import OrderedGroups, group_sum, rows_before, sum_before
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import MONEY_SUM
 
 # Each class ends where the products before it have brought this percentage of all revenue.

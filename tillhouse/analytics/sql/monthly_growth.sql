@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT branch_id, date_trunc('month', full_date)::DATE AS month_start, coalesce(sum(total), 0)::DECIMAL(20, 2) AS total_sum
+    SELECT
+        branch_id, date_trunc('month', full_date)::DATE AS month_start,
+        coalesce(sum(total), 0)::DECIMAL(20, 2) AS total_sum
     FROM ({{dated_sales}})
     GROUP BY ALL
 )

@@ -1,4 +1,6 @@
-WITH days AS (SELECT branch_id, full_date, sum(total) AS revenue, count(total) AS bills FROM ({{dated_sales}}) GROUP BY ALL),
+WITH days AS (
+    SELECT branch_id, full_date, sum(total) AS revenue, count(total) AS bills FROM ({{dated_sales}}) GROUP BY ALL
+),
 calendar AS (
     SELECT branch_id, unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
     FROM days GROUP BY branch_id

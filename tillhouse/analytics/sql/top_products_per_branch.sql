@@ -3,7 +3,9 @@ SELECT
     product_id, product_line, unit_price, revenue,
     CASE WHEN sum(revenue) OVER store > 0 THEN revenue::DOUBLE / (sum(revenue) OVER store)::DOUBLE END AS revenue_share
 FROM (
-    SELECT branch_id, year(full_date)::INT AS year_no, product_id, product_line, unit_price, sum(total)::DECIMAL(20, 2) AS revenue
+    SELECT
+        branch_id, year(full_date)::INT AS year_no, product_id, product_line, unit_price,
+        sum(total)::DECIMAL(20, 2) AS revenue
     FROM ({{model_rows}})
     WHERE full_date IS NOT NULL AND total IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.amounts import overflows, sum_or_zero
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups, group_sum, sum_before
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import MONEY, NDS_SALES, PERCENTAGE
 from tillhouse.sources.warehouse import Draft
 
@@ -52,7 +53,8 @@ def repair_measures(draft: Draft, sales: DataFrame) -> DataFrame:
     """
     income, margin = F.col("gross_income"), F.col("gross_margin_percentage")
     looks_exchanged = _is_expected_income(margin) & ~_is_expected_income(income)
-    flagged = sales.withColumn("was_swapped", (looks_exchanged & ~overflows("gross_income", PERCENTAGE)).eqNullSafe(True))
+    was_swapped = looks_exchanged & ~overflows("gross_income", PERCENTAGE)
+    flagged = sales.withColumn("was_swapped", was_swapped.eqNullSafe(True))
     repaired = flagged.withColumns(
         {
             "gross_income": F.when(F.col("was_swapped"), margin.cast(MONEY)).otherwise(income),

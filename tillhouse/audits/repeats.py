@@ -7,8 +7,9 @@ from tillhouse.functions.conditions import all_present
 from tillhouse.functions.dates import second_of_day
 from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.components import linked_groups
-from tillhouse.operators.joins import lookup, measured, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import OrderedGroups, previous_row
+from tillhouse.operators.sizes import measured
 from tillhouse.sources.warehouse import Draft, Snapshot
 
 DOUBLE_CHARGE_SECONDS = 120
@@ -26,11 +27,12 @@ def double_charges(staging: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECON
         .where(F.col("quantity") > 0)
     )
     twins = OrderedGroups.of(purchases, _SAME_PURCHASE, ["second", "invoice_id"])
-    gap = F.col("second") - F.col("earlier.second")
+    earlier = F.col("earlier")
+    gap = F.col("second") - earlier["second"]
     return (
         twins.annotate(purchases, earlier=previous_row("second", "invoice_id"))
         .where(gap <= within_seconds)
-        .select("invoice_id", F.col("earlier.invoice_id").alias("earlier_invoice_id"), gap.alias("gap_seconds"), "total")
+        .select("invoice_id", earlier["invoice_id"].alias("earlier_invoice_id"), gap.alias("gap_seconds"), "total")
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups, rows_before
+from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialise
 
 _STORE = ("branch", "city")
@@ -18,7 +19,8 @@ def draw_sample(staging: DataFrame, one_in: int = 100, at_least: int = 5, seed:
     lots in bands first shows how far a store's draw reaches, so only the lots up to there are sorted.
     `weight` is the number of the store's invoices that a drawn one stands for.
     """
-    lots = staging.select("invoice_id", *_STORE, "sale_date", "total", F.xxhash64(F.lit(seed), "invoice_id").alias("lot"))
+    lot = F.xxhash64(F.lit(seed), "invoice_id")
+    lots = staging.select("invoice_id", *_STORE, "sale_date", "total", lot.alias("lot"))
     band = F.shiftright("lot", 64 - _BAND_BITS)
 
     store = Window.partitionBy(*_STORE)

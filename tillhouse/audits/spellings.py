@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import linked_groups
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialise
 
 

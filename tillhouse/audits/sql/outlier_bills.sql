@@ -1,4 +1,6 @@
-WITH bills AS (SELECT invoice_id, product_line, total FROM nds_sales JOIN nds_products USING (product_id) WHERE total > 0),
+WITH bills AS (
+    SELECT invoice_id, product_line, total FROM nds_sales JOIN nds_products USING (product_id) WHERE total > 0
+),
 quartiles AS (
     SELECT
         product_line AS line,

@@ -5,7 +5,9 @@ WITH purchases AS (
         AND quantity > 0
         AND regexp_full_match(sale_time, '([01][0-9]|2[0-3])(:[0-5][0-9]){2}')
 )
-SELECT invoice_id, lag(invoice_id) OVER twins AS earlier_invoice_id, second_no - lag(second_no) OVER twins AS gap_seconds, total
+SELECT
+    invoice_id, lag(invoice_id) OVER twins AS earlier_invoice_id,
+    second_no - lag(second_no) OVER twins AS gap_seconds, total
 FROM purchases
 WINDOW twins AS (
     PARTITION BY branch, city, sale_date, product_line, unit_price, quantity, payment_method

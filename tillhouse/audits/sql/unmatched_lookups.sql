@@ -1,7 +1,8 @@
 WITH looked_up AS (
     SELECT
         invoice_id,
-        NOT EXISTS (FROM nds_customers c WHERE c.customer_type = s.customer_type AND c.gender = s.gender) AS no_customer,
+        NOT EXISTS (FROM nds_customers c WHERE c.customer_type = s.customer_type AND c.gender = s.gender)
+            AS no_customer,
         NOT EXISTS (FROM nds_products p WHERE p.product_line = s.product_line AND p.unit_price = s.unit_price)
             AS no_product,
         NOT EXISTS (FROM nds_branches b WHERE b.branch_code = s.branch AND b.city = s.city) AS no_branch,

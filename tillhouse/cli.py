@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.catalog import all_queries
 from tillhouse.incremental.keyed import CurrentTables
-from tillhouse.incremental.normalised import merge_staging
+from tillhouse.incremental.layers import merge_layers
 from tillhouse.incremental.staging import merge_feed
-from tillhouse.incremental.star import merge_into_star
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import load, quality
 from tillhouse.plans.normalise import build_normalised
@@ -138,10 +137,7 @@ def _merge_feed(options: Options) -> None:
 
 def _merge_staging(options: Options) -> None:
     """Merge staging into the normalised layer and the star, keeping their ids and their older sales."""
-    warehouse = _warehouse(options)
-    with warehouse.draft() as draft:
-        merge_staging(draft, LayerTables(warehouse.snapshot(), NORMALISED), draft.read(STAGING.name))
-        merge_into_star(draft, draft.read(STAGING.name))
+    merge_layers(_warehouse(options))
 
 
 def _stream(options: Options) -> None:

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import estimated_bytes, join, lookup, union_all
+from tillhouse.operators.joins import join, lookup, union_all
+from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Draft, Snapshot
 

@@ -44,11 +44,12 @@ def extend_from_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -
     return _write_extended(draft, stored, new_members(offered, stored))
 
 
-def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -> DataFrame:
+def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame, voided: DataFrame | None = None) -> DataFrame:
     """Store the layer with staging merged in; returns the stored sales with their `origin`.
 
-    A staged invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included.
-    New members avoid the ids that stored sales use, so a dangling id never comes to mean something.
+    A staged invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included,
+    unless their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling
+    id never comes to mean something.
     """
     accepted = normalise.accepted_sales(staging)
     greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
@@ -58,7 +59,7 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -> Data
     stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
     incoming = attach_ids(accepted, one_id_per_key).select(*NDS_SALES.columns)
     upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
-    kept = lookup(stored.sales, accepted, ["invoice_id"], "anti").withColumn("origin", F.lit("kept"))
+    kept = untouched(stored.sales, accepted, voided).withColumn("origin", F.lit("kept"))
     merged, _ = side_by_side(
         draft.spark,
         [
@@ -69,6 +70,12 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -> Data
     return merged
 
 
+def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None) -> DataFrame:
+    """The sales whose invoice is neither upserted nor voided."""
+    touched = upserted if voided is None else union_all([upserted, voided])
+    return lookup(sales, touched, ["invoice_id"], "anti")
+
+
 def _write_extended(draft: Draft, stored: LayerTables, added: DataFrame) -> dict[Dimension, DataFrame]:
     def write(dimension: Dimension) -> DataFrame:
         old = stored.dimensions[dimension].withColumn("is_new", F.lit(False))

@@ -5,20 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.deliveries import per_invoice, with_sale_moment
+from tillhouse.incremental.deliveries import RANK, per_invoice, with_sale_moment
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.schemas import STAGING
+from tillhouse.schemas import STAGING, TEXT, Table, struct_of
 from tillhouse.sources.warehouse import Draft
 
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
+VOIDED_INVOICES = Table("voided_invoices", struct_of(invoice_id=TEXT))
 ORIGINS = ("kept", "updated", "inserted")
 
 
 def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
     """Store staging with each invoice's latest delivery applied: it replaces, adds or, if void, removes it.
 
-    Deliveries without an invoice id are set aside. Returns the stored rows with their `origin`. Each side
-    meets only the distinct ids of the other, so staging is not shuffled for a feed that is small.
+    Deliveries without an invoice id are set aside, and voided invoices are noted for the later layers.
+    Returns the stored rows with their `origin`. Each side meets only the distinct ids of the other, so
+    staging is not shuffled for a feed that is small.
     """
     kept = staging.join(feed.select("invoice_id").distinct(), "invoice_id", "anti")
     delivered = with_sale_moment(per_invoice(feed).where(~F.col("is_void")))
@@ -28,10 +30,12 @@ def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
         .fillna({"origin": "inserted"})
     )
     merged = kept.withColumn("origin", F.lit("kept")).unionByName(upserted)
-    stored, _ = side_by_side(
+    voided = per_invoice(feed.select("invoice_id", *RANK, "is_void")).where("is_void").select("invoice_id")
+    stored, *_ = side_by_side(
         draft.spark,
         [
             partial(draft.route, merged, "origin", dict.fromkeys(ORIGINS, STAGING.name)),
+            partial(draft.append, VOIDED_INVOICES.name, voided),
             partial(draft.replace, DELIVERIES_WITHOUT_ID, feed.where(F.isnull("invoice_id")).distinct()),
         ],
     )

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.normalised import new_members
+from tillhouse.incremental.normalised import new_members, untouched
 from tillhouse.operators.constraints import exceeds
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans.dimensions import attach_ids, dimension_rows, members_in
@@ -14,15 +14,16 @@ from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
 
-def merge_into_star(draft: Draft, staging: DataFrame) -> None:
+def merge_into_star(draft: Draft, staging: DataFrame, voided: DataFrame | None = None) -> None:
     """Upsert staged invoices into the draft's star, giving the facts that a rebuild would, under lasting ids.
 
     A staged row that the normalised layer rejects changes nothing. One that it accepts replaces the fact of
-    its invoice, or removes that fact if the row's store or product is too wide for the star.
+    its invoice, or removes that fact if the row's store or product is too wide for the star. The facts of
+    `voided` invoices are removed too, unless they have been staged again.
     """
     accepted = accepted_sales(staging)
     upserted = with_lasting_ids(draft, STAR, accepted.where(~exceeds(STAR.widths)))
-    kept = draft.read(FACT_SALES.name).join(accepted, "invoice_id", "anti")
+    kept = untouched(draft.read(FACT_SALES.name), accepted, voided)
     draft.replace(FACT_SALES.name, kept.unionByName(upserted.select(*FACT_SALES.columns)))
 
 
@@ -33,4 +34,5 @@ def with_lasting_ids(draft: Draft, layer: Layer, sales: DataFrame) -> DataFrame:
         draft.spark,
         [partial(draft.append, table.name, dimension_rows(added, d)) for d, table in layer.dimensions.items()],
     )
-    return attach_ids(sales, LayerTables(draft, layer).dimensions)
+    # Products come first: the size of a small batch is only known before it has been joined.
+    return attach_ids(sales, dict(reversed(LayerTables(draft, layer).dimensions.items())))

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml import Predictor
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def predict_ratings(draft: Draft, staging: DataFrame, cutoff: date) -> None:
     else:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
         scored = later.withColumn("prediction", F.lit(mean))
-    predicted = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    stored = draft.replace(RATING_PREDICTIONS, scored.select("invoice_id", "rating", predicted.alias("predicted_rating")))
+    predicted = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("predicted_rating")
+    stored = draft.replace(RATING_PREDICTIONS, scored.select("invoice_id", "rating", predicted))
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(rating - guess, 2)))
@@ -96,22 +96,29 @@ def _traits() -> dict[str, Column]:
         "payment_method": F.col("payment_method"),
         "hour": hour_of_day("sale_time"),
         "weekday": F.weekday("sale_date"),
-        "quantity": F.round(3 * F.log(F.abs(F.col("quantity").cast("double")))),
-        "unit_price": F.round(F.log("unit_price")),
-        "rating": F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.round(F.col("rating") * 1.5)),
+        "quantity": _band(3 * F.log(F.abs(F.col("quantity").cast("double")))),
+        "unit_price": _band(F.log("unit_price")),
+        "rating": F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), _band(F.col("rating") * 1.5)),
     }
 
 
+def _band(value: Column) -> Column:
+    return F.floor(value + 0.5)
+
+
 def _split(staging: DataFrame, cutoff: date, target: str, label: Column) -> tuple[DataFrame, DataFrame]:
     """The labelled sales before the cut-off and all sales from it on, with every trait but the target."""
-    traits = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in _traits().items() if name != target]
-    sales = staging.select("invoice_id", "sale_date", target, F.array(*traits).alias("traits"))
+    known = {name: value for name, value in _traits().items() if name != target}
+    traits = F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in known.items()])
+    sales = staging.select("invoice_id", "sale_date", target, traits.alias("traits"))
     training = sales.where((F.col("sale_date") < cutoff) & label.isNotNull()).select("traits", label.alias("label"))
-    return materialise(training), sales.where(F.col("sale_date") >= cutoff)
+    return training, sales.where(F.col("sale_date") >= cutoff)
 
 
 def _fit(predictor: Predictor, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(training)
+    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    vocabulary = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
     model = predictor.fit(materialise(encoder.transform(training).drop("traits")))
     return lambda sales: model.transform(encoder.transform(sales))
 

@@ -42,7 +42,8 @@ def learn_usual_sales(draft: Draft, staging: DataFrame) -> None:
         (or_zero(F.sum(_clipped(_deviation(measure)))) / (F.count(measure) + _PRIOR_SALES)).alias(f"{measure}_shift")
         for measure in _MIN_SPREADS
     ]
-    cells = lookup(sales, lines, ["product_line"], nulls_match=True).groupBy(*_CELL).agg(F.count("*").alias("sales"), *shifts)
+    profiled = lookup(sales, lines, ["product_line"], nulls_match=True)
+    cells = profiled.groupBy(*_CELL).agg(F.count("*").alias("sales"), *shifts)
     rarity = _rarity_in_store("product_line") + _rarity_in_store("hour_no")
     draft.replace(CELL_PROFILES, cells.withColumn("rarity", rarity))
 

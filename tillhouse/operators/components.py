@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialise
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialise
+from tillhouse.operators.sizes import measured
 
 _FINGERPRINT = "_fingerprint"
 
@@ -20,7 +20,7 @@ def flag_repeats(rows: DataFrame, key: str) -> DataFrame:
     """
     hashed = rows.withColumn(_FINGERPRINT, F.xxhash64(key))
     counted = hashed.groupBy(_FINGERPRINT).agg((F.count("*") > 1).alias("may_repeat"))
-    flagged = lookup(hashed, materialise(counted.where("may_repeat")), [_FINGERPRINT], "left")
+    flagged = lookup(hashed, measured(counted.where("may_repeat")), [_FINGERPRINT], "left")
     return flagged.select(*rows.columns, F.isnotnull("may_repeat").alias("may_repeat"))
 
 

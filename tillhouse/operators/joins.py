@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of
+from tillhouse.operators.sizes import is_small
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialise
 
 _SALT = "_salt"
 
@@ -19,14 +19,17 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table`. `how` is inner or left, for a table with few rows per key, or semi or anti.
 
-    The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides
-    are shuffled, with the rows of hot keys salted over all partitions and their table rows repeated.
+    The table is broadcast if its size is within the session's broadcast threshold. If instead the rows are,
+    their keys are broadcast to thin out the table before it is shuffled. Otherwise both sides are shuffled,
+    with the rows of hot keys salted over all partitions and their table rows repeated.
     """
     needs_keys_only = how in ("semi", "anti")
     if needs_keys_only:
         table = table.select(*on)
-    if fits_broadcast(table):
+    if is_small(table):
         return join(rows, F.broadcast(table), on, how, nulls_match)
+    if is_small(rows):
+        table = join(table, F.broadcast(rows.select(*on)), on, "semi", nulls_match)
     if needs_keys_only:
         table = table.distinct()
     is_hot = hot_key_test(rows, on)
@@ -47,22 +50,6 @@ def join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_m
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table whose size `lookup` can check: it is written out unless it is known to be small."""
-    return table if fits_broadcast(table) else materialise(table)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimiser's size for the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimiser's size for the table: that of its files, as if no filter or grouping removed a row."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join
+from tillhouse.operators.joins import join
+from tillhouse.operators.sizes import is_small
 from tillhouse.sources.scratch import materialise
 
 
@@ -13,10 +14,10 @@ def number_rows(rows: DataFrame, series: str, order: Sequence[str], name: str) -
     """Number the rows of each series from 1 without gaps, ascending by `order`, in the column `name`.
 
     `series` is a column with a handful of non-null values, such as the name of a dimension. Unless the rows
-    are few enough to broadcast, they are sorted into range slices, each slice counts its own rows, and the
+    are few enough for one task, they are sorted into range slices, each slice counts its own rows, and the
     sizes of the slices before it are added. The result is stored, so every reader sees the same numbers.
     """
-    if fits_broadcast(rows):
+    if is_small(rows):
         number = F.row_number().over(Window.partitionBy(series).orderBy(*order))
         return materialise(rows.withColumn(name, number.cast("bigint")))
     sliced = materialise(

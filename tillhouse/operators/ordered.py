@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import measured
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialise

@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import is_small
 from tillhouse.session import shuffle_partitions
 
-HOT_KEY_ROWS = 10_000
-_SAMPLED_SHARE = 0.004
+# The session setting for the number of rows below which a key is never hot, and its default.
+HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
+HOT_KEY_ROWS = 50_000
+
+_SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys of `rows`; None if there are none.
 
-    Keys are counted on a sample, and as many are kept as the shuffle has partitions: any other key has
-    fewer rows than an average partition. The answer only steers how work is split, never a result.
+    A key is hot if it alone would fill an average shuffle partition, so there are never more hot keys than
+    partitions. Keys are counted on a sample. The answer only steers how work is split, never a result.
     """
-    counts = rows.select(F.xxhash64(*key).alias("fingerprint")).sample(_SAMPLED_SHARE, seed=0).groupBy("fingerprint")
-    hottest = (
-        counts.count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
-        .orderBy(F.desc("count"))
-        .take(shuffle_partitions(rows.sparkSession))
-    )
-    if not hottest:
+    if is_small(rows):
         return None
+    spark = rows.sparkSession
+    least_rows, partitions = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS))), shuffle_partitions(spark)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    sample = rows.select(F.xxhash64(*key).alias("fingerprint")).sample(share, seed=0)
+    counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(partitions + 1))
+    threshold = max(least_rows * share, counts.pop(None, 0) / partitions)
+    hot = [fingerprint for fingerprint, count in counts.items() if count >= threshold]
     typed_key = [F.col(column).try_cast(rows.schema[column].dataType) for column in key]
-    return F.xxhash64(*typed_key).isin([row.fingerprint for row in hottest])
+    return F.xxhash64(*typed_key).isin(hot) if hot else None

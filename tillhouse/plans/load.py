@@ -12,7 +12,8 @@ from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.conditions import any_of, first_that_applies, names_where
 from tillhouse.functions.records import all_well_formed, any_missing, staging_columns, unless_missing
 from tillhouse.operators.constraints import enforce
-from tillhouse.operators.joins import lookup, measured, union_all
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import LAYER_TABLES, RECORD_FIELDS, STAGING
 from tillhouse.sources.exports import read_exports, read_records
 from tillhouse.sources.scratch import materialise

@@ -13,6 +13,7 @@ from tillhouse.functions.amounts import narrowed, overflows
 from tillhouse.functions.conditions import all_present, any_of, names_where
 from tillhouse.operators.constraints import enforce, exceeds, is_too_long, key_violations
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.sizes import gathered
 from tillhouse.plans.dimensions import (
     KEY_COLUMNS,
     attach_ids,
@@ -97,7 +98,7 @@ def accepted_sales(staging: DataFrame) -> DataFrame:
 def rejected_sales(staging: DataFrame) -> DataFrame:
     """The other staged rows, unchanged, with all their problems listed in `reason`."""
     objections = _objections()
-    return staging.where(any_of(objections.values())).withColumn("reason", names_where(objections))
+    return gathered(staging.where(any_of(objections.values()))).withColumn("reason", names_where(objections))
 
 
 def with_measures_exchanged(staging: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tillhouse.functions.records import (
     typed,
 )
 from tillhouse.operators.copies import collapse_copies, flag_repeats
-from tillhouse.operators.joins import lookup, measured, union_all
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import RECORD_FIELDS, STAGING
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft

@@ -19,13 +19,16 @@ offences AS (
     SELECT table_name, 'Check Negative Total' FROM sales WHERE total < 0
 ),
 checks AS (
-    SELECT table_name, unnest(['Check NULL invoice_id', 'Check Duplicate invoice_id', 'Check Negative Total']) AS check_name
+    SELECT
+        table_name,
+        unnest(['Check NULL invoice_id', 'Check Duplicate invoice_id', 'Check Negative Total']) AS check_name
     FROM (VALUES ('sales_raw'), ('till_feed'), ('sales_data'), ('nds_sales')) names (table_name)
 ),
 counted AS (
     SELECT
         *,
-        (SELECT count(*) FROM offences o WHERE o.table_name = c.table_name AND o.check_name = c.check_name) AS row_count,
+        (SELECT count(*) FROM offences o WHERE o.table_name = c.table_name AND o.check_name = c.check_name)
+            AS row_count,
         (SELECT count(*) FROM sales s WHERE s.table_name = c.table_name) AS rows_checked
     FROM checks c
 )

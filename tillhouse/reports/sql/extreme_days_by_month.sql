@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT month(full_date)::INT AS month_no, day(full_date)::INT AS day_no, (sum(total) * 100)::DOUBLE / count(*) AS cents
+    SELECT
+        month(full_date)::INT AS month_no, day(full_date)::INT AS day_no,
+        (sum(total) * 100)::DOUBLE / count(*) AS cents
     FROM ({{model_rows}})
     WHERE full_date IS NOT NULL AND total IS NOT NULL
     GROUP BY 1, 2

@@ -1,4 +1,6 @@
-SELECT *, (row_number() OVER (PARTITION BY product_line ORDER BY rating_sum NULLS FIRST, month_no))::INT AS sort_position
+SELECT
+    *,
+    (row_number() OVER (PARTITION BY product_line ORDER BY rating_sum NULLS FIRST, month_no))::INT AS sort_position
 FROM (
     SELECT
         product_line, month(full_date)::INT AS month_no,

@@ -42,7 +42,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -76,7 +76,9 @@ def _match_batch(draft: Draft, batch: DataFrame) -> None:
     """Match the new refunds, and match again the earlier ones that a new sale could serve."""
     arrived = draft.append(SALES_AND_REFUNDS, batch)
     is_refund, is_complete = F.col("is_refund"), all_present(*_PURCHASE, "instant")
-    known = draft.read(SALES_AND_REFUNDS)
+    # Events further than a period from the batch play no part, and Parquet's statistics skip their files.
+    earliest, latest = arrived.agg(F.min("instant") - _PERIOD, F.max("instant") + _PERIOD).first()
+    known = draft.read(SALES_AND_REFUNDS).where(F.col("instant").between(earliest, latest))
     refunds = materialise(_near(known.where(is_refund), arrived.where(is_complete), after=_PERIOD))
     sales = _near(known.where(~is_refund), refunds, before=_PERIOD)
     unmatchable = arrived.where(is_refund & ~is_complete).withColumn("candidate_count", F.lit(0))

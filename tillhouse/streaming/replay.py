@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import estimated_bytes
+from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.exports import restore_exports, stream_exports
 from tillhouse.sources.files import Folder

@@ -28,7 +28,9 @@ def start_spells(runner: Runner, feed: DataFrame) -> StreamingQuery:
         .select(*_SALE)
         .dropDuplicates()
         .groupBy("branch", "city", F.session_window("sold_at", LONGEST_PAUSE))
-        .agg(F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"), F.count("*").alias("sale_count"))
+        .agg(
+            F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"), F.count("*").alias("sale_count")
+        )
         .select(*TRADING_SPELLS.columns)
     )
     return runner.start_batches(
