@@ -92,10 +92,12 @@ def awkward_deliveries(random: Random) -> list[dict]:
     instants = [midnight + offset + ticks * tick for offset in offsets for ticks in (-1, 0, 0, 0, 1)]
     rows = []
     for delivery_id in random.sample(range(10_000), 700):
-        sale = random.choice(rows) if rows and random.random() < 0.25 else _sale(random, delivery(0, "")) | {
-            "invoice_id": _sometimes_null(random, f"S{random.randrange(250, 550)}"),
-            "sold_at": _sometimes_null(random, random.choice(instants)),
-        }
+        if rows and random.random() < 0.25:
+            sale = random.choice(rows)
+        else:
+            number = 300 if random.random() < 0.25 else random.randrange(250, 550)
+            sale = _sale(random, delivery(0, _sometimes_null(random, f"S{number}")))
+            sale["sold_at"] = _sometimes_null(random, random.choice(instants))
         arrival = dict(delivery_id=delivery_id, received_at=random.choice(instants), is_void=random.random() < 0.1)
         rows.append(sale | arrival)
     return _with_copies(random, rows)
@@ -130,7 +132,7 @@ def _dimensions(random: Random) -> dict[str, list[dict]]:
         random.shuffle(members)
     dates = [day(number, full_date) for number, full_date in enumerate([*DAYS, DAYS[2], DAYS[5]], start=2)]
     return dict(
-        nds_customers=[dict(customer_id=n, customer_type=kind, gender=gender) for n, (kind, gender) in enumerate(groups)],
+        nds_customers=[dict(customer_id=n, customer_type=kind, gender=sex) for n, (kind, sex) in enumerate(groups)],
         nds_products=[
             *(dict(product_id=n, product_line=line, unit_price=price) for n, (line, price) in enumerate(products)),
             dict(product_id=-5, product_line="Never sold", unit_price="1"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_extracts
-from tests.samples import write_extracts
+from tests.samples import AS_IF_LARGE, write_extracts
 from tillhouse.session import build_session, temporary_settings
 from tillhouse.sources.warehouse import Warehouse
 
@@ -15,7 +15,12 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -23,13 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +48,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def nothing_fits_broadcast(spark) -> Iterator[None]:
-    """Makes small tables take the paths meant for large ones."""
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
-@pytest.fixture
-def far_from_utc(spark) -> Iterator[None]:
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+def as_if_large(spark) -> Iterator[None]:
+    with temporary_settings(spark, AS_IF_LARGE):
         yield

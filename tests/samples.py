@@ -3,6 +3,7 @@
 import csv
 import io
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +13,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.operators.skew import HOT_KEY_SETTING
 from tillhouse.schemas import RECORD_FIELDS
 from tillhouse.sources.inputs import EXTRACTS
 
+# Settings under which small tables take the plans meant for large ones: no broadcasts, and hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "2",
+}
+
 NOON = datetime(2026, 1, 5, 12, tzinfo=UTC)
 
 SALE = dict(
@@ -106,3 +115,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several; nulls come first."""
     tuples = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(v is not None, v) for v in row])
     return [value for (value,) in tuples] if len(columns) == 1 else tuples
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

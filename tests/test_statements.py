@@ -1,30 +1,50 @@
 """Every query that SQL can state returns exactly what its statement returns in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import AS_IF_LARGE
 from tillhouse.catalog import all_queries
+from tillhouse.session import temporary_settings
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.statements import has_statement, statement
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
-
-def assert_matches_statement(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
+# The fixture that holds each case's tables, and the settings of its session.
+CASES = {
+    "sample": ("data_dir", {}),
+    "awkward": ("awkward_dir", {"spark.sql.session.timeZone": "Pacific/Chatham"}),
+    "large_plans": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_statement(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark) -> dict[tuple[str, str], Future]:
+    """The results of all selected tests. A small query leaves most cores idle, so several run at a time."""
 
+    def run(name: str, data_dir: str, settings: dict) -> pa.Table:
+        session = spark.newSession()
+        with temporary_settings(session, settings), scratch_scope():
+            return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.usefixtures("far_from_utc")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_statement(spark, name, awkward_dir)
+    futures = {}
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if "results" in test.fixturenames:
+                name, case = test.callspec.params["name"], test.callspec.params["case"]
+                tables, settings = CASES[case]
+                futures[name, case] = pool.submit(run, name, request.getfixturevalue(tables), settings)
+    return futures
 
 
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(spark, name, empty_dir)
+def test_query_matches_its_statement(request, results, name, case):
+    tables, _ = CASES[case]
+    assert_same_rows(results[name, case].result(), run_sql(request.getfixturevalue(tables), statement(name)))
