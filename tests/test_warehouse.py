@@ -11,6 +11,7 @@ from tillhouse.incremental.keyed import CurrentTables, KeyedTable
 from tillhouse.schemas import INT, Table, struct_of
 from tillhouse.session import temporary_settings
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialise, scratch_folder, scratch_scope
+from tillhouse.sources.views import create_views
 from tillhouse.sources.warehouse import MissingTable
 
 
@@ -68,13 +69,24 @@ def test_unused_folders_spare_kept_versions_and_unfinished_work(spark, warehouse
             draft.replace("numbers", spark.range(1))
     with warehouse.draft() as paused:
         paused.replace("numbers", spark.range(1))
-        paused.notes["held"] = paused.hold_back()
+        paused.hold_back()
     with warehouse.draft() as running:
         running.replace("numbers", spark.range(1))
         assert warehouse.unused_folders(keep_versions=3) == []
         assert warehouse.unused_folders() == warehouse.snapshot(1).folders("numbers")
 
 
+def test_catalog_views_show_whole_tables_to_other_sessions(spark, warehouse):
+    with warehouse.draft() as draft:
+        draft.append("viewed_numbers", spark.range(2))
+        draft.append("viewed_numbers", spark.range(1))
+        draft.create("viewed_nothing", struct_of(key=INT))
+    create_views(draft, "default", draft.table_names)
+    reader = spark.newSession()
+    assert values(reader.table("viewed_numbers"), "id") == [0, 0, 1]
+    assert (reader.table("viewed_nothing").dtypes, reader.table("viewed_nothing").count()) == ([("key", "int")], 0)
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_through_folds_and_compaction(spark, warehouse):
     table = KeyedTable(Table("prices", struct_of(key=INT, value=INT)), ("key",))
     random, expected = Random(0), {}

@@ -61,7 +61,7 @@ def repair_measures(draft: Draft, sales: DataFrame) -> DataFrame:
             "gross_margin_percentage": F.when(F.col("was_swapped"), income.try_cast(PERCENTAGE)).otherwise(margin),
         }
     )
-    stored = draft.route(repaired, "was_swapped", dict.fromkeys(("true", "false"), NDS_SALES.name))
+    stored = draft.replace_labelled(NDS_SALES.name, repaired, "was_swapped")
     return stored.where("was_swapped").drop("was_swapped")
 
 

@@ -20,11 +20,22 @@ from tillhouse.plans.summary import record_funnel, table_summary
 from tillhouse.reports import dashboard
 from tillhouse.reports.model import register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
-from tillhouse.schemas import EXPORT_LINES, FACT_SALES, NDS_SALES, NORMALISED, STAGING, STAR, TILL_FEED
+from tillhouse.schemas import (
+    EXPORT_LINES,
+    FACT_SALES,
+    LAYER_TABLES,
+    NDS_SALES,
+    NORMALISED,
+    QUALITY_LOG,
+    STAGING,
+    STAR,
+    TILL_FEED,
+)
 from tillhouse.session import build_session
 from tillhouse.sources.exports import stream_exports
 from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.tables import LayerTables
+from tillhouse.sources.views import create_views
 from tillhouse.sources.warehouse import MissingTable, Warehouse
 from tillhouse.streaming.load import start_loading
 from tillhouse.streaming.quality import start_quality_log
@@ -154,6 +165,13 @@ def _replay(options: Options) -> None:
     replay(STREAMS[options.job], warehouse.spark.read.schema(table.schema).parquet(options.archive), warehouse)
 
 
+def _views(options: Options) -> None:
+    """Point views in a catalog database at the layers and the quality log. Give the warehouse's full path."""
+    snapshot = _warehouse(options).snapshot(options.version)
+    names = [table.name for table in (*LAYER_TABLES, QUALITY_LOG) if table.name in snapshot]
+    create_views(snapshot, options.database, names)
+
+
 def _compact(options: Options) -> None:
     """Gather the small folders that appends have left in the tables."""
     with _warehouse(options).draft() as draft:
@@ -229,6 +247,7 @@ _ARGUMENTS = {
     "--inbox": dict(required=True, help="folder in which exports or deliveries arrive"),
     "--interval": dict(help='time between batches, such as "1 minute"'),
     "--archive": dict(required=True, help="Parquet folder of export lines or till deliveries"),
+    "--database": dict(required=True, help="an existing database of the Spark catalog"),
     "--keep-versions": dict(type=int, default=10, help="how many of the latest versions must stay readable"),
     "table": dict(nargs="?"),
     "--version": dict(type=int, help="an earlier version of the warehouse"),
@@ -253,6 +272,7 @@ _COMMANDS = {
     "merge-staging": (_merge_staging, ["--warehouse"]),
     "stream": (_stream, ["job", "--warehouse", "--inbox", "--interval"]),
     "replay": (_replay, ["job", "--warehouse", "--archive"]),
+    "views": (_views, ["--warehouse", "--database", "--version"]),
     "compact": (_compact, ["--warehouse"]),
     "unused": (_unused, ["--warehouse", "--keep-versions"]),
     "show": (_show, ["table", "--warehouse", "--version"]),

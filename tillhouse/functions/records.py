@@ -112,7 +112,7 @@ def staging_columns() -> list[Column]:
 
 
 def _missing(column: str) -> str:
-    return f"({column} IS NULL OR {column} IN {MISSING_MARKERS})"
+    return f"(coalesce({column}, '') IN {MISSING_MARKERS})"
 
 
 def _malformed(field: str, column: str) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.incremental.staging import ORIGINS
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans import normalise
@@ -63,7 +62,7 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame, voided:
     merged, _ = side_by_side(
         draft.spark,
         [
-            partial(draft.route, kept.unionByName(upserted), "origin", dict.fromkeys(ORIGINS, NDS_SALES.name)),
+            partial(draft.replace_labelled, NDS_SALES.name, kept.unionByName(upserted), "origin"),
             partial(draft.replace, normalise.REJECTED_SALES, normalise.rejected_sales(staging)),
         ],
     )
@@ -80,7 +79,6 @@ def _write_extended(draft: Draft, stored: LayerTables, added: DataFrame) -> dict
     def write(dimension: Dimension) -> DataFrame:
         old = stored.dimensions[dimension].withColumn("is_new", F.lit(False))
         new = dimension_rows(added, dimension).withColumn("is_new", F.lit(True))
-        name = NORMALISED.dimensions[dimension].name
-        return draft.route(old.unionByName(new), "is_new", dict.fromkeys(("true", "false"), name))
+        return draft.replace_labelled(NORMALISED.dimensions[dimension].name, old.unionByName(new), "is_new")
 
     return dict(zip(DIMENSIONS, side_by_side(draft.spark, [partial(write, dimension) for dimension in DIMENSIONS])))

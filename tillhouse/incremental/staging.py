@@ -12,7 +12,6 @@ from tillhouse.sources.warehouse import Draft
 
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
 VOIDED_INVOICES = Table("voided_invoices", struct_of(invoice_id=TEXT))
-ORIGINS = ("kept", "updated", "inserted")
 
 
 def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
     stored, *_ = side_by_side(
         draft.spark,
         [
-            partial(draft.route, merged, "origin", dict.fromkeys(ORIGINS, STAGING.name)),
+            partial(draft.replace_labelled, STAGING.name, merged, "origin"),
             partial(draft.append, VOIDED_INVOICES.name, voided),
             partial(draft.replace, DELIVERIES_WITHOUT_ID, feed.where(F.isnull("invoice_id")).distinct()),
         ],

@@ -15,7 +15,7 @@ from tillhouse.operators.constraints import enforce
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sizes import measured
 from tillhouse.schemas import LAYER_TABLES, RECORD_FIELDS, STAGING
-from tillhouse.sources.exports import read_exports, read_records
+from tillhouse.sources.exports import read_exports, read_records, tuned_for_exports
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft
 
@@ -40,24 +40,27 @@ def load_exports(draft: Draft, folder: str, all_or_nothing: bool = False) -> Non
 
     With `all_or_nothing`, a single refused file raises ConstraintViolation instead.
     """
-    records = read_records(draft.spark, folder)
-    verdicts = draft.replace(FILE_VERDICTS, judge_files(tally_invoices(records)))
-    if all_or_nothing:
-        enforce({"every export loads": verdicts.where(F.col("status") != "loaded")})
-    draft.replace(STAGING.name, staged_rows(records, verdicts))
+    with tuned_for_exports(draft.spark):
+        records = read_records(draft.spark, folder)
+        verdicts = draft.replace(FILE_VERDICTS, judge_files(tally_invoices(records)))
+        if all_or_nothing:
+            enforce({"every export loads": verdicts.where(F.col("status") != "loaded")})
+        draft.replace(STAGING.name, staged_rows(records, verdicts))
 
 
 def land_exports(draft: Draft, folder: str) -> None:
     """Store the exports as untyped records traced to their files, null where missing; over-long lines go aside."""
-    records = read_records(draft.spark, folder).select(
-        "file_name", *map(unless_missing, RECORD_FIELDS), "wide_line", F.isnotnull("wide_line").alias("is_wide")
-    )
-    draft.route(records, "is_wide", {"false": LANDED_RECORDS, "true": WIDE_LINES})
+    with tuned_for_exports(draft.spark):
+        records = read_records(draft.spark, folder).select(
+            "file_name", *map(unless_missing, RECORD_FIELDS), "wide_line", F.isnotnull("wide_line").alias("is_wide")
+        )
+        draft.route(records, "is_wide", {"false": LANDED_RECORDS, "true": WIDE_LINES})
 
 
 def inspect_exports(draft: Draft, folder: str) -> None:
     """Store, without loading anything, each file's faults and how many of its invoices other files hold too."""
-    tallies = tally_invoices(read_exports(draft.spark, folder))
+    with tuned_for_exports(draft.spark):
+        tallies = tally_invoices(read_exports(draft.spark, folder))
     # An invoice has at most one tally per file, which bounds the window.
     files_holding = F.count("*").over(Window.partitionBy("invoice_id"))
     shared = (

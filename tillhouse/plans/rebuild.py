@@ -31,27 +31,49 @@ class Request(NamedTuple):
 
 
 class Task(NamedTuple):
+    """A step of the rebuild, and how often it is tried again before the rebuild gives up."""
+
     name: str
-    run: Callable[[Draft, Request], object]
+    run: Callable[[Draft, Request], None]
     retries: int = 0
 
 
+def _load(draft: Draft, request: Request) -> None:
+    load.load_exports(draft, request.exports)
+
+
+def _normalised_dimensions(draft: Draft, request: Request) -> None:
+    normalise.write_dimensions(draft, _staging(draft, request))
+
+
+def _normalised_sales(draft: Draft, request: Request) -> None:
+    normalise.write_sales(draft, _staging(draft, request))
+
+
+def _quality(draft: Draft, _: Request) -> None:
+    quality.log_checks(draft, draft.read(NDS_SALES.name), NDS_SALES.name)
+
+
+def _star_dimensions(draft: Draft, _: Request) -> None:
+    star.write_dimensions(draft, LayerTables(draft, NORMALISED))
+
+
+def _star_facts(draft: Draft, _: Request) -> None:
+    star.write_facts(draft, draft.read(NDS_SALES.name))
+
+
 def _staging(draft: Draft, request: Request) -> DataFrame:
     staging = draft.read(STAGING.name)
     return normalise.with_measures_exchanged(staging) if request.exchange_measures else staging
 
 
 TASKS = (
-    Task("load", lambda draft, request: load.load_exports(draft, request.exports)),
-    Task(
-        "normalised_dimensions",
-        lambda draft, request: normalise.write_dimensions(draft, _staging(draft, request)),
-        retries=1,
-    ),
-    Task("normalised_sales", lambda draft, request: normalise.write_sales(draft, _staging(draft, request)), retries=1),
-    Task("quality", lambda draft, _: quality.log_checks(draft, draft.read(NDS_SALES.name), NDS_SALES.name)),
-    Task("star_dimensions", lambda draft, _: star.write_dimensions(draft, LayerTables(draft, NORMALISED)), retries=1),
-    Task("star_facts", lambda draft, _: star.write_facts(draft, draft.read(NDS_SALES.name)), retries=1),
+    Task("load", _load),
+    Task("normalised_dimensions", _normalised_dimensions, retries=1),
+    Task("normalised_sales", _normalised_sales, retries=1),
+    Task("quality", _quality),
+    Task("star_dimensions", _star_dimensions, retries=1),
+    Task("star_facts", _star_facts, retries=1),
 )
 TASK_NAMES = tuple(task.name for task in TASKS)
 
@@ -77,13 +99,13 @@ def rebuild(
         raise ValueError(f"stop_after must be one of {TASK_NAMES}, not {stop_after!r}")
     request = Request(str(exports), exchange_measures)
     progress = warehouse.snapshot().notes.get(_PROGRESS)
-    if start_over or progress is None or Request(*progress["request"]) != request:
-        progress = {"request": request, "finished": [], "held": {}}
+    resumes = progress is not None and Request(*progress["request"]) == request and not start_over
+    finished = progress["finished"] if resumes else []
 
     ran = []
     for task in TASKS:
-        if task.name not in progress["finished"]:
-            progress = _run_with_retries(warehouse, task, progress)
+        if task.name not in finished:
+            _run_with_retries(warehouse, task, request)
             ran.append(task.name)
         if task.name == "quality" and stop_on_failed_check:
             quality.require_passed(warehouse)
@@ -92,25 +114,24 @@ def rebuild(
     return ran
 
 
-def _run_with_retries(warehouse: Warehouse, task: Task, progress: dict) -> dict:
+def _run_with_retries(warehouse: Warehouse, task: Task, request: Request) -> None:
     for _ in range(task.retries):
         try:
-            return _run(warehouse, task, progress)
+            return _run(warehouse, task, request)
         except Exception:
             logger.warning("task %s failed and is tried again", task.name, exc_info=True)
-    return _run(warehouse, task, progress)
+    return _run(warehouse, task, request)
 
 
-def _run(warehouse: Warehouse, task: Task, progress: dict) -> dict:
+def _run(warehouse: Warehouse, task: Task, request: Request) -> None:
     """Run one task on the tables held back so far, and publish the progress that results."""
     with scratch_scope(), warehouse.draft() as draft:
-        draft.take_up(progress["held"])
-        task.run(draft, Request(*progress["request"]))
-        progress = {**progress, "finished": [*progress["finished"], task.name]}
+        if task is not TASKS[0]:
+            draft.take_up()
+        task.run(draft, request)
         if task is TASKS[-1]:
             del draft.notes[_PROGRESS]
         else:
-            progress["held"] = draft.hold_back(QUALITY_LOG.name)
-            draft.notes[_PROGRESS] = progress
+            draft.hold_back(QUALITY_LOG.name)
+            draft.notes[_PROGRESS] = {"request": request, "finished": TASK_NAMES[: TASKS.index(task) + 1]}
     logger.info("task %s has finished", task.name)
-    return progress

@@ -5,13 +5,14 @@ further line. A large export may instead be a folder `export=<URL-encoded name>`
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schemas import RECORD_FIELDS, TEXT, struct_of
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import shuffle_partitions, temporary_settings
 from tillhouse.sources.inbox import inbox_reader
 
 LINES_PER_PART = 100_000
@@ -42,6 +43,19 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     return records.unionByName(files, allowMissingColumns=True)
 
 
+def tuned_for_exports(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which many small exports are listed by few tasks and spread evenly over the scanning ones.
+
+    Opening a file costs little beside checking its records. By default Spark assumes the opposite, gives
+    every task about as many files, and so leaves the largest ones to a single task.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return temporary_settings(spark, settings)
+
+
 def restore_exports(
     lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:

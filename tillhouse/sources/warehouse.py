@@ -49,21 +49,25 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """Where the table's Parquet files are, for tools that read them directly."""
-        if name not in self:
-            raise MissingTable(f"the warehouse at {self.location} has no table {name}")
-        return [f"{self.location}/{folder}" for folder in self._tables[name]["folders"]]
+        return [f"{self.location}/{folder}" for folder in self._entry(name)["folders"]]
+
+    def schema(self, name: str) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def read(self, name: str) -> DataFrame:
         """Scan a table; raises MissingTable if no job has written it."""
-        folders, schema = self.folders(name), self._schema(name)
+        folders, schema = self.folders(name), self.schema(name)
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or no rows of the given schema if it does not exist yet."""
         return self.read(name) if name in self else no_rows(self.spark, schema)
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise MissingTable(f"the warehouse at {self.location} has no table {name}")
+        return self._tables[name]
 
 
 class Draft(Snapshot):
@@ -75,6 +79,7 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, location: str, version: int, contents: dict):
         super().__init__(spark, location, version, contents)
         self._published = dict(self._tables)
+        self._held: dict[str, dict] = contents["held"]
 
     def create(self, name: str, schema: StructType) -> None:
         """Make the table exist and be empty."""
@@ -90,6 +95,11 @@ class Draft(Snapshot):
         self._point(name, rows.schema, [folder])
         return written
 
+    def replace_labelled(self, name: str, rows: DataFrame, label: str) -> DataFrame:
+        """Make the rows the whole table. The column `label`, which has few values, is only in the returned scan."""
+        self.drop(name)
+        return self.replace_partitions(name, rows, label)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is absent."""
         kept = self._folders_to_extend(name, rows.schema)
@@ -106,47 +116,46 @@ class Draft(Snapshot):
         self._point(name, schema, [partitions[label] for label in sorted(partitions)])
         return written
 
-    def route(self, rows: DataFrame, by: str, tables: Mapping[str, str]) -> DataFrame:
-        """Replace several tables in one pass. `tables` names the table for each label in the column `by`."""
-        folder, written = self._write(next(iter(tables.values())), rows, by)
-        routed = {name: [] for name in tables.values()}
-        for partition, subfolder in self._partitions(folder, by).items():
-            routed[tables[partition.removeprefix(f"{by}=")]].append(subfolder)
-        for name, folders in routed.items():
-            self._point(name, rows.drop(by).schema, folders)
-        return written
+    def route(self, rows: DataFrame, by: str, tables: Mapping[str, str]) -> None:
+        """Replace several tables in one pass. `tables` names the table for each value of the column `by`."""
+        folder, _ = self._write(next(iter(tables.values())), rows, by)
+        partitions, schema = self._partitions(folder, by), rows.drop(by).schema
+        for value, name in tables.items():
+            subfolder = partitions.get(f"{by}={value}")
+            self._point(name, schema, [subfolder] if subfolder else [])
 
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
         """Rewrite each table's small folders, as many appends leave them, into one. Partitions stay apart."""
         for name in self.table_names:
-            folders = dict(zip(self._tables[name]["folders"], self.folders(name)))
-            small = [f for f, path in folders.items() if "=" not in f and Folder(self.spark, path).size() < small_bytes]
+            paths = dict(zip(self._entry(name)["folders"], self.folders(name)))
+            unpartitioned = (folder for folder in paths if folder == _written_as(folder))
+            small = [folder for folder in unpartitioned if Folder(self.spark, paths[folder]).size() < small_bytes]
             if len(small) > 1:
-                rows = self.spark.read.schema(self._schema(name)).parquet(*[folders.pop(folder) for folder in small])
-                self._point(name, rows.schema, list(folders))
+                rows = self.spark.read.schema(self.schema(name)).parquet(*[paths.pop(folder) for folder in small])
+                self._point(name, rows.schema, list(paths))
                 self.append(name, rows)
 
-    def hold_back(self, *exceptions: str) -> dict:
-        """Take the changes to all but the named tables out of the draft, and return them as a JSON value."""
-        held = {
+    def hold_back(self, *exceptions: str) -> None:
+        """Hide the changes to all but the named tables from readers, until a later draft takes them up."""
+        self._held = {
             name: table
             for name, table in self._tables.items()
             if name not in exceptions and table != self._published.get(name)
         }
         self._tables = self._published | {name: self._tables[name] for name in exceptions if name in self}
-        return held
 
-    def take_up(self, held: dict) -> None:
-        """Make changes that an earlier draft held back part of this one."""
-        self._tables |= held
+    def take_up(self) -> None:
+        """Make the changes that were last held back part of this draft."""
+        self._tables |= self._held
+        self._held = {}
 
     def to_json(self) -> str:
-        return json.dumps({"tables": self._tables, "notes": self.notes})
+        return json.dumps({"tables": self._tables, "held": self._held, "notes": self.notes})
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, DataFrame]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
         location = f"{self.location}/{folder}"
-        rows.write.parquet(location, partitionBy=list(partition_by) or None)
+        rows.write.parquet(location, partitionBy=partition_by)
         return folder, self.spark.read.schema(rows.schema).parquet(location)
 
     def _partitions(self, folder: str, by: str) -> dict[str, str]:
@@ -156,10 +165,10 @@ class Draft(Snapshot):
     def _folders_to_extend(self, name: str, schema: StructType) -> list[str]:
         if name not in self:
             return []
-        stored = self._schema(name).simpleString()
+        stored = self.schema(name).simpleString()
         if stored != schema.simpleString():
             raise ValueError(f"{name} holds {stored}, but the new rows are {schema.simpleString()}")
-        return self._tables[name]["folders"]
+        return self._entry(name)["folders"]
 
     def _point(self, name: str, schema: StructType, folders: list[str]) -> None:
         self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
@@ -182,21 +191,6 @@ class Warehouse:
         """Scan a table as of the latest version."""
         return self.snapshot().read(name)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that none of the last `keep_versions` versions needs, for a retention policy to remove.
-
-        Folders that a running job or an unfinished rebuild has written count as needed.
-        """
-        latest = self._latest_version()
-        kept = [json.dumps(self._contents(version)) for version in range(latest, 0, -1)[: max(keep_versions, 1)]]
-        folders = [
-            f"{table}/{name}"
-            for table in Folder(self.spark, self.location).names()
-            for name in Folder(self.spark, f"{self.location}/{table}").names("v[0-9]*-*")
-            if int(name[1:].partition("-")[0]) <= latest
-        ]
-        return [f"{self.location}/{folder}" for folder in folders if not any(folder in text for text in kept)]
-
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Collect writes, and publish them all if the block ends without an error.
@@ -210,20 +204,47 @@ class Warehouse:
         self._versions.write_text(unpublished, draft.to_json())
         self._versions.move(unpublished, f"{self._versions.location}/{_version_file(draft.version)}")
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last `keep_versions` versions needs, for a retention policy to remove.
+
+        Folders that a running job or an unfinished rebuild has written count as needed.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self._latest_version()
+        needed = {
+            _written_as(folder)
+            for contents in map(self._contents, range(latest, 0, -1)[:keep_versions])
+            for table in (*contents["tables"].values(), *contents["held"].values())
+            for folder in table["folders"]
+        }
+        finished = {
+            f"{table}/{name}"
+            for table in Folder(self.spark, self.location).names()
+            for name in Folder(self.spark, f"{self.location}/{table}").names("v[0-9]*-*")
+            if int(name[1:].partition("-")[0]) <= latest
+        }
+        return [f"{self.location}/{folder}" for folder in sorted(finished - needed)]
+
     def _latest_version(self) -> int:
         last = self._versions.last_name("*.json")
         return int(last.removesuffix(".json")) if last else 0
 
     def _contents(self, version: int) -> dict:
         if version == 0:
-            return {"tables": {}, "notes": {}}
+            return {"tables": {}, "held": {}, "notes": {}}
         return json.loads(self._versions.read_text(_version_file(version)))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts as long as the application."""
+    """An empty warehouse in scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"
+
+
+def _written_as(folder: str) -> str:
+    """The folder of the write that made `folder`, which is either that or one of its partitions."""
+    return "/".join(folder.split("/")[:2])

@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans.load import FILE_VERDICTS, judge_files, staged_rows, tally_invoices
 from tillhouse.schemas import EXACT_SUM, LONG, STAGING, TEXT, struct_of
+from tillhouse.sources.exports import tuned_for_exports
 from tillhouse.sources.tables import no_rows
 from tillhouse.sources.warehouse import Draft, Snapshot
 from tillhouse.streaming.runner import Runner
@@ -22,7 +23,8 @@ _SUMMARY = struct_of(file_name=TEXT, status=TEXT, loaded_rows=LONG, total_sum=EX
 
 def start_loading(runner: Runner, exports: DataFrame) -> StreamingQuery:
     """Load the exports of `stream_exports`. Staged rows keep the `file_name` they came from."""
-    return runner.start_batches("load", exports, "append", _load_batch)
+    with tuned_for_exports(exports.sparkSession):
+        return runner.start_batches("load", exports, "append", _load_batch)
 
 
 def load_summary(source: Snapshot) -> DataFrame:
