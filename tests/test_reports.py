@@ -5,13 +5,14 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import plan_of
+from tests.samples import DIMENSION_ROWS, plan_of, stored, write_extracts
 from tillhouse.plans.star import build_star
 from tillhouse.reports import dashboard, queries
 from tillhouse.reports.model import MODEL_VIEW, sales_model
 from tillhouse.reports.parameters import Parameters
 from tillhouse.reports.selections import selected_sales
 from tillhouse.schemas import STAR
+from tillhouse.session import temporary_settings
 from tillhouse.sources.inputs import read_normalised, read_table
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
@@ -80,6 +81,16 @@ def test_a_sheet_reads_few_columns_and_shuffles_only_its_sums(spark, data_dir):
     assert not re.search("ReadSchema.*(invoice_id|rating|product_line)", plan)
 
 
+def test_a_sheet_without_products_shuffles_no_sales_when_the_products_are_too_many_to_broadcast(spark, tmp_path):
+    products = [dict(product_id=number, product_line="Tea", unit_price=number) for number in range(20_000)]
+    sales = [stored("I1", product_id=product_id) for product_id in (1, 2, -1, None)]
+    folder = write_extracts(tmp_path, **DIMENSION_ROWS | dict(nds_products=products, nds_sales=sales))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        sheet = queries.sales_by_city_payment(spark, folder)
+        assert not re.search(r"Exchange\nInput.*total#", plan_of(sheet))
+        assert sheet.collect() == [("Ashford", "Cash", 42)]
+
+
 def test_parameters_reach_the_scans(spark, data_dir):
     assert "EqualTo(month_no,1)" in plan_of(queries.rating_by_product_line(spark, data_dir))
     assert "EqualTo(gender,Male)" in plan_of(queries.customer_basket(spark, data_dir))

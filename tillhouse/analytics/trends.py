@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.literals import array_of
+from tillhouse.functions.literals import constant
 from tillhouse.schemas import MONEY_SUM
 from tillhouse.sources.scratch import materialise
 
@@ -43,26 +43,28 @@ def growth_by_month(sales: DataFrame) -> DataFrame:
 
 
 def trailing_revenue(sales: DataFrame) -> DataFrame:
-    """Each store's revenue per day and over the last 7 and 28 days, for every day between its first and last sale."""
-    store = Window.partitionBy("branch_id").orderBy(F.unix_date("full_date"))
-    active_days = (
+    """Each store's revenue per day and over the last 7 and 28 days, for every day between its first and last sale.
+
+    Running totals are carried over the quiet days, and a period's sum is the difference of two of them.
+    """
+    store = Window.partitionBy("branch_id").orderBy("full_date")
+    quiet_until = F.coalesce(F.date_sub(F.lead("full_date").over(store), 1), "full_date")
+    running = {figure: or_zero(F.sum(figure).over(store)) for figure in ("total", "bills")}
+    days = (
         _dated(sales)
         .groupBy("branch_id", "full_date")
         .agg(F.sum("total").alias("total"), F.count("total").alias("bills"))
-        .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead("full_date").over(store), 1), "full_date"))
-    )
-    stretch = F.posexplode(F.sequence("full_date", "quiet_until")).alias("days_after", "full_date")
-    days = active_days.select("branch_id", "total", "bills", stretch).withColumns(
-        {figure: or_zero(F.when(F.col("days_after") == 0, F.col(figure))) for figure in ("total", "bills")}
+        .withColumns({**running, "quiet_until": quiet_until})
+        .withColumn("full_date", F.explode(F.sequence("full_date", "quiet_until")))
     )
 
     def trailing(figure: str, length: int) -> Column:
-        return F.sum(figure).over(store.rowsBetween(1 - length, 0))
+        return F.col(figure) - or_zero(F.lag(figure, length).over(store))
 
     return days.select(
         "branch_id",
         "full_date",
-        F.col("total").alias("day_total"),
+        trailing("total", 1).cast(MONEY_SUM).alias("day_total"),
         trailing("total", 7).cast(MONEY_SUM).alias("total_7_days"),
         trailing("total", 28).cast(MONEY_SUM).alias("total_28_days"),
         ratio(trailing("total", 28), trailing("bills", 28)).alias("mean_bill_28_days"),
@@ -82,8 +84,11 @@ def same_store_index(sales: DataFrame, iterations: int = INDEX_ITERATIONS) -> Da
         F.count("*").alias("store_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")
     )
     calendar = sorted(days.select(F.unix_date("full_date"), F.col("revenue").cast("double")).collect())
-    day_numbers = cells.sparkSession.range(1).select(F.posexplode(array_of([day for day, _ in calendar], "int")))
-    day_numbers = day_numbers.select(F.date_from_unix_date("col").alias("full_date"), F.col("pos").alias("day"))
+    day_numbers = (
+        cells.sparkSession.range(1)
+        .select(F.posexplode(constant([day for day, _ in calendar], "array<int>")))
+        .select(F.date_from_unix_date("col").alias("full_date"), F.col("pos").alias("day"))
+    )
     stores = materialise(
         cells.join(day_numbers, "full_date")
         .groupBy("branch_id")
@@ -96,13 +101,13 @@ def same_store_index(sales: DataFrame, iterations: int = INDEX_ITERATIONS) -> Da
         indexes = [revenue / sizes[day] for day, (_, revenue) in enumerate(calendar)]
         mean = fmean(indexes)
         indexes = [index / mean for index in indexes]
-    day_index = F.get(array_of(indexes, "double"), "day")
+    day_index = F.get(constant(indexes, "array<double>"), "day")
     return days.join(day_numbers, "full_date").select(*days.columns, day_index.alias("day_index"))
 
 
 def _trading_size_by_day(stores: DataFrame, indexes: list[float]) -> dict[int, float]:
     """For each day, the summed sizes that the given indexes imply for the stores trading on it."""
-    index_of_day = array_of(indexes, "double")
+    index_of_day = constant(indexes, "array<double>")
     size = F.col("revenue") / F.aggregate("days", F.lit(0.0), lambda total, day: total + F.get(index_of_day, day))
     trading = stores.withColumn("size", size).select(F.explode("days").alias("day"), "size")
     return dict(trading.groupBy("day").sum("size").collect())

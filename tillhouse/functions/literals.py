@@ -1,16 +1,15 @@
-"""Passing model parameters into a query."""
+"""Passing model parameters and offsets into a query."""
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_of(values: Sequence, element_type: str) -> Column:
-    """A constant array, handed to the JVM in one call instead of one per element.
+def constant(value: list | dict, data_type: str) -> Column:
+    """A constant array or map, handed to the JVM in one call instead of one per element.
 
-    Generated code refers to the array rather than spelling it out, so iterations that differ only in the
-    values reuse the compiled code.
+    Generated code refers to the value rather than spelling it out, so iterations that differ only in their
+    constants reuse the compiled code.
     """
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.literals import array_of
+from tillhouse.functions.literals import constant
 from tillhouse.sources.scratch import materialise
 
 SEGMENTS = 5
@@ -58,7 +58,8 @@ def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
         F.expr(" + ".join(f"pow({axis} - centres[{centre}][{number}], 2)" for number, axis in enumerate(_AXES)))
         for centre in range(len(centres))
     ]
-    measured = points.withColumn("centres", array_of(centres, "array<double>")).withColumn("squares", F.array(*squares))
+    with_centres = points.withColumn("centres", constant(list(centres), "array<array<double>>"))
+    measured = with_centres.withColumn("squares", F.array(*squares))
     least = F.array_min("squares")
     nearest = F.array_position("squares", least).cast("int")
     return measured.select(*points.columns, nearest.alias("segment"), F.sqrt(least).alias("distance"))

@@ -1,36 +1,32 @@
 """Dense, repeatable surrogate ids."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join
-from tillhouse.operators.sizes import is_small
+from tillhouse.functions.literals import constant
 from tillhouse.sources.scratch import materialise
 
 
 def number_rows(rows: DataFrame, series: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each series from 1 without gaps, ascending by `order`, in the column `name`.
 
-    `series` is a column with a handful of non-null values, such as the name of a dimension. Unless the rows
-    are few enough for one task, they are sorted into range slices, each slice counts its own rows, and the
-    sizes of the slices before it are added. The result is stored, so every reader sees the same numbers.
+    `series` is a text column with a handful of non-null values, such as the name of a dimension. The rows
+    are sorted into range slices, each slice counts its own rows, and the sizes of the slices before it are
+    added. The slices are stored first, so every reader sees the same numbers.
     """
-    if is_small(rows):
-        number = F.row_number().over(Window.partitionBy(series).orderBy(*order))
-        return materialise(rows.withColumn(name, number.cast("bigint")))
     sliced = materialise(
         rows.repartitionByRange(series, *order)
         .sortWithinPartitions(series, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
     )
-    slices_so_far = Window.partitionBy(series).orderBy("_slice")
-    shifts = materialise(
-        sliced.groupBy(series, "_slice")
-        .agg(F.count("*").alias("size"), F.max("_counter").alias("last_counter"))
-        .select(series, "_slice", (F.sum("size").over(slices_so_far) - F.col("last_counter")).alias("_shift"))
-    )
     # One row per shuffle partition and series, however many rows there are.
-    shifted = join(sliced, F.broadcast(shifts), [series, "_slice"], "inner")
-    return shifted.select(*rows.columns, (F.col("_counter") + F.col("_shift")).alias(name))
+    slices = sorted(sliced.groupBy("_slice", series).agg(F.count("*"), F.max("_counter")).collect())
+    numbered, shifts = Counter(), defaultdict(lambda: [0] * (slices[-1]["_slice"] + 1))
+    for slice_no, label, size, last_counter in slices:
+        numbered[label] += size
+        shifts[label][slice_no] = numbered[label] - last_counter
+    shift = F.get(constant(shifts, "map<string, array<bigint>>")[F.col(series)], "_slice")
+    return sliced.select(*rows.columns, (F.col("_counter") + shift).alias(name))

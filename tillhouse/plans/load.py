@@ -106,7 +106,7 @@ def judge_files(tallies: DataFrame, taken_invoices: DataFrame | None = None) ->
     Files count as arriving in order of name. `taken_invoices` holds ids from sound files of earlier loads.
     """
     figures = measured(_file_figures(tallies))
-    sound = lookup(tallies, figures.where("is_sound"), ["file_name"], "semi").where(F.isnotnull("invoice_id"))
+    sound = outside_files(tallies, figures.where(~F.col("is_sound"))).where(F.isnotnull("invoice_id"))
     claims = sound.select("invoice_id", "file_name")
     if taken_invoices is not None:
         claims = union_all([claims, taken_invoices.select("invoice_id")])
@@ -127,8 +127,13 @@ def judge_files(tallies: DataFrame, taken_invoices: DataFrame | None = None) ->
 
 def staged_rows(exports: DataFrame, verdicts: DataFrame, *keep: str) -> DataFrame:
     """The complete records of the loaded files, typed for staging, after any columns named in `keep`."""
-    loaded = verdicts.where(F.col("status") == "loaded")
-    return lookup(exports.where(_is_complete()), loaded, ["file_name"], "semi").select(*keep, *staging_columns())
+    loaded = outside_files(exports.where(_is_complete()), verdicts.where(F.col("status") != "loaded"))
+    return loaded.select(*keep, *staging_columns())
+
+
+def outside_files(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rows of all but the refused files. Those are few, so their names can usually be broadcast."""
+    return lookup(rows, measured(refused.select("file_name")), ["file_name"], "anti")
 
 
 def _is_complete() -> Column:

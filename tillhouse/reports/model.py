@@ -9,7 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.constraints import dangling_ids
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import is_small, measured
 from tillhouse.schemas import BRANCH, CUSTOMER, DAY, DIMENSIONS, FACT_SALES, PRODUCT, STAR, Dimension
 from tillhouse.sources.tables import LayerTables
 
@@ -46,6 +48,19 @@ def sales_model(tables: LayerTables) -> DataFrame:
     return sales_with(tables, *DIMENSIONS).select(*fields)
 
 
+def model_without_products(tables: LayerTables) -> DataFrame:
+    """The sales of the model without their product's line and price, for reports that show neither.
+
+    Only the products can outgrow a broadcast. If they have, the few product ids that they lack are found
+    first and left out, so the sales themselves are still not shuffled.
+    """
+    sales, products = sales_with(tables, CUSTOMER, BRANCH, DAY), tables.dimension(PRODUCT).select(PRODUCT.id)
+    if is_small(products):
+        return sales.join(F.broadcast(products), PRODUCT.id, "semi")
+    unknown = measured(dangling_ids(tables.sales, products, [PRODUCT.id]))
+    return lookup(sales.where(F.isnotnull(PRODUCT.id)), unknown, [PRODUCT.id], "anti")
+
+
 def register_model(tables: LayerTables, name: str = MODEL_VIEW) -> DataFrame:
     """Make the model available to the session's SQL under `name`, and return it."""
     model = sales_model(tables)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import dashboard, selections, summaries
-from tillhouse.reports.model import register_model, sales_model
+from tillhouse.reports.model import model_without_products, register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import PRODUCT
 from tillhouse.sources.inputs import read_normalised
@@ -22,22 +22,22 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, parameters: Parameters
 
 def sales_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by city and payment method."""
-    return dashboard.CITY_PAYMENT.compute(_model(spark, data_dir))
+    return dashboard.CITY_PAYMENT.compute(_without_products(spark, data_dir))
 
 
 def sales_by_city_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by city and branch, with the bill amount where all bills agree."""
-    return dashboard.CITY_BRANCH.compute(_model(spark, data_dir))
+    return dashboard.CITY_BRANCH.compute(_without_products(spark, data_dir))
 
 
 def mean_bill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean bill for each day of each month, with years folded together."""
-    return dashboard.MEAN_BILL.compute(_model(spark, data_dir)).drop("total_sum")
+    return dashboard.MEAN_BILL.compute(_without_products(spark, data_dir)).drop("total_sum")
 
 
 def extreme_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's days with the lowest and the highest mean bill."""
-    return dashboard.EXTREME_DAYS.compute(_model(spark, data_dir))
+    return dashboard.EXTREME_DAYS.compute(_without_products(spark, data_dir))
 
 
 def rating_by_product_line(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -57,7 +57,7 @@ def customer_basket(spark: SparkSession, data_dir: str, parameters: Parameters =
 
 def customer_type_weekly_sales(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Weekly revenue of the chosen customer type, spread over weekdays."""
-    return summaries.weekly_sales(_model(spark, data_dir), parameters)
+    return summaries.weekly_sales(_without_products(spark, data_dir), parameters)
 
 
 def selection_totals(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -75,12 +75,12 @@ def selection_city_payment(spark: SparkSession, data_dir: str, parameters: Param
 
 def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue and mean bill by weekday, week number, week, month and year."""
-    return summaries.period_totals(_model(spark, data_dir))
+    return summaries.period_totals(_without_products(spark, data_dir))
 
 
 def default_measures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's default aggregates per year and hour of sale."""
-    return summaries.default_measures(_model(spark, data_dir))
+    return summaries.default_measures(_without_products(spark, data_dir))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,7 @@ def dashboard_parameter_extract(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _model(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_model(read_normalised(spark, data_dir))
+
+
+def _without_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_without_products(read_normalised(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.amounts import in_cents, or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.load import FILE_VERDICTS, judge_files, staged_rows, tally_invoices
+from tillhouse.plans.load import FILE_VERDICTS, judge_files, outside_files, staged_rows, tally_invoices
 from tillhouse.schemas import EXACT_SUM, LONG, STAGING, TEXT, struct_of
 from tillhouse.sources.exports import tuned_for_exports
 from tillhouse.sources.tables import no_rows
@@ -46,7 +46,7 @@ def _load_batch(draft: Draft, exports: DataFrame) -> None:
     if TAKEN_INVOICES in draft:
         taken = lookup(draft.read(TAKEN_INVOICES), invoices, ["invoice_id"], "semi")
     verdicts = draft.append(FILE_VERDICTS, judge_files(tallies, taken))
-    sound = lookup(invoices, verdicts.where(F.col("status") != "unsound"), ["file_name"], "semi")
+    sound = outside_files(invoices, verdicts.where(F.col("status") == "unsound"))
     side_by_side(
         draft.spark,
         [
