@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.inputs import EXTRACTS
+from tillhouse.statements import statement
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's statements."""
+    return list(zip(*run_sql(data_dir, statement(name)).to_pydict().values()))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Column names, order and types must be equal. Doubles may differ in their last digits, nothing else at all."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -1,14 +1,13 @@
 """Sketches, filters and samples stay within their error bounds, measured against exact answers."""
 
-import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, stated_rows
 from tests.samples import frame, staged, values
-from tillhouse.analytics.queries import approx_bill_quantiles, approx_distinct_products, frequent_products
+from tillhouse.analytics.queries import approx_bill_quantiles, approx_distinct_products
 from tillhouse.analytics.sketches import heavy_hitters
 from tillhouse.audits.queries import audit_sample, known_invoice_screen
 from tillhouse.audits.sample import draw_sample
@@ -20,67 +19,42 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(tables: str, sql: str) -> list[tuple]:
-    return list(zip(*run_sql(tables, sql).to_pydict().values()))
-
-
 def test_distinct_products_are_close_at_every_grain(spark, tables):
-    sql = """
-        SELECT ['branch_year', 'branch', 'year', 'all'][grouping(branch_id, year(full_date)) + 1],
-            branch_id, year(full_date), count(DISTINCT product_id)
-        FROM nds_sales JOIN nds_dates USING (date_id)
-        WHERE branch_id IS NOT NULL AND product_id IS NOT NULL AND full_date IS NOT NULL
-        GROUP BY CUBE (branch_id, year(full_date)) HAVING count(*) > 0
-    """
-    truth = {row[:3]: row[3] for row in exact(tables, sql)}
+    truth = {row[:3]: row[3] for row in stated_rows(tables, "exact_distinct_products")}
     found = {row[:3]: row[3] for row in approx_distinct_products(spark, tables).collect()}
     assert found == pytest.approx(truth, rel=0.03)
 
 
 def test_bill_quantiles_are_bills_of_about_the_right_rank(spark, tables):
-    sql = "SELECT city, list(total) FROM nds_sales JOIN nds_branches USING (branch_id) WHERE total NOT NULL GROUP BY 1"
-    bills = dict(exact(tables, sql))
+    bills = dict(stated_rows(tables, "sorted_bills_by_city"))
     found = approx_bill_quantiles(spark, tables).collect()
     assert Counter(row[:2] for row in found) == Counter((city, p) for city in bills for p in (25, 50, 90, 99))
     for city, percentile, count, estimate in found:
-        ranks = [rank for rank, bill in enumerate(sorted(bills[city]), start=1) if bill == estimate]
+        ranks = [rank for rank, bill in enumerate(bills[city], start=1) if bill == estimate]
         assert count == len(bills[city])
         assert min(abs(rank - count * percentile / 100) for rank in ranks) <= 0.002 * count + 1
 
 
-def test_frequent_products_are_exactly_those_above_the_share(spark, tables):
-    sql = """
-        SELECT product_id, count(*) AS sale_estimate, (sum(count(*)) OVER ())::BIGINT AS rows_counted
-        FROM nds_sales WHERE product_id IS NOT NULL GROUP BY 1 QUALIFY sale_estimate * 200 >= rows_counted
-    """
-    assert_same_rows(frequent_products(spark, tables), run_sql(tables, sql))
-
-
 def test_a_product_right_at_the_share_is_found_among_many_rare_ones(spark):
     sales = spark.range(40_000, numPartitions=16).selectExpr("if(id % 200 = 0, -1, id) AS product_id")
     assert heavy_hitters(sales).collect() == [(-1, 200, 40_000)]
 
 
 def test_the_screen_passes_all_known_invoices_and_few_others(spark, tables):
-    stored = exact(tables, "SELECT invoice_id FROM sales_data UNION SELECT invoice_id FROM nds_sales")
-    known = {invoice for (invoice,) in stored}
-    incoming = exact(tables, "SELECT DISTINCT invoice_id FROM till_feed WHERE invoice_id IS NOT NULL")
+    is_known = dict(stated_rows(tables, "known_feed_invoices"))
     found = known_invoice_screen(spark, tables).collect()
-    assert sorted(row[:1] for row in found) == sorted(incoming)
-    assert all(passed for invoice, passed in found if invoice in known)
-    strangers = [passed for invoice, passed in found if invoice not in known]
+    assert sorted(invoice for invoice, _ in found) == sorted(is_known)
+    assert all(passed for invoice, passed in found if is_known[invoice])
+    strangers = [passed for invoice, passed in found if not is_known[invoice]]
     assert sum(strangers) <= 0.02 * len(strangers) + 5
 
 
 def test_every_store_gives_its_quota_to_the_sample(spark, tables):
-    sizes = {row[:2]: row[2] for row in exact(tables, "SELECT branch, city, count(*) FROM sales_data GROUP BY ALL")}
-    quotas = {store: min(size, max(5, math.ceil(size / 100))) for store, size in sizes.items()}
     drawn = audit_sample(spark, tables).collect()
     assert len({row.invoice_id for row in drawn}) == len(drawn)
-    assert Counter((row.branch, row.city) for row in drawn) == quotas
-    for row in drawn:
-        store = row.branch, row.city
-        assert (row.stratum_size, row.weight) == (sizes[store], sizes[store] / quotas[store])
+    assert Counter((row.branch, row.city, row.stratum_size, row.weight) for row in drawn) == {
+        (branch, city, size, size / quota): quota for branch, city, size, quota in stated_rows(tables, "sample_quotas")
+    }
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -14,7 +15,7 @@ from tillhouse.plans.dimensions import validate_layer
 from tillhouse.plans.queries import quality_checks_by_layer, run_quality_checks
 from tillhouse.reports.parameters import CUSTOMER_LABELS
 from tillhouse.schemas import NORMALISED, QUALITY_LOG, STAR
-from tillhouse.sources.inputs import read_normalised
+from tillhouse.sources.inputs import read_normalised, read_table
 
 
 def test_the_usual_customer_groups_get_the_ids_that_the_dashboard_shows(spark, warehouse):
@@ -43,6 +44,23 @@ def test_staged_rows_are_kept_or_rejected_with_all_their_reasons(spark, warehous
     assert all(draft.read(table.name).schema == table.schema for table in NORMALISED.tables)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tasks_that_fail_and_are_retried_change_no_row_or_id(spark, awkward_dir, warehouse):
+    @F.udf("string")
+    def lost_at_first_attempt(invoice_id):
+        if invoice_id == "S200" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return invoice_id
+
+    staging = read_table(spark, awkward_dir, "sales_data")
+    with warehouse.draft() as calm:
+        normalise.build_normalised(calm, staging)
+    with warehouse.draft() as retried:
+        normalise.build_normalised(retried, staging.withColumn("invoice_id", lost_at_first_attempt("invoice_id")))
+    for table in NORMALISED.tables:
+        assert_same_rows(retried.read(table.name), calm.read(table.name))
+
+
 def test_measures_are_exchanged_only_on_request(spark, warehouse):
     staging = frame(spark, "sales_data", [staged("small"), staged("large", gross_income="999.995")])
     measures = ("invoice_id", "gross_income", "gross_margin_percentage")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, stated_rows
 from tests.samples import frame, staged, values
 from tillhouse.learning import predictions, queries, unusual
 from tillhouse.learning.forecast import backtest_forecast
@@ -20,11 +20,7 @@ CUTOFF = queries.DEFAULT_CUTOFF
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_segments_equal_k_means_in_numpy(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = """
-        SELECT ln(unit_price), ln(quantity), rating::DOUBLE FROM sales_data
-        WHERE unit_price > 0 AND quantity > 0 AND rating BETWEEN 1 AND 10 ORDER BY invoice_id
-    """
-    points = run_sql(folder, sql).to_pandas().to_numpy()
+    points = np.array(stated_rows(folder, "segment_points"))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = points[:5].copy()
     for _ in range(10):
@@ -101,14 +97,10 @@ def test_predictions_with_nothing_to_learn_from(spark, warehouse, training, rati
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    sql = """
-        SELECT product_line, full_date, count(*) AS sales
-        FROM nds_sales JOIN nds_products USING (product_id) JOIN nds_dates USING (date_id) GROUP BY ALL
-    """
-    counts = {(row["product_line"], row["full_date"]): row["sales"] for row in run_sql(data_dir, sql).to_pylist()}
+    counts = {(line, day): count for line, day, count in stated_rows(data_dir, "daily_line_counts")}
     found = queries.forecast_daily_sales(spark, data_dir).collect()
     start = min(row.full_date for row in found)
-    assert len(found) == 28 * len({line for line, day in counts if line and day and day < start})
+    assert len(found) == 28 * len({line for line, day in counts if day < start})
     assert all(actual == counts.get((line, day), 0) and guess >= 0 for line, day, actual, guess in found)
 
     errors = [actual - guess for _, _, actual, guess in found]

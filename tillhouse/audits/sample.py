@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups, rows_before
 from tillhouse.operators.sizes import measured
+from tillhouse.schemas import STORE
 from tillhouse.sources.scratch import materialise
 
-_STORE = ("branch", "city")
 _BAND_BITS = 10
 
 
@@ -20,13 +20,13 @@ def draw_sample(staging: DataFrame, one_in: int = 100, at_least: int = 5, seed:
     `weight` is the number of the store's invoices that a drawn one stands for.
     """
     lot = F.xxhash64(F.lit(seed), "invoice_id")
-    lots = staging.select("invoice_id", *_STORE, "sale_date", "total", lot.alias("lot"))
+    lots = staging.select("invoice_id", *STORE, "sale_date", "total", lot.alias("lot"))
     band = F.shiftright("lot", 64 - _BAND_BITS)
 
-    store = Window.partitionBy(*_STORE)
+    store = Window.partitionBy(*STORE)
     size = F.sum("count").over(store)
     quotas = (
-        lots.groupBy(*_STORE, band.alias("band"))
+        lots.groupBy(*STORE, band.alias("band"))
         .count()
         .withColumns(
             {
@@ -36,15 +36,15 @@ def draw_sample(staging: DataFrame, one_in: int = 100, at_least: int = 5, seed:
             }
         )
         .where(F.col("reached") >= F.col("quota"))
-        .groupBy(*_STORE, "stratum_size", "quota")
+        .groupBy(*STORE, "stratum_size", "quota")
         .agg(F.min("band").alias("last_band"))
     )
 
-    in_reach = materialise(lookup(lots, measured(quotas), _STORE, nulls_match=True).where(band <= F.col("last_band")))
-    ranked = OrderedGroups.of(in_reach, _STORE, ["lot", "invoice_id"]).annotate(in_reach, lower_lots=rows_before())
+    in_reach = materialise(lookup(lots, measured(quotas), STORE, nulls_match=True).where(band <= F.col("last_band")))
+    ranked = OrderedGroups.of(in_reach, STORE, ["lot", "invoice_id"]).annotate(in_reach, lower_lots=rows_before())
     return ranked.where(F.col("lower_lots") < F.col("quota")).select(
         "invoice_id",
-        *_STORE,
+        *STORE,
         "sale_date",
         "total",
         "stratum_size",

@@ -4,11 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import whole_seconds_between
-from tillhouse.incremental.deliveries import FIRST, RANK, per_invoice
-
-LATE_AFTER_HOURS = 24
-
-_STORE = ("branch", "city")
+from tillhouse.incremental.deliveries import FIRST, LATE_AFTER_SECONDS, RANK, per_invoice
+from tillhouse.schemas import STORE
 
 
 def lag_by_store(feed: DataFrame) -> DataFrame:
@@ -18,23 +15,27 @@ def lag_by_store(feed: DataFrame) -> DataFrame:
     was sold, which points to a wrong clock, is early and takes 0 hours. Invoices are counted per hour of lag
     first, so the percentiles are exact and the window holds a row per hour, not per invoice.
     """
-    sales = feed.where(~F.col("is_void") & F.isnotnull("sold_at")).select("invoice_id", *RANK, *_STORE, "sold_at")
+    sales = feed.where(~F.col("is_void") & F.isnotnull("sold_at")).select("invoice_id", *RANK, *STORE, "sold_at")
     lag = whole_seconds_between("sold_at", "received_at")
-    store = Window.partitionBy(*_STORE)
+    store = Window.partitionBy(*STORE)
     histogram = (
         per_invoice(sales, FIRST)
-        .groupBy(*_STORE, F.greatest(F.ceil(lag / 3600), F.lit(0)).alias("hours"))
-        .agg(F.count("*").alias("invoices"), F.count_if(lag < 0).alias("early"))
+        .groupBy(*STORE, F.greatest(F.ceil(lag / 3600), F.lit(0)).alias("hours"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_if(lag < 0).alias("early"),
+            F.count_if(lag > LATE_AFTER_SECONDS).alias("late"),
+        )
         .withColumns({"arrived": F.sum("invoices").over(store.orderBy("hours")), "all": F.sum("invoices").over(store)})
     )
 
     def hours_until(percentage: int) -> Column:
         return F.min(F.when(F.col("arrived") * 100 >= F.col("all") * percentage, F.col("hours")))
 
-    return histogram.groupBy(*_STORE).agg(
+    return histogram.groupBy(*STORE).agg(
         F.sum("invoices").alias("invoice_count"),
         F.sum("early").alias("early_count"),
-        F.sum(F.when(F.col("hours") > LATE_AFTER_HOURS, F.col("invoices")).otherwise(0)).alias("late_count"),
+        F.sum("late").alias("late_count"),
         hours_until(50).alias("median_hours"),
         hours_until(95).alias("p95_hours"),
         hours_until(100).alias("longest_hours"),

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts, utc_date, utc_time
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup
 
 Pick = Callable[[Column], Column]
 LATEST: Pick = F.max
 FIRST: Pick = F.min
 
 RANK = ("received_at", "delivery_id")
+LATE_AFTER_SECONDS = 24 * 3600
 
 
 def per_invoice(deliveries: DataFrame, pick: Pick = LATEST, *figures: Column) -> DataFrame:
@@ -33,16 +34,15 @@ def with_sale_moment(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumns({"sale_date": date, **date_parts(date), "sale_time": utc_time("sold_at")})
 
 
-def movements(arrivals: DataFrame, ledger: DataFrame | None, pick: Pick = LATEST) -> DataFrame:
+def movements(arrivals: DataFrame, ledger: DataFrame, pick: Pick = LATEST) -> DataFrame:
     """The entries that bring a ledger up to date with newly arrived deliveries.
 
     A ledger has the columns of the arrivals and a `sign`: 1 books a delivery as the one that counts for
     its invoice, and -1 takes it back. Sums over a ledger, weighted by sign, are thus always current.
     Deliveries that are outranked or already booked move nothing, so applying them twice is harmless.
     """
-    versions = arrivals.where(F.isnotnull("invoice_id")).withColumn("sign", F.lit(0))
-    if ledger is not None:
-        versions = union_all([versions, lookup(ledger.where(F.col("sign") == 1), arrivals, ["invoice_id"], "semi")])
+    booked = lookup(ledger.where(F.col("sign") == 1), arrivals, ["invoice_id"], "semi")
+    versions = arrivals.where(F.isnotnull("invoice_id")).withColumn("sign", F.lit(0)).unionByName(booked)
     version = _version(arrivals)
     changed = (
         versions.groupBy("invoice_id")

@@ -24,7 +24,7 @@ def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
     kept = staging.join(feed.select("invoice_id").distinct(), "invoice_id", "anti")
     delivered = with_sale_moment(per_invoice(feed).where(~F.col("is_void")))
     upserted = (
-        delivered.select(*[F.col(field.name).cast(field.dataType) for field in staging.schema])
+        delivered.to(staging.schema)
         .join(staging.select("invoice_id", F.lit("updated").alias("origin")), "invoice_id", "left")
         .fillna({"origin": "inserted"})
     )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.dates import hour_of_day
 from tillhouse.operators.joins import lookup
+from tillhouse.schemas import STORE
 from tillhouse.sources.tables import TableSource
 from tillhouse.sources.warehouse import Draft
 
 LINE_PROFILES, CELL_PROFILES = "usual_sales_by_line", "usual_sales_by_cell"
 
-_STORE = ("branch", "city")
-_CELL = (*_STORE, "product_line", "hour_no")
+_CELL = (*STORE, "product_line", "hour_no")
 
 # The smallest spread per measure, so that a line without variety does not make every difference huge.
 _MIN_SPREADS = {"unit_price": 0.25, "quantity": 0.25, "total": 0.01, "rating": 0.5, "gross_margin_percentage": 2.0}
@@ -74,7 +74,7 @@ def _measured(staging: DataFrame) -> DataFrame:
     price, quantity, total = (F.col(name).cast("double") for name in ("unit_price", "quantity", "total"))
     return staging.select(
         "invoice_id",
-        *_STORE,
+        *STORE,
         "product_line",
         hour_of_day("sale_time").alias("hour_no"),
         (quantity < 0).alias("is_refund"),
@@ -110,8 +110,8 @@ def _clipped(deviation: Column) -> Column:
 
 def _rarity_in_store(column: str) -> Column:
     """How much rarer a value is in a store than the store's most common one. A store has few cells."""
-    sales = F.sum("sales").over(Window.partitionBy(*_STORE, column))
-    return F.log(F.max(sales).over(Window.partitionBy(*_STORE)) / sales)
+    sales = F.sum("sales").over(Window.partitionBy(*STORE, column))
+    return F.log(F.max(sales).over(Window.partitionBy(*STORE)) / sales)
 
 
 def _measure_surprise(measure: str) -> Column:

@@ -102,6 +102,8 @@ _DELIVERED_SALE = _sale(DELIVERED, INT, sold_at=INSTANT)
 RECORD = struct_of(**_sale(TEXT, TEXT, sale_date=TEXT, sale_time=TEXT))
 RECORD_FIELDS = tuple(RECORD.fieldNames())
 SALE_FIELDS = tuple(_DELIVERED_SALE)
+# A branch code repeats between cities, so it takes both to name a store.
+STORE = ("branch", "city")
 
 STAGING = Table(
     "sales_data",

@@ -57,18 +57,18 @@ def tuned_for_exports(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def restore_exports(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, folder: str, by: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:
     """Turn archived lines (`file_name`, `line_no`, `line_text`) back into exports, in a new folder.
 
     Runs of `lines_per_part` lines are dealt out to the tasks in turn, so a large export is written by many
-    of them, each into one file under a standard header. `subfolders` names further columns to sort the
-    exports into folders by.
+    of them, each into one file under a standard header. `by` names further columns by which the exports
+    are sorted into subfolders.
     """
     tasks = shuffle_partitions(lines.sparkSession)
     task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / lines_per_part), tasks)
     dealt = lines.withColumn("task", task.cast("int"))
-    headers = dealt.select(*subfolders, "file_name", "task", F.lit(",".join(RECORD_FIELDS)).alias("line_text"))
+    headers = dealt.select(*by, "file_name", "task", F.lit(",".join(RECORD_FIELDS)).alias("line_text"))
     # CSV readers skip a line of blanks; in quotes it stays the one-field record that it is.
     text = F.col("line_text")
     is_blank = (text < "!") & text.rlike(_BLANKS_ONLY)
@@ -79,10 +79,10 @@ def restore_exports(
         records.unionByName(headers.distinct(), allowMissingColumns=True)
         .repartitionById(tasks, "task")
         .withColumn(_EXPORT, F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")))
-        .sortWithinPartitions(*subfolders, _EXPORT, F.asc_nulls_first("line_no"))
-        .select(*subfolders, _EXPORT, "line_text")
+        .sortWithinPartitions(*by, _EXPORT, F.asc_nulls_first("line_no"))
+        .select(*by, _EXPORT, "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*subfolders, _EXPORT)
+        .partitionBy(*by, _EXPORT)
         .text(folder)
     )
 

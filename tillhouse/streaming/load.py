@@ -23,8 +23,12 @@ _SUMMARY = struct_of(file_name=TEXT, status=TEXT, loaded_rows=LONG, total_sum=EX
 
 def start_loading(runner: Runner, exports: DataFrame) -> StreamingQuery:
     """Load the exports of `stream_exports`. Staged rows keep the `file_name` they came from."""
-    with tuned_for_exports(exports.sparkSession):
-        return runner.start_batches("load", exports, "append", _load_batch)
+
+    def load(draft: Draft, batch: DataFrame) -> None:
+        with tuned_for_exports(draft.spark):
+            _load_batch(draft, batch)
+
+    return runner.start_batches("load", exports, "append", load)
 
 
 def load_summary(source: Snapshot) -> DataFrame:

@@ -6,6 +6,7 @@ its checkpoint and stops, just as it does when it is run on a schedule.
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.exports import restore_exports, stream_exports
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inbox import stream_feed
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Runner
 
@@ -34,12 +35,10 @@ def replay_feed(job: Job, feed: DataFrame, warehouse: Warehouse, instalments: in
     arrival = F.unix_micros("received_at")
     shares = [number / instalments for number in range(instalments)]
     starts = feed.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    waiting = f"{scratch_folder(spark, 'replay')}/waiting"
-    feed.withColumn("instalment", _instalment(arrival, starts)).write.partitionBy("instalment").parquet(waiting)
-
     partitions = min(shuffle_partitions(spark), math.ceil(estimated_bytes(feed) / _ARCHIVE_BYTES_PER_STATE_PARTITION))
     runner = Runner(warehouse, state_partitions=partitions)
-    _release(spark, waiting, lambda inbox: job(runner, stream_feed(spark, inbox)))
+    writer = feed.withColumn("instalment", _instalment(arrival, starts)).write.partitionBy("instalment")
+    _release(spark, writer.parquet, lambda inbox: job(runner, stream_feed(spark, inbox)))
 
 
 def replay_exports(job: Job, lines: DataFrame, warehouse: Warehouse, instalments: int = INSTALMENTS) -> None:
@@ -48,9 +47,10 @@ def replay_exports(job: Job, lines: DataFrame, warehouse: Warehouse, instalments
     sample = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_SAMPLED_FILE_NAMES)
     names = sorted(row.file_name for row in sample)
     starts = names[:: math.ceil(len(names) / instalments) or 1]
-    waiting = f"{scratch_folder(spark, 'replay')}/waiting"
-    restore_exports(lines.withColumn("instalment", _instalment(F.col("file_name"), starts)), waiting, ["instalment"])
-    _release(spark, waiting, lambda inbox: job(Runner(warehouse), stream_exports(spark, inbox)))
+    restore = partial(
+        restore_exports, lines.withColumn("instalment", _instalment(F.col("file_name"), starts)), by=["instalment"]
+    )
+    _release(spark, restore, lambda inbox: job(Runner(warehouse), stream_exports(spark, inbox)))
 
 
 def _instalment(position: Column, starts: list) -> Column:
@@ -58,11 +58,14 @@ def _instalment(position: Column, starts: list) -> Column:
     return sum(((position >= start).cast("int") for start in starts), F.lit(0))
 
 
-def _release(spark: SparkSession, waiting: str, start: Callable[[str], StreamingQuery]) -> None:
-    archive, inbox = Folder(spark, waiting), scratch_folder(spark, "inbox")
-    instalments = sorted(archive.names("instalment=*"), key=lambda name: int(name.partition("=")[2]))
-    if not instalments:
-        start(inbox).awaitTermination()
-    for name in instalments:
-        archive.move(name, f"{inbox}/{name}")
-        start(inbox).awaitTermination()
+def _release(spark: SparkSession, write: Callable[[str], None], start: Callable[[str], StreamingQuery]) -> None:
+    """Write the instalments to scratch space, then move them into an inbox one by one and let the job catch up."""
+    with scratch_scope():
+        waiting, inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/waiting"), scratch_folder(spark, "inbox")
+        write(waiting.location)
+        instalments = sorted(waiting.names("instalment=*"), key=lambda name: int(name.partition("=")[2]))
+        if not instalments:
+            start(inbox).awaitTermination()
+        for name in instalments:
+            waiting.move(name, f"{inbox}/{name}")
+            start(inbox).awaitTermination()

@@ -6,14 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.conditions import all_present, first_that_applies
 from tillhouse.functions.dates import whole_seconds_between
+from tillhouse.incremental.deliveries import LATE_AFTER_SECONDS
 from tillhouse.schemas import LONG, SALE_FIELDS, TEXT, TILL_FEED, struct_of
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import no_rows
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.streaming.runner import Runner
 
-LATE_AFTER_SECONDS = 24 * 3600
-
 _FOLDER = "routed_deliveries"
 _ROUTED = struct_of(**TILL_FEED.types, lag_seconds=LONG, route=TEXT)
 

@@ -64,14 +64,7 @@ def _start(runner: Runner, feed: DataFrame, totals: KeyedTable, pick: Pick) -> S
 
 def _book(draft: Draft, batch: DataFrame, totals: KeyedTable, pick: Pick) -> None:
     ledger_name = f"{totals.table.name}_ledger"
-    ledger = None
-    if ledger_name in draft:
-        batch = materialise(batch, draft.spark)
-        first, last = batch.agg(F.min("earlier_ids.first"), F.max("earlier_ids.last")).first()
-        if first is not None:
-            ledger = draft.read(ledger_name).where(F.col("delivery_id").between(first, last))
-    entries = draft.append(ledger_name, movements(batch.drop("earlier_ids"), ledger, pick)).where(~F.col("is_void"))
-
+    entries = draft.append(ledger_name, _entries(draft, batch, ledger_name, pick)).where(~F.col("is_void"))
     sign = F.col("sign")
     differences = entries.select(
         *totals.key,
@@ -84,6 +77,18 @@ def _book(draft: Draft, batch: DataFrame, totals: KeyedTable, pick: Pick) -> Non
     totals.merge(draft, updated, delete=F.col("invoice_count") == 0)
 
 
+def _entries(source: Snapshot, batch: DataFrame, ledger_name: str, pick: Pick) -> DataFrame:
+    """The ledger entries for a batch. An invoice's only delivery is booked without a look at the ledger."""
+    booked = {"sign": F.lit(1)}
+    if ledger_name not in source:
+        return batch.drop("earlier_ids").withColumns(booked)
+    batch = materialise(batch, source.spark)
+    new, resent = batch.where(F.isnull("earlier_ids")), batch.where(F.isnotnull("earlier_ids"))
+    first, last = resent.agg(F.min("earlier_ids.first"), F.max("earlier_ids.last")).first()
+    ledger = source.read(ledger_name).where(F.col("delivery_id").between(first, last))
+    return new.drop("earlier_ids").withColumns(booked).unionByName(movements(resent.drop("earlier_ids"), ledger, pick))
+
+
 def _added_up() -> list[Column]:
     return [
         F.sum("invoice_count").alias("invoice_count"),
