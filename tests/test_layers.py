@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.samples import DIMENSION_ROWS, day, frame, staged, stored, values, write_extracts
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import normalise, quality, star
-from tillhouse.plans.dimensions import validate_layer
+from tillhouse.plans.dimensions import validate_dimensions, validate_sales
 from tillhouse.plans.queries import quality_checks_by_layer, run_quality_checks
 from tillhouse.reports.parameters import CUSTOMER_LABELS
 from tillhouse.schemas import NORMALISED, QUALITY_LOG, STAR
@@ -77,13 +77,14 @@ def test_a_repeated_invoice_in_staging_fails_the_job(spark, warehouse):
     assert warehouse.snapshot().table_names == []
 
 
-def test_validation_finds_every_kind_of_fault(spark, tmp_path):
+@pytest.mark.parametrize("validate", [validate_dimensions, validate_sales])
+def test_validation_finds_every_kind_of_fault(spark, tmp_path, validate):
     customers = [*DIMENSION_ROWS["nds_customers"] * 2, dict(customer_id=2, gender="Male")]
     sales = [stored(None), stored("I1", product_id=9), stored("i" * 21)]
     folder = write_extracts(tmp_path, **DIMENSION_ROWS | dict(nds_customers=customers, nds_sales=sales))
     with pytest.raises(ConstraintViolation) as caught:
-        validate_layer(read_normalised(spark, folder).source, NORMALISED)
-    assert list(caught.value.counts.values()) == [1] * 6
+        validate(read_normalised(spark, folder).source, NORMALISED)
+    assert list(caught.value.counts.values()) == [1, 1, 1]
 
 
 def test_the_star_takes_copies_once_and_rejects_the_rest_under_their_old_ids(spark, tmp_path, warehouse):

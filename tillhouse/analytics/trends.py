@@ -1,18 +1,15 @@
 """Revenue over time, per store and for the whole chain.
 
 The functions take sales that carry `full_date`. They sum per store and day or month first, so their
-windows and lists hold at most a row per calendar day, however many sales there are.
+windows hold at most a row per calendar day, however many sales there are.
 """
 
-from statistics import fmean
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.literals import constant
 from tillhouse.schemas import MONEY_SUM
 from tillhouse.sources.scratch import materialise
 
@@ -75,42 +72,26 @@ def same_store_index(sales: DataFrame, iterations: int = INDEX_ITERATIONS) -> Da
     """A daily revenue index, averaging 1, that stores opening, pausing and closing do not move.
 
     A store's revenue on a day is taken to be its size times the day's index, and the two are fitted in turns.
-    The indexes are the model, one number per calendar day. An iteration is one pass over the stores.
+    Scaling the indexes before a turn only scales them after it, so they are brought to a mean of 1 just once.
     """
     cells = materialise(
         _dated(sales).where(F.col("total") > 0).groupBy("branch_id", "full_date").agg(F.sum("total").alias("revenue"))
     )
+    indexes = cells.select("full_date", F.lit(1.0).alias("factor")).distinct()
+    for _ in range(iterations):
+        sizes = _fitted(cells, "branch_id", given=indexes)
+        indexes = materialise(_fitted(cells, "full_date", given=sizes))
     days = cells.groupBy("full_date").agg(
         F.count("*").alias("store_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")
     )
-    calendar = sorted(days.select(F.unix_date("full_date"), F.col("revenue").cast("double")).collect())
-    day_numbers = (
-        cells.sparkSession.range(1)
-        .select(F.posexplode(constant([day for day, _ in calendar], "array<int>")))
-        .select(F.date_from_unix_date("col").alias("full_date"), F.col("pos").alias("day"))
-    )
-    stores = materialise(
-        cells.join(day_numbers, "full_date")
-        .groupBy("branch_id")
-        .agg(F.sum("revenue").cast("double").alias("revenue"), F.collect_list("day").alias("days"))
-    )
+    day_index = F.col("factor") / indexes.select(F.avg("factor")).scalar()
+    return days.join(indexes, "full_date").select(*days.columns, day_index.alias("day_index"))
+
 
-    indexes = [1.0] * len(calendar)
-    for _ in range(iterations if calendar else 0):
-        sizes = _trading_size_by_day(stores, indexes)
-        indexes = [revenue / sizes[day] for day, (_, revenue) in enumerate(calendar)]
-        mean = fmean(indexes)
-        indexes = [index / mean for index in indexes]
-    day_index = F.get(constant(indexes, "array<double>"), "day")
-    return days.join(day_numbers, "full_date").select(*days.columns, day_index.alias("day_index"))
-
-
-def _trading_size_by_day(stores: DataFrame, indexes: list[float]) -> dict[int, float]:
-    """For each day, the summed sizes that the given indexes imply for the stores trading on it."""
-    index_of_day = constant(indexes, "array<double>")
-    size = F.col("revenue") / F.aggregate("days", F.lit(0.0), lambda total, day: total + F.get(index_of_day, day))
-    trading = stores.withColumn("size", size).select(F.explode("days").alias("day"), "size")
-    return dict(trading.groupBy("day").sum("size").collect())
+def _fitted(cells: DataFrame, key: str, given: DataFrame) -> DataFrame:
+    """The `factor` of each store or day that explains its revenue, given the factors of the other side."""
+    factor = F.sum(F.col("revenue").cast("double")) / F.sum("factor")
+    return cells.join(given, given.columns[0]).groupBy(key).agg(factor.alias("factor"))
 
 
 def _dated(sales: DataFrame) -> DataFrame:

@@ -68,18 +68,26 @@ def ids_in(sales: DataFrame, *keep: str) -> DataFrame:
     return sales.unpivot(list(keep), [F.col(d.id).alias(d.name) for d in DIMENSIONS], "dimension", "member_id")
 
 
-def validate_layer(source: TableSource, layer: Layer) -> None:
-    """Raise ConstraintViolation unless the stored layer keeps its primary, natural and foreign keys and widths."""
-    tables = LayerTables(source, layer)
-    members = members_of(tables.dimensions)
+def validate_dimensions(source: TableSource, layer: Layer) -> None:
+    """Raise ConstraintViolation unless the stored dimensions keep their primary keys, natural keys and widths."""
+    members = members_of(LayerTables(source, layer).dimensions)
     natural_keys = members.select(F.struct(*MEMBER_KEY).alias("natural_key"))
     enforce(
         {
-            f"primary key of {layer.sales.name}": key_violations(tables.sales, ["invoice_id"]),
-            f"foreign keys of {layer.sales.name}": dangling_ids(ids_in(tables.sales), members, MEMBER_ID),
-            f"widths of {layer.sales.name}": tables.sales.where(exceeds(layer.sales.widths)),
             "primary keys of the dimensions": key_violations(members, MEMBER_ID),
             "natural keys of the dimensions": key_violations(natural_keys, ["natural_key"]),
             "nulls and widths of the dimensions": members.where(~fits(layer)),
         }
     )
+
+
+def validate_sales(source: TableSource, layer: Layer) -> None:
+    """Raise ConstraintViolation unless the stored sales keep their primary key, foreign keys and widths."""
+    tables, name = LayerTables(source, layer), layer.sales.name
+    enforce(
+        {
+            f"primary key of {name}": key_violations(tables.sales, ["invoice_id"]),
+            f"foreign keys of {name}": dangling_ids(ids_in(tables.sales), members_of(tables.dimensions), MEMBER_ID),
+            f"widths of {name}": tables.sales.where(exceeds(layer.sales.widths)),
+        }
+    )

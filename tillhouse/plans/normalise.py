@@ -20,7 +20,8 @@ from tillhouse.plans.dimensions import (
     dimension_rows,
     members_in,
     number_members,
-    validate_layer,
+    validate_dimensions,
+    validate_sales,
 )
 from tillhouse.schemas import NDS_SALES, NORMALISED, NORMALISED_NAMES, Dimension
 from tillhouse.sources.tables import LayerTables
@@ -61,9 +62,10 @@ def write_sales(draft: Draft, staging: DataFrame) -> None:
         [
             partial(draft.replace, NDS_SALES.name, sales),
             partial(draft.replace, REJECTED_SALES, rejected_sales(staging)),
+            partial(validate_dimensions, draft, NORMALISED),
         ],
     )
-    validate_layer(draft, NORMALISED)
+    validate_sales(draft, NORMALISED)
 
 
 def refresh_dimension(draft: Draft, staging: DataFrame, dimension: Dimension, **figures: Column) -> DataFrame:

@@ -13,7 +13,15 @@ from tillhouse.functions.conditions import all_present, any_of, names_where
 from tillhouse.operators.copies import collapse_copies, flag_repeats
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.dimensions import MEMBER_KEY, dimension_rows, fits, members_of, number_members, validate_layer
+from tillhouse.plans.dimensions import (
+    MEMBER_KEY,
+    dimension_rows,
+    fits,
+    members_of,
+    number_members,
+    validate_dimensions,
+    validate_sales,
+)
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR, TEXT, Table, struct_of
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import LayerTables, TableSource
@@ -52,10 +60,15 @@ def key_maps(stored: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def write_facts(draft: Draft, sales: DataFrame) -> None:
-    """Replace the fact table, using the draft's key maps, and validate the star.
+    """Replace the fact table, using the draft's key maps, and validate the star."""
+    side_by_side(draft.spark, [partial(_rekey, draft, sales), partial(validate_dimensions, draft, STAR)])
+    validate_sales(draft, STAR)
 
-    A sale with an invoice id of its own and four known members goes straight through. Only the others,
-    of which a layer that was validated has few or none, are looked at a second time.
+
+def _rekey(draft: Draft, sales: DataFrame) -> None:
+    """A sale with an invoice id of its own and four known members goes straight into the fact table.
+
+    Only the others, of which a layer that was validated has few or none, are looked at a second time.
     """
     translated = _with_star_ids(draft, flag_repeats(sales, "invoice_id"))
     is_plain = all_present("invoice_id", *_STAR_IDS.values()) & ~F.col("may_repeat")
@@ -67,7 +80,6 @@ def write_facts(draft: Draft, sales: DataFrame) -> None:
     if draft.folders(_DOUBTFUL_SALES):
         _settle(draft, _with_star_ids(draft, draft.read(_DOUBTFUL_SALES)))
     draft.drop(_DOUBTFUL_SALES)
-    validate_layer(draft, STAR)
 
 
 def _with_star_ids(source: TableSource, sales: DataFrame) -> DataFrame:

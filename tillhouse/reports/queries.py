@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import dashboard, selections, summaries
+from tillhouse.reports import cube, dashboard, selections, summaries
 from tillhouse.reports.model import model_without_products, register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import PRODUCT
@@ -85,7 +85,7 @@ def default_measures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals over every combination of year, city, product line and payment method."""
-    return summaries.subtotals(_model(spark, data_dir))
+    return cube.subtotals(_model(spark, data_dir))
 
 
 def dashboard_parameter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
