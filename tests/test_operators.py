@@ -61,6 +61,14 @@ def test_lookup_broadcasts_only_a_small_table(spark, skewed):
     assert "Broadcast" not in plan_of(lookup(skewed, spark.range(10**9).toDF("key"), ["key"], "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_few_rows_thin_out_a_large_table_before_it_is_shuffled(spark, skewed, how):
+    table = spark.range(2_000_000).selectExpr("nullif(id * 2, 0) AS key")
+    found = lookup(skewed, table, ["key"], how, nulls_match=True)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert_same_rows(found, join(skewed, table, ["key"], how, nulls_match=True))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_are_numbered_without_gaps_across_slices(spark):
     rows = spark.range(ROWS).selectExpr("if(id % 100 = 0, 'few', 'many') AS series", "sha1(string(id)) AS name")
