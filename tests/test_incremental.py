@@ -28,6 +28,13 @@ def test_merging_a_feed_again_changes_no_staged_value(spark, awkward_dir, wareho
     assert_same_rows(second.read(DELIVERIES_WITHOUT_ID), feed.where("invoice_id IS NULL").distinct())
 
 
+def test_deliveries_without_an_id_stay_on_record_over_several_feeds(spark, warehouse):
+    for delivery_id in (1, 2):
+        with warehouse.draft() as draft:
+            merge_feed(draft, frame(spark, STAGING.name, []), frame(spark, "till_feed", [delivery(delivery_id, None)]))
+    assert values(warehouse.read(DELIVERIES_WITHOUT_ID), "delivery_id") == [1, 2]
+
+
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir, warehouse):
     staging = read_table(spark, awkward_dir, STAGING.name)
     with warehouse.draft() as first:

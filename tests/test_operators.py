@@ -56,9 +56,11 @@ def test_salted_lookup_spreads_hot_keys(spark, skewed):
     assert largest_partition(lookup(skewed, table, ["key"], "left")) < ROWS / 4
 
 
-def test_lookup_broadcasts_only_a_small_table(spark, skewed):
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed, spark.range(10).toDF("key"), ["key"], "left"))
-    assert "Broadcast" not in plan_of(lookup(skewed, spark.range(10**9).toDF("key"), ["key"], "left"))
+def test_lookup_broadcasts_only_a_small_table(spark):
+    small, large = spark.range(10).toDF("key"), spark.range(10**7).toDF("key")
+    assert "BroadcastHashJoin LeftOuter" in plan_of(lookup(large, small, ["key"], "left"))
+    assert "SortMergeJoin LeftOuter" in plan_of(lookup(small, large, ["key"], "left"))
+    assert "Broadcast" not in plan_of(lookup(large, large, ["key"], "left"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -16,7 +16,7 @@ def conform_cities(staging: DataFrame) -> DataFrame:
     or if a chain of such steps leads from one to the other.
     """
     spellings = materialise(staging.where(F.isnotnull("city")).groupBy("city").agg(F.count("*").alias("sale_count")))
-    groups = linked_groups(_with_gap_keys(spellings), "city", ["gap_key"])
+    groups = linked_groups(materialise(_with_gap_keys(spellings)), "city", ["gap_key"])
     grouped = spellings.join(groups, "city", "left").withColumn("group_id", F.coalesce("group_id", "city"))
     leaders = grouped.groupBy("group_id").agg(
         F.min_by("city", F.struct(-F.col("sale_count"), "city")).alias("conformed_city"),

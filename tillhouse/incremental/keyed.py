@@ -86,6 +86,7 @@ class CurrentTables:
     snapshot: Snapshot
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         stored = self.snapshot.read(name)
         if _changes_of(name) not in self.snapshot:
             return stored

@@ -33,8 +33,17 @@ def merge_staging_into_normalised(spark: SparkSession, data_dir: str) -> DataFra
     stored = read_normalised(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
         merged = normalised.merge_staging(draft, stored, stored.source.read("sales_data"))
-    described = with_attributes(merged, LayerTables(draft, NORMALISED), DIMENSIONS, "left")
-    return described.select("invoice_id", "origin", *NATURAL_KEYS, "quantity", "total", "rating")
+    return _described(merged, LayerTables(draft, NORMALISED))
+
+
+def merge_feed_into_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the till feed into staging and on into the stored sales, where voids remove their invoices too."""
+    stored = read_normalised(spark, data_dir)
+    with scratch_warehouse(spark).draft() as draft:
+        staging.merge_feed(draft, stored.source.read("sales_data"), stored.source.read("till_feed"))
+        voided = draft.read(staging.VOIDED_INVOICES.name)
+        merged = normalised.merge_staging(draft, stored, draft.read("sales_data"), voided)
+    return _described(merged, LayerTables(draft, NORMALISED))
 
 
 def merge_staging_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +96,11 @@ def maintain_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.DAILY_MART.read(warehouse.snapshot())
 
 
+def _described(merged: DataFrame, tables: LayerTables) -> DataFrame:
+    described = with_attributes(merged, tables, DIMENSIONS, "left")
+    return described.select("invoice_id", "origin", *NATURAL_KEYS, "quantity", "total", "rating")
+
+
 def _listed(dimension: Dimension, rows: DataFrame) -> DataFrame:
     first, second, *_ = [*map(F.col, dimension.natural_key), F.lit(None)]
     return rows.select(

@@ -1,4 +1,4 @@
-"""Merging the till feed into staging."""
+"""Merging the till feed into staging, which keeps no ranks: feeds must be merged in the order they arrived."""
 
 from functools import partial
 
@@ -30,12 +30,13 @@ def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
     )
     merged = kept.withColumn("origin", F.lit("kept")).unionByName(upserted)
     voided = per_invoice(feed.select("invoice_id", *RANK, "is_void")).where("is_void").select("invoice_id")
+    without_id = draft.read_or_empty(DELIVERIES_WITHOUT_ID, feed.schema).unionByName(feed.where(F.isnull("invoice_id")))
     stored, *_ = side_by_side(
         draft.spark,
         [
             partial(draft.replace_labelled, STAGING.name, merged, "origin"),
             partial(draft.append, VOIDED_INVOICES.name, voided),
-            partial(draft.replace, DELIVERIES_WITHOUT_ID, feed.where(F.isnull("invoice_id")).distinct()),
+            partial(draft.replace, DELIVERIES_WITHOUT_ID, without_id.distinct()),
         ],
     )
     return stored

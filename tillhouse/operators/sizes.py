@@ -8,7 +8,8 @@ from tillhouse.sources.scratch import materialise
 def estimated_bytes(table: DataFrame) -> int:
     """The optimiser's size for the table: that of its files, as if no filter or grouping removed a row.
 
-    It is the figure that `explain("cost")` prints. PySpark has no method that returns it.
+    It is the figure that `explain("cost")` prints; PySpark has no method that returns it. It does not grow
+    with an `explode`, so rows that were multiplied that way should be stored first.
     """
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -27,6 +27,8 @@ _BATCH = ("branch_id", "month_start")
 
 
 class Check(NamedTuple):
+    """A quality check, with the column of `count_offences` that holds its count."""
+
     name: str
     count_column: str
     description: str

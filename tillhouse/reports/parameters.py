@@ -36,12 +36,15 @@ class Parameters:
                 raise ValueError(f"{name} must be one of {list(allowed)}, not {value!r}")
 
     def in_month(self) -> Column:
+        """Whether a sale falls in the chosen month, of any year."""
         return F.col("month_no") == self.month
 
     def in_customer_group(self) -> Column:
+        """Whether a sale went to the chosen customer group."""
         return is_customer_group(self.customer_group)
 
     def of_customer_type(self) -> Column:
+        """Whether a sale went to the chosen customer type, of any gender."""
         return F.col("customer_type") == self.customer_type
 
 

@@ -30,9 +30,11 @@ class Folder:
         return self._files.getContentSummary(self._path()).getLength()
 
     def create(self) -> None:
+        """Make the folder and its parents."""
         self._files.mkdirs(self._path())
 
     def read_text(self, name: str) -> str:
+        """The contents of a small file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -75,5 +77,6 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path())
 
     def remove(self) -> None:
+        """Remove the folder now."""
         self._files.delete(self._path(), True)
         self._files.cancelDeleteOnExit(self._path())

@@ -33,6 +33,7 @@ class LayerTables:
         return {dimension: self.dimension(dimension) for dimension in self.layer.dimensions}
 
     def dimension(self, dimension: Dimension) -> DataFrame:
+        """One dimension's table, without opening the others."""
         return self.source.read(self.layer.dimensions[dimension].name)
 
 

@@ -150,6 +150,7 @@ class Draft(Snapshot):
         self._held = {}
 
     def to_json(self) -> str:
+        """The text of the file that publishes this version."""
         return json.dumps({"tables": self._tables, "held": self._held, "notes": self.notes})
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
