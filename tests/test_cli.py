@@ -52,6 +52,12 @@ def test_inspect_names_only_the_doubtful_files(run, exports, capsys):
     assert "b.csv" in printed and "a.csv" not in printed
 
 
+def test_staging_from_the_streaming_load_takes_a_feed(run, warehouse, exports, feed):
+    assert run("stream", "load", "--inbox", exports) == 0
+    assert run("merge-feed", "--feed", feed) == 0
+    assert values(warehouse.read("sales_data"), "invoice_id", "file_name") == [("I1", "a.csv"), ("I3", None)]
+
+
 def test_a_replayed_stream_can_be_shown_and_compacted(run, feed, capsys):
     assert run("replay", "city-payment", "--archive", feed) == 0
     assert run("compact") == 0

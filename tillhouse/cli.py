@@ -32,7 +32,7 @@ from tillhouse.schemas import (
     TILL_FEED,
 )
 from tillhouse.session import build_session
-from tillhouse.sources.exports import stream_exports
+from tillhouse.sources.exports import stream_exports, tuned_for_exports
 from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.views import create_views
@@ -154,8 +154,12 @@ def _merge_staging(options: Options) -> None:
 def _stream(options: Options) -> None:
     """Run a streaming job on an inbox folder: until it has caught up, or for good with --interval."""
     warehouse = _warehouse(options)
-    read = stream_exports if options.job == "load" else stream_feed
-    STREAMS[options.job](Runner(warehouse, options.interval), read(warehouse.spark, options.inbox)).awaitTermination()
+    spark, runner = warehouse.spark, Runner(warehouse, options.interval)
+    if options.job == "load":
+        with tuned_for_exports(spark):
+            start_loading(runner, stream_exports(spark, options.inbox)).awaitTermination()
+    else:
+        STREAMS[options.job](runner, stream_feed(spark, options.inbox)).awaitTermination()
 
 
 def _replay(options: Options) -> None:

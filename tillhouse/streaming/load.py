@@ -11,7 +11,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans.load import FILE_VERDICTS, judge_files, outside_files, staged_rows, tally_invoices
 from tillhouse.schemas import EXACT_SUM, LONG, STAGING, TEXT, struct_of
-from tillhouse.sources.exports import tuned_for_exports
 from tillhouse.sources.tables import no_rows
 from tillhouse.sources.warehouse import Draft, Snapshot
 from tillhouse.streaming.runner import Runner
@@ -22,13 +21,12 @@ _SUMMARY = struct_of(file_name=TEXT, status=TEXT, loaded_rows=LONG, total_sum=EX
 
 
 def start_loading(runner: Runner, exports: DataFrame) -> StreamingQuery:
-    """Load the exports of `stream_exports`. Staged rows keep the `file_name` they came from."""
+    """Load the exports of `stream_exports`. Staged rows keep the `file_name` they came from.
 
-    def load(draft: Draft, batch: DataFrame) -> None:
-        with tuned_for_exports(draft.spark):
-            _load_batch(draft, batch)
-
-    return runner.start_batches("load", exports, "append", load)
+    Files are listed and split under the settings of the caller's session, so let the stream run inside
+    `tuned_for_exports`.
+    """
+    return runner.start_batches("load", exports, "append", _load_batch)
 
 
 def load_summary(source: Snapshot) -> DataFrame:

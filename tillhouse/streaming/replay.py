@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.exports import restore_exports, stream_exports
+from tillhouse.sources.exports import restore_exports, stream_exports, tuned_for_exports
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
@@ -50,7 +50,8 @@ def replay_exports(job: Job, lines: DataFrame, warehouse: Warehouse, instalments
     restore = partial(
         restore_exports, lines.withColumn("instalment", _instalment(F.col("file_name"), starts)), by=["instalment"]
     )
-    _release(spark, restore, lambda inbox: job(Runner(warehouse), stream_exports(spark, inbox)))
+    with tuned_for_exports(spark):
+        _release(spark, restore, lambda inbox: job(Runner(warehouse), stream_exports(spark, inbox)))
 
 
 def _instalment(position: Column, starts: list) -> Column:
