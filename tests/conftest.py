@@ -19,6 +19,8 @@ TASK_ATTEMPTS = 2
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Sorts spill to disk early, as they do on large tables.
+        "spark.shuffle.spill.numElementsForceSpillThreshold": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.samples import csv_line, frame, record, values, write_exports
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import load, raw
@@ -46,6 +47,17 @@ def test_archived_lines_come_back_whole_when_restored_in_parts(spark, tmp_path):
     assert values(records, "file_name", "invoice_id") == [("2025/a*.csv", invoice) for invoice in invoices]
 
 
+def test_headers_stay_first_when_one_task_restores_many_exports_and_spills(spark, tmp_path):
+    lines = spark.range(30 * 1900).selectExpr(
+        "string(id div 1900) AS file_name", "id % 1900 + 2 AS line_no", "string(id) AS line_text"
+    )
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.maxConcurrentOutputFileWriters": "2"}
+    with temporary_settings(spark, one_task):
+        restore_exports(lines, str(tmp_path / "restored"))
+    restored = read_records(spark, str(tmp_path / "restored")).selectExpr("file_name", "invoice_id AS line_text")
+    assert_same_rows(restored, lines.drop("line_no"))
+
+
 @pytest.fixture
 def exports(tmp_path) -> str:
     files = {

@@ -75,16 +75,16 @@ def restore_exports(
     records = dealt.where(F.col("line_no") != 1).withColumn(
         "line_text", F.when(is_blank, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     )
-    (
+    ordered = (
         records.unionByName(headers.distinct(), allowMissingColumns=True)
         .repartitionById(tasks, "task")
         .withColumn(_EXPORT, F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")))
         .sortWithinPartitions(*by, _EXPORT, F.asc_nulls_first("line_no"))
         .select(*by, _EXPORT, "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*by, _EXPORT)
-        .text(folder)
     )
+    # Every file must start with its header, so the writer may neither sort the lines again nor cut a file in two.
+    with temporary_settings(lines.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        ordered.write.option("maxRecordsPerFile", 0).partitionBy(*by, _EXPORT).text(folder)
 
 
 def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
