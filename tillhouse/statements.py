@@ -17,7 +17,7 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
-    """Whether SQL can state the query's result; it cannot for estimates, samples and learned models."""
+    """Whether SQL can state the query's result; it cannot for sketches, samples and learned models."""
     return name in _files()
 
 
