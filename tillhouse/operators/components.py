@@ -24,11 +24,20 @@ def linked_groups(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     """
     shared = rows.groupBy(*key).agg(F.min(node).alias("target"), F.max(node).alias("greatest"))
     hubs = materialise(shared.where(F.col("target") != F.col("greatest")).drop("greatest"))
-    links = _stored(lookup(rows, hubs, key).select(F.col(node).alias("node"), "target", F.lit(True).alias("has_moved")))
+    return connected_components(lookup(rows, hubs, key).select(node, "target")).toDF(node, "group_id")
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """`node` and `group_id`, the smallest node it is connected to, for both ends of each of the two-column pairs.
+
+    A pair of a node with itself is no link.
+    """
+    ends = pairs.toDF("one", "other").select(F.greatest("one", "other"), F.least("one", "other"), F.lit(True))
+    links = _stored(ends.toDF("node", "target", "has_moved"))
     while not links.where("has_moved").isEmpty():
         links = _stored(_moved_up(links.drop("has_moved")))
     centres = links.select(F.col("target").alias("node"), "target").distinct()
-    return links.select("node", "target").unionByName(centres).toDF(node, "group_id")
+    return links.select("node", "target").unionByName(centres).toDF("node", "group_id")
 
 
 def _moved_up(links: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Working space for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import temporary_settings
 from tillhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _current_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -19,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing `scratch_scope` ends or, outside of one, as long as the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
     if (scope := _current_scope.get()) is not None:
         scope.append(folder)
     return folder.location
@@ -50,7 +53,20 @@ def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several stored steps, and keep nothing on disk but the rows that it returns.
+
+    The shuffle files of a step are released as soon as its table is written, and the tables at the end.
+    """
+    location = f"{scratch_folder(spark, 'table')}/rows"
+    with scratch_scope(), temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows = steps()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session that names none gets one of its own."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
