@@ -70,7 +70,7 @@ def annotate(
 def map_blocks(
     rows: DataFrame, sized_by: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that `work` makes of each block of rows. The binary column `sized_by` decides where blocks end."""
+    """The rows that `work` makes of each block of rows. The column `sized_by` decides where blocks end."""
     prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
@@ -101,8 +101,10 @@ def map_groups(
 
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """The ranges of rows in which a binary column is worked off."""
-    return portions(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), block_bytes)
+    """The ranges of rows in which a binary column, or one with lists of numbers, is worked off."""
+    is_list = pa.types.is_list(column.type)
+    sizes = pc.multiply(pc.list_value_length(column), 8) if is_list else pc.binary_length(column)
+    return portions(offsets_of(sizes.fill_null(0).to_numpy()), block_bytes)
 
 
 def prepare(spark: SparkSession) -> None:
