@@ -6,8 +6,12 @@ Texts and token ids are reported as digests, so that runs can be compared withou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.embeddings import group_similar_vectors
 from tillhouse.llm.languages import LanguageModel
+from tillhouse.llm.lines import remove_repeated_lines
+from tillhouse.llm.minhash import OddSketches, group_near_duplicates
 from tillhouse.llm.packing import cut_pieces, fill_buckets
+from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality_model import QualityModel
 from tillhouse.llm.quality_rules import apply_rules
 from tillhouse.llm.sharding import assign_shards, shard_of
@@ -38,6 +42,12 @@ def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's group of near duplicates, linked by a cosine of 0.9 or more."""
+    grouped = group_similar_vectors(read_corpus(spark, location, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out fifth."""
     docs = read_corpus(spark, location).select("doc_id", "text")
@@ -57,6 +67,19 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     return sharded.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown)
 
 
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group of near copies, linked by 80% or more of their four-word shingles."""
+    grouped = group_near_duplicates(read_corpus(spark, location), OddSketches(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line."""
+    cleaned = remove_repeated_lines(read_corpus(spark, location))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", F.col("clean_text").alias("text"))
+
+
 def sequence_layout(spark: SparkSession, location: str) -> DataFrame:
     """Which tokens of which document make up each training sequence."""
     sequences = fill_buckets(training_pieces(read_corpus(spark, location)).drop("token_ids"))
@@ -84,5 +107,17 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return judged.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("text", "clean_text")
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, where, and a digest of the rest."""
+    return remove_repeated_passages(read_corpus(spark, location)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "repeated_spans",
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
