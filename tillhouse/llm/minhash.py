@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets
+from tillhouse.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from tillhouse.llm.candidates import LOAD_BYTES, SIGNATURE, Pairs, find_links
 from tillhouse.llm.groups import attach_groups, one_payload_each
 from tillhouse.llm.hashing import combine, mix
@@ -47,7 +47,7 @@ class OddSketches:
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.sketch_bits % 64:
-            raise ValueError("needs a threshold above 0 and up to 1, shingles of a word or more, and whole sketch words")
+            raise ValueError("needs a threshold in (0, 1], a word or more per shingle, and a multiple of 64 bits")
 
     @property
     def sample_count(self) -> int:
@@ -63,8 +63,9 @@ class OddSketches:
         """The greatest population count whose estimate is in reach of the threshold."""
         samples, bits = self.sample_count, self.sketch_bits
         fill = 8 * samples * (1 - self.threshold) / bits
-        variance = self.threshold * (1 - self.threshold) / samples + bits * (math.expm1(fill) - fill) / (4 * samples) ** 2
-        least = self.threshold - _DEVIATIONS * math.sqrt(variance)
+        sampling_variance = self.threshold * (1 - self.threshold) / samples
+        folding_variance = bits * (math.expm1(fill) - fill) / (4 * samples) ** 2
+        least = self.threshold - _DEVIATIONS * math.sqrt(sampling_variance + folding_variance)
         return int(np.flatnonzero(self.similarity(np.arange(bits + 1)) >= least)[-1])
 
     def sign(self, docs: pa.RecordBatch) -> Iterator[Columns]:

@@ -52,7 +52,9 @@ class _Dealing:
         return self.anchor_length == self.length
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = MIN_LENGTH, max_part_bytes: int = MAX_PART_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, length: int = MIN_LENGTH, max_part_bytes: int = MAX_PART_BYTES
+) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else in the input.
 
     All occurrences go, also overlapping ones and those within one document, and none crosses documents. Adds
@@ -75,9 +77,8 @@ def _repeated_spans(texts: DataFrame, dealing: _Dealing) -> DataFrame:
     def steps() -> DataFrame:
         segments = outcome_of(texts.sparkSession, partial(_segments_with_company, texts, dealing))
         found = materialise(_spans_in_segments(materialise(_distinct_segments(texts, segments)), dealing))
-        start = F.col("start")
         spans = lookup(segments.drop("size"), found, _SEGMENT)
-        return _merged(spans.select(*VERSION, (start + F.col("low")).alias("low"), (start + F.col("high")).alias("high")))
+        return _merged(spans.selectExpr(*VERSION, "start + low AS low", "start + high AS high"))
 
     return outcome_of(texts.sparkSession, steps)
 
@@ -110,7 +111,8 @@ def _spans_in_segments(segments: DataFrame, dealing: _Dealing) -> DataFrame:
     copies = F.explode(F.array_repeat("text", F.col("is_copied").cast("int") + 1))
     crowded = lookup(segments, large, ["anchor"]).distinct().select(*_SEGMENT, copies).toDF(*VERSION, "text")
     again = _repeated_spans(materialise(crowded), replace(dealing, anchor_length=dealing.length))
-    return sorted_out(lookup(segments, large, ["anchor"], "anti")).union(again.select(*VERSION, F.inline("repeated_spans")))
+    others = sorted_out(lookup(segments, large, ["anchor"], "anti"))
+    return others.union(again.select(*VERSION, F.inline("repeated_spans")))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ class Variants:
         sizes = lengths[:, None] - choices.sum(axis=1)
         string, choice = np.nonzero((sizes >= 0) & (lengths[:, None] >= min_chars))
         size, deleted = sizes[string, choice], choices.cumsum(axis=1)[choice]
-        low = np.zeros_like(deleted)
-        return cls(RollingHash(characters), string, offsets_of(lengths)[string], size, deleted, low, low + size[:, None])
+        start, low = offsets_of(lengths)[string], np.zeros_like(deleted)
+        return cls(RollingHash(characters), string, start, size, deleted, low, low + size[:, None])
 
     def take(self, rows: np.ndarray | slice) -> Self:
         return replace(self, **{name: column[rows] for name, column in vars(self).items() if name != "hashes"})
