@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of
-from tillhouse.operators.sizes import is_small
+from tillhouse.operators.sizes import is_small, never_broadcast
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.session import shuffle_partitions
 
@@ -19,27 +19,25 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table`. `how` is inner or left, for a table with few rows per key, or semi or anti.
 
-    The table is broadcast if its size is within the session's broadcast threshold. If instead the rows are,
-    their keys are broadcast to thin out the table before it is shuffled. Otherwise both sides are shuffled,
-    with the rows of hot keys salted over all partitions and their table rows repeated.
+    A small table is broadcast. If instead the rows are few, their distinct keys are broadcast to thin out the
+    table before it is shuffled. Otherwise both sides are shuffled, with the rows of hot keys salted over all
+    partitions and their table rows repeated. No filter is pushed below the salting, so filter both sides first.
     """
-    needs_keys_only = how in ("semi", "anti")
-    if needs_keys_only:
-        table = table.select(*on)
+    if how in ("semi", "anti"):
+        table = table.select(*on).distinct()
     if is_small(table):
         return join(rows, F.broadcast(table), on, how, nulls_match)
     if is_small(rows):
-        table = join(table, F.broadcast(rows.select(*on)), on, "semi", nulls_match)
-    if needs_keys_only:
-        table = table.distinct()
+        thinned = join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
+        return join(rows, thinned, on, how, nulls_match)
     is_hot = hot_key_test(rows, on)
-    if is_hot is None:
-        return join(rows, table, on, how, nulls_match)
-    salts = shuffle_partitions(rows.sparkSession)
-    # Salting by input partition also spreads exact copies, and a retried task salts the same way.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return join(salted, repeated, [*on, _SALT], how, nulls_match).drop(_SALT)
+    if is_hot is not None:
+        salts = shuffle_partitions(rows.sparkSession)
+        # Salting by input partition also spreads exact copies, and a retried task salts the same way.
+        rows = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        on = [*on, _SALT]
+    return join(never_broadcast(rows), never_broadcast(table), on, how, nulls_match).drop(_SALT)
 
 
 def join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:

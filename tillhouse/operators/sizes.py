@@ -1,9 +1,16 @@
 """How large a table is, which decides between a plan for small tables and one that holds at any size."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.files import parquet_row_count
 from tillhouse.sources.scratch import materialise
 
+# How many times the broadcast threshold a small table may take once its rows are unpacked.
+_UNPACKED_FACTOR = 4
+_ROW_OVERHEAD_BYTES = 8
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimiser's size for the table: that of its files, as if no filter or grouping removed a row.
@@ -15,9 +22,24 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether one task can hold the table: its size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    """Whether one task can hold the table, by the measure of `spark.sql.autoBroadcastJoinThreshold`.
+
+    The size of its files does not settle that, since millions of copies of a row compress to next to nothing.
+    So the rows that their footers count have to fit as well. Files other than Parquet are never taken as small.
+    """
+    threshold, packed_bytes = _threshold(table.sparkSession), estimated_bytes(table)
+    if packed_bytes > threshold:
+        return False
+    files = tuple(sorted(table.inputFiles()))
+    if not all(file.endswith(".parquet") for file in files):
+        return False
+    row_bytes = _ROW_OVERHEAD_BYTES + table._jdf.schema().defaultSize()
+    return _stored_rows(files, packed_bytes) * row_bytes <= _UNPACKED_FACTOR * threshold
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """A table that is not small, hinted if need be so that the optimiser does not go by its files either."""
+    return table.hint("merge") if estimated_bytes(table) <= _threshold(table.sparkSession) else table
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -28,3 +50,13 @@ def measured(table: DataFrame) -> DataFrame:
 def gathered(rows: DataFrame) -> DataFrame:
     """The few rows that remain of a large table, in partitions of a sensible size instead of many tiny ones."""
     return rows.hint("rebalance")
+
+
+def _threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+@lru_cache(maxsize=256)
+def _stored_rows(files: tuple[str, ...], _packed_bytes: int) -> int:
+    """The size is part of the key, so that files that were written anew are counted again."""
+    return sum(parquet_row_count(SparkSession.active(), file) for file in files)

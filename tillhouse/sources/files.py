@@ -4,6 +4,8 @@ They go through Hadoop's file system, so they reach every location the session c
 """
 
 import uuid
+from itertools import count, takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,16 @@ class Folder:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths under the folder, at any depth, whose last part matches a glob pattern, in ascending order."""
+        depths = takewhile(lambda depth: len(self._glob("*/" * depth + "*")), count())
+        found = ((status.getPath(), depth) for depth in depths for status in self._glob("*/" * depth + pattern))
+        return sorted("/".join(path.toString().split("/")[-depth - 1 :]) for path, depth in found)
+
+    def uri(self) -> str:
+        """The folder's full address, spelt as Spark spells those of the files it reads."""
+        return self._hadoop_path(self._files.makeQualified(self._path()).toString()).toUri().toString().rstrip("/")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if there is one."""
         found = self._glob(pattern)
@@ -69,6 +81,17 @@ class Folder:
         return self._hadoop_path(f"{self.location}/{name}")
 
 
+def parquet_row_count(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(spark._jsc.hadoopConfiguration(), path)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 class TemporaryFolder(Folder):
     """A newly made folder with a random name, removed when the application exits at the latest.
 
