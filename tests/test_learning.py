@@ -53,6 +53,16 @@ def test_predicted_ratings_beat_the_mean_on_later_sales(spark, data_dir, warehou
     assert (reported.rmse, reported.baseline_rmse) == pytest.approx((error, baseline))
 
 
+def test_a_rare_store_among_thousands_has_its_own_effect(spark, warehouse):
+    common = [staged(f"I{n}", city=f"Town {n % 2500}", rating="8") for n in range(30_000)]
+    rare = [staged(f"R{n}", city="Remote", rating="2") for n in range(10)]
+    later = [staged(city, city=city, sale_date=CUTOFF) for city in ("Remote", "Town 1")]
+    with warehouse.draft() as draft:
+        predictions.predict_ratings(draft, frame(spark, "sales_data", common + rare + later), CUTOFF)
+    predicted = dict(values(draft.read(predictions.RATING_PREDICTIONS), "invoice_id", "predicted_rating"))
+    assert predicted["Remote"] < 6 and predicted["Town 1"] == pytest.approx(8, abs=0.1)
+
+
 def test_member_probabilities_rank_later_sales_and_are_calibrated(spark, data_dir, warehouse):
     with warehouse.draft() as draft:
         predictions.predict_members(draft, read_table(spark, data_dir, "sales_data"), CUTOFF)

@@ -17,6 +17,7 @@ from tillhouse.sources.scratch import materialise
 
 HORIZON_WEEKS = 4
 HORIZON_DAYS = 7 * HORIZON_WEEKS
+WEEKDAY_WEEKS = 52
 
 _YEAR_OF_WEEKS = 364
 _SHARE_HALF_LIFE_DAYS = 90
@@ -40,16 +41,20 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
     )
 
 
-def forecast(history: DataFrame, start: date) -> DataFrame:
-    """The `forecast_count` per line for 28 days from `start`, given each line's `actual_count` on earlier days."""
+def forecast(history: DataFrame, start: date, weekday_weeks: int = WEEKDAY_WEEKS) -> DataFrame:
+    """The `forecast_count` per line for 28 days from `start`, given each line's `actual_count` on earlier days.
+
+    Habits drift, so the weekdays' shares are those of the last `weekday_weeks` whole weeks.
+    """
     history = history.withColumn("age", F.datediff(F.lit(start), "full_date"))
     recent_weight = F.sum(F.col("actual_count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS))
     oldest, all_weight = history.agg(or_zero(F.max("age")), recent_weight).first()
     share = F.col("weight") / all_weight if all_weight else F.lit(0.0)
+    chain = _chain_forecast(history, oldest, 7 * min(oldest // 7, weekday_weeks))
     return (
         history.groupBy("product_line")
         .agg(recent_weight.alias("weight"))
-        .select("*", F.posexplode(F.lit(_chain_forecast(history, oldest))).alias("days_ahead", "chain_count"))
+        .select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain_count"))
         .select(
             "product_line",
             F.date_add(F.lit(start), "days_ahead").alias("full_date"),
@@ -58,7 +63,7 @@ def forecast(history: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _chain_forecast(history: DataFrame, oldest: int) -> list[float]:
+def _chain_forecast(history: DataFrame, oldest: int, weekday_age: int) -> list[float]:
     """The expected sales of all lines together on each day of the horizon."""
     age = F.col("age")
     # Where a day lies relative to the start of the horizon in its own year, from four weeks before it on.
@@ -72,7 +77,7 @@ def _chain_forecast(history: DataFrame, oldest: int) -> list[float]:
         sales_where(age <= HORIZON_DAYS),
         sales_where(in_whole_earlier_year & (offset < 0)),
         F.array(*[sales_where(in_whole_earlier_year & (F.floor(offset / 7) == week)) for week in range(HORIZON_WEEKS)]),
-        F.array(*[sales_where((age <= min(oldest // 7, 52) * 7) & (F.pmod(-age, 7) == day)) for day in range(7)]),
+        F.array(*[sales_where((age <= weekday_age) & (F.pmod(-age, 7) == day)) for day in range(7)]),
     ).first()
 
     per_week = 7 * recent / max(min(oldest, HORIZON_DAYS), 1)

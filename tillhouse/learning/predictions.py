@@ -2,7 +2,7 @@
 
 Both models add up one learned effect per trait of the sale, such as its store, hour or price band. They
 learn from the sales before a cut-off date and are tested on those from that date on. A null is a trait of
-its own, and a trait that training has not seen simply has no effect.
+its own. Every trait gets an effect, however many there are and however rare it is.
 """
 
 import logging
@@ -10,9 +10,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,10 @@ MEMBER_PREDICTIONS, MEMBER_QUALITY = "membership_predictions", "membership_model
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
-# The size of a model: this many of the most common traits get an effect. Up to here MLlib solves the normal
-# equations, which takes a few passes over the sales where gradient descent takes dozens.
-_MAX_TRAITS = 4000
+# Traits are hashed into this many times as many features, so that few of them have to share an effect.
+_FEATURES_PER_TRAIT = 64
 # The ridge penalties, as the number of rows that pull each effect towards zero.
-_RATING_PRIOR_ROWS, _MEMBER_PRIOR_ROWS = 4.0, 15.0
+_RATING_PRIOR_ROWS, _MEMBER_PRIOR_ROWS = 4.0, 3.0
 
 
 def predict_ratings(draft: Draft, staging: DataFrame, cutoff: date) -> None:
@@ -40,7 +41,7 @@ def predict_ratings(draft: Draft, staging: DataFrame, cutoff: date) -> None:
     training, later = _split(staging, cutoff, "rating", rating)
     rows, mean = training.agg(F.count("label"), F.avg("label")).first()
     if rows:
-        regression = LinearRegression(regParam=_RATING_PRIOR_ROWS / rows, standardization=False)
+        regression = LinearRegression(solver="l-bfgs", regParam=_RATING_PRIOR_ROWS / rows, standardization=False)
         scored = _fit(regression, training)(later)
     else:
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2
@@ -66,8 +67,8 @@ def predict_members(draft: Draft, staging: DataFrame, cutoff: date) -> None:
     training, later = _split(staging, cutoff, "customer_type", is_member)
     rows, members = training.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if 0 < members < rows:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_MEMBER_PRIOR_ROWS / rows, tol=0.02)
-        scored = _fit(regression, training)(later)
+        regression = LogisticRegression(regParam=_MEMBER_PRIOR_ROWS / rows, standardization=False)
+        scored = _fit(regression, training)(later).withColumn("prediction", vector_to_array("probability")[1])
     else:
         scored = later.withColumn("prediction", F.lit(0.5))
     probability = F.col("prediction").alias("member_probability")
@@ -116,9 +117,8 @@ def _split(staging: DataFrame, cutoff: date, target: str, label: Column) -> tupl
 
 
 def _fit(predictor: Predictor, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
+    traits = training.select(F.explode("traits").alias("trait")).distinct().count()
+    encoder = HashingTF(numFeatures=_FEATURES_PER_TRAIT * traits, inputCol="traits", outputCol="features")
     model = predictor.fit(materialise(encoder.transform(training).drop("traits")))
     return lambda sales: model.transform(encoder.transform(sales))
 
