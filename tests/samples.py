@@ -3,7 +3,6 @@
 import csv
 import io
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -107,6 +106,7 @@ def write_exports(folder: Path, files: Mapping[str, Iterable[Mapping | str]], li
     folder.mkdir(exist_ok=True)
     for name, lines in files.items():
         texts = ["Some,other,wording", *(line if isinstance(line, str) else csv_line(line) for line in lines), ""]
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(line_end.join(texts).encode())
     return str(folder)
 
@@ -118,6 +118,4 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -88,6 +88,26 @@ def test_a_file_loads_whole_or_is_refused_with_its_reason(warehouse, exports):
     ]
 
 
+def test_every_export_gets_a_verdict_of_its_own(warehouse, tmp_path):
+    long_name = "я" * 100 + ".csv"
+    files = {
+        "_SUCCESS": [],
+        "_late.csv": [record("I1")],
+        "store A/sales.csv": [record("I2")],
+        "store B/sales.csv": [record("I3"), "," * 50_000],
+        long_name: [record("I4")],
+    }
+    with warehouse.draft() as draft:
+        load.load_exports(draft, write_exports(tmp_path / "é 100%", files))
+    assert values(draft.read(STAGING.name), "invoice_id") == ["I2", "I4"]
+    assert values(draft.read(load.FILE_VERDICTS), "file_name", "reason") == [
+        ("_late.csv", "hidden_name"),
+        ("store A/sales.csv", None),
+        ("store B/sales.csv", "too_many_fields"),
+        (long_name, None),
+    ]
+
+
 def test_all_or_nothing_fails_on_one_refused_file(warehouse, exports):
     with pytest.raises(ConstraintViolation), warehouse.draft() as draft:
         load.load_exports(draft, exports, all_or_nothing=True)

@@ -1,34 +1,57 @@
 """The strict load: CSV exports into staging, each file whole or not at all.
 
 Records with a missing field are dropped. A file is unsound if a line has too many fields, a complete
-record has a malformed one, or an invoice occurs twice in it. A sound file is still refused as a repeat
-if it shares an invoice with a sound file that came before it, which is how resent exports show.
+record has a malformed one, an invoice occurs twice in it, or its name hides it from Spark. A sound file is
+still refused as a repeat if it shares an invoice with a sound file before it, which is how resent exports show.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.conditions import any_of, first_that_applies, names_where
 from tillhouse.functions.records import all_well_formed, any_missing, staging_columns, unless_missing
-from tillhouse.operators.constraints import enforce
+from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.sizes import measured
 from tillhouse.schemas import LAYER_TABLES, RECORD_FIELDS, STAGING
 from tillhouse.sources.exports import read_exports, read_records, tuned_for_exports
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.warehouse import Draft
+from tillhouse.sources.warehouse import Draft, Warehouse
 
 FILE_REPORT = "file_report"
 FILE_VERDICTS = "file_verdicts"
+HIDDEN_EXPORTS = "hidden_exports"
 LANDED_RECORDS = "landed_records"
+REFUSED_FILES = "refused_files"
+TAKEN_INVOICES = "taken_invoices"
 WIDE_LINES = "wide_lines"
 
+HIDDEN_NAME = "hidden_name"
+
 # Why a file is unsound, and the count that shows it.
-_FAULTS = {"too_many_fields": "wide_count", "malformed_field": "malformed_count", "invoice_twice": "repeated_invoices"}
+_FAULTS = {
+    "too_many_fields": "wide_count",
+    "malformed_field": "malformed_count",
+    "invoice_twice": "repeated_invoices",
+    HIDDEN_NAME: "hidden_count",
+}
 _RECORD_COUNTS = ("record_count", "wide_count", "incomplete_count", "malformed_count")
 
 
+class ExportsRefused(ConstraintViolation):
+    """A load that takes all files or none has refused some. `verdicts` lists them with their reasons."""
+
+    def __init__(self, verdicts: DataFrame):
+        super().__init__({"every export loads": verdicts.count()})
+        self.verdicts = verdicts
+
+
 def reset_layers(draft: Draft) -> None:
     """Create the staging, normalised and star tables empty, in place of any earlier ones."""
     for table in LAYER_TABLES:
@@ -38,23 +61,47 @@ def reset_layers(draft: Draft) -> None:
 def load_exports(draft: Draft, folder: str, all_or_nothing: bool = False) -> None:
     """Replace staging with the exports in `folder`, and note the status and reason of each file with records.
 
-    With `all_or_nothing`, a single refused file raises ConstraintViolation instead.
+    With `all_or_nothing`, a single refused file raises ExportsRefused instead.
     """
     with tuned_for_exports(draft.spark):
         records = read_records(draft.spark, folder)
-        verdicts = draft.replace(FILE_VERDICTS, judge_files(tally_invoices(records)))
-        if all_or_nothing:
-            enforce({"every export loads": verdicts.where(F.col("status") != "loaded")})
-        draft.replace(STAGING.name, staged_rows(records, verdicts))
+        tallies = tally_invoices(records)
+        verdicts = draft.replace(FILE_VERDICTS, judge_files(tallies))
+        refused = verdicts.where(F.col("status") != "loaded")
+        if all_or_nothing and not refused.isEmpty():
+            raise ExportsRefused(refused)
+        taken = outside_files(tallies, verdicts.where(F.col("status") == "unsound")).select("invoice_id").dropna()
+        side_by_side(
+            draft.spark,
+            [
+                partial(draft.replace, STAGING.name, staged_rows(records, verdicts)),
+                partial(draft.replace, TAKEN_INVOICES, taken),
+            ],
+        )
+
+
+@contextmanager
+def refusals_on_record(warehouse: Warehouse) -> Iterator[None]:
+    """If a strict load fails inside the block, publish the refused files and their reasons, and nothing else."""
+    try:
+        yield
+    except ExportsRefused as failure:
+        with warehouse.draft() as draft:
+            draft.replace(REFUSED_FILES, failure.verdicts)
+        raise
 
 
 def land_exports(draft: Draft, folder: str) -> None:
-    """Store the exports as untyped records traced to their files, null where missing; over-long lines go aside."""
+    """Store the exports as untyped records traced to their files, null where missing.
+
+    Over-long lines and the names of hidden exports go into tables of their own.
+    """
+    kind = first_that_applies({"hidden": F.col("is_hidden"), "wide": F.isnotnull("wide_line")}, "record")
     with tuned_for_exports(draft.spark):
         records = read_records(draft.spark, folder).select(
-            "file_name", *map(unless_missing, RECORD_FIELDS), "wide_line", F.isnotnull("wide_line").alias("is_wide")
+            "file_name", *map(unless_missing, RECORD_FIELDS), "wide_line", kind.alias("kind")
         )
-        draft.route(records, "is_wide", {"false": LANDED_RECORDS, "true": WIDE_LINES})
+        draft.route(records, "kind", {"record": LANDED_RECORDS, "wide": WIDE_LINES, "hidden": HIDDEN_EXPORTS})
 
 
 def inspect_exports(draft: Draft, folder: str) -> None:
@@ -83,9 +130,10 @@ def tally_invoices(exports: DataFrame) -> DataFrame:
 
     Every verdict follows from this narrow table, so it is stored and the files are checked only once.
     """
-    checked = exports.withColumn("is_complete", _is_complete()).select(
+    checked = exports.withColumn("is_complete", is_complete()).select(
         "file_name",
         "is_record",
+        "is_hidden",
         F.when(F.col("is_complete"), F.col("invoice_id")).alias("invoice_id"),
         F.isnotnull("wide_line").alias("is_wide"),
         (F.col("is_complete") & ~all_well_formed()).alias("is_malformed"),
@@ -96,6 +144,7 @@ def tally_invoices(exports: DataFrame) -> DataFrame:
             F.count_if("is_wide").alias("wide_count"),
             F.count_if(F.col("is_record") & ~F.col("is_wide") & F.isnull("invoice_id")).alias("incomplete_count"),
             F.count_if("is_malformed").alias("malformed_count"),
+            F.count_if("is_hidden").alias("hidden_count"),
         )
     )
 
@@ -127,7 +176,7 @@ def judge_files(tallies: DataFrame, taken_invoices: DataFrame | None = None) ->
 
 def staged_rows(exports: DataFrame, verdicts: DataFrame, *keep: str) -> DataFrame:
     """The complete records of the loaded files, typed for staging, after any columns named in `keep`."""
-    loaded = outside_files(exports.where(_is_complete()), verdicts.where(F.col("status") != "loaded"))
+    loaded = outside_files(exports.where(is_complete()), verdicts.where(F.col("status") != "loaded"))
     return loaded.select(*keep, *staging_columns())
 
 
@@ -136,7 +185,8 @@ def outside_files(rows: DataFrame, refused: DataFrame) -> DataFrame:
     return lookup(rows, measured(refused.select("file_name")), ["file_name"], "anti")
 
 
-def _is_complete() -> Column:
+def is_complete() -> Column:
+    """Whether a row is a record of 17 fields, none of them missing."""
     return F.isnull("wide_line") & ~any_missing()
 
 
@@ -146,7 +196,7 @@ def _faults() -> dict[str, Column]:
 
 def _file_figures(tallies: DataFrame) -> DataFrame:
     figures = tallies.groupBy("file_name").agg(
-        *[F.sum(count).alias(count) for count in _RECORD_COUNTS],
+        *[F.sum(count).alias(count) for count in (*_RECORD_COUNTS, "hidden_count")],
         F.count_if(F.isnotnull("invoice_id") & (F.col("record_count") > 1)).alias("repeated_invoices"),
     )
     return figures.withColumn("is_sound", ~any_of(_faults().values()))

@@ -1,46 +1,92 @@
 """The CSV exports of the stores.
 
 An export is a file with a header line, whose wording is ignored, and one record of 17 fields on each
-further line. A large export may instead be a folder `export=<URL-encoded name>` of such files.
+further line. Its name is its path under the folder of exports. A large export may instead be a folder
+`export=<URL-encoded name>` of such files. If the name is too long for that, the folder is labelled
+`~<SHA-256 of the name>`, and a folder with the same label and `.name` holds the name as its only line.
 """
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.schemas import RECORD_FIELDS, TEXT, struct_of
+from tillhouse.functions.literals import constant
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.schemas import RECORD_FIELDS
 from tillhouse.session import shuffle_partitions, temporary_settings
+from tillhouse.sources.files import Folder
 from tillhouse.sources.inbox import inbox_reader
+from tillhouse.sources.scratch import materialise
 
 LINES_PER_PART = 100_000
 
 _EXPORT = "export"
-_ODD_LINE = "odd_line"
+_NAME_SUFFIX = ".name"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 _BLANKS_ONLY = r"\A[\x00-\x20]+\z"
+_FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
 _EMPTY_FOLDER_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+# A partitioned write escapes a label once more, and it must still fit the 255 bytes of a folder's name.
+_MAX_LABEL_LENGTH = 140
+
+# Hidden files and folders that writers leave behind, and that are no exports.
+_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", "_started_*", "_committed_*", ".*.crc", ".DS_Store")
+
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: `file_name`, the 17 fields as raw text, `wide_line`, and `is_record`, which is true.
 
-    `wide_line` holds the whole line if it has more than 17 fields, and is null otherwise.
+    `wide_line` holds the whole line if it has more than 17 fields, and is null otherwise. Spark opens no file
+    whose name begins with `_` or `.`, so such an export is one row with `is_hidden` true and `is_record` false.
     """
-    return _records(spark.read, folder)
+    return _completed(_records(spark.read, Folder(spark, folder)), folder)
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records, and one row per file with `is_record` false, so that files without records show too."""
-    return _records(spark.read, folder).unionByName(_files(spark.read, folder), allowMissingColumns=True)
+    root = Folder(spark, folder)
+    return _completed(union_all([_records(spark.read, root), _files(spark.read, root)]), folder)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record: its `line_text` as it stands, the 17 fields and `wide_line`."""
+    return _lines(spark.read, folder).transform(_with_fields)
+
+
+@dataclass(frozen=True)
+class ExportStream:
+    """The `rows` of the exports that arrive in a folder. Each batch takes all that are there, so none is cut in two."""
+
+    rows: DataFrame
+    folder: str
 
+    def completed(self, batch: DataFrame) -> DataFrame:
+        """A batch of the rows as `read_exports` gives them: with long names in full, and with hidden exports."""
+        return _completed(batch, self.folder)
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_exports` as a stream. Each batch takes all exports that have arrived, so none is cut in two."""
-    records, files = _records(inbox_reader(spark), folder), _files(inbox_reader(spark), folder)
-    return records.unionByName(files, allowMissingColumns=True)
+
+def stream_exports(spark: SparkSession, folder: str) -> ExportStream:
+    """Watch a folder of exports."""
+    root = Folder(spark, folder)
+    return ExportStream(union_all([_records(inbox_reader(spark), root), _files(inbox_reader(spark), root)]), folder)
+
+
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A text that changes when an export is added, removed or written anew."""
+    with tuned_for_exports(spark):
+        files = _listing(spark.read, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return " ".join([str(files.first()[0]), *_unread_entries(Folder(spark, folder))])
+
+
+def name_digest(name: str | Column) -> Column:
+    """What stands for a name that is too long for a folder."""
+    return F.concat(F.lit("~"), F.sha2(name, 256))
 
 
 def tuned_for_exports(spark: SparkSession) -> AbstractContextManager[None]:
@@ -68,7 +114,12 @@ def restore_exports(
     tasks = shuffle_partitions(lines.sparkSession)
     task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / lines_per_part), tasks)
     dealt = lines.withColumn("task", task.cast("int"))
-    headers = dealt.select(*by, "file_name", "task", F.lit(",".join(RECORD_FIELDS)).alias("line_text"))
+    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    is_long = F.length(encoded) > _MAX_LABEL_LENGTH
+    header = F.struct(F.lit(",".join(RECORD_FIELDS)).alias("line_text"), F.lit("").alias("suffix"))
+    name = F.struct(encoded.alias("line_text"), F.lit(_NAME_SUFFIX).alias("suffix"))
+    first_lines = F.inline(F.when(is_long, F.array(header, name)).otherwise(F.array(header)))
+    headers = dealt.select(*by, "file_name", "task").distinct().select("*", first_lines)
     # CSV readers skip a line of blanks; in quotes it stays the one-field record that it is.
     text = F.col("line_text")
     is_blank = (text < "!") & text.rlike(_BLANKS_ONLY)
@@ -76,9 +127,9 @@ def restore_exports(
         "line_text", F.when(is_blank, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     )
     ordered = (
-        records.unionByName(headers.distinct(), allowMissingColumns=True)
+        union_all([records, headers])
         .repartitionById(tasks, "task")
-        .withColumn(_EXPORT, F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")))
+        .withColumn(_EXPORT, F.concat_ws("", F.when(is_long, name_digest("file_name")).otherwise(encoded), "suffix"))
         .sortWithinPartitions(*by, _EXPORT, F.asc_nulls_first("line_no"))
         .select(*by, _EXPORT, "line_text")
     )
@@ -87,33 +138,89 @@ def restore_exports(
         ordered.write.option("maxRecordsPerFile", 0).partitionBy(*by, _EXPORT).text(folder)
 
 
-def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    # The parser hands over the text of lines that are short or long, provided that it splits whole lines.
-    lines = (
-        reader.schema(struct_of(**dict.fromkeys((*RECORD_FIELDS, _ODD_LINE), TEXT)))
-        .options(header=True, escape='"', recursiveFileLookup=True)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_ODD_LINE, columnPruning=False)
-        .csv(folder)
-    )
-    separators = F.length(F.regexp_replace(_ODD_LINE, r'"[^"]*"|[^",]+|"', ""))
-    return lines.select(
-        _export_name().alias("file_name"),
-        *RECORD_FIELDS,
-        F.when(separators >= len(RECORD_FIELDS), F.col(_ODD_LINE)).alias("wide_line"),
-        F.lit(True).alias("is_record"),
-    )
+def write_records(records: DataFrame, export: Column, folder: str) -> None:
+    """Write records without line breaks to a new folder, each into the export that a URL-safe column names."""
+    named = records.select(*RECORD_FIELDS, export.alias(_EXPORT)).hint("rebalance", _EXPORT)
+    # Text stays as it is, and is quoted only for a comma or a quote: no field can begin with this comment mark.
+    options = dict(escape='"', comment="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    named.write.options(header=True, lineSep="\n", **options).partitionBy(_EXPORT).csv(folder)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    # Only the CSV source can skip headers. No line holds a carriage return, so this way it splits nothing.
+    options = dict(header=True, sep="\r", quote="\r", escape="\r", recursiveFileLookup=True)
+    return reader.schema("line_text string").csv(folder, **options)
+
+
+def _records(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+    flags = F.lit(True).alias("is_record"), F.lit(False).alias("is_hidden")
+    lines = _lines(reader, root.location).select(_export_name(root), "line_text")
+    return _with_fields(lines).drop("line_text").select("*", *flags)
+
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the 17 fields and `wide_line`. Spark's CSV parser would fail the job on a line with very many fields."""
+    text, count = F.col("line_text"), len(RECORD_FIELDS)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD))
+    values = F.when(text.contains('"'), F.transform(tokens, _unquoted)).otherwise(F.split(text, ",", count + 1))
+    # Out of a generator, the values are split once and not again for each filter on a field.
+    split = lines.select("*", F.explode(F.array(values)).alias("fields"))
+    fields = [f"get(fields, {place}) AS {field}" for place, field in enumerate(RECORD_FIELDS)]
+    return split.selectExpr(*lines.columns, *fields, f"if(size(fields) > {count}, line_text, NULL) AS wide_line")
 
-def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    listing = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(folder)
-    return listing.select(_export_name().alias("file_name"), F.lit(False).alias("is_record"))
 
+def _unquoted(token: Column) -> Column:
+    inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.like('"%"'), inner).otherwise(token)
 
-def _export_name() -> Column:
-    """The name of the export that a row's file belongs to."""
+
+def _listing(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(folder)
+
+
+def _files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+    return _listing(reader, root.location).select(_export_name(root), F.lit(False).alias("is_record"))
+
+
+def _export_name(root: Folder) -> Column:
+    """The name of the export that a row's file belongs to, or the digest that stands for it."""
     # Paths come as URIs, and partitioned writes escape a folder name once more.
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    path, prefix = F.col("_metadata.file_path"), f"{root.uri()}/"
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     label = F.replace(F.substring_index(parent, "=", -1), F.lit(_EMPTY_FOLDER_LABEL))
-    folder_name = F.replace(label, F.lit("%2525"), F.lit("%"))
-    own_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(parent.startswith(f"{_EXPORT}="), folder_name).otherwise(own_name))
+    spelt = F.replace(label, F.lit("%2525"), F.lit("%"))
+    own_path = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    name = (
+        F.when(parent.startswith(f"{_EXPORT}=~"), F.substring_index(label, ".", 1))
+        .when(parent.startswith(f"{_EXPORT}="), spelt)
+        .otherwise(F.replace(F.coalesce(own_path, "_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    )
+    return F.url_decode(name).alias("file_name")
+
+
+def _unread_entries(root: Folder) -> list[str]:
+    """The hidden exports, and the folders that hold long names."""
+    entries = root.find(f"{{[_.]*,{_EXPORT}=~*{_NAME_SUFFIX}}}")
+
+    def is_wanted(path: str) -> bool:
+        *folders, name = path.split("/")
+        is_marker = any(fnmatch(part, marker) for part in (*folders, name) for marker in _MARKERS)
+        return not is_marker and not fnmatch(name, "_*=*")
+
+    return list(filter(is_wanted, entries))
+
+
+def _completed(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    entries = _unread_entries(Folder(spark, folder))
+    name_folders = [path for path in entries if fnmatch(path, f"*{_EXPORT}=~*{_NAME_SUFFIX}")]
+    if name_folders:
+        encoded = spark.read.text([f"{folder}/{path}" for path in name_folders])
+        names = encoded.select(F.url_decode("value").alias("name"))
+        digests = materialise(names.select(name_digest("name").alias("file_name"), "name").distinct())
+        named = lookup(rows, digests, ["file_name"], "left")
+        rows = named.withColumn("file_name", F.coalesce("name", "file_name")).drop("name")
+    if hidden := sorted({*entries} - {*name_folders}):
+        unread = spark.range(1).select(F.explode(constant(hidden, "array<string>")).alias("file_name"))
+        rows = union_all([rows, unread.withColumns({"is_record": F.lit(False), "is_hidden": F.lit(True)})])
+    return rows

@@ -1,4 +1,8 @@
-"""The strict load as a stream: each arriving export is appended to staging once, or refused."""
+"""The strict load as a stream: each arriving export is appended to staging once, or refused.
+
+The stream's state knows which files have held each invoice, so finding a resent export reads no earlier batch.
+Invoices that a batch load has taken are not in that state, and their ids are looked up in its table.
+"""
 
 from functools import partial
 
@@ -7,52 +11,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.amounts import in_cents, or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.load import FILE_VERDICTS, judge_files, outside_files, staged_rows, tally_invoices
+from tillhouse.plans.load import (
+    FILE_VERDICTS,
+    HIDDEN_NAME,
+    TAKEN_INVOICES,
+    is_complete,
+    judge_files,
+    staged_rows,
+    tally_invoices,
+)
 from tillhouse.schemas import EXACT_SUM, LONG, STAGING, TEXT, struct_of
+from tillhouse.sources.exports import ExportStream, name_digest
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import no_rows
 from tillhouse.sources.warehouse import Draft, Snapshot
 from tillhouse.streaming.runner import Runner
 
-TAKEN_INVOICES = "taken_invoices"
+STREAMED_TOTALS = "streamed_file_totals"
 
 _SUMMARY = struct_of(file_name=TEXT, status=TEXT, loaded_rows=LONG, total_sum=EXACT_SUM)
 
 
-def start_loading(runner: Runner, exports: DataFrame) -> StreamingQuery:
-    """Load the exports of `stream_exports`. Staged rows keep the `file_name` they came from.
+def start_loading(runner: Runner, exports: ExportStream) -> StreamingQuery:
+    """Load the exports of `stream_exports`, into an empty warehouse or after a batch load.
 
     Files are listed and split under the settings of the caller's session, so let the stream run inside
     `tuned_for_exports`.
     """
-    return runner.start_batches("load", exports, "append", _load_batch)
+    records = exports.rows.where(is_complete())
+    holders = records.groupBy("invoice_id").agg(F.collect_set("file_name").alias("holders"))
+    rows = union_all([exports.rows, holders.where(F.size("holders") > 1)])
+    return runner.start_batches("load", rows, "update", partial(_load_batch, exports))
 
 
 def load_summary(source: Snapshot) -> DataFrame:
-    """Per file, its status and the rows and revenue that it added to staging."""
-    if FILE_VERDICTS not in source:
+    """Per file that the stream has met, its status and the rows and revenue that it added to staging."""
+    if STREAMED_TOTALS not in source:
         return no_rows(source.spark, _SUMMARY)
     # A file can be listed one batch before or after its records are read; the verdict that saw them counts.
-    statuses = source.read(FILE_VERDICTS).groupBy("file_name").agg(F.max_by("status", "record_count").alias("status"))
-    staged = source.read(STAGING.name).groupBy("file_name")
-    loaded = staged.agg(F.count("*").alias("loaded_rows"), F.sum(in_cents("total")).alias("total_sum"))
-    summary = statuses.join(loaded, "file_name", "left")
-    return summary.withColumns({figure: or_zero(figure) for figure in ("loaded_rows", "total_sum")}).to(_SUMMARY)
-
-
-def _load_batch(draft: Draft, exports: DataFrame) -> None:
-    tallies = tally_invoices(exports)
-    invoices = tallies.where(F.isnotnull("invoice_id"))
-    taken = None
-    if TAKEN_INVOICES in draft:
-        taken = lookup(draft.read(TAKEN_INVOICES), invoices, ["invoice_id"], "semi")
-    verdicts = draft.append(FILE_VERDICTS, judge_files(tallies, taken))
-    sound = outside_files(invoices, verdicts.where(F.col("status") == "unsound"))
+    figures = [or_zero(F.sum(figure)).alias(figure) for figure in ("loaded_rows", "total_sum")]
+    files = source.read(STREAMED_TOTALS).groupBy("file_name")
+    return files.agg(F.max_by("status", "record_count").alias("status"), *figures).to(_SUMMARY)
+
+
+def _load_batch(stream: ExportStream, draft: Draft, batch: DataFrame) -> None:
+    batch = materialise(batch, draft.spark)
+    exports = stream.completed(batch.where(F.isnull("holders")).drop("holders"))
+    verdicts = judge_files(tally_invoices(exports), _taken_invoices(draft, batch))
+    if FILE_VERDICTS in draft:
+        reported = draft.read(FILE_VERDICTS).where(F.col("reason") == HIDDEN_NAME)
+        verdicts = lookup(verdicts, reported, ["file_name"], "anti")
+    verdicts = draft.append(FILE_VERDICTS, verdicts)
+    staged = staged_rows(exports, verdicts, "file_name")
+    figures = F.count("*").alias("loaded_rows"), F.sum(in_cents("total")).alias("total_sum")
+    loaded = staged.groupBy("file_name").agg(*figures)
+    totals = verdicts.select("file_name", "status", "record_count").join(loaded, "file_name", "left")
     side_by_side(
         draft.spark,
-        [
-            partial(draft.append, STAGING.name, staged_rows(exports, verdicts, "file_name")),
-            partial(draft.append, TAKEN_INVOICES, sound.select("invoice_id")),
-        ],
+        [partial(draft.append, STAGING.name, staged.drop("file_name")), partial(draft.append, STREAMED_TOTALS, totals)],
     )
+
+
+def _taken_invoices(source: Snapshot, batch: DataFrame) -> DataFrame | None:
+    """The ids in the batch that a sound file of an earlier batch or of the batch load holds."""
+    if FILE_VERDICTS not in source:
+        return None
+    sound = source.read(FILE_VERDICTS).where((F.col("status") != "unsound") & (F.col("record_count") > 0))
+    names = sound.select(F.explode(F.array("file_name", name_digest("file_name"))).alias("file_name"))
+    holders = batch.select("invoice_id", F.explode("holders").alias("file_name"))
+    taken = lookup(holders, names, ["file_name"], "semi")
+    if TAKEN_INVOICES in source:
+        taken = union_all([taken, lookup(source.read(TAKEN_INVOICES), batch, ["invoice_id"], "semi")])
+    return taken.select("invoice_id").distinct()
