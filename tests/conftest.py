@@ -3,10 +3,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_extracts
-from tests.samples import AS_IF_LARGE, write_extracts
+from tests.samples import AS_IF_LARGE, plan_of, write_extracts
 from tillhouse.session import build_session, temporary_settings
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -56,3 +58,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark) -> Iterator[None]:
     with temporary_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Fills with the plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans

@@ -1,8 +1,10 @@
 """Streams end with the same tables however their rows are ordered and batched, and wherever they are stopped."""
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -12,7 +14,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_deliveries
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import arrow_table, delivery, record, values, write_exports, write_extracts
+from tests.samples import NOON, arrow_table, delivery, record, values, write_exports, write_extracts
+from tillhouse.plans.load import FILE_VERDICTS, load_exports
 from tillhouse.reports.model import facts_with_keys
 from tillhouse.schemas import DIMENSIONS, STAGING
 from tillhouse.sources.exports import stream_exports
@@ -133,7 +136,7 @@ def test_each_arriving_export_is_loaded_once_or_refused(spark, warehouse, inbox)
         catch_up(load.start_loading, FailsAfterPublishing(spark, warehouse.location), inbox, stream_exports)
     write_exports(inbox, {"c.csv": [record("I1"), record("I3")], "d.csv": [record("I2")], "e.csv": []})
     catch_up(load.start_loading, warehouse, inbox, stream_exports)
-    assert values(warehouse.read(STAGING.name), "invoice_id", "file_name") == [("I1", "a.csv"), ("I2", "d.csv")]
+    assert values(warehouse.read(STAGING.name), "invoice_id") == ["I1", "I2"]
     assert values(load.load_summary(warehouse.snapshot()), "file_name", "status", "loaded_rows") == [
         ("a.csv", "loaded", 1),
         ("b.csv", "unsound", 0),
@@ -141,3 +144,45 @@ def test_each_arriving_export_is_loaded_once_or_refused(spark, warehouse, inbox)
         ("d.csv", "loaded", 1),
         ("e.csv", "loaded", 0),
     ]
+
+
+def test_the_stream_goes_on_from_a_batch_load_and_reports_a_hidden_export_once(warehouse, inbox, tmp_path):
+    loaded = write_exports(tmp_path / "loaded", {"a.csv": [record("I1")], "b.csv": [record("I1"), record("I2")]})
+    with warehouse.draft() as draft:
+        load_exports(draft, loaded)
+    for files in ({"c.csv": [record("I2")], "d.csv": [record("I3")], "_late.csv": []}, {"e.csv": [record("I3")]}):
+        write_exports(inbox, files)
+        catch_up(load.start_loading, warehouse, inbox, stream_exports)
+    assert warehouse.read(STAGING.name).schema == STAGING.schema
+    assert values(warehouse.read(STAGING.name), "invoice_id") == ["I1", "I3"]
+    assert values(warehouse.read(FILE_VERDICTS), "status", "file_name") == [
+        *[("loaded", name) for name in ("a.csv", "d.csv")],
+        *[("repeat", name) for name in ("b.csv", "c.csv", "e.csv")],
+        ("unsound", "_late.csv"),
+    ]
+
+
+def test_a_late_sale_joins_two_spells_and_rewrites_no_others(warehouse, inbox):
+    minutes = [0, 60, 200, *range(1440, 14400, 1440)]
+    arrive(inbox, [delivery(minute, f"I{minute}", sold_at=NOON + timedelta(minutes=minute)) for minute in minutes])
+    catch_up(spells.start_spells, warehouse, inbox)
+    arrive(inbox, [delivery(30, "late", sold_at=NOON + timedelta(minutes=30))])
+    catch_up(spells.start_spells, warehouse, inbox)
+    assert values(spells.trading_spells(warehouse.snapshot()), "sale_count") == [1] * 10 + [3]
+    assert values(warehouse.read("trading_spells_changes"), "is_deleted") == [False, True, True]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("stream_city_payment_totals", "received_at"),
+        ("stream_refund_matches", "instant"),
+        ("stream_trading_spells", "first_sale"),
+    ],
+)
+def test_the_months_between_a_late_row_and_its_batch_are_not_read(warehouse, inbox, written_plans, name, column):
+    for first_id, quantity in ((1, 2), (3, -2)):
+        rows = enumerate([NOON + timedelta(days=days, seconds=first_id) for days in (0, 100)], first_id)
+        arrive(inbox, [delivery(n, f"{at:%F}", quantity=quantity, sold_at=at, received_at=at) for n, at in rows])
+        catch_up(JOBS[name][0], warehouse, inbox)
+    assert re.search(rf"PushedFilters: .*Or\(And\(LessThanOrEqual\({column}", "".join(written_plans))

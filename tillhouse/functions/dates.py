@@ -1,5 +1,7 @@
 """Dates and times of day. Instants are read in UTC, whatever the session's time zone is."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def utc_hour_start(instant: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, MICROS_PER_HOUR))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The whole hours from the start of 1970 in UTC to the instant."""
+    return F.floor(F.unix_seconds(instant) / 3600)
+
+
+def start_of_hour(number: int) -> datetime:
+    """The instant at which the hour with that `hour_number` begins."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(hours=number)
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from one instant to another, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)

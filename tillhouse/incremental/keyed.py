@@ -26,12 +26,12 @@ class KeyedTable:
     table: Table
     key: tuple[str, ...]
 
-    def read(self, source: Snapshot) -> DataFrame:
-        """The current rows; none if nothing has been merged yet."""
-        base = source.read_or_empty(self.table.name, self.table.schema)
+    def read(self, source: Snapshot, keys: Column | bool = True) -> DataFrame:
+        """The current rows that meet a condition on the key columns; none if nothing has been merged yet."""
+        base = source.read_or_empty(self.table.name, self.table.schema).where(F.lit(keys))
         if self._changes not in source:
             return base
-        changes = self._latest(source.read(self._changes))
+        changes = self._latest(source.read(self._changes).where(F.lit(keys)))
         return join(base, changes, self.key, "anti", nulls_match=True).unionByName(self._alive(changes))
 
     def rows_for(self, source: Snapshot, keys: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class KeyedTable:
 
     def replace(self, draft: Draft, rows: DataFrame) -> None:
         """Start afresh with the given rows and no changes pending."""
-        draft.replace(self.table.name, rows.to(self.table.schema))
+        draft.replace(self.table.name, rows.to(self.table.schema).sortWithinPartitions(*self.key))
         draft.drop(self._changes)
 
     @property

@@ -1,7 +1,8 @@
 """A summary per day and store that follows new, corrected and voided invoices.
 
 The largest bill of a group cannot be taken back by subtraction. So a narrow ledger of the invoices is kept
-beside the summary, and the groups that a set of deliveries touches are summed again from it.
+beside the summary, and the groups that a set of deliveries touches are summed again from it. The ledger is
+written in order of date. Beyond one look at its ids and dates, only the touched dates of it are read.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ from tillhouse.functions.amounts import in_cents
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.incremental.deliveries import movements
 from tillhouse.incremental.keyed import KeyedTable
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.periods import in_time_order, overlaps
 from tillhouse.schemas import BILL, DATE, DELIVERED_SUM, FLAG, INSTANT, LONG, TEXT, Table, struct_of
 from tillhouse.sources.warehouse import Draft
 
@@ -31,16 +33,22 @@ DAILY_MART = KeyedTable(
 def start_mart(draft: Draft, staging: DataFrame) -> None:
     """Build the summary afresh from staging. Staged invoices have no rank, so any delivery outranks them."""
     invoices = _as_invoices(staging.withColumn("is_void", F.lit(False)))
-    ledger = draft.replace(LEDGER, invoices.withColumn("sign", F.lit(1)))
+    ledger = draft.replace(LEDGER, _by_date(invoices.withColumn("sign", F.lit(1))))
     DAILY_MART.replace(draft, _summarise(ledger))
 
 
 def apply_deliveries(draft: Draft, deliveries: DataFrame) -> None:
     """Update the groups that the deliveries' invoices enter or leave. Applying them again changes nothing."""
     arrivals = _as_invoices(deliveries.withColumn("sale_date", utc_date("sold_at")))
-    entries = draft.append(LEDGER, movements(arrivals, draft.read(LEDGER)))
+    booked = lookup(draft.read(LEDGER), arrivals, ["invoice_id"], "semi")
+    dates = {row.sale_date for row in union_all([arrivals, booked]).select("sale_date").distinct().collect()}
+    on_touched_date = overlaps([(date, date) for date in dates - {None}], "sale_date")
+    if None in dates:
+        on_touched_date |= F.isnull("sale_date")
+    entries = draft.append(LEDGER, _by_date(movements(arrivals, draft.read(LEDGER).where(on_touched_date))))
     touched = entries.where(~F.col("is_void"))
-    groups = _summarise(lookup(draft.read(LEDGER), touched, list(_GROUP), "semi", nulls_match=True))
+    ledger = draft.read(LEDGER).where(on_touched_date)
+    groups = _summarise(lookup(ledger, touched, list(_GROUP), "semi", nulls_match=True))
     DAILY_MART.merge(draft, groups, delete=F.col("invoice_count") == 0)
 
 
@@ -56,6 +64,10 @@ def _as_invoices(sales: DataFrame) -> DataFrame:
     return sales.withColumn("total", in_cents("total")).to(_INVOICE)
 
 
+def _by_date(entries: DataFrame) -> DataFrame:
+    return in_time_order(entries, "sale_date", F.col("sale_date"))
+
+
 def _summarise(ledger: DataFrame) -> DataFrame:
     bills = ledger.where(~F.col("is_void")).groupBy(*_GROUP, "total").agg(F.sum("sign").alias("invoices"))
     standing = F.when(F.col("invoices") > 0, F.col("total"))

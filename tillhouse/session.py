@@ -5,13 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The form of timestamps for which Parquet keeps statistics, so that filters on time skip pages.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMESTAMPS,
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

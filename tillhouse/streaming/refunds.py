@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.conditions import all_present
-from tillhouse.functions.dates import MICROS_PER_HOUR
+from tillhouse.functions.dates import MICROS_PER_HOUR, hour_number
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import OrderedGroups, max_before, sum_before
+from tillhouse.operators.periods import overlaps, touched
 from tillhouse.schemas import LONG, TEXT, Table, struct_of
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft
@@ -74,11 +75,9 @@ def match_refunds(refunds: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _match_batch(draft: Draft, batch: DataFrame) -> None:
     """Match the new refunds, and match again the earlier ones that a new sale could serve."""
-    arrived = draft.append(SALES_AND_REFUNDS, batch)
+    arrived = draft.append(SALES_AND_REFUNDS, batch.sortWithinPartitions("instant"))
     is_refund, is_complete = F.col("is_refund"), all_present(*_PURCHASE, "instant")
-    # Events further than a period from the batch play no part, and Parquet's statistics skip their files.
-    earliest, latest = arrived.agg(F.min("instant") - _PERIOD, F.max("instant") + _PERIOD).first()
-    known = draft.read(SALES_AND_REFUNDS).where(F.col("instant").between(earliest, latest))
+    known = draft.read(SALES_AND_REFUNDS)
     refunds = materialise(_near(known.where(is_refund), arrived.where(is_complete), after=_PERIOD))
     sales = _near(known.where(~is_refund), refunds, before=_PERIOD)
     unmatchable = arrived.where(is_refund & ~is_complete).withColumn("candidate_count", F.lit(0))
@@ -86,9 +85,11 @@ def _match_batch(draft: Draft, batch: DataFrame) -> None:
 
 
 def _near(events: DataFrame, anchors: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The events within the span of the anchors of the same purchase, widened by the given microseconds."""
+    """At least the events within so many microseconds of an anchor of the same purchase. No other hours are read."""
+    hours = touched(anchors, hour_number(F.timestamp_micros("instant")))
+    reach = [(hour * MICROS_PER_HOUR - before, (hour + 1) * MICROS_PER_HOUR + after) for hour in hours]
     spans = anchors.groupBy(*_PURCHASE).agg(
         (F.min("instant") - before).alias("span_start"), (F.max("instant") + after).alias("span_end")
     )
     within = F.col("instant").between(F.col("span_start"), F.col("span_end"))
-    return lookup(events, spans, _PURCHASE).where(within).select(*events.columns)
+    return lookup(events.where(overlaps(reach, "instant")), spans, _PURCHASE).where(within).select(*events.columns)

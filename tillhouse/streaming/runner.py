@@ -6,19 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import temporary_settings
+from tillhouse.session import SKIPPABLE_TIMESTAMPS, temporary_settings
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Draft, Warehouse
 
 # State is never evicted, so it lives in RocksDB rather than on the heap and is checkpointed as changes.
-# Sessions are merged before the shuffle as well, so that a busy store does not fill one task.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    **SKIPPABLE_TIMESTAMPS,
 }
 
 
@@ -66,7 +65,8 @@ class Runner:
                 # The stream's own state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(), self.warehouse.draft() as draft:
+            settings = temporary_settings(self.warehouse.spark, SKIPPABLE_TIMESTAMPS)
+            with settings, scratch_scope(), self.warehouse.draft() as draft:
                 apply(draft, batch)
                 if (batch_no + 1) % self.compact_every == 0:
                     draft.compact()

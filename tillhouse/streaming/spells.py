@@ -1,43 +1,73 @@
-"""Spells of continuous trading per store, which show opening hours and till outages."""
+"""Spells of continuous trading per store, which show opening hours and till outages.
 
-from pyspark.sql import DataFrame
+The sales of a store within one half hour of the clock always belong to one spell, so they are added up before
+anything else. A store then has at most 48 such stretches and 48 spells a day, however much it sells. A batch
+joins its stretches with the stored spells that border on them, and leaves all others alone.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.conditions import all_present
-from tillhouse.schemas import INSTANT, LONG, TEXT, Table, struct_of
-from tillhouse.sources.warehouse import Snapshot
+from tillhouse.functions.dates import MICROS_PER_HOUR, hour_number, start_of_hour
+from tillhouse.incremental.keyed import KeyedTable
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.periods import overlaps, touched
+from tillhouse.schemas import INSTANT, LONG, STORE, TEXT, Table, struct_of
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.warehouse import Draft, Snapshot
 from tillhouse.streaming.runner import Runner
 
-LONGEST_PAUSE = "30 minutes"
-TRADING_SPELLS = Table(
-    "trading_spells", struct_of(branch=TEXT, city=TEXT, first_sale=INSTANT, last_sale=INSTANT, sale_count=LONG)
+TRADING_SPELLS = KeyedTable(
+    Table("trading_spells", struct_of(branch=TEXT, city=TEXT, first_sale=INSTANT, last_sale=INSTANT, sale_count=LONG)),
+    key=("first_sale", "last_sale", *STORE),
 )
 
-_SALE = ("branch", "city", "invoice_id", "sold_at")
+_LONGEST_PAUSE = MICROS_PER_HOUR // 2
+_SALE = (*STORE, "invoice_id", "sold_at")
 
 
 def start_spells(runner: Runner, feed: DataFrame) -> StreamingQuery:
-    """Cut each store's sales at every pause of more than 30 minutes. Resent sales count once.
-
-    A late sale can join two spells into one, so each batch stores all spells anew. A store has at most 48
-    of them a day, however much it sells.
-    """
-    spells = (
-        feed.where(~F.col("is_void") & all_present(*_SALE))
-        .select(*_SALE)
-        .dropDuplicates()
-        .groupBy("branch", "city", F.session_window("sold_at", LONGEST_PAUSE))
-        .agg(
-            F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"), F.count("*").alias("sale_count")
-        )
-        .select(*TRADING_SPELLS.columns)
-    )
-    return runner.start_batches(
-        TRADING_SPELLS.name, spells, "complete", lambda draft, batch: draft.replace(TRADING_SPELLS.name, batch)
-    )
+    """Cut each store's sales at every pause of more than 30 minutes. Resent sales count once."""
+    sales = feed.where(~F.col("is_void") & all_present(*_SALE)).select(*_SALE).dropDuplicates()
+    return runner.start_batches(TRADING_SPELLS.table.name, sales, "append", _extend_spells)
 
 
 def trading_spells(source: Snapshot) -> DataFrame:
     """Every spell so far, with its first and last sale and its number of sales."""
-    return source.read_or_empty(TRADING_SPELLS.name, TRADING_SPELLS.schema)
+    return TRADING_SPELLS.read(source)
+
+
+def _extend_spells(draft: Draft, sales: DataFrame) -> None:
+    micros = F.unix_micros("sold_at")
+    half_hours = sales.groupBy(*STORE, (micros - F.pmod(micros, _LONGEST_PAUSE)).alias("half_hour")).agg(
+        F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"), F.count("*").alias("sale_count")
+    )
+    stretches = materialise(half_hours, draft.spark)
+    hours = map(start_of_hour, touched(stretches, hour_number("first_sale")))
+    reach = [(hour - timedelta(hours=1), hour + timedelta(hours=2)) for hour in hours]
+    bordering = TRADING_SPELLS.read(draft, overlaps(reach, "first_sale", "last_sale"))
+
+    is_stored, ends = F.isnull("half_hour"), F.struct("first_sale", "last_sale")
+    spells = _numbered(union_all([stretches, bordering])).groupBy(*STORE, "spell_no").agg(
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum("sale_count").alias("sale_count"),
+        F.collect_list(F.when(is_stored, ends)).alias("absorbed"),
+        F.bool_and(is_stored).alias("is_unchanged"),
+    )
+    changes = spells.where(~F.col("is_unchanged")).select(
+        *STORE, "sale_count", ends.alias("own"), F.inline(F.array_union(F.array(ends), "absorbed"))
+    )
+    TRADING_SPELLS.merge(draft, changes, delete=ends != F.col("own"))
+
+
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Number the spells that the parts of each store form."""
+    in_order = Window.partitionBy(*STORE).orderBy("first_sale")
+    busy_until = F.max(F.unix_micros("last_sale")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = parts.withColumn("follows_pause", F.unix_micros("first_sale") - busy_until > _LONGEST_PAUSE)
+    return paused.withColumn("spell_no", F.count_if("follows_pause").over(in_order))

@@ -1,8 +1,8 @@
 """Live totals in which each invoice counts once, and amounts are taken back when it changes.
 
 The stream's state knows which delivery counts for each invoice. When that changes, the earlier one is found
-in a ledger and booked out, and the difference is added to the totals. The state also knows the span of
-delivery ids an invoice has had, so only that part of the ledger is read, and none of it for new invoices.
+in a ledger and booked out, and the difference is added to the totals. The state also knows the hours in which
+an invoice's deliveries were received, so only those hours of the ledger are read, and none for new invoices.
 """
 
 from functools import partial
@@ -14,9 +14,10 @@ from pyspark.sql.types import DataType
 
 from tillhouse.functions.amounts import in_cents, or_zero, ratio
 from tillhouse.functions.conditions import all_present
-from tillhouse.functions.dates import utc_hour_start
+from tillhouse.functions.dates import hour_number, start_of_hour, utc_hour_start
 from tillhouse.incremental.deliveries import FIRST, LATEST, RANK, Pick, movements, per_invoice
 from tillhouse.incremental.keyed import KeyedTable
+from tillhouse.operators.periods import overlaps, touched
 from tillhouse.schemas import DELIVERED_SUM, INSTANT, LONG, TEXT, Table, struct_of
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Draft, Snapshot
@@ -57,14 +58,15 @@ def hourly_totals(source: Snapshot) -> DataFrame:
 
 def _start(runner: Runner, feed: DataFrame, totals: KeyedTable, pick: Pick) -> StreamingQuery:
     deliveries = feed.select("invoice_id", *RANK, "is_void", *totals.key, in_cents("total").alias("total"))
-    span = F.struct(F.min("delivery_id").alias("first"), F.max("delivery_id").alias("last"))
-    invoices = per_invoice(deliveries, pick, F.when(F.count("*") > 1, span).alias("earlier_ids"))
+    hours = F.collect_set(hour_number("received_at"))
+    invoices = per_invoice(deliveries, pick, F.when(F.count("*") > 1, hours).alias("hours"))
     return runner.start_batches(totals.table.name, invoices, "update", partial(_book, totals=totals, pick=pick))
 
 
 def _book(draft: Draft, batch: DataFrame, totals: KeyedTable, pick: Pick) -> None:
     ledger_name = f"{totals.table.name}_ledger"
-    entries = draft.append(ledger_name, _entries(draft, batch, ledger_name, pick)).where(~F.col("is_void"))
+    in_order = _entries(draft, batch, ledger_name, pick).sortWithinPartitions("received_at")
+    entries = draft.append(ledger_name, in_order).where(~F.col("is_void"))
     sign = F.col("sign")
     differences = entries.select(
         *totals.key,
@@ -81,12 +83,12 @@ def _entries(source: Snapshot, batch: DataFrame, ledger_name: str, pick: Pick) -
     """The ledger entries for a batch. An invoice's only delivery is booked without a look at the ledger."""
     booked = {"sign": F.lit(1)}
     if ledger_name not in source:
-        return batch.drop("earlier_ids").withColumns(booked)
+        return batch.drop("hours").withColumns(booked)
     batch = materialise(batch, source.spark)
-    new, resent = batch.where(F.isnull("earlier_ids")), batch.where(F.isnotnull("earlier_ids"))
-    first, last = resent.agg(F.min("earlier_ids.first"), F.max("earlier_ids.last")).first()
-    ledger = source.read(ledger_name).where(F.col("delivery_id").between(first, last))
-    return new.drop("earlier_ids").withColumns(booked).unionByName(movements(resent.drop("earlier_ids"), ledger, pick))
+    new, resent = batch.where(F.isnull("hours")), batch.where(F.isnotnull("hours"))
+    hours = [(start_of_hour(hour), start_of_hour(hour + 1)) for hour in touched(resent, F.explode("hours"))]
+    ledger = source.read(ledger_name).where(overlaps(hours, "received_at"))
+    return new.drop("hours").withColumns(booked).unionByName(movements(resent.drop("hours"), ledger, pick))
 
 
 def _added_up() -> list[Column]:
