@@ -114,12 +114,12 @@ def test_the_star_takes_copies_once_and_rejects_the_rest_under_their_old_ids(spa
 def test_the_quality_log_only_grows_and_can_serve_as_a_gate(spark, warehouse):
     faulty = [stored(None), stored(None), *[stored("I1", total=Decimal("-0.01"))] * 3, stored("", total=None)]
     with warehouse.draft() as first:
-        quality.log_checks(first, frame(spark, "nds_sales", faulty), "nds_sales")
+        failing = quality.log_checks(first, frame(spark, "nds_sales", faulty), "nds_sales")
     with pytest.raises(ConstraintViolation):
-        quality.require_passed(warehouse)
+        quality.require_passed(failing)
     with warehouse.draft() as second:
-        quality.log_checks(second, frame(spark, "nds_sales", []), "nds_sales")
-    quality.require_passed(warehouse)
+        passing = quality.log_checks(second, frame(spark, "nds_sales", []), "nds_sales")
+    quality.require_passed(passing)
 
     log = warehouse.read(QUALITY_LOG.name)
     assert_same_rows(log.where("check_id <= 3"), first.read(QUALITY_LOG.name))

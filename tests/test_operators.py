@@ -11,11 +11,13 @@ from tests.samples import plan_of, values
 from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.constraints import ConstraintViolation, dangling_ids, enforce, key_violations
-from tillhouse.operators.copies import collapse_copies, flag_repeats
+from tillhouse.operators.copies import collapse_copies, flag_repeats, flag_repeats_in_one_pass
 from tillhouse.operators.joins import join, lookup
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.ordered import OrderedGroups, group_sum, max_before, next_row, previous_row, rows_before
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.periods import overlaps
+from tillhouse.operators.sizes import estimated_bytes, is_small
 from tillhouse.operators.skew import hot_key_test
 
 ROWS = 6000
@@ -63,6 +65,21 @@ def test_lookup_broadcasts_only_a_small_table(spark):
     assert "Broadcast" not in plan_of(lookup(large, large, ["key"], "left"))
 
 
+def test_copies_that_compress_to_nothing_are_not_taken_for_a_small_table(spark, tmp_path):
+    spark.range(6_000_000, numPartitions=2).selectExpr("7L AS key").write.parquet(str(tmp_path / "copies"))
+    copies, large = spark.read.parquet(str(tmp_path / "copies")), spark.range(10**7).toDF("key")
+    assert estimated_bytes(copies) < 100_000 and not is_small(copies)
+    assert hot_key_test(copies, ["key"]) is not None
+    assert "Broadcast" not in plan_of(lookup(large, copies, ["key"], "semi")) + plan_of(lookup(copies, large, ["key"]))
+
+
+def test_a_filter_on_many_periods_covers_them_all_and_skips_the_wide_gaps(spark):
+    periods = [(start, start + 1) for start in (*range(0, 300, 3), 1000, 1001, 5000)]
+    found = set(values(spark.range(6000).where(overlaps(periods, "id")), "id"))
+    assert {end for period in periods for end in period} <= found <= {*range(300), 1000, 1001, 1002, 5000, 5001}
+    assert spark.range(5).where(overlaps([], "id")).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_few_rows_thin_out_a_large_table_before_it_is_shuffled(spark, skewed, how):
     table = spark.range(2_000_000).selectExpr("nullif(id * 2, 0) AS key")
@@ -138,6 +155,15 @@ def test_copies_are_told_from_conflicts(spark):
     assert values(collapse_copies(rows, "key").where("is_conflict"), "key") == ["clash"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_are_flagged_in_one_shuffle_that_spreads_hot_keys(spark, skewed):
+    rows = skewed.union(spark.sql("VALUES (-1L, -1L, 0L)"))
+    flagged = flag_repeats_in_one_pass(rows, "key", rows)
+    assert plan_of(flagged).count(") Exchange") == 1
+    assert_same_rows(flagged, flag_repeats(rows, "key"))
+    assert largest_partition(flagged) < ROWS / 3
+
+
 def test_enforce_names_each_broken_constraint(spark):
     rows = spark.sql("VALUES (1), (1), (NULL), (9) AS t(id)")
     checks = {

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.samples import record, values, write_exports
+from tests.samples import frame, record, values, write_exports
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.plans import normalise, star
+from tillhouse.plans import load, normalise, quality, star
 from tillhouse.plans.rebuild import TASK_NAMES, rebuild
 from tillhouse.plans.summary import record_funnel
 from tillhouse.schemas import LAYER_TABLES, QUALITY_LOG
@@ -92,3 +92,35 @@ def test_only_the_same_request_is_resumed(warehouse, exports):
     assert rebuild(warehouse, exports, stop_after="load", exchange_measures=True) == ["load"]
     with pytest.raises(ValueError, match="stop_after"):
         rebuild(warehouse, exports, stop_after="lunch")
+
+
+def test_a_stopped_rebuild_loads_afresh_once_the_exports_have_changed(warehouse, tmp_path):
+    folder = write_exports(tmp_path / "exports", {"a.csv": [record("I1")]})
+    rebuild(warehouse, folder, stop_after="load")
+    write_exports(tmp_path / "exports", {"late/b.csv": [record("I2")]})
+    assert rebuild(warehouse, folder) == list(TASK_NAMES)
+    assert values(warehouse.read("fact_sales"), "invoice_id") == ["I1", "I2"]
+
+
+def test_a_passing_check_of_something_else_does_not_open_the_gate(spark, warehouse, exports):
+    for _ in range(2):
+        with pytest.raises(quality.ChecksFailed, match="Negative Total"):
+            rebuild(warehouse, exports, stop_on_failed_check=True)
+        with warehouse.draft() as draft:
+            quality.require_passed(quality.log_checks(draft, frame(spark, "nds_sales", []), "nds_sales"))
+    assert warehouse.snapshot().table_names == [QUALITY_LOG.name]
+
+
+def test_a_strict_rebuild_publishes_nothing_but_the_refused_files(warehouse, exports):
+    with pytest.raises(load.ExportsRefused):
+        rebuild(warehouse, exports, all_or_nothing=True)
+    assert warehouse.snapshot().table_names == [load.REFUSED_FILES]
+    assert values(warehouse.read(load.REFUSED_FILES), "file_name", "reason") == [("c.csv", "invoice_in_earlier_file")]
+
+
+def test_after_the_load_only_validation_shuffles_good_invoices(warehouse, tmp_path, written_plans):
+    exports = write_exports(tmp_path / "exports", {"a.csv": [record("I1"), record("I2")]})
+    rebuild(warehouse, exports, stop_after="load")
+    written_plans.clear()
+    rebuild(warehouse, exports)
+    assert written_plans and "hashpartitioning(invoice_id" not in "".join(written_plans)

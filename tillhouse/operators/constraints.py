@@ -37,9 +37,14 @@ def is_too_long(column: str, width: int) -> Column:
     return F.isnotnull(column) & (F.length(column) > width)
 
 
+def width_objections(widths: Mapping[str, int]) -> dict[str, Column]:
+    """For each column, under the name of that reason to reject a row, whether it is over its width."""
+    return {f"{column}_too_long": is_too_long(column, width) for column, width in widths.items()}
+
+
 def exceeds(widths: Mapping[str, int]) -> Column:
     """Whether any of the columns is over its width."""
-    return any_of(is_too_long(column, width) for column, width in widths.items())
+    return any_of(width_objections(widths).values())
 
 
 def enforce(violations: Mapping[str, DataFrame]) -> None:

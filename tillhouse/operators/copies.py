@@ -1,14 +1,15 @@
 """Telling harmless copies of a row from rows that contradict each other.
 
-Few keys are repeated, and comparing whole rows means shuffling them. So jobs first find the repeated keys
-from the key column alone, and compare only the rows that have one.
+Few keys are repeated, and comparing whole rows is costly. So jobs first flag the rows whose key is repeated,
+and compare only those.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizes import measured
+from tillhouse.operators.skew import hot_key_test
 
 _FINGERPRINT = "_fingerprint"
 
@@ -16,7 +17,8 @@ _FINGERPRINT = "_fingerprint"
 def flag_repeats(rows: DataFrame, key: str) -> DataFrame:
     """The rows with `may_repeat`, which is false only if no other row has the same key.
 
-    Keys are counted by their 64-bit hash. A collision flags a row needlessly, but never misses one.
+    Keys are counted by their 64-bit hash, and the rows stay where they are while the repeated keys are few.
+    A collision flags a row needlessly, but never misses one.
     """
     hashed = rows.withColumn(_FINGERPRINT, F.xxhash64(key))
     counted = hashed.groupBy(_FINGERPRINT).agg((F.count("*") > 1).alias("may_repeat"))
@@ -24,6 +26,20 @@ def flag_repeats(rows: DataFrame, key: str) -> DataFrame:
     return flagged.select(*rows.columns, F.isnotnull("may_repeat").alias("may_repeat"))
 
 
+def flag_repeats_in_one_pass(rows: DataFrame, key: str, origin: DataFrame) -> DataFrame:
+    """The same flag from a single shuffle, for rows that are too costly to compute twice.
+
+    The rows of a hot key are flagged without being brought together. Hot keys are looked for in `origin`, the
+    stored table that the rows and their keys stem from.
+    """
+    is_hot = hot_key_test(origin, [key])
+    if is_hot is None:
+        return rows.withColumn("may_repeat", F.count("*").over(Window.partitionBy(key)) > 1)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    has_company = F.count("*").over(Window.partitionBy(key, "_salt")) > 1
+    return salted.withColumn("may_repeat", is_hot | has_company).drop("_salt")
+
+
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, with `is_conflict` true if the key's rows are not all equal; nulls equal each other.
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_present, any_of, first_that_applies
 from tillhouse.functions.dates import date_parts
-from tillhouse.operators.constraints import dangling_ids, enforce, exceeds, key_violations
+from tillhouse.operators.constraints import ConstraintViolation, dangling_ids, enforce, exceeds, key_violations
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.keys import number_rows
+from tillhouse.operators.parallel import side_by_side
+from tillhouse.plans.quality import count_offences, tally
 from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension, Layer
 from tillhouse.sources.tables import LayerTables, TableSource
 
@@ -81,13 +83,21 @@ def validate_dimensions(source: TableSource, layer: Layer) -> None:
     )
 
 
-def validate_sales(source: TableSource, layer: Layer) -> None:
-    """Raise ConstraintViolation unless the stored sales keep their primary key, foreign keys and widths."""
+def validate_sales(source: TableSource, layer: Layer, sales: DataFrame | None = None) -> dict[str, int]:
+    """Raise ConstraintViolation unless the stored sales, or the given ones of them, keep their keys and widths.
+
+    One tally per invoice serves the primary key, the widths and the quality checks, whose counts are returned.
+    """
     tables, name = LayerTables(source, layer), layer.sales.name
-    enforce(
-        {
-            f"primary key of {name}": key_violations(tables.sales, ["invoice_id"]),
-            f"foreign keys of {name}": dangling_ids(ids_in(tables.sales), members_of(tables.dimensions), MEMBER_ID),
-            f"widths of {name}": tables.sales.where(exceeds(layer.sales.widths)),
-        }
-    )
+    sales = tables.sales if sales is None else sales
+    offences = count_offences(tally(sales, too_wide=exceeds(layer.sales.widths)), extra=["too_wide"])
+    dangling = dangling_ids(ids_in(sales), members_of(tables.dimensions), MEMBER_ID)
+    counts, dangling_count = side_by_side(sales.sparkSession, [offences.first, dangling.count])
+    violations = {
+        f"primary key of {name}": counts.null_ids + counts.duplicate_ids,
+        f"foreign keys of {name}": dangling_count,
+        f"widths of {name}": counts.too_wide,
+    }
+    if any(violations.values()):
+        raise ConstraintViolation({constraint: count for constraint, count in violations.items() if count})
+    return counts.asDict()

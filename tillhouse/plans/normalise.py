@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import narrowed, overflows
 from tillhouse.functions.conditions import all_present, any_of, names_where
-from tillhouse.operators.constraints import enforce, exceeds, is_too_long, key_violations
+from tillhouse.operators.constraints import enforce, exceeds, key_violations, width_objections
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.sizes import gathered
 from tillhouse.plans.dimensions import (
@@ -23,7 +23,7 @@ from tillhouse.plans.dimensions import (
     validate_dimensions,
     validate_sales,
 )
-from tillhouse.schemas import NDS_SALES, NORMALISED, NORMALISED_NAMES, Dimension
+from tillhouse.schemas import NDS_SALES, NORMALISED, NORMALISED_NAMES, STAGED_NAMES, Dimension
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
@@ -53,8 +53,8 @@ def write_dimensions(draft: Draft, staging: DataFrame) -> None:
     )
 
 
-def write_sales(draft: Draft, staging: DataFrame) -> None:
-    """Replace the sales table, taking ids from the draft's dimensions, and validate the layer."""
+def write_sales(draft: Draft, staging: DataFrame) -> dict[str, int]:
+    """Replace the sales table, with ids from the draft's dimensions, and validate it; returns its quality counts."""
     dimensions = LayerTables(draft, NORMALISED).dimensions
     sales = attach_ids(accepted_sales(staging), dimensions).select(*NDS_SALES.columns)
     side_by_side(
@@ -65,7 +65,7 @@ def write_sales(draft: Draft, staging: DataFrame) -> None:
             partial(validate_dimensions, draft, NORMALISED),
         ],
     )
-    validate_sales(draft, NORMALISED)
+    return validate_sales(draft, NORMALISED)
 
 
 def refresh_dimension(draft: Draft, staging: DataFrame, dimension: Dimension, **figures: Column) -> DataFrame:
@@ -94,13 +94,23 @@ def in_normalised_terms(staging: DataFrame) -> DataFrame:
 
 def accepted_sales(staging: DataFrame) -> DataFrame:
     """The staged rows that fit the layer, in its terms."""
-    return in_normalised_terms(staging.where(~any_of(_objections().values())))
+    return in_normalised_terms(staging.where(~any_of(objections().values())))
 
 
 def rejected_sales(staging: DataFrame) -> DataFrame:
     """The other staged rows, unchanged, with all their problems listed in `reason`."""
-    objections = _objections()
-    return gathered(staging.where(any_of(objections.values()))).withColumn("reason", names_where(objections))
+    found = objections()
+    return gathered(staging.where(any_of(found.values()))).withColumn("reason", names_where(found))
+
+
+def objections() -> dict[str, Column]:
+    """Everything that keeps a staged row out of the layer, by name."""
+    key_columns = [STAGED_NAMES.get(column, column) for column in KEY_COLUMNS]
+    return {
+        **{f"{column}_null": F.isnull(column) for column in key_columns},
+        **width_objections(NORMALISED.widths),
+        **{f"{column}_overflow": overflows(column, target) for column, target in NORMALISED.decimals.items()},
+    }
 
 
 def with_measures_exchanged(staging: DataFrame) -> DataFrame:
@@ -121,14 +131,3 @@ def exchanged_measures(staging: DataFrame) -> DataFrame:
 def _booked(column: str) -> Column:
     target = NORMALISED.decimals.get(column)
     return F.col(column) if target is None else narrowed(column, target)
-
-
-def _objections() -> dict[str, Column]:
-    """Everything that keeps a staged row out of the layer, by name."""
-    staged_names = {name: staged for staged, name in NORMALISED_NAMES.items()}
-    key_columns = [staged_names.get(column, column) for column in KEY_COLUMNS]
-    return {
-        **{f"{column}_null": F.isnull(column) for column in key_columns},
-        **{f"{column}_too_long": is_too_long(column, width) for column, width in NORMALISED.widths.items()},
-        **{f"{column}_overflow": overflows(column, target) for column, target in NORMALISED.decimals.items()},
-    }

@@ -6,7 +6,7 @@ All three come from one scan and one shuffle: rows are tallied per invoice, and
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
@@ -26,6 +26,10 @@ BATCH_VERDICTS = "batch_verdicts"
 _BATCH = ("branch_id", "month_start")
 
 
+class ChecksFailed(ConstraintViolation):
+    """Quality checks that serve as a gate have failed."""
+
+
 class Check(NamedTuple):
     """A quality check, with the column of `count_offences` that holds its count."""
 
@@ -42,20 +46,23 @@ CHECKS = (
 )
 
 
-def tally(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and invoice id, the number of `rows` and of `negatives`. Tallies of the same key add up."""
-    return sales.groupBy(*by, "invoice_id").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("total") < 0).alias("negatives")
-    )
+def tally(sales: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """Per group and invoice id, the number of `rows`, of `negatives`, and of rows that meet each extra condition.
+
+    Tallies of the same key add up.
+    """
+    counts = [F.count_if(holds).alias(name) for name, holds in {"negatives": F.col("total") < 0, **extra}.items()]
+    return sales.groupBy(*by, "invoice_id").agg(F.count("*").alias("rows"), *counts)
 
 
-def count_offences(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_offences(tallies: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """Per group, `rows_checked` and the count of each check. Null ids count as one repeated value."""
     return tallies.groupBy(*by).agg(
         or_zero(F.sum("rows")).alias("rows_checked"),
         or_zero(F.sum(F.when(F.isnull("invoice_id"), F.col("rows")))).alias("null_ids"),
         F.count_if(F.col("rows") > 1).alias("duplicate_ids"),
         or_zero(F.sum("negatives")).alias("negative_totals"),
+        *[or_zero(F.sum(name)).alias(name) for name in extra],
     )
 
 
@@ -86,26 +93,25 @@ def checkable(raw: DataFrame) -> DataFrame:
 
 def log_checks(draft: Draft, sales: DataFrame, table_name: str) -> DataFrame:
     """Check the sales, append the verdicts to the quality log and return them. A FAIL stops nothing."""
-    log = draft.read_or_empty(QUALITY_LOG.name, QUALITY_LOG.schema)
-    last = log.select(F.struct(F.max("check_id").alias("id"), F.max("check_timestamp").alias("time"))).scalar()
-    position = F.array_position(F.lit([check.name for check in CHECKS]), F.col("check_name"))
-    descriptions = F.lit([check.description.format(table=table_name) for check in CHECKS])
-    entries = verdicts(count_offences(tally(sales))).withColumns(
-        {
-            "check_id": or_zero(last["id"]) + position,
-            "check_description": F.element_at(descriptions, position.cast("int")),
-            "check_timestamp": F.greatest(F.current_timestamp(), last["time"]),
-        }
-    )
-    return draft.append(QUALITY_LOG.name, entries.select(*QUALITY_LOG.columns))
+    return _log(draft, count_offences(tally(sales)), table_name)
+
 
+def log_counts(draft: Draft, counts: Mapping[str, int], table_name: str) -> DataFrame:
+    """The same for a row of `count_offences` that is known already."""
+    offences = draft.spark.range(1).withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+    return _log(draft, offences, table_name)
 
-def require_passed(source: TableSource) -> None:
-    """Use the log as a gate: raise ConstraintViolation if a check of its latest run failed."""
-    latest = source.read(QUALITY_LOG.name).orderBy(F.desc("check_id")).take(len(CHECKS))
-    failed = {entry.check_name: entry.row_count for entry in latest if entry.check_result == "FAIL"}
+
+def failed_checks(counts: Mapping[str, int]) -> dict[str, int]:
+    """The count of each check that a row of `count_offences` fails, by the check's name."""
+    return {check.name: counts[check.count_column] for check in CHECKS if counts[check.count_column]}
+
+
+def require_passed(entries: DataFrame) -> None:
+    """Raise ChecksFailed if one of the verdicts that a run of the checks has logged is FAIL."""
+    failed = dict(entries.where(F.col("check_result") == "FAIL").select("check_name", "row_count").collect())
     if failed:
-        raise ConstraintViolation(failed)
+        raise ChecksFailed(failed)
 
 
 def gate_batches(draft: Draft, sales: DataFrame, dates: DataFrame) -> None:
@@ -126,3 +132,18 @@ def gate_report(source: TableSource) -> DataFrame:
     published = source.read(PUBLISHED_SALES).groupBy(*_BATCH).agg(F.count("*").alias("published_rows"))
     report = join(source.read(BATCH_VERDICTS), published, _BATCH, "left", nulls_match=True)
     return report.withColumn("published_rows", or_zero("published_rows"))
+
+
+def _log(draft: Draft, offences: DataFrame, table_name: str) -> DataFrame:
+    log = draft.read_or_empty(QUALITY_LOG.name, QUALITY_LOG.schema)
+    last = log.select(F.struct(F.max("check_id").alias("id"), F.max("check_timestamp").alias("time"))).scalar()
+    position = F.array_position(F.lit([check.name for check in CHECKS]), F.col("check_name"))
+    descriptions = F.lit([check.description.format(table=table_name) for check in CHECKS])
+    entries = verdicts(offences).withColumns(
+        {
+            "check_id": or_zero(last["id"]) + position,
+            "check_description": F.element_at(descriptions, position.cast("int")),
+            "check_timestamp": F.greatest(F.current_timestamp(), last["time"]),
+        }
+    )
+    return draft.append(QUALITY_LOG.name, entries.select(*QUALITY_LOG.columns))

@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans import load, normalise, quality, star
 from tillhouse.schemas import NDS_SALES, NORMALISED, QUALITY_LOG, STAGING
+from tillhouse.sources.exports import listing_digest
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import LayerTables
-from tillhouse.sources.warehouse import Draft, Warehouse
+from tillhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
 _PROGRESS = "unfinished_rebuild"
+_QUALITY_COUNTS = "quality_counts_of_rebuild"
 
 
 class Request(NamedTuple):
-    """What a rebuild was asked to do. Only a rebuild of the same request is resumed."""
+    """What a rebuild was asked to do. Only a rebuild of the same request, on the same files, is resumed."""
 
     exports: str
+    listing: str
     exchange_measures: bool
+    all_or_nothing: bool
 
 
 class Task(NamedTuple):
@@ -39,7 +43,7 @@ class Task(NamedTuple):
 
 
 def _load(draft: Draft, request: Request) -> None:
-    load.load_exports(draft, request.exports)
+    load.load_exports(draft, request.exports, request.all_or_nothing)
 
 
 def _normalised_dimensions(draft: Draft, request: Request) -> None:
@@ -47,11 +51,11 @@ def _normalised_dimensions(draft: Draft, request: Request) -> None:
 
 
 def _normalised_sales(draft: Draft, request: Request) -> None:
-    normalise.write_sales(draft, _staging(draft, request))
+    draft.notes[_QUALITY_COUNTS] = normalise.write_sales(draft, _staging(draft, request))
 
 
 def _quality(draft: Draft, _: Request) -> None:
-    quality.log_checks(draft, draft.read(NDS_SALES.name), NDS_SALES.name)
+    quality.log_counts(draft, draft.notes[_QUALITY_COUNTS], NDS_SALES.name)
 
 
 def _star_dimensions(draft: Draft, _: Request) -> None:
@@ -59,7 +63,7 @@ def _star_dimensions(draft: Draft, _: Request) -> None:
 
 
 def _star_facts(draft: Draft, _: Request) -> None:
-    star.write_facts(draft, draft.read(NDS_SALES.name))
+    star.write_facts(draft, draft.read(NDS_SALES.name), is_keyed=True)
 
 
 def _staging(draft: Draft, request: Request) -> DataFrame:
@@ -83,6 +87,7 @@ def rebuild(
     exports: str,
     *,
     exchange_measures: bool = False,
+    all_or_nothing: bool = False,
     stop_on_failed_check: bool = False,
     stop_after: str | None = None,
     start_over: bool = False,
@@ -91,15 +96,16 @@ def rebuild(
 
     Args:
         exchange_measures: store income and margin in each other's column, as the old load did.
-        stop_on_failed_check: raise ConstraintViolation after logging a FAIL, and keep the old layers.
+        all_or_nothing: raise ExportsRefused if any file is refused, list those files, and keep the old layers.
+        stop_on_failed_check: raise ChecksFailed after logging a FAIL of its own, and keep the old layers.
         stop_after: pause once the named task has finished; a later call goes on from there.
-        start_over: forget a rebuild that stopped, for instance because the exports have been mended.
+        start_over: forget a rebuild that stopped. That also happens by itself if the exports have changed.
     """
     if stop_after is not None and stop_after not in TASK_NAMES:
         raise ValueError(f"stop_after must be one of {TASK_NAMES}, not {stop_after!r}")
-    request = Request(str(exports), exchange_measures)
+    request = Request(str(exports), listing_digest(warehouse.spark, str(exports)), exchange_measures, all_or_nothing)
     progress = warehouse.snapshot().notes.get(_PROGRESS)
-    resumes = progress is not None and Request(*progress["request"]) == request and not start_over
+    resumes = progress is not None and tuple(progress["request"]) == request and not start_over
     finished = progress["finished"] if resumes else []
 
     ran = []
@@ -107,13 +113,18 @@ def rebuild(
         if task.name not in finished:
             _run_with_retries(warehouse, task, request)
             ran.append(task.name)
-        if task.name == "quality" and stop_on_failed_check:
-            quality.require_passed(warehouse)
+        if task.name == "quality" and stop_on_failed_check and (failed := failed_checks(warehouse.snapshot())):
+            raise quality.ChecksFailed(failed)
         if task.name == stop_after:
             break
     return ran
 
 
+def failed_checks(source: Snapshot) -> dict[str, int]:
+    """The checks that the latest rebuild's own normalised sales fail, whatever else the log holds."""
+    return quality.failed_checks(source.notes[_QUALITY_COUNTS])
+
+
 def _run_with_retries(warehouse: Warehouse, task: Task, request: Request) -> None:
     for _ in range(task.retries):
         try:
@@ -125,7 +136,7 @@ def _run_with_retries(warehouse: Warehouse, task: Task, request: Request) -> Non
 
 def _run(warehouse: Warehouse, task: Task, request: Request) -> None:
     """Run one task on the tables held back so far, and publish the progress that results."""
-    with scratch_scope(), warehouse.draft() as draft:
+    with scratch_scope(), load.refusals_on_record(warehouse), warehouse.draft() as draft:
         if task is not TASKS[0]:
             draft.take_up()
         task.run(draft, request)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_present, any_of, names_where
-from tillhouse.operators.copies import collapse_copies, flag_repeats
+from tillhouse.operators.copies import collapse_copies, flag_repeats_in_one_pass
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans.dimensions import (
@@ -59,18 +59,25 @@ def key_maps(stored: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(old, new, MEMBER_KEY, "left", nulls_match=True).select("dimension", "nds_id", "star_id")
 
 
-def write_facts(draft: Draft, sales: DataFrame) -> None:
-    """Replace the fact table, using the draft's key maps, and validate the star."""
-    side_by_side(draft.spark, [partial(_rekey, draft, sales), partial(validate_dimensions, draft, STAR)])
+def write_facts(draft: Draft, sales: DataFrame, is_keyed: bool = False) -> None:
+    """Replace the fact table, using the draft's key maps, and validate the star.
+
+    Sales whose key has just been validated say so by `is_keyed`, and are not shuffled to find repeated invoices.
+    """
+    translated = _with_star_ids(draft, sales)
+    if is_keyed:
+        flagged = translated.withColumn("may_repeat", F.lit(False))
+    else:
+        flagged = flag_repeats_in_one_pass(translated, "invoice_id", sales)
+    side_by_side(draft.spark, [partial(_rekey, draft, flagged), partial(validate_dimensions, draft, STAR)])
     validate_sales(draft, STAR)
 
 
-def _rekey(draft: Draft, sales: DataFrame) -> None:
+def _rekey(draft: Draft, translated: DataFrame) -> None:
     """A sale with an invoice id of its own and four known members goes straight into the fact table.
 
     Only the others, of which a layer that was validated has few or none, are looked at a second time.
     """
-    translated = _with_star_ids(draft, flag_repeats(sales, "invoice_id"))
     is_plain = all_present("invoice_id", *_STAR_IDS.values()) & ~F.col("may_repeat")
     ids = {column: F.when(is_plain, F.col(star_id)).otherwise(F.col(column)) for column, star_id in _STAR_IDS.items()}
     routed = translated.withColumns(ids).select(*FACT_SALES.columns, is_plain.alias("is_plain"))

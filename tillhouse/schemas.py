@@ -171,6 +171,7 @@ EXPORT_LINES = Table("export_lines", struct_of(file_name=TEXT, line_no=LONG, lin
 SALES_RAW = Table("sales_raw", RECORD)
 STAGING_EXTRACT = Table(STAGING.name, struct_of(**_sale(DELIVERED, INT, **_STAGED_MOMENT)))
 TILL_FEED = Table("till_feed", struct_of(delivery_id=LONG, received_at=INSTANT, is_void=FLAG, **_DELIVERED_SALE))
+TILL_BACKLOG = Table("till_backlog", TILL_FEED.schema)
 MARK_SELECTIONS = Table(
     "mark_selections",
     struct_of(
@@ -239,3 +240,4 @@ LAYER_TABLES = (STAGING, *NORMALISED.tables, *STAR.tables)
 
 # Staging columns that carry another name from the normalised layer on.
 NORMALISED_NAMES = {"branch": "branch_code", "sale_date": "full_date"}
+STAGED_NAMES = {name: staged for staged, name in NORMALISED_NAMES.items()}
