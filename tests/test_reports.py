@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import DIMENSION_ROWS, plan_of, stored, write_extracts
+from tests.samples import AS_IF_LARGE, DIMENSION_ROWS, plan_of, stored, write_extracts
 from tillhouse.plans.star import build_star
 from tillhouse.reports import dashboard, queries
 from tillhouse.reports.model import MODEL_VIEW, sales_model
@@ -46,7 +46,7 @@ def test_other_parameters_give_their_own_figures(spark, data_dir, query):
 
 
 def test_one_pass_gives_the_same_sheets_as_one_query_each(star):
-    for name, figures in dashboard.refresh(sales_model(star), OTHER_CHOICE).items():
+    for name, figures in dashboard.refresh(star, OTHER_CHOICE).items():
         assert_same_rows(figures, dashboard.SHEETS[name].compute_validated(star, OTHER_CHOICE))
 
 
@@ -81,14 +81,40 @@ def test_a_sheet_reads_few_columns_and_shuffles_only_its_sums(spark, data_dir):
     assert not re.search("ReadSchema.*(invoice_id|rating|product_line)", plan)
 
 
-def test_a_sheet_without_products_shuffles_no_sales_when_the_products_are_too_many_to_broadcast(spark, tmp_path):
+@pytest.fixture
+def many_products(spark, tmp_path):
+    """Tables whose products are too many to broadcast."""
     products = [dict(product_id=number, product_line="Tea", unit_price=number) for number in range(20_000)]
     sales = [stored("I1", product_id=product_id) for product_id in (1, 2, -1, None)]
-    folder = write_extracts(tmp_path, **DIMENSION_ROWS | dict(nds_products=products, nds_sales=sales))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        sheet = queries.sales_by_city_payment(spark, folder)
-        assert not re.search(r"Exchange\nInput.*total#", plan_of(sheet))
-        assert sheet.collect() == [("Ashford", "Cash", 42)]
+        yield write_extracts(tmp_path, **DIMENSION_ROWS | dict(nds_products=products, nds_sales=sales))
+
+
+def shuffles_sales(plan: str) -> bool:
+    return bool(re.search(r"\) Exchange\nInput.*\b(total|rating)#", plan))
+
+
+def test_a_sheet_without_products_shuffles_no_sales(spark, many_products):
+    sheet = queries.sales_by_city_payment(spark, many_products)
+    assert not shuffles_sales(plan_of(sheet))
+    assert sheet.collect() == [("Ashford", "Cash", 42)]
+
+
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [(queries.rating_by_product_line, "EqualTo(month_no,1)"), (queries.customer_basket, "EqualTo(gender,Male)")],
+)
+def test_only_filtered_sums_meet_many_products(spark, many_products, query, pushed):
+    plan = plan_of(query(spark, many_products))
+    assert pushed in plan and "SortMergeJoin" in plan and not shuffles_sales(plan)
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert pushed in plan_of(query(spark, many_products))
+
+
+@pytest.mark.parametrize("query", [queries.refresh_dashboard, queries.dashboard_parameter_extract])
+def test_stored_figures_are_summed_before_they_meet_many_products(spark, many_products, written_plans, query):
+    assert not query(spark, many_products).isEmpty()
+    assert written_plans and not any(map(shuffles_sales, written_plans))
 
 
 def test_parameters_reach_the_scans(spark, data_dir):

@@ -38,11 +38,6 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, F.try_divide(numerator.cast("double"), denominator.cast("double")))
 
 
-def exact_mean(amount: Column | str) -> Column:
-    """Aggregate: the exact sum over the count, so the result does not depend on row order."""
-    return ratio(F.sum(amount), F.count(amount))
-
-
 def single_value(column: Column | str) -> Column:
     """Aggregate: the value that all non-null rows share; null if they differ."""
     return F.when(F.min(column) == F.max(column), F.min(column))

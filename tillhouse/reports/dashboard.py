@@ -5,116 +5,151 @@ sheet can be computed on its own. `refresh` sums at all grains in a single pass
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import exact_mean, single_value
+from tillhouse.functions.amounts import ratio
+from tillhouse.functions.conditions import all_of
 from tillhouse.operators.joins import union_all
-from tillhouse.reports.model import sales_with
+from tillhouse.operators.sizes import is_small
+from tillhouse.reports.model import model_without_products, product_lines, sales_model, sales_with
 from tillhouse.reports.parameters import DEFAULTS, Parameters
-from tillhouse.schemas import EXACT, MONEY_SUM, RATING_SUM
+from tillhouse.reports.sums import products_into_lines, sum_by_line, sums
+from tillhouse.schemas import CUSTOMER, DAY, EXACT, MONEY_SUM, PRODUCT, Dimension
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import LayerTables
 
+Grain = tuple[str, ...]
+
 _DATE_PARTS = {"month": F.month, "day": F.dayofmonth}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sheet:
-    """`grain` may use `month` and `day`, the parts of the sale's date; years are folded together."""
+    """`grain` may use `month` and `day`, the parts of the sale's date; years are folded together.
+
+    If it has `product_line`, that comes first. `filters` choose the sales shown, by fields of the grain.
+    """
 
     name: str
-    grain: tuple[str, ...]
-    present: Callable[[DataFrame, Parameters], DataFrame]
+    grain: Grain
+    present: Callable[[DataFrame], DataFrame]
+    filters: Mapping[Dimension, Callable[[Parameters], Column]] = field(default_factory=dict)
+
+    @property
+    def shows_lines(self) -> bool:
+        return self.grain[0] == "product_line"
 
     def compute(self, model: DataFrame, parameters: Parameters = DEFAULTS) -> DataFrame:
-        """The sheet's figures for the sales of a model."""
-        return self.present(_with_date_parts(model, self.grain).groupBy(*self.grain).agg(*_measures()), parameters)
+        """The sheet's figures for the sales of a model, such as those under a selection."""
+        return self.finish(_with_date_parts(model, self.grain).groupBy(*self.grain).agg(*sums()), parameters)
+
+    def compute_layer(self, tables: LayerTables, parameters: Parameters = DEFAULTS) -> DataFrame:
+        """The same for the model of a layer. No sale is shuffled, however many products there are."""
+        if not self.shows_lines:
+            return self.compute(model_without_products(tables), parameters)
+        return self._compute_with(tables, tables.layer.dimensions, parameters)
 
     def compute_validated(self, tables: LayerTables, parameters: Parameters = DEFAULTS) -> DataFrame:
         """The same for a layer whose foreign keys hold, such as a built star: unused dimensions are not joined."""
-        used = {"full_date" if field in _DATE_PARTS else field for field in self.grain}
+        used = {"full_date" if name in _DATE_PARTS else name for name in self.grain}
         needed = [dimension for dimension, table in tables.layer.dimensions.items() if used & set(table.columns)]
-        return self.compute(sales_with(tables, *needed), parameters)
+        return self._compute_with(tables, needed, parameters)
+
+    def shows(self, parameters: Parameters) -> Column:
+        """Whether a sale passes the sheet's filters."""
+        return all_of(condition(parameters) for condition in self.filters.values())
+
+    def finish(self, summed: DataFrame, parameters: Parameters) -> DataFrame:
+        """The sheet's figures from the sums at its grain."""
+        return self.present(summed.where(self.shows(parameters)))
 
+    def _compute_with(self, tables: LayerTables, joined: Collection[Dimension], parameters: Parameters) -> DataFrame:
+        chosen = tables.restricted({dimension: condition(parameters) for dimension, condition in self.filters.items()})
+        sales = sales_with(chosen, *{*joined} - {PRODUCT})
+        if not self.shows_lines:
+            return self.compute(sales, parameters)
+        summed = sum_by_line(_with_date_parts(sales, self.grain), product_lines(tables), self.grain[1:])
+        return self.finish(summed, parameters)
 
-def _city_payment(sums: DataFrame, _: Parameters) -> DataFrame:
-    return sums.select("city", "payment_method", "total_sum")
 
+def _city_payment(summed: DataFrame) -> DataFrame:
+    return summed.select("city", "payment_method", "total_sum")
 
-def _city_branch(sums: DataFrame, _: Parameters) -> DataFrame:
-    return sums.select("city", "branch_code", "total_sum", "single_total")
 
+def _city_branch(summed: DataFrame) -> DataFrame:
+    return summed.select("city", "branch_code", "total_sum", "single_total")
 
-def _mean_bill(sums: DataFrame, _: Parameters) -> DataFrame:
-    days = sums.select("month", "day", "bill_count", "total_sum", "mean_bill")
+
+def _mean_bill(summed: DataFrame) -> DataFrame:
+    mean_bill = ratio(F.col("total_sum"), F.col("bill_count")).alias("mean_bill")
+    days = summed.select("month", "day", "bill_count", "total_sum", mean_bill)
     return days.withColumnsRenamed({"month": "month_no", "day": "day_no"})
 
 
-def _extreme_days(sums: DataFrame, _: Parameters) -> DataFrame:
+def _extreme_days(summed: DataFrame) -> DataFrame:
     # Means are compared as decimals, so that equal means tie exactly and the earlier day wins.
     mean = F.try_divide(F.col("total_sum").cast(EXACT), F.col("bill_count"))
-    low, high = F.min(F.struct(mean, "day", "mean_bill")), F.min(F.struct(-mean, "day", "mean_bill"))
+    low, high = F.min(F.struct(mean, "day_no", "mean_bill")), F.min(F.struct(-mean, "day_no", "mean_bill"))
     return (
-        sums.where(F.isnotnull("month") & (F.col("bill_count") > 0))
-        .groupBy(F.col("month").alias("month_no"))
+        _mean_bill(summed)
+        .where(F.isnotnull("month_no") & (F.col("bill_count") > 0))
+        .groupBy("month_no")
         .agg(
-            low["day"].alias("low_day"),
+            low["day_no"].alias("low_day"),
             low["mean_bill"].alias("low_mean"),
-            high["day"].alias("high_day"),
+            high["day_no"].alias("high_day"),
             high["mean_bill"].alias("high_mean"),
         )
     )
 
 
-def _rating(sums: DataFrame, parameters: Parameters) -> DataFrame:
-    chosen = sums.where(parameters.in_month())
-    return chosen.select("product_line", F.col("month").alias("month_no"), "rating_mean", "rating_sum")
+def _rating(summed: DataFrame) -> DataFrame:
+    rating_mean = ratio(F.col("rating_sum"), F.col("rating_count")).alias("rating_mean")
+    return summed.select("product_line", F.col("month").alias("month_no"), rating_mean, "rating_sum")
 
 
-def _rating_ranks(sums: DataFrame, _: Parameters) -> DataFrame:
-    months = Window.partitionBy("product_line").orderBy(F.asc_nulls_first("rating_sum"), "month")
-    return sums.where(F.isnotnull("month")).select(
-        "product_line",
-        F.col("month").alias("month_no"),
-        "rating_sum",
-        "rating_mean",
-        F.row_number().over(months).alias("sort_position"),
-    )
+def _rating_ranks(summed: DataFrame) -> DataFrame:
+    months = Window.partitionBy("product_line").orderBy(F.asc_nulls_first("rating_sum"), "month_no")
+    position = F.row_number().over(months).alias("sort_position")
+    dated = _rating(summed).where(F.isnotnull("month_no"))
+    return dated.select("product_line", "month_no", "rating_sum", "rating_mean", position)
 
 
-def _basket(sums: DataFrame, parameters: Parameters) -> DataFrame:
+def _basket(summed: DataFrame) -> DataFrame:
     lines = Window.partitionBy("gender", "customer_type").orderBy(F.asc_nulls_first("product_line"))
-    chosen = sums.where(parameters.in_customer_group())
-    return chosen.select("product_line", "customer_id", "total_sum", F.row_number().over(lines).alias("sort_position"))
+    return summed.select("product_line", "customer_id", "total_sum", F.row_number().over(lines).alias("sort_position"))
 
 
 CITY_PAYMENT = Sheet("city_payment", ("city", "payment_method"), _city_payment)
 CITY_BRANCH = Sheet("city_branch", ("city", "branch_code"), _city_branch)
 MEAN_BILL = Sheet("mean_bill", ("month", "day"), _mean_bill)
 EXTREME_DAYS = Sheet("extreme_days", ("month", "day"), _extreme_days)
-RATING = Sheet("rating", ("product_line", "month", "month_no"), _rating)
+RATING = Sheet("rating", ("product_line", "month", "month_no"), _rating, {DAY: Parameters.in_month})
 RATING_RANKS = Sheet("rating_ranks", ("product_line", "month"), _rating_ranks)
-BASKET = Sheet("basket", ("product_line", "gender", "customer_type"), _basket)
+BASKET = Sheet("basket", ("product_line", "gender", "customer_type"), _basket, {CUSTOMER: Parameters.in_customer_group})
 
 DASHBOARD = (CITY_PAYMENT, CITY_BRANCH, MEAN_BILL, EXTREME_DAYS, RATING, BASKET)
 SHEETS = {sheet.name: sheet for sheet in (*DASHBOARD, RATING_RANKS)}
 
 
-def refresh(model: DataFrame, parameters: Parameters = DEFAULTS) -> dict[str, DataFrame]:
-    """The figures of every sheet by name. The model is read once, so all show the same state of it."""
-    grains = list(dict.fromkeys(sheet.grain for sheet in DASHBOARD))
-    fields = list(dict.fromkeys(field for grain in grains for field in grain))
-    groups = _with_date_parts(model, fields).groupingSets(grains, *fields)
-    sums = materialise(groups.agg(F.grouping_id().alias("rolled_up"), *_measures()))
-
-    def at(grain: tuple[str, ...]) -> DataFrame:
-        rolled_up = sum(1 << bit for bit, field in enumerate(reversed(fields)) if field not in grain)
-        return sums.where(F.col("rolled_up") == rolled_up)
-
-    return {sheet.name: sheet.present(at(sheet.grain), parameters) for sheet in DASHBOARD}
+def refresh(tables: LayerTables, parameters: Parameters = DEFAULTS) -> dict[str, DataFrame]:
+    """The figures of every sheet by name. The sales are summed once, so all show the same state of them."""
+    lines = product_lines(tables)
+    if is_small(lines):
+        summed = _sum_at_grains(sales_model(tables), {sheet: sheet.grain for sheet in DASHBOARD})
+    else:
+        # A sheet by line is summed per product, and the sales that it does not show fall under a null product.
+        shown = {sheet: f"{sheet.name}_product" for sheet in DASHBOARD if sheet.shows_lines}
+        products = {column: F.when(sheet.shows(parameters), F.col(PRODUCT.id)) for sheet, column in shown.items()}
+        grains = {sheet: (shown.get(sheet, sheet.grain[0]), *sheet.grain[1:]) for sheet in DASHBOARD}
+        summed = _sum_at_grains(model_without_products(tables).withColumns(products), grains)
+        for sheet, column in shown.items():
+            by_product = summed[sheet].withColumnRenamed(column, PRODUCT.id)
+            summed[sheet] = products_into_lines(by_product, lines, sheet.grain[1:])
+    return {sheet.name: sheet.finish(summed[sheet], parameters) for sheet in DASHBOARD}
 
 
 def as_marks(sheets: Mapping[str, DataFrame], parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -146,14 +181,14 @@ def _with_date_parts(model: DataFrame, fields: Collection[str]) -> DataFrame:
     return model.withColumns({name: part("full_date") for name, part in _DATE_PARTS.items() if name in fields})
 
 
-def _measures() -> list[Column]:
-    """Every aggregate that some sheet shows. The optimiser drops those that a query leaves unused."""
-    return [
-        F.sum("total").alias("total_sum"),
-        F.count("total").alias("bill_count"),
-        exact_mean("total").alias("mean_bill"),
-        single_value("total").alias("single_total"),
-        F.sum("rating").cast(RATING_SUM).alias("rating_sum"),
-        exact_mean("rating").alias("rating_mean"),
-        F.min("customer_id").alias("customer_id"),
-    ]
+def _sum_at_grains(sales: DataFrame, grains: Mapping[Sheet, Grain]) -> dict[Sheet, DataFrame]:
+    distinct = list(dict.fromkeys(grains.values()))
+    fields = list(dict.fromkeys(name for grain in distinct for name in grain))
+    groups = _with_date_parts(sales, fields).groupingSets(distinct, *fields)
+    summed = materialise(groups.agg(F.grouping_id().alias("rolled_up"), *sums()))
+
+    def at(grain: Grain) -> DataFrame:
+        rolled_up = sum(1 << bit for bit, name in enumerate(reversed(fields)) if name not in grain)
+        return summed.where(F.col("rolled_up") == rolled_up)
+
+    return {sheet: at(grain) for sheet, grain in grains.items()}

@@ -19,6 +19,8 @@ MODEL_VIEW = "sales_model"
 
 NATURAL_KEYS = ("customer_type", "gender", "product_line", "unit_price", "branch_code", "city", "full_date")
 
+_FIELD_ORDER = (BRANCH, CUSTOMER, DAY, PRODUCT)
+
 
 def sales_with(tables: LayerTables, *dimensions: Dimension, how: str = "inner") -> DataFrame:
     """The sales with the attributes of the given dimensions.
@@ -42,7 +44,7 @@ def sales_model(tables: LayerTables) -> DataFrame:
     Each dimension's own id appears once more with the dimension's name attached, as in `date_id_dim_date`.
     """
     fields = list(FACT_SALES.columns)
-    for dimension in (BRANCH, CUSTOMER, DAY, PRODUCT):
+    for dimension in _FIELD_ORDER:
         table = STAR.dimensions[dimension]
         fields += [F.col(dimension.id).alias(f"{dimension.id}_{table.name}"), *table.columns[1:]]
     return sales_with(tables, *DIMENSIONS).select(*fields)
@@ -61,6 +63,21 @@ def model_without_products(tables: LayerTables) -> DataFrame:
     return lookup(sales.where(F.isnotnull(PRODUCT.id)), unknown, [PRODUCT.id], "anti")
 
 
+def product_lines(tables: LayerTables) -> DataFrame:
+    """The line of each product."""
+    return tables.dimension(PRODUCT).select(PRODUCT.id, "product_line")
+
+
+def model_statement(database: str) -> str:
+    """The model as SQL over the star's tables in a catalog database, whose name is given as SQL."""
+    fields, joins = [f"sales.{column}" for column in FACT_SALES.columns], []
+    for dimension in _FIELD_ORDER:
+        table = STAR.dimensions[dimension]
+        fields += [f"{table.name}.{dimension.id} AS {dimension.id}_{table.name}", *table.columns[1:]]
+        joins.append(f"JOIN {database}.{table.name} ON {table.name}.{dimension.id} = sales.{dimension.id}")
+    return f"SELECT {', '.join(fields)} FROM {database}.{FACT_SALES.name} AS sales {' '.join(joins)}"
+
+
 def register_model(tables: LayerTables, name: str = MODEL_VIEW) -> DataFrame:
     """Make the model available to the session's SQL under `name`, and return it."""
     model = sales_model(tables)

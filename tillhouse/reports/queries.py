@@ -1,12 +1,14 @@
-"""The reports, run on the normalised layer of the tables at `data_dir`."""
+"""The reports, run on the tables at `data_dir`: on their normalised layer, unless they name the star."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.star import build_star
 from tillhouse.reports import cube, dashboard, selections, summaries
 from tillhouse.reports.model import model_without_products, register_model, sales_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
-from tillhouse.schemas import PRODUCT
-from tillhouse.sources.inputs import read_normalised
+from tillhouse.schemas import STAR
+from tillhouse.sources.inputs import open_tables, read_normalised
+from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
@@ -17,42 +19,57 @@ def star_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """The marks of all dashboard sheets for the chosen month and customer group, from one pass."""
-    return dashboard.as_marks(dashboard.refresh(_model(spark, data_dir), parameters), parameters)
+    return dashboard.as_marks(dashboard.refresh(read_normalised(spark, data_dir), parameters), parameters)
+
+
+def stored_star_dashboard(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """The marks of all dashboard sheets from the stored star, as reporting tools read it."""
+    star = LayerTables(open_tables(spark, data_dir), STAR)
+    return dashboard.as_marks(dashboard.refresh(star, parameters), parameters)
+
+
+def built_star_sheets(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Build the star, then compute each sheet by itself from only the dimensions it shows; returns their marks."""
+    with scratch_warehouse(spark).draft() as draft:
+        build_star(draft, read_normalised(spark, data_dir))
+    star = LayerTables(draft, STAR)
+    sheets = {sheet.name: sheet.compute_validated(star, parameters) for sheet in dashboard.DASHBOARD}
+    return dashboard.as_marks(sheets, parameters)
 
 
 def sales_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by city and payment method."""
-    return dashboard.CITY_PAYMENT.compute(_without_products(spark, data_dir))
+    return dashboard.CITY_PAYMENT.compute_layer(read_normalised(spark, data_dir))
 
 
 def sales_by_city_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by city and branch, with the bill amount where all bills agree."""
-    return dashboard.CITY_BRANCH.compute(_without_products(spark, data_dir))
+    return dashboard.CITY_BRANCH.compute_layer(read_normalised(spark, data_dir))
 
 
 def mean_bill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean bill for each day of each month, with years folded together."""
-    return dashboard.MEAN_BILL.compute(_without_products(spark, data_dir)).drop("total_sum")
+    return dashboard.MEAN_BILL.compute_layer(read_normalised(spark, data_dir)).drop("total_sum")
 
 
 def extreme_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's days with the lowest and the highest mean bill."""
-    return dashboard.EXTREME_DAYS.compute(_without_products(spark, data_dir))
+    return dashboard.EXTREME_DAYS.compute_layer(read_normalised(spark, data_dir))
 
 
 def rating_by_product_line(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Mean and summed rating per product line in the chosen month."""
-    return dashboard.RATING.compute(_model(spark, data_dir), parameters)
+    return dashboard.RATING.compute_layer(read_normalised(spark, data_dir), parameters)
 
 
 def months_ranked_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of each product line in ascending order of summed rating."""
-    return dashboard.RATING_RANKS.compute(_model(spark, data_dir))
+    return dashboard.RATING_RANKS.compute_layer(read_normalised(spark, data_dir))
 
 
 def customer_basket(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """What the chosen customer group spends on each product line, numbered in alphabetical order."""
-    return dashboard.BASKET.compute(_model(spark, data_dir), parameters)
+    return dashboard.BASKET.compute_layer(read_normalised(spark, data_dir), parameters)
 
 
 def customer_type_weekly_sales(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
@@ -92,7 +109,7 @@ def dashboard_parameter_extract(spark: SparkSession, data_dir: str) -> DataFrame
     """Precomputed rating and basket figures for every month and customer group on offer."""
     tables = read_normalised(spark, data_dir)
     with scratch_warehouse(spark).draft() as draft:
-        summaries.write_parameter_extract(draft, sales_model(tables), tables.dimension(PRODUCT))
+        summaries.write_parameter_extract(draft, tables)
     return draft.read(summaries.PARAMETER_EXTRACT)
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero, ratio, sum_or_zero
+from tillhouse.functions.conditions import any_of
 from tillhouse.functions.dates import WEEKDAYS, date_parts, hour_of_day, month_start, week_start, week_year
+from tillhouse.reports.model import product_lines, sales_with
 from tillhouse.reports.parameters import (
     CUSTOMER_LABELS,
     DEFAULTS,
@@ -13,7 +15,9 @@ from tillhouse.reports.parameters import (
     is_customer_group,
     label_of,
 )
-from tillhouse.schemas import MONEY_SUM, RATING_SUM
+from tillhouse.reports.sums import sum_by_line
+from tillhouse.schemas import BRANCH, CUSTOMER, DAY, MONEY_SUM, RATING_SUM
+from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
 PARAMETER_EXTRACT = "dashboard_extract"
@@ -76,7 +80,7 @@ def default_measures(model: DataFrame) -> DataFrame:
     )
 
 
-def write_parameter_extract(draft: Draft, model: DataFrame, products: DataFrame) -> None:
+def write_parameter_extract(draft: Draft, tables: LayerTables) -> None:
     """Store rating and basket figures for every offered month, customer group and product line.
 
     The dashboard can then answer any choice of parameters without a scan. Combinations without sales are
@@ -84,18 +88,14 @@ def write_parameter_extract(draft: Draft, model: DataFrame, products: DataFrame)
     """
     key = ["month_no", "customer_no", "product_line"]
     customer_no = F.coalesce(*[F.when(is_customer_group(label), number) for number, label in CUSTOMER_LABELS.items()])
-    figures = {
-        "sale_count": F.count("*"),
-        "total_sum": F.sum("total"),
-        "rating_count": F.count("rating"),
-        "rating_sum": F.sum("rating").cast(RATING_SUM),
+    figures = ("sale_count", "total_sum", "rating_count", "rating_sum")
+    on_offer = {
+        DAY: F.col("month_no").isin(*MONTH_LABELS),
+        CUSTOMER: any_of(map(is_customer_group, CUSTOMER_LABELS.values())),
     }
-    sold = (
-        model.where(F.col("month_no").isin(*MONTH_LABELS))
-        .withColumn("customer_no", customer_no)
-        .groupBy(*key)
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-    )
+    sales = sales_with(tables.restricted(on_offer), CUSTOMER, BRANCH, DAY).withColumn("customer_no", customer_no)
+    products = product_lines(tables)
+    sold = sum_by_line(sales, products, ["month_no", "customer_no"])
     combinations = (
         products.select("product_line")
         .dropna()

@@ -1,10 +1,11 @@
 """Tables by name and by layer, wherever they are kept."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ class LayerTables:
 
     source: TableSource
     layer: Layer
+    conditions: Mapping[Dimension, Column] = field(default_factory=dict)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -34,7 +36,12 @@ class LayerTables:
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """One dimension's table, without opening the others."""
-        return self.source.read(self.layer.dimensions[dimension].name)
+        members = self.source.read(self.layer.dimensions[dimension].name)
+        return members.where(self.conditions[dimension]) if dimension in self.conditions else members
+
+    def restricted(self, conditions: Mapping[Dimension, Column]) -> Self:
+        """The layer with only the members that meet their dimension's condition, so that joins drop other sales."""
+        return replace(self, conditions=conditions)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Views in the Spark catalog over a warehouse's tables, through which reporting tools reach them by name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from tillhouse.sources.warehouse import Snapshot
 
@@ -11,6 +11,11 @@ def create_views(snapshot: Snapshot, database: str, names: Iterable[str]) -> Non
         snapshot.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {_rows_of(snapshot, name)}")
 
 
+def create_derived_view(snapshot: Snapshot, database: str, name: str, statement: Callable[[str], str]) -> None:
+    """Add a view over the others. `statement` gives its SQL for the quoted name of the database."""
+    snapshot.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {statement(_quoted(database))}")
+
+
 def _rows_of(snapshot: Snapshot, name: str) -> str:
     schema = snapshot.schema(name)
     typed_nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in schema)
