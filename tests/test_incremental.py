@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.comparison import assert_same_rows
 from tests.samples import DIMENSION_ROWS, NOON, delivery, frame, staged, stored, values, write_extracts
 from tillhouse.audits.amounts import repair_measures
@@ -10,6 +12,9 @@ from tillhouse.incremental import archive, mart
 from tillhouse.incremental.normalised import extend_from_staging, merge_staging
 from tillhouse.incremental.staging import DELIVERIES_WITHOUT_ID, merge_feed
 from tillhouse.incremental.star import merge_into_star
+from tillhouse.incremental.update import REJECTED_UPDATES, update
+from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.plans.load import reset_layers
 from tillhouse.plans.normalise import REJECTED_SALES
 from tillhouse.plans.star import build_star
 from tillhouse.reports.model import NATURAL_KEYS, facts_with_keys
@@ -35,6 +40,57 @@ def test_deliveries_without_an_id_stay_on_record_over_several_feeds(spark, wareh
     assert values(warehouse.read(DELIVERIES_WITHOUT_ID), "delivery_id") == [1, 2]
 
 
+def test_an_older_feed_neither_revives_a_voided_invoice_nor_undoes_a_correction(spark, warehouse):
+    older = [delivery(1, "voided"), delivery(2, "corrected")]
+    newer = [delivery(3, "voided", is_void=True), delivery(4, "corrected", city="Bray")]
+    staging = frame(spark, STAGING.name, [])
+    for feed in (older, newer, [*older, delivery(0, "overlooked")]):
+        with warehouse.draft() as draft:
+            merge_feed(draft, staging, frame(spark, "till_feed", feed))
+        staging = warehouse.read(STAGING.name)
+    assert values(staging, "invoice_id", "city") == [("corrected", "Bray"), ("overlooked", "Ashford")]
+
+
+def test_a_strict_merge_refuses_text_that_is_too_long(spark, warehouse):
+    feed = frame(spark, "till_feed", [delivery(1, "I1", city="c" * 80)])
+    with pytest.raises(ConstraintViolation, match="widths"), warehouse.draft() as draft:
+        merge_feed(draft, frame(spark, STAGING.name, []), feed, strict=True)
+
+
+def test_a_correction_too_wide_for_the_star_is_on_record_until_it_is_mended(spark, tmp_path, warehouse):
+    folder = write_extracts(tmp_path / "extracts", **DIMENSION_ROWS, nds_sales=[stored("I1")])
+    with warehouse.draft() as draft:
+        build_star(draft, read_normalised(spark, folder))
+        for branch, facts, rejected in (("AB", [], [("I1", "branch_code_too_long")]), ("B", ["I1"], [])):
+            merge_into_star(draft, frame(spark, STAGING.name, [staged("I1", branch=branch)]))
+            assert values(draft.read("fact_sales"), "invoice_id") == facts
+            assert values(draft.read("star_rejected_sales"), "invoice_id", "reason") == rejected
+
+
+def test_an_update_stops_each_delivery_at_the_first_layer_that_it_breaks(spark, warehouse):
+    with warehouse.draft() as draft:
+        reset_layers(draft)
+    first = frame(spark, "till_feed", [delivery(n, f"I{n}") for n in range(1, 5)])
+    update(warehouse, [first])
+    changes = [dict(gender="g" * 11), dict(rating="100"), dict(branch="AB"), dict(is_void=True), {}, dict(is_void=True)]
+    feed = frame(spark, "till_feed", [delivery(10 + n, f"I{n}", total="5", **c) for n, c in enumerate(changes, 1)])
+    outcomes = update(warehouse, [feed, frame(spark, "till_feed", [delivery(15, "I5", total="99")])])
+    assert values(outcomes, *outcomes.columns) == [
+        ("I1", "rejected", "rejected", "rejected", 21, 21, 21),
+        ("I2", "updated", "rejected", "rejected", 5, 21, 21),
+        ("I3", "updated", "updated", "rejected", 5, 5, 21),
+        ("I4", "removed", "removed", "removed", None, None, None),
+        ("I5", "inserted", "inserted", "inserted", 5, 5, 5),
+        ("I6", "absent", "absent", "absent", None, None, None),
+    ]
+    assert values(warehouse.read(REJECTED_UPDATES), "invoice_id", "layer", "reason") == [
+        ("I1", "staging", "gender_too_long"),
+        ("I2", "normalised", "rating_overflow"),
+        ("I3", "star", "branch_too_long"),
+    ]
+    assert warehouse.read("data_quality_log").count() == 6
+
+
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir, warehouse):
     staging = read_table(spark, awkward_dir, STAGING.name)
     with warehouse.draft() as first:

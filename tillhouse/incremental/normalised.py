@@ -19,7 +19,7 @@ from tillhouse.plans.dimensions import (
     members_of,
     number_members,
 )
-from tillhouse.schemas import DIMENSIONS, NDS_SALES, NORMALISED, Dimension
+from tillhouse.schemas import DIMENSIONS, NORMALISED, Dimension
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
@@ -44,34 +44,39 @@ def extend_from_staging(draft: Draft, stored: LayerTables, staging: DataFrame) -
 
 
 def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame, voided: DataFrame | None = None) -> DataFrame:
-    """Store the layer with staging merged in; returns the stored sales with their `origin`.
-
-    A staged invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included,
-    unless their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling
-    id never comes to mean something.
-    """
-    accepted = normalise.accepted_sales(staging)
-    greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
-    extended = _write_extended(draft, stored, new_members(members_in(accepted), stored, greatest_used))
-    one_id_per_key = {d: rows.groupBy(*d.natural_key).agg(F.min(d.id).alias(d.id)) for d, rows in extended.items()}
-
-    stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
-    incoming = attach_ids(accepted, one_id_per_key).select(*NDS_SALES.columns)
-    upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
-    kept = untouched(stored.sales, accepted, voided).withColumn("origin", F.lit("kept"))
+    """Upsert the staged rows that fit the layer and set the others aside; returns the sales with their `origin`."""
     merged, _ = side_by_side(
         draft.spark,
         [
-            partial(draft.replace_labelled, NDS_SALES.name, kept.unionByName(upserted), "origin"),
+            partial(upsert_sales, draft, stored, normalise.accepted_sales(staging), voided),
             partial(draft.replace, normalise.REJECTED_SALES, normalise.rejected_sales(staging)),
         ],
     )
     return merged
 
 
-def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None) -> DataFrame:
+def upsert_sales(draft: Draft, stored: LayerTables, sales: DataFrame, voided: DataFrame | None) -> DataFrame:
+    """Store a layer with sales that carry natural keys merged in; returns the stored sales with their `origin`.
+
+    An invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included, unless
+    their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling id
+    never comes to mean something.
+    """
+    table = stored.layer.sales
+    greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
+    extended = _write_extended(draft, stored, new_members(members_in(sales), stored, greatest_used))
+    one_id_per_key = {d: rows.groupBy(*d.natural_key).agg(F.min(d.id).alias(d.id)) for d, rows in extended.items()}
+
+    stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
+    incoming = attach_ids(sales, one_id_per_key).select(*table.columns)
+    upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
+    kept = untouched(stored.sales, sales, voided).withColumn("origin", F.lit("kept"))
+    return draft.replace_labelled(table.name, kept.unionByName(upserted), "origin")
+
+
+def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None = None) -> DataFrame:
     """The sales whose invoice is neither upserted nor voided."""
-    touched = upserted if voided is None else union_all([upserted, voided])
+    touched = union_all(rows.select("invoice_id") for rows in (upserted, voided) if rows is not None)
     return lookup(sales, touched, ["invoice_id"], "anti")
 
 
@@ -79,6 +84,6 @@ def _write_extended(draft: Draft, stored: LayerTables, added: DataFrame) -> dict
     def write(dimension: Dimension) -> DataFrame:
         old = stored.dimensions[dimension].withColumn("is_new", F.lit(False))
         new = dimension_rows(added, dimension).withColumn("is_new", F.lit(True))
-        return draft.replace_labelled(NORMALISED.dimensions[dimension].name, old.unionByName(new), "is_new")
+        return draft.replace_labelled(stored.layer.dimensions[dimension].name, old.unionByName(new), "is_new")
 
     return dict(zip(DIMENSIONS, side_by_side(draft.spark, [partial(write, dimension) for dimension in DIMENSIONS])))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental import archive, history, mart, normalised, staging, star
+from tillhouse.incremental.update import update
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.star import build_star
 from tillhouse.reports.model import NATURAL_KEYS, sales_with, with_attributes
@@ -56,6 +57,12 @@ def merge_staging_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_SALES.name)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed and the backlog through all layers, enforcing their limits; returns each invoice's outcomes."""
+    tables = open_tables(spark, data_dir)
+    return update(scratch_warehouse(spark), [tables.read("till_feed"), tables.read("till_backlog")], tables)
+
+
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored sales by month, then reload the months that staging covers; returns each month's fate."""
     warehouse = scratch_warehouse(spark)

@@ -1,4 +1,8 @@
-"""Merging the till feed into staging, which keeps no ranks: feeds must be merged in the order they arrived."""
+"""Merging the till feed into staging.
+
+The rank of the delivery that counts is kept for every invoice, voided ones included. So feeds may be merged in
+any order and any number of times, and an older one never undoes a newer one.
+"""
 
 from functools import partial
 
@@ -6,37 +10,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.deliveries import RANK, per_invoice, with_sale_moment
+from tillhouse.incremental.normalised import untouched
+from tillhouse.operators.constraints import enforce, exceeds
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.schemas import STAGING, TEXT, Table, struct_of
-from tillhouse.sources.warehouse import Draft
+from tillhouse.schemas import INSTANT, LONG, STAGING, TEXT, Table, struct_of
+from tillhouse.sources.scratch import materialise, scratch_scope
+from tillhouse.sources.warehouse import Draft, Snapshot
 
 DELIVERIES_WITHOUT_ID = "deliveries_without_id"
+DELIVERY_RANKS = Table("delivery_ranks", struct_of(invoice_id=TEXT, received_at=INSTANT, delivery_id=LONG))
 VOIDED_INVOICES = Table("voided_invoices", struct_of(invoice_id=TEXT))
 
 
-def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_feed(draft: Draft, staging: DataFrame, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Store staging with each invoice's latest delivery applied: it replaces, adds or, if void, removes it.
 
-    Deliveries without an invoice id are set aside, and voided invoices are noted for the later layers.
-    Returns the stored rows with their `origin`. Each side meets only the distinct ids of the other, so
-    staging is not shuffled for a feed that is small.
+    Deliveries without an invoice id are set aside, and voided invoices are noted for the later layers. If
+    `strict`, text over the widths of staging raises ConstraintViolation. Returns the rows with their `origin`.
     """
-    kept = staging.join(feed.select("invoice_id").distinct(), "invoice_id", "anti")
-    delivered = with_sale_moment(per_invoice(feed).where(~F.col("is_void")))
-    upserted = (
-        delivered.to(staging.schema)
-        .join(staging.select("invoice_id", F.lit("updated").alias("origin")), "invoice_id", "left")
-        .fillna({"origin": "inserted"})
-    )
-    merged = kept.withColumn("origin", F.lit("kept")).unionByName(upserted)
-    voided = per_invoice(feed.select("invoice_id", *RANK, "is_void")).where("is_void").select("invoice_id")
-    without_id = draft.read_or_empty(DELIVERIES_WITHOUT_ID, feed.schema).unionByName(feed.where(F.isnull("invoice_id")))
-    stored, *_ = side_by_side(
-        draft.spark,
-        [
-            partial(draft.replace_labelled, STAGING.name, merged, "origin"),
-            partial(draft.append, VOIDED_INVOICES.name, voided),
-            partial(draft.replace, DELIVERIES_WITHOUT_ID, without_id.distinct()),
-        ],
-    )
+    with scratch_scope():
+        latest = materialise(not_outranked(draft, per_invoice(feed)))
+        delivered = with_sale_moment(latest.where(~F.col("is_void"))).to(staging.schema)
+        if strict:
+            enforce({f"widths of {STAGING.name}": delivered.where(exceeds(STAGING.widths))})
+        staged = staging.select("invoice_id", F.lit("updated").alias("origin"))
+        upserted = lookup(delivered, staged, ["invoice_id"], "left").fillna({"origin": "inserted"})
+        merged = untouched(staging, latest).withColumn("origin", F.lit("kept")).unionByName(upserted)
+        stored, *_ = side_by_side(
+            draft.spark,
+            [
+                partial(draft.replace_labelled, STAGING.name, merged, "origin"),
+                partial(draft.append, VOIDED_INVOICES.name, latest.where("is_void").select("invoice_id")),
+                partial(note_ranks, draft, latest),
+                partial(set_aside_without_id, draft, feed),
+            ],
+        )
     return stored
+
+
+def not_outranked(source: Snapshot, latest: DataFrame) -> DataFrame:
+    """Of one delivery per invoice, those that rank no lower than the one that was merged before."""
+    if DELIVERY_RANKS.name not in source:
+        return latest
+    merged = source.read(DELIVERY_RANKS.name).select("invoice_id", F.struct(*RANK).alias("merged"))
+    ranked = lookup(latest, merged, ["invoice_id"], "left")
+    return ranked.where(F.isnull("merged") | (F.struct(*RANK) >= F.col("merged"))).drop("merged")
+
+
+def note_ranks(draft: Draft, latest: DataFrame) -> None:
+    """Keep the ranks of the deliveries that are being merged."""
+    earlier = untouched(draft.read_or_empty(DELIVERY_RANKS.name, DELIVERY_RANKS.schema), latest)
+    draft.replace(DELIVERY_RANKS.name, earlier.unionByName(latest.select(*DELIVERY_RANKS.columns)))
+
+
+def set_aside_without_id(draft: Draft, feed: DataFrame) -> None:
+    """Put the deliveries that name no invoice on record."""
+    set_aside(draft, DELIVERIES_WITHOUT_ID, feed.where(F.isnull("invoice_id")))
+
+
+def set_aside(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Add rows to a table of exceptions, each only once however often its feed is merged."""
+    draft.replace(name, draft.read_or_empty(name, rows.schema).unionByName(rows).distinct())

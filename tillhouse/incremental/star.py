@@ -3,13 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.incremental.normalised import new_members, untouched
-from tillhouse.operators.constraints import exceeds
+from tillhouse.functions.conditions import names_where
+from tillhouse.incremental.normalised import new_members, untouched, upsert_sales
+from tillhouse.operators.constraints import exceeds, width_objections
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
-from tillhouse.plans.dimensions import attach_ids, dimension_rows, members_in
+from tillhouse.plans.dimensions import attach_ids, dimension_rows, members_in, validate_sales
 from tillhouse.plans.normalise import accepted_sales
-from tillhouse.schemas import FACT_SALES, STAR, Layer
+from tillhouse.plans.star import REJECTED_SALES
+from tillhouse.schemas import STAR, Layer
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
@@ -18,13 +22,21 @@ def merge_into_star(draft: Draft, staging: DataFrame, voided: DataFrame | None =
     """Upsert staged invoices into the draft's star, giving the facts that a rebuild would, under lasting ids.
 
     A staged row that the normalised layer rejects changes nothing. One that it accepts replaces the fact of
-    its invoice, or removes that fact if the row's store or product is too wide for the star. The facts of
-    `voided` invoices are removed too, unless they have been staged again.
+    its invoice or, if its store or product is too wide for the star, takes that fact's invoice to the rejected
+    sales. `voided` invoices are removed from both, unless they have been staged again.
     """
-    accepted = accepted_sales(staging)
-    upserted = with_lasting_ids(draft, STAR, accepted.where(~exceeds(STAR.widths)))
-    kept = untouched(draft.read(FACT_SALES.name), accepted, voided)
-    draft.replace(FACT_SALES.name, kept.unionByName(upserted.select(*FACT_SALES.columns)))
+    accepted, is_too_wide = accepted_sales(staging), exceeds(STAR.widths)
+    too_wide = accepted.where(is_too_wide).withColumn("reason", names_where(width_objections(STAR.widths)))
+    earlier = untouched(draft.read_or_empty(REJECTED_SALES.name, REJECTED_SALES.schema), accepted, voided)
+    removed = too_wide if voided is None else union_all([too_wide, voided])
+    facts, _ = side_by_side(
+        draft.spark,
+        [
+            partial(upsert_sales, draft, LayerTables(draft, STAR), accepted.where(~is_too_wide), removed),
+            partial(draft.replace, REJECTED_SALES.name, earlier.unionByName(too_wide.to(REJECTED_SALES.schema))),
+        ],
+    )
+    validate_sales(draft, STAR, facts.where(F.col("origin") != "kept"))
 
 
 def with_lasting_ids(draft: Draft, layer: Layer, sales: DataFrame) -> DataFrame:
