@@ -83,6 +83,9 @@ def write_awkward_extracts(folder: Path, seed: int = 0) -> str:
         nds_sales=_stored_sales(random),
         mark_selections=_marks(random),
         **_dimensions(random),
+        till_backlog=awkward_deliveries(random),
+        fact_sales={sale["invoice_id"]: sale for sale in _stored_sales(random) if sale["invoice_id"]}.values(),
+        **dict(zip(("dim_customer", "dim_product", "dim_branch", "dim_date"), _dimensions(random).values())),
     )
 
 
@@ -215,6 +218,8 @@ def _export_lines(random: Random) -> list[dict]:
     for name, shared in zip(sorted(linked), (["E-a", "E-in-unsound"], ["E-a", "E-b"], ["E-b"])):
         files[name] += [csv_line(record(invoice_id)) for invoice_id in shared]
     files["only-header.csv"] = []
+    files["я" * 100 + ".csv"] = files["я" * 3000] = [csv_line(record("E-long-name"))]
+    files["countless-fields.csv"] = ["," * 50_000, '"a",' * 50_000]
     return [
         dict(file_name=name, line_no=number, line_text=line)
         for name, lines in files.items()

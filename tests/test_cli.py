@@ -2,9 +2,13 @@
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.samples import delivery, record, values, write_exports, write_extracts
 from tillhouse.catalog import all_queries
 from tillhouse.cli import main
+from tillhouse.reports.model import sales_model
+from tillhouse.schemas import STAR
+from tillhouse.sources.tables import LayerTables
 
 
 @pytest.fixture
@@ -46,6 +50,21 @@ def test_a_rebuilt_warehouse_answers_sql_and_ready_made_queries(spark, run, ware
     assert values(spark.read.parquet(out), "status", "invoice_count") == [("equal", 2)]
 
 
+def test_an_updated_warehouse_is_unloaded_and_shown_to_reporting_tools(spark, run, warehouse, exports, feed, capsys):
+    assert run("rebuild", "--exports", exports, "--all-or-nothing") == 1
+    assert run("rebuild", "--exports", exports) == 0
+    assert run("update", "--feeds", feed, feed) == 0
+    spark.sql("CREATE DATABASE reporting")
+    assert run("views", "--database", "reporting") == 0
+    model = spark.newSession().table("reporting.sales_model")
+    assert_same_rows(model, sales_model(LayerTables(warehouse.snapshot(), STAR)))
+    assert values(model, "invoice_id", "city") == [("I1", "Ashford"), ("I3", "Bray")]
+    assert run("unload") == 0
+    assert run("load", "--all-or-nothing", "--exports", capsys.readouterr().out.splitlines()[-1]) == 0
+    assert values(warehouse.read("file_verdicts"), "file_name") == ["sales-2025-01.csv", "sales-2026-01.csv"]
+    assert values(warehouse.read("sales_data"), "invoice_id", "total") == [("I1", 21), ("I3", 21)]
+
+
 def test_inspect_names_only_the_doubtful_files(run, exports, capsys):
     assert run("inspect", "--exports", exports) == 0
     printed = capsys.readouterr().out
@@ -55,7 +74,7 @@ def test_inspect_names_only_the_doubtful_files(run, exports, capsys):
 def test_staging_from_the_streaming_load_takes_a_feed(run, warehouse, exports, feed):
     assert run("stream", "load", "--inbox", exports) == 0
     assert run("merge-feed", "--feed", feed) == 0
-    assert values(warehouse.read("sales_data"), "invoice_id", "file_name") == [("I1", "a.csv"), ("I3", None)]
+    assert values(warehouse.read("sales_data"), "invoice_id", "city") == [("I1", "Ashford"), ("I3", "Bray")]
 
 
 def test_a_replayed_stream_can_be_shown_and_compacted(run, feed, capsys):

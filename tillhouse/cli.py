@@ -5,20 +5,22 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
 from tillhouse.incremental.keyed import CurrentTables
 from tillhouse.incremental.layers import merge_layers
 from tillhouse.incremental.staging import merge_feed
+from tillhouse.incremental.update import update
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import load, quality
 from tillhouse.plans.normalise import build_normalised
 from tillhouse.plans.rebuild import TASK_NAMES, rebuild
 from tillhouse.plans.star import build_star
 from tillhouse.plans.summary import record_funnel, table_summary
+from tillhouse.plans.unload import unload, unloaded_folder
 from tillhouse.reports import dashboard
-from tillhouse.reports.model import register_model, sales_model
+from tillhouse.reports.model import MODEL_VIEW, model_statement, register_model
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.schemas import (
     EXPORT_LINES,
@@ -35,7 +37,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.exports import stream_exports, tuned_for_exports
 from tillhouse.sources.inbox import stream_feed
 from tillhouse.sources.tables import LayerTables
-from tillhouse.sources.views import create_views
+from tillhouse.sources.views import create_derived_view, create_views
 from tillhouse.sources.warehouse import MissingTable, Warehouse
 from tillhouse.streaming.load import start_loading
 from tillhouse.streaming.quality import start_quality_log
@@ -82,6 +84,7 @@ def _rebuild(options: Options) -> None:
         warehouse,
         options.exports,
         exchange_measures=options.exchange_measures,
+        all_or_nothing=options.all_or_nothing,
         stop_on_failed_check=options.stop_on_failed_check,
         stop_after=options.stop_after,
         start_over=options.start_over,
@@ -100,7 +103,8 @@ def _inspect(options: Options) -> None:
 
 def _load(options: Options) -> None:
     """Reset all layers and load CSV exports into staging."""
-    with _warehouse(options).draft() as draft:
+    warehouse = _warehouse(options)
+    with load.refusals_on_record(warehouse), warehouse.draft() as draft:
         load.reset_layers(draft)
         load.load_exports(draft, options.exports, options.all_or_nothing)
     _print(draft.read(load.FILE_VERDICTS).groupBy("status", "reason").count(), options)
@@ -118,7 +122,7 @@ def _check(options: Options) -> None:
         entries = quality.log_checks(draft, draft.read(options.table), options.table)
     _print(entries, options)
     if options.stop_on_failed_check:
-        quality.require_passed(draft)
+        quality.require_passed(entries)
 
 
 def _star(options: Options) -> None:
@@ -135,7 +139,7 @@ def _dashboard(options: Options) -> None:
         if options.sheet:
             sheets = {options.sheet: dashboard.SHEETS[options.sheet].compute_validated(star, parameters)}
         else:
-            sheets = dashboard.refresh(sales_model(star), parameters)
+            sheets = dashboard.refresh(star, parameters)
         for name, figures in sheets.items():
             draft.replace(f"dashboard_{name}", figures)
 
@@ -143,7 +147,7 @@ def _dashboard(options: Options) -> None:
 def _merge_feed(options: Options) -> None:
     """Merge a Parquet folder of till deliveries into staging."""
     with _warehouse(options).draft() as draft:
-        merge_feed(draft, draft.read(STAGING.name), draft.spark.read.schema(TILL_FEED.schema).parquet(options.feed))
+        merge_feed(draft, draft.read(STAGING.name), _feed(draft.spark, options.feed), options.strict)
 
 
 def _merge_staging(options: Options) -> None:
@@ -151,6 +155,20 @@ def _merge_staging(options: Options) -> None:
     merge_layers(_warehouse(options))
 
 
+def _update(options: Options) -> None:
+    """Carry till deliveries through all three layers at once, rejecting what breaks a layer's limits."""
+    warehouse = _warehouse(options)
+    outcomes = update(warehouse, [_feed(warehouse.spark, folder) for folder in options.feeds])
+    _print(outcomes.groupBy("staging_outcome", "normalised_outcome", "star_outcome").count(), options)
+
+
+def _unload(options: Options) -> None:
+    """Write the stored sales out as monthly CSV exports, and print their folder."""
+    with _warehouse(options).draft() as draft:
+        unload(draft, LayerTables(draft, NORMALISED))
+    print(unloaded_folder(draft))
+
+
 def _stream(options: Options) -> None:
     """Run a streaming job on an inbox folder: until it has caught up, or for good with --interval."""
     warehouse = _warehouse(options)
@@ -170,10 +188,12 @@ def _replay(options: Options) -> None:
 
 
 def _views(options: Options) -> None:
-    """Point views in a catalog database at the layers and the quality log. Give the warehouse's full path."""
+    """Point views in a catalog database at the layers, the log and the model. Give the warehouse's full path."""
     snapshot = _warehouse(options).snapshot(options.version)
     names = [table.name for table in (*LAYER_TABLES, QUALITY_LOG) if table.name in snapshot]
     create_views(snapshot, options.database, names)
+    if FACT_SALES.name in snapshot:
+        create_derived_view(snapshot, options.database, MODEL_VIEW, model_statement)
 
 
 def _compact(options: Options) -> None:
@@ -222,6 +242,10 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse)
 
 
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TILL_FEED.schema).parquet(folder)
+
+
 def _print(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)
 
@@ -247,6 +271,8 @@ _ARGUMENTS = {
     "--customer-group": dict(choices=DEFAULTS.allowed_customer_groups, default=DEFAULTS.customer_group),
     "--sheet": dict(choices=dashboard.SHEETS, help="compute this sheet alone"),
     "--feed": dict(required=True, help="Parquet folder of till deliveries"),
+    "--strict": dict(action="store_true", help="merge nothing if a text is too long for staging"),
+    "--feeds": dict(required=True, nargs="+", help="Parquet folders of till deliveries; the first wins a tie"),
     "job": dict(choices=STREAMS),
     "--inbox": dict(required=True, help="folder in which exports or deliveries arrive"),
     "--interval": dict(help='time between batches, such as "1 minute"'),
@@ -261,19 +287,20 @@ _ARGUMENTS = {
     "--out": dict(help="new Parquet folder for the result; without it, the first rows are printed"),
 }
 
+_GATES = ("--all-or-nothing", "--stop-on-failed-check")
+
 _COMMANDS = {
-    "rebuild": (
-        _rebuild,
-        ["--warehouse", "--exports", "--exchange-measures", "--stop-on-failed-check", "--stop-after", "--start-over"],
-    ),
+    "rebuild": (_rebuild, ["--warehouse", "--exports", "--exchange-measures", *_GATES, "--stop-after", "--start-over"]),
     "inspect": (_inspect, ["--warehouse", "--exports"]),
     "load": (_load, ["--warehouse", "--exports", "--all-or-nothing"]),
     "normalise": (_normalise, ["--warehouse", "--exchange-measures"]),
     "check": (_check, ["--warehouse", "--table", "--stop-on-failed-check"]),
     "star": (_star, ["--warehouse"]),
     "dashboard": (_dashboard, ["--warehouse", "--month", "--customer-group", "--sheet"]),
-    "merge-feed": (_merge_feed, ["--warehouse", "--feed"]),
+    "merge-feed": (_merge_feed, ["--warehouse", "--feed", "--strict"]),
     "merge-staging": (_merge_staging, ["--warehouse"]),
+    "update": (_update, ["--warehouse", "--feeds"]),
+    "unload": (_unload, ["--warehouse"]),
     "stream": (_stream, ["job", "--warehouse", "--inbox", "--interval"]),
     "replay": (_replay, ["job", "--warehouse", "--archive"]),
     "views": (_views, ["--warehouse", "--database", "--version"]),

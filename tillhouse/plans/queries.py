@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.operators.constraints import exceeds
-from tillhouse.plans import load, normalise, quality, raw, star
+from tillhouse.operators.joins import union_all
+from tillhouse.plans import load, normalise, quality, raw, star, unload
 from tillhouse.plans.dimensions import members_of
-from tillhouse.plans.rebuild import rebuild
+from tillhouse.plans.rebuild import failed_checks, rebuild
 from tillhouse.plans.summary import record_funnel, table_summary
 from tillhouse.reports import dashboard
-from tillhouse.reports.model import facts_with_keys, sales_model, sales_with
+from tillhouse.reports.model import facts_with_keys, sales_with
 from tillhouse.schemas import (
     BRANCH,
     CUSTOMER,
     DAY,
     DIM_BRANCH,
+    EXACT_SUM,
     FACT_SALES,
     NDS_SALES,
     NORMALISED,
@@ -25,7 +28,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.inputs import open_tables, read_normalised, read_table, restored_exports
 from tillhouse.sources.tables import LayerTables
-from tillhouse.sources.warehouse import Snapshot, scratch_warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse, scratch_warehouse
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +163,25 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_with_keys(LayerTables(warehouse.snapshot(), STAR), "total")
 
 
+def rebuild_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a strict rebuild on all exports, then without the refused ones, then ungated; returns each outcome."""
+    warehouse = scratch_warehouse(spark)
+    with restored_exports(spark, data_dir) as exports:
+        attempts = [_attempt(warehouse, exports, is_gated=True)]
+    snapshot = warehouse.snapshot()
+    refused = snapshot.read(load.REFUSED_FILES) if load.REFUSED_FILES in snapshot else None
+    with restored_exports(spark, data_dir, without=refused) as exports:
+        attempts += [_attempt(warehouse, exports, is_gated) for is_gated in (True, False)]
+    return union_all(rows.select(F.lit(number).alias("attempt"), "*") for number, rows in enumerate(attempts, 1))
+
+
+def unload_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored sales out as monthly CSV exports that the load accepts; returns their lines."""
+    with scratch_warehouse(spark).draft() as draft:
+        unload.unload(draft, read_normalised(spark, data_dir))
+    return unload.unloaded_lines(draft)
+
+
 def trace_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the master job and account for every exported record: published, or left behind where and why."""
     return record_funnel(_rebuilt(spark, data_dir))
@@ -167,7 +189,26 @@ def trace_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go the whole way: run the master job on the CSV exports, then draw the dashboard from its star."""
-    return dashboard.as_marks(dashboard.refresh(sales_model(LayerTables(_rebuilt(spark, data_dir), STAR))))
+    return dashboard.as_marks(dashboard.refresh(LayerTables(_rebuilt(spark, data_dir), STAR)))
+
+
+def _attempt(warehouse: Warehouse, exports: str, is_gated: bool) -> DataFrame:
+    """How a strict rebuild ends, and the facts that are published afterwards."""
+    outcome, refused = "published", 0
+    try:
+        rebuild(warehouse, exports, all_or_nothing=True, stop_on_failed_check=is_gated)
+    except load.ExportsRefused as failure:
+        outcome, refused = "load_failed", sum(failure.counts.values())
+    except quality.ChecksFailed:
+        outcome = "checks_failed"
+    snapshot = warehouse.snapshot()
+    return snapshot.read_or_empty(FACT_SALES.name, FACT_SALES.schema).agg(
+        F.lit(outcome).alias("outcome"),
+        F.lit(refused).cast("bigint").alias("refused_files"),
+        F.lit(None if refused else len(failed_checks(snapshot))).cast("bigint").alias("failed_checks"),
+        F.count("*").alias("fact_count"),
+        sum_or_zero("total", EXACT_SUM).alias("total_sum"),
+    )
 
 
 def _rebuilt(spark: SparkSession, data_dir: str) -> Snapshot:

@@ -6,16 +6,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import EXPORT_LINES, MARK_SELECTIONS, NORMALISED, SALES_RAW, STAGING_EXTRACT, TILL_FEED
+from tillhouse.operators.joins import lookup
+from tillhouse.schemas import (
+    EXPORT_LINES,
+    MARK_SELECTIONS,
+    NORMALISED,
+    SALES_RAW,
+    STAGING_EXTRACT,
+    STAR,
+    TILL_BACKLOG,
+    TILL_FEED,
+)
 from tillhouse.sources.exports import restore_exports
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Warehouse
 
-EXTRACTS = {
-    table.name: table
-    for table in (EXPORT_LINES, SALES_RAW, STAGING_EXTRACT, TILL_FEED, *NORMALISED.tables, MARK_SELECTIONS)
-}
+_INPUTS = (EXPORT_LINES, SALES_RAW, TILL_FEED, TILL_BACKLOG, MARK_SELECTIONS)
+EXTRACTS = {table.name: table for table in (*_INPUTS, STAGING_EXTRACT, *NORMALISED.tables, *STAR.tables)}
 
 
 @dataclass(frozen=True)
@@ -47,9 +55,13 @@ def read_normalised(spark: SparkSession, location: str) -> LayerTables:
 
 
 @contextmanager
-def restored_exports(spark: SparkSession, location: str) -> Iterator[str]:
-    """A scratch folder with the CSV exports whose lines are archived at a location, for the length of a block."""
+def restored_exports(spark: SparkSession, location: str, without: DataFrame | None = None) -> Iterator[str]:
+    """A scratch folder with the CSV exports whose lines are archived at a location, for the length of a block.
+
+    The exports that `without` lists by `file_name` are left out.
+    """
+    lines = read_table(spark, location, EXPORT_LINES.name)
     with scratch_scope():
         folder = f"{scratch_folder(spark, 'exports')}/files"
-        restore_exports(read_table(spark, location, EXPORT_LINES.name), folder)
+        restore_exports(lines if without is None else lookup(lines, without, ["file_name"], "anti"), folder)
         yield folder
