@@ -59,7 +59,7 @@ def annotate(
     fields = _arrow_schema(schema)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for block in blocks(batch.field(0), block_bytes):
                 yield _record_batch(work(*batch[block].flatten()), fields).to_struct_array()
 
@@ -75,7 +75,7 @@ def map_blocks(
     fields = _arrow_schema(schema)
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for block in blocks(batch[sized_by]):
                 yield from (_record_batch(columns, fields) for columns in work(batch[block]))
 
@@ -93,7 +93,7 @@ def map_groups(
     fields = _arrow_schema(schema)
 
     def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in _whole_groups(batches, key):
+        for batch, offsets in _whole_groups(_releasing(batches), key):
             yield from (_record_batch(columns, fields) for columns in work(batch, offsets))
 
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
@@ -128,6 +128,13 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(f"{folder.location}/{package.name}.zip")
 
 
+def _releasing(batches: Iterator) -> Iterator:
+    """Hand freed memory back after each batch. Arrow would keep it, also in workers that then stand idle."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     unfinished = None
     for batch in batches:

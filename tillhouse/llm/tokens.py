@@ -5,6 +5,7 @@ into memory: `numpy.frombuffer(token_ids, "<u4")` reads it.
 """
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_ENCODED_BLOCK_BYTES = 5 << 20
-_MEMO_BYTES = 24 << 20
+_ENCODED_BLOCK_BYTES = 3 << 19
+_MEMO_BYTES = 12 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -37,10 +38,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. Of two pairs of equal rank the left one merges first. Rows are encoded
     one by one, so null ids and repeated rows need no rule, and an unbroken run of any length takes O(n log n).
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(texts: pa.Array) -> Columns:
-        encoded = encoder.value.encode(Texts.of(texts))
+        encoded = _encoder(shared.value).encode(Texts.of(texts))
         return {"token_ids": encoded.arrow(), "n_tokens": encoded.lengths // TOKEN_TYPE.itemsize}
 
     return annotate(docs, [utf8()], work, "token_ids binary, n_tokens long", _ENCODED_BLOCK_BYTES)
@@ -99,6 +100,12 @@ class Encoder:
         return _concatenated(merged.take(pieces.indices), offsets_of(np.fromiter(map(len, matches), int))).arrow()
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """A worker keeps one memo from task to task, however many jobs it has served."""
+    return Encoder(vocabulary)
+
+
 def _word_borders(texts: Texts) -> np.ndarray:
     """Cuts that never change what the pattern matches: before a space that no white space follows."""
     is_border = np.zeros(len(texts.data) + 1, bool)
