@@ -4,8 +4,8 @@ Token ids travel as one binary value of little-endian unsigned 32-bit integers,
 into memory: `numpy.frombuffer(token_ids, "<u4")` reads it.
 """
 
-from collections.abc import Iterable
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.merging import merge_pieces
 from tillhouse.llm.tasks import Columns, annotate, utf8
 from tillhouse.llm.texts import SPACE, Texts
@@ -27,9 +26,10 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
-_ENCODED_BLOCK_BYTES = 3 << 19
-_MEMO_BYTES = 12 << 20
+_ENCODED_BLOCK_BYTES = 5 << 20
+_MEMO_BYTES = 24 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -82,22 +82,19 @@ class Encoder:
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._memo) + np.arange(len(new))
-        merged = self._merge(words.take(new).to_numpy(zero_copy_only=False))
-        ids = pa.concat_arrays([self._memo["ids"], merged]).take(places)
+        ids = pa.concat_arrays([self._memo["ids"], self._merge(words.take(new))]).take(places)
         memo = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._memo.filter(met < 0)])
         self._memo = memo[: len(memo) * _MEMO_BYTES // max(memo.nbytes, _MEMO_BYTES)]
         return ids
 
-    def _merge(self, words: Iterable[str]) -> pa.Array:
-        matches = [SPLIT_PATTERN.findall(word) for word in words]
-        pieces = pa.array([piece for found in matches for piece in found], pa.binary()).dictionary_encode()
-        ids, offsets = merge_pieces(Texts.of(pieces.dictionary), self._vocabulary)
-        merged = _packed(ids, offsets)
+    def _merge(self, words: pa.Array) -> pa.Array:
+        pieces, offsets = _split(words)
+        merged = _packed(*merge_pieces(pieces, self._vocabulary))
         if self._vocabulary.takes_whole_pieces:
-            whole = pc.index_in(pieces.dictionary, self._vocabulary.tokens.arrow())
+            whole = pc.index_in(pieces.arrow(), self._vocabulary.tokens.arrow())
             single = _packed(whole.fill_null(0).to_numpy(), np.arange(len(whole) + 1))
             merged = pc.if_else(whole.is_valid(), single, merged)
-        return _concatenated(merged.take(pieces.indices), offsets_of(np.fromiter(map(len, matches), int))).arrow()
+        return _concatenated(merged, offsets).arrow()
 
 
 @lru_cache(maxsize=1)
@@ -107,14 +104,31 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
 
 
 def _word_borders(texts: Texts) -> np.ndarray:
-    """Cuts that never change what the pattern matches: before a space that no white space follows."""
-    is_border = np.zeros(len(texts.data) + 1, bool)
-    spaces = np.flatnonzero(texts.data[:-1] == SPACE)
-    is_border[spaces] = ~_MAY_BEGIN_SPACE[texts.data[spaces + 1]]
+    """Cuts that change no match: before a space that no white space follows, and between a letter and `.` or `,`."""
+    data, is_border = texts.data, np.zeros(len(texts.data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_border[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_border[stops] = _IS_ASCII_LETTER[data[stops - 1]]
     is_border[texts.offsets] = True
     return np.flatnonzero(is_border)
 
 
+def _split(words: pa.Array) -> tuple[Texts, np.ndarray]:
+    """The matches of the pattern, and the offsets of each word's. Most words are plainly one match."""
+    flat = Texts.of(words)
+    is_plain = pc.and_(pc.starts_with(words, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, 1)))
+    others = np.flatnonzero(~is_plain.to_numpy(zero_copy_only=False))
+    is_border = np.zeros(len(flat.data) + 1, bool)
+    is_border[flat.offsets] = True
+    for end, word in zip(flat.offsets[others].tolist(), words.take(others).to_numpy(zero_copy_only=False)):
+        for piece in SPLIT_PATTERN.findall(word):
+            end += len(piece.encode())
+            is_border[end] = True
+    borders = np.flatnonzero(is_border)
+    return Texts(flat.data, borders), np.searchsorted(borders, flat.offsets)
+
+
 def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(ids.astype(TOKEN_TYPE).view(np.uint8), offsets * TOKEN_TYPE.itemsize).arrow()
 
