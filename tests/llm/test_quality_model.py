@@ -43,6 +43,12 @@ def test_gradients_equal_finite_differences():
         assert gradient.ravel() == pytest.approx([(loss(name, s) - loss(name, -s)) / 2e-6 for s in steps], abs=1e-8)
 
 
+def test_very_large_bags_take_fewer_steps():
+    bags, labels = Bags(np.random.default_rng(0).normal(size=(1000, 4)), np.array([0, 400, 1000])), np.array([1, 0])
+    bounded, short = (fit(bags, labels, training) for training in (Training(max_instances=5000), Training(steps=5)))
+    assert all(np.array_equal(bounded[name], short[name]) for name in short)
+
+
 def test_attention_finds_the_bad_passage_of_held_out_documents(corpus, model):
     scored = model.score(corpus[0].where(F.col("doc_id").between(150, 199))).collect()
     assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in scored)

@@ -4,6 +4,7 @@ An instance x is encoded as h = tanh(Ex + e). Its weight in its bag is the softm
 and the bag's score is a logistic function of the weighted sum of the h. Only bags have labels.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -30,12 +31,16 @@ class Bags:
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the course of its training with AdamW."""
+    """The size of the network and the course of its training with AdamW.
+
+    Very large bags make fewer steps, so that all steps together pass over about `max_instances` at most.
+    """
 
     hidden_size: int = 32
     attention_size: int = 16
     steps: int = 1200
     batch_size: int = 48
+    max_instances: int = 1_500_000
     learning_rate: float = 0.01
     weight_decay: float = 0.05
     seed: int = 0
@@ -80,10 +85,14 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> Weights:
     """Learn all weights from a label of 0 or 1 per bag. Without bags, the network scores everything 0.5."""
     random = np.random.default_rng(training.seed)
     weights = _initial_weights(bags.features.shape[1], training, random)
+    if not len(labels):
+        return weights
+    batch_size = min(training.batch_size, len(labels))
+    steps = min(training.steps, math.ceil(training.max_instances * len(labels) / (batch_size * len(bags.features))))
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    for step in range(1, training.steps + 1 if len(labels) else 0):
-        chosen = random.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
+    for step in range(1, steps + 1):
+        chosen = random.choice(len(labels), batch_size, replace=False)
+        rate = training.learning_rate * (1 - (step - 1) / steps)
         for name, gradient in Forward(weights, bags.take(chosen)).gradients(labels[chosen]).items():
             means[name] = _MOMENTUM * means[name] + (1 - _MOMENTUM) * gradient
             squares[name] = _SCALE_MOMENTUM * squares[name] + (1 - _SCALE_MOMENTUM) * gradient**2
