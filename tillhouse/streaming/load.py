@@ -41,8 +41,8 @@ def start_loading(runner: Runner, exports: ExportStream) -> StreamingQuery:
     `tuned_for_exports`.
     """
     records = exports.rows.where(is_complete())
-    holders = records.groupBy("invoice_id").agg(F.collect_set("file_name").alias("holders"))
-    rows = union_all([exports.rows, holders.where(F.size("holders") > 1)])
+    holders = F.when(F.count("*") > 1, F.collect_set("file_name")).alias("holders")
+    rows = union_all([exports.rows, records.groupBy("invoice_id").agg(holders).where(F.isnotnull("holders"))])
     return runner.start_batches("load", rows, "update", partial(_load_batch, exports))
 
 
