@@ -36,12 +36,19 @@ class BloomFilter:
         is_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items())
         return values.join(self.blocks, "block", "left").select(column, is_set.eqNullSafe(True).alias(name))
 
+    def screen(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The same flag on whole rows, without moving them. The filter is broadcast, so bound its capacity."""
+        blocks, found = F.broadcast(self.blocks.select(F.struct("*").alias(name))), F.col(name)
+        is_set = all_of(found[word].bitwiseAND(bit) != 0 for word, bit in _bits(value).items())
+        probed = rows.join(blocks, _block(value, self.block_count) == found["block"], "left")
+        return probed.withColumn(name, is_set.eqNullSafe(True))
 
-def _block(column: str, block_count: int) -> Column:
+
+def _block(column: str | Column, block_count: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(block_count)).alias("block")
 
 
-def _bits(column: str) -> dict[str, Column]:
+def _bits(column: str | Column) -> dict[str, Column]:
     """The value's bit in each word, picked by six bits each of a second hash."""
     picks = F.xxhash64(F.lit("bits"), column)
     one = F.lit(1).cast("bigint")
