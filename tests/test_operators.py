@@ -147,6 +147,7 @@ def test_bloom_filter_misses_nothing_and_passes_few_strangers(spark):
     members, strangers = passed.agg(F.count_if(F.col("id") < 20_000), F.count_if(F.col("id") >= 20_000)).first()
     assert members == 20_000
     assert strangers < 200
+    assert_same_rows(known.screen(spark.range(40_000), F.col("id"), "passes").where("passes"), passed)
 
 
 def test_copies_are_told_from_conflicts(spark):

@@ -41,9 +41,10 @@ def fail_after_writing(monkeypatch, module, name: str, times: int) -> None:
     step, failures = getattr(module, name), iter(range(times))
 
     def failing(*arguments):
-        step(*arguments)
+        result = step(*arguments)
         if next(failures, None) is not None:
             raise OSError("made-up outage")
+        return result
 
     monkeypatch.setattr(module, name, failing)
 
