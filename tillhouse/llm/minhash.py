@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from tillhouse.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from tillhouse.llm.candidates import LOAD_BYTES, SIGNATURE, Pairs, find_links
 from tillhouse.llm.groups import attach_groups, one_payload_each
 from tillhouse.llm.hashing import combine, mix
-from tillhouse.llm.tasks import Columns, map_blocks, utf8
+from tillhouse.llm.sieve import sparse_left_join
+from tillhouse.llm.tasks import Columns, map_blocks, spare_name, utf8
 from tillhouse.llm.texts import Texts, Words, name_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialise, outcome_of
@@ -157,15 +158,19 @@ def group_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches())
     of their texts, and get one result. A row with a null id is kept, unexamined, with nulls in the other two
     columns. An empty table stays empty.
     """
+    return attach_groups(docs, "doc_id", outcome_of(docs.sparkSession, partial(_groups, docs, measure)), "n_shingles")
 
-    def groups() -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8().alias("payload"))
-        return _groups(one_payload_each(texts), measure)
 
-    return attach_groups(docs, "doc_id", outcome_of(docs.sparkSession, groups), "n_shingles")
+def drop_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches()) -> DataFrame:
+    """The rows that `group_near_duplicates` keeps, in their own columns. Dropping the rest moves hardly any."""
+    dropped = outcome_of(docs.sparkSession, lambda: _groups(docs, measure).where("component_id != id").select("id"))
+    own_id, found = F.col("doc_id").cast("long"), spare_name(docs, "found")
+    joined = sparse_left_join(docs, own_id, dropped.toDF(found), found, own_id == F.col(found))
+    return joined.where(F.isnull(found)).drop(found)
 
 
-def _groups(payloads: DataFrame, measure: OddSketches) -> DataFrame:
+def _groups(docs: DataFrame, measure: OddSketches) -> DataFrame:
+    payloads = one_payload_each(docs.select(F.col("doc_id").cast("long").alias("id"), utf8().alias("payload")))
     signatures = materialise(map_blocks(payloads, "payload", measure.sign, f"{SIGNATURE}, n_shingles long"))
     components = find_links(signatures, payloads, measure, "id long, partner long").components()
     grouped = materialise(components.where("copies > 1 OR component_id != id").select("digest", "component_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.sieve import sparse_left_join
 from tillhouse.llm.tasks import spare_name, utf8
 
 VERSION = ["doc_id", "version"]
@@ -17,5 +18,7 @@ def attach_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFram
     """Add the array column `name` of a table with one row per version. It is empty for the other documents."""
     doc_id, version, found = (spare_name(docs, column) for column in ("found_id", "found_version", "found"))
     renamed = findings.select(*VERSION, name).toDF(doc_id, version, found)
-    is_same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64(utf8()) == F.col(version))
-    return docs.join(renamed, is_same, "left").withColumn(name, F.coalesce(found, F.array())).drop(*renamed.columns)
+    own_id = F.col("doc_id").cast("long")
+    is_same = own_id.eqNullSafe(F.col(doc_id)) & (F.xxhash64(utf8()) == F.col(version))
+    joined = sparse_left_join(docs, own_id, renamed, doc_id, is_same)
+    return joined.withColumn(name, F.coalesce(found, F.array())).drop(*renamed.columns)
