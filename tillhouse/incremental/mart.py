@@ -2,7 +2,7 @@
 
 The largest bill of a group cannot be taken back by subtraction. So a narrow ledger of the invoices is kept
 beside the summary, and the groups that a set of deliveries touches are summed again from it. The ledger is
-written in order of date. Beyond one look at its ids and dates, only the touched dates of it are read.
+searched once for the delivered invoices. It is written in order of date, so summing reads only the touched dates.
 """
 
 from collections.abc import Iterator
@@ -40,13 +40,12 @@ def start_mart(draft: Draft, staging: DataFrame) -> None:
 def apply_deliveries(draft: Draft, deliveries: DataFrame) -> None:
     """Update the groups that the deliveries' invoices enter or leave. Applying them again changes nothing."""
     arrivals = _as_invoices(deliveries.withColumn("sale_date", utc_date("sold_at")))
-    booked = lookup(draft.read(LEDGER), arrivals, ["invoice_id"], "semi")
-    dates = {row.sale_date for row in union_all([arrivals, booked]).select("sale_date").distinct().collect()}
+    entries = draft.append(LEDGER, _by_date(movements(arrivals, draft.read(LEDGER))))
+    touched = entries.where(~F.col("is_void"))
+    dates = {row.sale_date for row in touched.select("sale_date").distinct().collect()}
     on_touched_date = overlaps([(date, date) for date in dates - {None}], "sale_date")
     if None in dates:
         on_touched_date |= F.isnull("sale_date")
-    entries = draft.append(LEDGER, _by_date(movements(arrivals, draft.read(LEDGER).where(on_touched_date))))
-    touched = entries.where(~F.col("is_void"))
     ledger = draft.read(LEDGER).where(on_touched_date)
     groups = _summarise(lookup(ledger, touched, list(_GROUP), "semi", nulls_match=True))
     DAILY_MART.merge(draft, groups, delete=F.col("invoice_count") == 0)
