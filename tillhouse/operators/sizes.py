@@ -1,15 +1,18 @@
 """How large a table is, which decides between a plan for small tables and one that holds at any size."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tillhouse.sources.files import parquet_row_count
+from tillhouse.sources.files import parquet_row_count, parquet_value_bytes
 from tillhouse.sources.scratch import materialise
 
 # How many times the broadcast threshold a small table may take once its rows are unpacked.
 _UNPACKED_FACTOR = 4
 _ROW_OVERHEAD_BYTES = 8
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -25,7 +28,8 @@ def is_small(table: DataFrame) -> bool:
     """Whether one task can hold the table, by the measure of `spark.sql.autoBroadcastJoinThreshold`.
 
     The size of its files does not settle that, since millions of copies of a row compress to next to nothing.
-    So the rows that their footers count have to fit as well. Files other than Parquet are never taken as small.
+    So the rows that their footers count have to fit as well, and so do the decoded values if the table has texts
+    or arrays, which can be of any length. Files other than Parquet are never taken as small.
     """
     threshold, packed_bytes = _threshold(table.sparkSession), estimated_bytes(table)
     if packed_bytes > threshold:
@@ -33,8 +37,11 @@ def is_small(table: DataFrame) -> bool:
     files = tuple(sorted(table.inputFiles()))
     if not all(file.endswith(".parquet") for file in files):
         return False
-    row_bytes = _ROW_OVERHEAD_BYTES + table._jdf.schema().defaultSize()
-    return _stored_rows(files, packed_bytes) * row_bytes <= _UNPACKED_FACTOR * threshold
+    limit, row_bytes = _UNPACKED_FACTOR * threshold, _ROW_OVERHEAD_BYTES + table._jdf.schema().defaultSize()
+    if _footer_total(parquet_row_count, files, packed_bytes) * row_bytes > limit:
+        return False
+    is_fixed = all(isinstance(column.dataType, _FIXED_WIDTH) for column in table.schema)
+    return is_fixed or _footer_total(parquet_value_bytes, files, packed_bytes) <= limit
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -42,6 +49,11 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge") if estimated_bytes(table) <= _threshold(table.sparkSession) else table
 
 
+def size_checked(table: DataFrame) -> DataFrame:
+    """The table as a side of a plain join, which the optimiser may broadcast only if it is truly small."""
+    return table if is_small(table) else never_broadcast(table)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A derived table whose true size can be checked: it is written out unless it is known to be small."""
     return table if is_small(table) else materialise(gathered(table))
@@ -57,6 +69,6 @@ def _threshold(spark: SparkSession) -> int:
 
 
 @lru_cache(maxsize=256)
-def _stored_rows(files: tuple[str, ...], _packed_bytes: int) -> int:
+def _footer_total(figure: Callable[[SparkSession, str], int], files: tuple[str, ...], _packed_bytes: int) -> int:
     """The size is part of the key, so that files that were written anew are counted again."""
-    return sum(parquet_row_count(SparkSession.active(), file) for file in files)
+    return sum(figure(SparkSession.active(), file) for file in files)

@@ -4,6 +4,8 @@ They go through Hadoop's file system, so they reach every location the session c
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from itertools import count, takewhile
 from urllib.parse import unquote
 
@@ -83,13 +85,35 @@ class Folder:
 
 def parquet_row_count(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of a Parquet file states."""
+    with _opened_parquet(spark, uri) as reader:
+        return reader.getRecordCount()
+
+
+def parquet_value_bytes(spark: SparkSession, uri: str) -> int:
+    """The bytes that the values of a Parquet file take once decoded, by its footer. A number counts as 8.
+
+    Writers from before Parquet 2.10 do not state the decoded size of texts, which then count as they are encoded.
+    """
+
+    def decoded_bytes(chunk) -> int:
+        sizes = chunk.getSizeStatistics()
+        stated = sizes and sizes.getUnencodedByteArrayDataBytes().orElse(None)
+        return stated or max(8 * chunk.getValueCount(), chunk.getTotalUncompressedSize())
+
+    with _opened_parquet(spark, uri) as reader:
+        groups = _items(reader.getRowGroups())
+        return sum(decoded_bytes(chunk) for group in groups for chunk in _items(group.getColumns()))
+
+
+def _opened_parquet(spark: SparkSession, uri: str) -> closing:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = readers.open(spark._jsc.hadoopConfiguration(), path)
-    try:
-        return reader.getRecordCount()
-    finally:
-        reader.close()
+    return closing(readers.open(spark._jsc.hadoopConfiguration(), path))
+
+
+def _items(java_list) -> Iterator:
+    """A Java iterator would end in an exception, which takes far longer than the items themselves."""
+    return map(java_list.get, range(java_list.size()))
 
 
 class TemporaryFolder(Folder):
