@@ -17,8 +17,9 @@ from tillhouse.operators.keys import number_rows
 from tillhouse.operators.ordered import OrderedGroups, group_sum, max_before, next_row, previous_row, rows_before
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.periods import overlaps
-from tillhouse.operators.sizes import estimated_bytes, is_small
+from tillhouse.operators.sizes import estimated_bytes, is_small, size_checked
 from tillhouse.operators.skew import hot_key_test
+from tillhouse.operators.slots import in_slot_order, sharing_slots
 
 ROWS = 6000
 
@@ -73,6 +74,29 @@ def test_copies_that_compress_to_nothing_are_not_taken_for_a_small_table(spark,
     assert "Broadcast" not in plan_of(lookup(large, copies, ["key"], "semi")) + plan_of(lookup(copies, large, ["key"]))
 
 
+@pytest.mark.parametrize("value", ["repeat('ab', 10000)", "array_repeat(7L, 2500)", "array(repeat('ab', 10000))"])
+def test_few_rows_of_long_repeated_values_are_not_taken_for_a_small_table(spark, tmp_path, value):
+    spark.range(3000, numPartitions=2).selectExpr("id AS key", f"{value} AS value").write.parquet(f"{tmp_path}/long")
+    long_values, large = spark.read.parquet(f"{tmp_path}/long"), spark.range(10**7).toDF("key")
+    assert estimated_bytes(long_values) < 1_000_000 and not is_small(long_values)
+    assert is_small(long_values.select("key"))
+    assert "Broadcast" in plan_of(large.join(long_values, "key"))
+    assert "Broadcast" not in plan_of(large.join(size_checked(long_values), "key"))
+    assert "Broadcast" not in plan_of(lookup(large, long_values, ["key"]))
+
+
+def test_finding_an_id_reads_no_more_of_a_history_ten_times_as_long(spark, tmp_path):
+    def rows_read(length: int) -> int:
+        ids = spark.range(length, numPartitions=1).selectExpr("concat('I', id) AS key")
+        in_slot_order(ids, "key").write.parquet(f"{tmp_path}/{length}")
+        found = sharing_slots(spark.read.parquet(f"{tmp_path}/{length}"), ids.where("key = 'I7'"), "key")
+        assert ("I7",) in found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read(1_000_000) <= 1.1 * rows_read(100_000) < 50_000
+
+
 def test_a_filter_on_many_periods_covers_them_all_and_skips_the_wide_gaps(spark):
     periods = [(start, start + 1) for start in (*range(0, 300, 3), 1000, 1001, 5000)]
     found = set(values(spark.range(6000).where(overlaps(periods, "id")), "id"))

@@ -2,7 +2,8 @@
 
 The largest bill of a group cannot be taken back by subtraction. So a narrow ledger of the invoices is kept
 beside the summary, and the groups that a set of deliveries touches are summed again from it. The ledger is
-searched once for the delivered invoices. It is written in order of date, so summing reads only the touched dates.
+written in order of date, so summing reads only the touched dates. Its bookings are kept a second time by a hash
+of the invoice, so that a correction finds what it replaces without a search through all dates.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from tillhouse.incremental.deliveries import movements
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import in_time_order, overlaps
+from tillhouse.operators.slots import in_slot_order, sharing_slots
 from tillhouse.schemas import BILL, DATE, DELIVERED_SUM, FLAG, INSTANT, LONG, TEXT, Table, struct_of
 from tillhouse.sources.warehouse import Draft
 
@@ -24,6 +26,7 @@ _GROUP = dict(sale_date=DATE, branch=TEXT, city=TEXT)
 _INVOICE = struct_of(invoice_id=TEXT, received_at=INSTANT, delivery_id=LONG, is_void=FLAG, **_GROUP, total=BILL)
 
 LEDGER = "daily_mart_ledger"
+BOOKINGS = "daily_mart_bookings"
 DAILY_MART = KeyedTable(
     Table("daily_mart", struct_of(**_GROUP, invoice_count=LONG, total_sum=DELIVERED_SUM, largest_total=BILL)),
     key=tuple(_GROUP),
@@ -34,13 +37,16 @@ def start_mart(draft: Draft, staging: DataFrame) -> None:
     """Build the summary afresh from staging. Staged invoices have no rank, so any delivery outranks them."""
     invoices = _as_invoices(staging.withColumn("is_void", F.lit(False)))
     ledger = draft.replace(LEDGER, _by_date(invoices.withColumn("sign", F.lit(1))))
+    draft.replace(BOOKINGS, in_slot_order(ledger, "invoice_id"))
     DAILY_MART.replace(draft, _summarise(ledger))
 
 
 def apply_deliveries(draft: Draft, deliveries: DataFrame) -> None:
     """Update the groups that the deliveries' invoices enter or leave. Applying them again changes nothing."""
     arrivals = _as_invoices(deliveries.withColumn("sale_date", utc_date("sold_at")))
-    entries = draft.append(LEDGER, _by_date(movements(arrivals, draft.read(LEDGER))))
+    bookings = sharing_slots(draft.read(BOOKINGS), arrivals, "invoice_id")
+    entries = draft.append(LEDGER, _by_date(movements(arrivals, bookings)))
+    draft.append(BOOKINGS, in_slot_order(entries.where(F.col("sign") == 1), "invoice_id"))
     touched = entries.where(~F.col("is_void"))
     dates = {row.sale_date for row in touched.select("sale_date").distinct().collect()}
     on_touched_date = overlaps([(date, date) for date in dates - {None}], "sale_date")

@@ -19,6 +19,7 @@ from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.sizes import measured
+from tillhouse.operators.slots import in_slot_order
 from tillhouse.schemas import LAYER_TABLES, RECORD_FIELDS, STAGING
 from tillhouse.sources.exports import read_exports, read_records, tuned_for_exports
 from tillhouse.sources.scratch import materialise
@@ -75,7 +76,7 @@ def load_exports(draft: Draft, folder: str, all_or_nothing: bool = False) -> Non
             draft.spark,
             [
                 partial(draft.replace, STAGING.name, staged_rows(records, verdicts)),
-                partial(draft.replace, TAKEN_INVOICES, taken),
+                partial(draft.replace, TAKEN_INVOICES, in_slot_order(taken, "invoice_id")),
             ],
         )
 

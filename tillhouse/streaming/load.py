@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.amounts import in_cents, or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.slots import sharing_slots
 from tillhouse.plans.load import (
     FILE_VERDICTS,
     HIDDEN_NAME,
@@ -83,5 +84,6 @@ def _taken_invoices(source: Snapshot, batch: DataFrame) -> DataFrame | None:
     holders = batch.select("invoice_id", F.explode("holders").alias("file_name"))
     taken = lookup(holders, names, ["file_name"], "semi")
     if TAKEN_INVOICES in source:
-        taken = union_all([taken, lookup(source.read(TAKEN_INVOICES), batch, ["invoice_id"], "semi")])
+        loaded = sharing_slots(source.read(TAKEN_INVOICES), batch, "invoice_id")
+        taken = union_all([taken, lookup(loaded, batch, ["invoice_id"], "semi")])
     return taken.select("invoice_id").distinct()
