@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes, words
 from tests.llm.graphs import least_reachable
 from tillhouse.llm import candidates
-from tillhouse.llm.minhash import OddSketches, group_near_duplicates
+from tillhouse.llm.minhash import OddSketches, drop_near_duplicates, group_near_duplicates
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -76,5 +76,22 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert {(row.id, row.found, row.record, row.payload, row["a.b c"]) for row in found} == {("mine",) * 5}
 
 
+def test_dropping_leaves_a_repeated_row_once_however_the_rows_are_ordered(spark, as_if_large):
+    rows = [*[(1, "a b c", {"site": str(n)}) for n in range(9)], *[(2, "A b c", None), (3, None, None)] * 2]
+    rows += [(4, "x", None), (4, "y", None), (None, "z", None), (None, "z", None)]
+
+    def kept(ordered: list) -> list:
+        docs = spark.createDataFrame(ordered, "doc_id long, text string, notes map<string, string>")
+        docs = with_clashes(docs, "row", "goes", "found", "id")
+        result = drop_near_duplicates(docs)
+        assert result.dtypes == docs.dtypes
+        return result.orderBy("doc_id", "text").collect()
+
+    found = kept(rows)
+    assert [row[:2] for row in found] == [(None, "z"), (None, "z"), (1, "a b c"), (3, None), (4, "x"), (4, "y")]
+    assert found == kept(rows[::-1])
+
+
 def test_an_empty_table_stays_empty(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert group_near_duplicates(documents(spark, [])).collect() == []

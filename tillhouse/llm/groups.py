@@ -4,20 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import spare_name, with_fields
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import size_checked
+from tillhouse.sources.scratch import materialise
+
+
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """Each non-null `id` that several rows have."""
+    return rows.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id")
 
 
 def one_payload_each(rows: DataFrame) -> DataFrame:
-    """The least `payload` of each non-null `id`. The payloads are shuffled only if some id is repeated."""
-    named = rows.where(F.isnotnull("id"))
-    if named.groupBy("id").count().where("count > 1").count() == 0:
+    """The least `payload` of each non-null `id`. Only the payloads of repeated ids are grouped."""
+    named, repeated = rows.where(F.isnotnull("id")), materialise(repeated_ids(rows))
+    if repeated.isEmpty():
         return named
-    return named.groupBy("id").agg(F.min("payload").alias("payload"))
+    least = lookup(named, repeated, ["id"], "semi").groupBy("id").agg(F.min("payload").alias("payload"))
+    return lookup(named, repeated, ["id"], "anti").unionByName(least)
 
 
 def attach_groups(rows: DataFrame, key: str, groups: DataFrame, figure: str) -> DataFrame:
     """Add a `figure`, `component_id` and `kept` from a table by `id`. An id that it lacks is alone, with 0."""
     own_id, found = F.col(key).cast("long"), spare_name(rows, "found")
-    joined = rows.join(groups.select(F.struct("*").alias(found)), own_id == F.col(found)["id"], "left")
+    joined = rows.join(size_checked(groups).select(F.struct("*").alias(found)), own_id == F.col(found)["id"], "left")
     component_id = F.coalesce(F.col(found)["component_id"], own_id)
     result = F.struct(
         F.when(own_id.isNotNull(), F.coalesce(F.col(found)[figure], F.lit(0))).alias(figure),

@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from tillhouse.llm.candidates import LOAD_BYTES, SIGNATURE, Pairs, find_links
-from tillhouse.llm.groups import attach_groups, one_payload_each
+from tillhouse.llm.groups import attach_groups, one_payload_each, repeated_ids
 from tillhouse.llm.hashing import combine, mix
 from tillhouse.llm.sieve import sparse_left_join
 from tillhouse.llm.tasks import Columns, map_blocks, spare_name, utf8
@@ -162,11 +162,26 @@ def group_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches())
 
 
 def drop_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches()) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, in their own columns. Dropping the rest moves hardly any."""
-    dropped = outcome_of(docs.sparkSession, lambda: _groups(docs, measure).where("component_id != id").select("id"))
-    own_id, found = F.col("doc_id").cast("long"), spare_name(docs, "found")
-    joined = sparse_left_join(docs, own_id, dropped.toDF(found), found, own_id == F.col(found))
-    return joined.where(F.isnull(found)).drop(found)
+    """The rows that `group_near_duplicates` keeps, in their own columns. Dropping the rest moves hardly any.
+
+    Of the rows that are equal in a non-null id and in text, only the one with the least hash of its columns stays.
+    """
+    own_id, found, goes = F.col("doc_id").cast("long"), spare_name(docs, "found"), spare_name(docs, "goes")
+
+    def verdicts() -> DataFrame:
+        dropped = _groups(docs, measure).where("component_id != id").select("id", F.lit(True).alias("goes"))
+        repeated = repeated_ids(docs.select(own_id.alias("id"))).withColumn("goes", F.lit(False))
+        return dropped.union(repeated).groupBy("id").agg(F.max("goes")).toDF(found, goes)
+
+    joined = sparse_left_join(docs, own_id, outcome_of(docs.sparkSession, verdicts), found, own_id == F.col(found))
+    single, repeated = (joined.where(test).drop(found, goes) for test in (F.isnull(goes), ~F.col(goes)))
+    return single.union(_one_row_each(repeated))
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return rows.groupBy("doc_id", "text").agg(chosen).select("row.*")
 
 
 def _groups(docs: DataFrame, measure: OddSketches) -> DataFrame:
