@@ -28,6 +28,7 @@ from tillhouse.llm.tasks import Columns, map_blocks, map_groups
 from tillhouse.llm.texts import Texts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import size_checked
 from tillhouse.sources.scratch import materialise
 
 # An item's load is 1, and 1 more for each so many bytes of its payload. A block has about BLOCK_LOAD.
@@ -82,14 +83,19 @@ def find_links(signatures: DataFrame, payloads: DataFrame, measure: Measure, lin
     alike = [F.first(column).alias(column) for column in ("bands", "sketch")]
     counted = [F.min("id").alias("id"), F.count("*").alias("copies"), F.max("load").alias("load")]
     items = materialise(signatures.groupBy("digest").agg(*counted, *alike))
-    members = materialise(items.drop("digest").join(_shared_bands(items, measure), "id").join(payloads, "id"))
+    in_company = size_checked(items.drop("digest")).join(_shared_bands(items, measure), "id")
+    members = materialise(_with_payloads(in_company, payloads))
     anchored = materialise(_anchored(members, measure))
     seats = _seats(members.join(anchored, "id", "left").withColumn("label", F.coalesce("label", "id")), measure)
     screened = materialise(map_groups(seats, _TILE, partial(_screen, measure), _SEAT))
-    loaded = screened.join(members.select("id", "payload"), "id")
+    loaded = _with_payloads(size_checked(screened), members)
     return Links(items, anchored, materialise(map_groups(loaded, _TILE, partial(_confirm, measure), link_schema)))
 
 
+def _with_payloads(rows: DataFrame, source: DataFrame) -> DataFrame:
+    return rows.join(size_checked(source.select("id", "payload")), "id")
+
+
 def _bucket(measure: Measure) -> Column:
     width = measure.band_bytes
     return F.xxhash64("band", F.substring("bands", F.col("band") * width + 1, width)).alias("bucket")
@@ -116,7 +122,7 @@ def _anchored(members: DataFrame, measure: Measure) -> DataFrame:
     differences = [F.col("sketch")[n].bitwiseXOR(F.col("anchor_sketch")[n]) for n in range(measure.sketch_bits // 64)]
     is_close = reduce(operator.add, map(F.bit_count, differences)) <= measure.max_distance
     close = lookup(offers, leaders.drop("anchor"), ["label"]).where(is_close)
-    chosen = close.groupBy("id").agg(F.min("label").alias("label")).join(members.select("id", "payload"), "id")
+    chosen = _with_payloads(close.groupBy("id").agg(F.min("label").alias("label")), members)
 
     def passed(trials: pa.RecordBatch) -> Iterator[Columns]:
         yield trials.filter(measure.is_anchored(trials["payload"], trials["anchor"]))

@@ -22,6 +22,7 @@ from tillhouse.llm.texts import Lines, Texts
 from tillhouse.llm.variants import Variants, is_within_edits
 from tillhouse.llm.versions import VERSION, attach_findings, text_versions
 from tillhouse.operators.joins import join, lookup
+from tillhouse.operators.sizes import size_checked
 from tillhouse.sources.scratch import materialise, outcome_of
 
 _PLACE = [*VERSION, "line_no"]
@@ -79,7 +80,7 @@ def _with_shared_key(keyed: DataFrame) -> DataFrame:
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy(*VERSION).agg(F.collect_set("line_no").alias("numbers"))
-    found = join(texts, wanted, VERSION, "inner", nulls_match=True)
+    found = join(size_checked(texts), wanted, VERSION, "inner", nulls_match=True)
     cut = found.select(*VERSION, "numbers", F.split(F.col("text").cast("string"), "\n").alias("lines"))
     numbered = cut.select(*VERSION, "lines", F.explode("numbers").alias("line_no"))
     return numbered.select(*_PLACE, F.get("lines", "line_no").cast("binary").alias("line")).distinct()
@@ -91,11 +92,13 @@ def _near_copies(lines: DataFrame, bound: Neighbourhood) -> DataFrame:
     lines = lines.select(F.struct(*_PLACE).alias("place"), "line")
     middle = materialise(map_blocks(lines, "line", partial(_middle_keys, bound), schema))
     matched = _with_shared_key(middle).groupBy("place").agg(F.collect_set("key").alias("keys"))
-    variants = materialise(map_blocks(lines.join(matched, "place"), "line", partial(_exact_keys, bound), schema))
+    suspects = matched.join(size_checked(lines), "place")
+    variants = materialise(map_blocks(suspects, "line", partial(_exact_keys, bound), schema))
     spans = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.max("place").alias("latest"))
     joined = lookup(variants, materialise(spans.where("earlier < latest").drop("latest")), ["key"])
     pairs = joined.where("earlier < place").groupBy("place").agg(F.min("earlier").alias("earlier"))
-    trials = lookup(materialise(pairs.join(lines, "place")), lines.toDF("earlier", "earlier_line"), ["earlier"])
+    later = materialise(pairs.join(size_checked(lines), "place"))
+    trials = lookup(later, lines.toDF("earlier", "earlier_line"), ["earlier"])
     return map_blocks(trials.select("place.*", "line", "earlier_line"), "line", partial(_verify, bound), _PLACE_SCHEMA)
 
 

@@ -26,6 +26,7 @@ from tillhouse.llm.tasks import Columns, annotate, map_blocks, map_groups, utf8
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.versions import VERSION, attach_findings, text_versions
 from tillhouse.operators.joins import join, lookup
+from tillhouse.operators.sizes import size_checked
 from tillhouse.sources.scratch import materialise, outcome_of
 
 MIN_LENGTH = 200
@@ -95,7 +96,8 @@ def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
     distinct = segments.groupBy(*_SEGMENT).agg(first, (F.count("*") > 1).alias("is_copied"))
     cuts = F.collect_list(F.struct("start", "size", *_SEGMENT, "is_copied"))
     wanted = distinct.select("first.*", *_SEGMENT, "is_copied").groupBy(*VERSION).agg(F.sort_array(cuts).alias("cuts"))
-    return map_blocks(join(texts, wanted, VERSION, "inner", nulls_match=True), "text", _cut, _SEGMENT_TEXTS)
+    sources = join(size_checked(texts), wanted, VERSION, "inner", nulls_match=True)
+    return map_blocks(sources, "text", _cut, _SEGMENT_TEXTS)
 
 
 def _spans_in_segments(segments: DataFrame, dealing: _Dealing) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import spare_name
 from tillhouse.operators.bloom import BloomFilter
+from tillhouse.operators.sizes import size_checked
 
 # The filter is broadcast, and so stops growing at 24 MB. With more ids it lets more rows through to the exact join.
 _MAX_CAPACITY = 16_000_000
@@ -18,5 +19,5 @@ def sparse_left_join(rows: DataFrame, key: Column, findings: DataFrame, found_ke
     passes = spare_name(rows, "passes")
     screened = BloomFilter.of(findings, found_key, min(findings.count(), _MAX_CAPACITY)).screen(rows, key, passes)
     nulls = [F.lit(None).cast(column.dataType) for column in findings.schema]
-    joined = screened.where(F.col(passes)).join(findings, condition, "left")
+    joined = screened.where(F.col(passes)).join(size_checked(findings), condition, "left")
     return joined.union(screened.where(~F.col(passes)).select("*", *nulls)).drop(passes)
