@@ -4,6 +4,9 @@ Items that agree in a band share a bucket. A pair is a candidate in the first bu
 sketches are close. Pairs exist only inside a task, which first screens a bucket by the sketches alone. Only the
 items that have a candidate there are sent a second time, with the payloads that the exact test needs.
 
+To tell a pair's first bucket, an item takes its earlier bands into each one, which costs the square of their
+number. So where most items of a bucket meet by chance, a screening without any bands thins them out beforehand.
+
 Three things keep large groups in hand, and none of them loses a link:
 
 * Exact copies are one item.
@@ -42,8 +45,8 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _TILE = ["bucket", "first_block", "second_block"]
 _SEAT = """
-    bucket long, first_block long, second_block long, block long, id long, label long, copies long,
-    earlier_bands binary, sketch array<long>
+    bucket long, first_block long, second_block long, block long, id long, label long, copies long, band int,
+    sketch array<long>, earlier_bands binary
 """
 
 
@@ -55,6 +58,7 @@ class Measure(Protocol):
     sketch_bits: int
     max_distance: int
     crowd: int
+    meets_by_chance: bool
 
     def is_anchored(self, payloads: pa.Array, anchors: pa.Array) -> np.ndarray:
         """Whether each payload is linked to its anchor so closely that it need not meet the anchor's others."""
@@ -86,9 +90,15 @@ def find_links(signatures: DataFrame, payloads: DataFrame, measure: Measure, lin
     in_company = size_checked(items.drop("digest")).join(_shared_bands(items, measure), "id")
     members = materialise(_with_payloads(in_company, payloads))
     anchored = materialise(_anchored(members, measure))
-    seats = _seats(members.join(anchored, "id", "left").withColumn("label", F.coalesce("label", "id")), measure)
-    screened = materialise(map_groups(seats, _TILE, partial(_screen, measure), _SEAT))
-    loaded = _with_payloads(size_checked(screened), members)
+    places = _labelled(members, anchored).select("*", F.inline("shared")).select("*", _bucket(measure))
+    layouts = materialise(_layouts(places.where("is_crowded")))
+    if measure.meets_by_chance:
+        everywhere = _seats(_in_every_band(_labelled(items, anchored), measure), layouts)
+        close = _screened(everywhere.withColumn("bands", F.lit(b"")), measure)
+        seats, source = close.join(size_checked(items.select("id", "bands")), "id"), payloads
+    else:
+        seats, source = _seats(places, layouts), members
+    loaded = _with_payloads(_screened(seats, measure), source)
     return Links(items, anchored, materialise(map_groups(loaded, _TILE, partial(_confirm, measure), link_schema)))
 
 
@@ -96,18 +106,31 @@ def _with_payloads(rows: DataFrame, source: DataFrame) -> DataFrame:
     return rows.join(size_checked(source.select("id", "payload")), "id")
 
 
+def _labelled(items: DataFrame, anchored: DataFrame) -> DataFrame:
+    return items.join(anchored, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
 def _bucket(measure: Measure) -> Column:
     width = measure.band_bytes
     return F.xxhash64("band", F.substring("bands", F.col("band") * width + 1, width)).alias("bucket")
 
 
-def _shared_bands(items: DataFrame, measure: Measure) -> DataFrame:
-    """For each item with company: the bands in which it has some, and the least ids of its crowded buckets."""
+def _in_every_band(items: DataFrame, measure: Measure) -> DataFrame:
     banded = items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(measure.band_count - 1))))
-    places = banded.select("id", "band", "load", _bucket(measure))
+    return banded.select("*", _bucket(measure))
+
+
+def _shared_bands(items: DataFrame, measure: Measure) -> DataFrame:
+    """For each item with company: the bands in which it has some, and the least ids of its crowded buckets.
+
+    Where items meet by chance, all have company, and so only that of a crowd counts.
+    """
+    places = _in_every_band(items, measure).select("id", "band", "load", "bucket")
     is_crowded = (F.count("*") > measure.crowd) | (F.sum("load") > BLOCK_LOAD)
     buckets = places.groupBy("bucket").agg(F.count("*").alias("size"), F.when(is_crowded, F.min("id")).alias("leader"))
-    shared = lookup(places.drop("load"), materialise(buckets.where("size > 1").drop("size")), ["bucket"])
+    has_company = F.isnotnull("leader") | F.lit(not measure.meets_by_chance)
+    counting = materialise(buckets.where((F.col("size") > 1) & has_company).drop("size"))
+    shared = lookup(places.drop("load"), counting, ["bucket"])
     return shared.groupBy("id").agg(
         F.collect_set(F.struct("band", F.isnotnull("leader").alias("is_crowded"))).alias("shared"),
         F.collect_set("leader").alias("leaders"),
@@ -131,29 +154,39 @@ def _anchored(members: DataFrame, measure: Measure) -> DataFrame:
     return map_blocks(trials, "payload", passed, "id long, label long")
 
 
-def _seats(members: DataFrame, measure: Measure) -> DataFrame:
-    """A row for each member and tile. The blocks of a bucket's main label come last and do not meet each other."""
-    places = members.select("*", F.inline("shared")).select("*", _bucket(measure)).drop("payload", "shared", "leaders")
-    labels = places.where("is_crowded").groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    layouts = labels.groupBy("bucket").agg(
+def _layouts(crowded: DataFrame) -> DataFrame:
+    """The label with the most load in each crowded bucket, and the numbers of blocks for it and for the others."""
+    labels = crowded.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
+    return labels.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("main_label"),
         F.ceil(F.max("load") / BLOCK_LOAD).alias("main_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("other_blocks"),
     )
+
+
+def _seats(places: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A row for each place and tile. The blocks of a bucket's main label come last and do not meet each other."""
+    places = places.select("bucket", "id", "label", "copies", "band", "sketch", "bands")
     main_blocks, other_blocks = F.coalesce("main_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("id")
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
     met = F.explode(F.sequence(F.lit(0), other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1))
-    placed = lookup(places, materialise(layouts), ["bucket"], "left").where(other_blocks > 0)
+    placed = lookup(places, layouts, ["bucket"], "left").where(other_blocks > 0)
     return placed.select("*", block.alias("block"), met.alias("met")).select(
-        "bucket",
+        *places.columns,
+        "block",
         F.least("block", "met").alias("first_block"),
         F.greatest("block", "met").alias("second_block"),
-        *("block", "id", "label", "copies", "sketch"),
-        F.substring("bands", 1, F.col("band") * measure.band_bytes).alias("earlier_bands"),
     )
 
 
+def _screened(seats: DataFrame, measure: Measure) -> DataFrame:
+    """The seats that have a candidate in their tile, stored."""
+    earlier_bands = F.substring("bands", 1, F.col("band") * measure.band_bytes).alias("earlier_bands")
+    sent = seats.select(*_TILE, "block", "id", "label", "copies", "band", "sketch", earlier_bands)
+    return size_checked(materialise(map_groups(sent, _TILE, partial(_screen, measure), _SEAT)))
+
+
 def _screen(measure: Measure, seats: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
     has_candidate = np.zeros(len(seats), bool)
     for ones, others, _ in _candidates(measure, seats, tiles):
@@ -169,7 +202,7 @@ def _candidates(measure: Measure, seats: pa.RecordBatch, tiles: np.ndarray) -> I
     labels = seats["label"].to_numpy()
     sketches = seats["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(seats), -1).T.copy()
     earlier = Texts.of(seats["earlier_bands"])
-    is_earlier = np.arange(measure.band_count) < earlier.lengths[:, None] // measure.band_bytes
+    is_earlier = np.arange(0, earlier.lengths.max(), measure.band_bytes) < earlier.lengths[:, None]
     bands = np.zeros(is_earlier.shape, f"u{measure.band_bytes}")
     bands[is_earlier] = earlier.data.view(bands.dtype)
     for ones, others in _meetings(seats, tiles):

@@ -43,6 +43,8 @@ class SignHashing:
     crowd: int = 8 * _BUCKET_SIZE
     seed: int = 0
 
+    meets_by_chance = True
+
     @classmethod
     def for_corpus(cls, vector_count: int, threshold: float, miss_rate: float) -> Self:
         """Enough bits to keep buckets small, and enough tables to miss no more of the pairs at the threshold."""

@@ -45,6 +45,7 @@ class OddSketches:
     seed: int = 0
 
     band_bytes = 8
+    meets_by_chance = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.sketch_bits % 64:
