@@ -40,6 +40,19 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, as_if_large,
     assert {n: row[2:] for n, row in found.items()} == {n: (is_link[n].sum(), r, n == r) for n, r in wanted.items()}
 
 
+def test_vectors_that_meet_by_chance_take_no_bands_into_their_buckets(spark, monkeypatch):
+    vectors, carriers, map_groups = np.random.default_rng(2).normal(size=(600, 128)), set(), candidates.map_groups
+    vectors[1] = vectors[0] + 0.3 * vectors[1]
+
+    def noting(seats, *arguments):
+        carriers.update(row.id for row in seats.where("length(earlier_bands) > 0").select("id").collect())
+        return map_groups(seats, *arguments)
+
+    monkeypatch.setattr(candidates, "map_groups", noting)
+    found = group_similar_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
+    assert set(by_id(found.where("n_links > 0"), "vec_id")) == carriers == {0, 1}
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0]), (22, None)]
