@@ -38,6 +38,13 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark):
     assert len({row.shard for row in found if row.doc_id is None}) == 1
 
 
+def test_many_rows_without_an_id_are_not_numbered_by_one_task(spark, as_if_large):
+    docs = documents(spark, ((None, f"text {n}") for n in range(3000)))
+    numbered = assign_shards(docs, [1, 1], ties=["text"]).select("slot", F.spark_partition_id()).collect()
+    assert sorted(slot for slot, _ in numbered) == list(range(3000))
+    assert max(Counter(task for _, task in numbered).values()) < 1000
+
+
 def test_rows_of_one_key_are_written_to_one_shard(spark, tmp_path):
     docs, location = documents(spark, ((n, f"site {n % 7}") for n in range(70))), str(tmp_path / "shards")
     write_shards(assign_shards(docs, [1] * 4, key="text"), location)

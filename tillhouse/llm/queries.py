@@ -18,6 +18,7 @@ from tillhouse.llm.sharding import assign_shards, shard_of
 from tillhouse.llm.tasks import utf8
 from tillhouse.llm.tokens import decode, encode
 from tillhouse.llm.vocabulary import Vocabulary
+from tillhouse.sources.scratch import materialise
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
@@ -62,7 +63,7 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     records = read_corpus(spark, location).select(
         "doc_id", (F.length(utf8()).cast("long") + 8).alias("size"), F.crc32(utf8()).alias("text_crc32")
     )
-    sharded = assign_shards(records, [1] * SHARD_COUNT, ties=["text_crc32", "size"])
+    sharded = assign_shards(materialise(records), [1] * SHARD_COUNT, ties=["text_crc32", "size"])
     grown = shard_of("doc_id", [1] * (SHARD_COUNT + 1)).alias("grown_shard")
     return sharded.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown)
 

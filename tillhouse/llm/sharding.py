@@ -38,12 +38,12 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, by its `key` column, and its `slot` there, gapless from 0.
 
-    Slots follow a hash of `doc_id`, which shuffles a shard repeatably and spreads it over all tasks even if one
-    key has most of the rows. Texts are not looked at. Rows with equal or null ids all stay, and take neighbouring
-    slots in the order of the `ties` columns. An empty table gives an empty one.
+    Slots follow a hash of `doc_id` and the `ties` columns, which shuffles a shard repeatably and spreads it over
+    all tasks even if most rows share a key or lack an id. Texts are not looked at. Rows with equal or null ids all
+    stay, and those that are equal in `ties` as well take neighbouring slots. An empty table gives an empty one.
     """
-    placed = rows.withColumn("shard", shard_of(key, weights, seed))
-    return shuffled_positions(placed, "shard", F.xxhash64("doc_id", F.lit(seed)), ["doc_id", *ties], "slot")
+    placed, identity = rows.withColumn("shard", shard_of(key, weights, seed)), ["doc_id", *ties]
+    return shuffled_positions(placed, "shard", F.xxhash64(*identity, F.lit(seed)), identity, "slot")
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
