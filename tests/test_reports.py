@@ -1,17 +1,19 @@
 """The dashboard's parameters and sheets, and the plans that they run with."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import AS_IF_LARGE, DIMENSION_ROWS, plan_of, stored, write_extracts
+from tests.samples import AS_IF_LARGE, DIMENSION_ROWS, day, plan_of, stored, write_extracts
 from tillhouse.plans.star import build_star
 from tillhouse.reports import dashboard, queries
-from tillhouse.reports.model import MODEL_VIEW, sales_model
+from tillhouse.reports.model import MODEL_VIEW, sales_model, sales_of_chosen_dates
 from tillhouse.reports.parameters import Parameters
 from tillhouse.reports.selections import selected_sales
-from tillhouse.schemas import STAR
+from tillhouse.schemas import DAY, STAR
 from tillhouse.session import temporary_settings
 from tillhouse.sources.inputs import read_normalised, read_table
 from tillhouse.sources.tables import LayerTables
@@ -55,6 +57,23 @@ def test_a_sheet_of_a_validated_star_reads_only_the_dimensions_it_shows(star):
     assert [table.name for table in STAR.tables if f"/{table.name}/" in files] == ["dim_branch", "fact_sales"]
 
 
+def test_a_month_of_a_built_star_is_read_without_the_other_months(spark, warehouse, tmp_path):
+    dates = [day(number * 7 % 24, date(2024 + number // 12, 1 + number % 12, 5)) for number in range(24)]
+    sales = [stored(f"I{number}", date_id=number % 24) for number in range(24_000)]
+    extracts = write_extracts(tmp_path / "extracts", **DIMENSION_ROWS | dict(nds_dates=dates, nds_sales=sales))
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "100"}), warehouse.draft() as draft:
+        build_star(draft, read_normalised(spark, extracts))
+    built = LayerTables(draft, STAR)
+    februaries = sales_of_chosen_dates(built.restricted({DAY: OTHER_CHOICE.in_month()}))
+    assert len(februaries.collect()) == 2000
+    scan = februaries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 6000
+    sheet = dashboard.RATING.compute_validated(built, OTHER_CHOICE)
+    assert "GreaterThanOrEqual(date_id,14)" in plan_of(sheet)
+    assert sheet.collect() == [("Tea", 2, 7.5, 15_000)]
+    assert sales_of_chosen_dates(built.restricted({DAY: F.col("year_no") == 1999})).isEmpty()
+
+
 def test_a_selection_filters_any_sheet(spark, awkward_dir):
     marks = read_table(spark, awkward_dir, "mark_selections").where("selection_id < 4 AND field_set != 'everything'")
     selected = selected_sales(sales_model(read_normalised(spark, awkward_dir)), marks)

@@ -2,6 +2,8 @@
 
 Each normalised id reaches its star id through the natural key. Those two hops are taken on the
 dimensions and stored as key maps, so the sales need one join per dimension instead of two.
+
+Date ids ascend with the date and each file of facts is sorted by them, so a report on a month skips the others.
 """
 
 from functools import partial
@@ -22,7 +24,7 @@ from tillhouse.plans.dimensions import (
     validate_dimensions,
     validate_sales,
 )
-from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR, TEXT, Table, struct_of
+from tillhouse.schemas import DAY, DIMENSIONS, FACT_SALES, STAR, TEXT, Table, struct_of
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Draft
@@ -81,7 +83,8 @@ def _rekey(draft: Draft, translated: DataFrame) -> None:
     is_plain = all_present("invoice_id", *_STAR_IDS.values()) & ~F.col("may_repeat")
     ids = {column: F.when(is_plain, F.col(star_id)).otherwise(F.col(column)) for column, star_id in _STAR_IDS.items()}
     routed = translated.withColumns(ids).select(*FACT_SALES.columns, is_plain.alias("is_plain"))
-    draft.route(routed, "is_plain", {"true": FACT_SALES.name, "false": _DOUBTFUL_SALES})
+    by_date = routed.sortWithinPartitions("is_plain", DAY.id)
+    draft.route(by_date, "is_plain", {"true": FACT_SALES.name, "false": _DOUBTFUL_SALES})
 
     draft.create(REJECTED_SALES.name, REJECTED_SALES.schema)
     if draft.folders(_DOUBTFUL_SALES):

@@ -14,7 +14,13 @@ from tillhouse.functions.amounts import ratio
 from tillhouse.functions.conditions import all_of
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.sizes import is_small
-from tillhouse.reports.model import model_without_products, product_lines, sales_model, sales_with
+from tillhouse.reports.model import (
+    model_without_products,
+    product_lines,
+    sales_model,
+    sales_of_chosen_dates,
+    with_attributes,
+)
 from tillhouse.reports.parameters import DEFAULTS, Parameters
 from tillhouse.reports.sums import products_into_lines, sum_by_line, sums
 from tillhouse.schemas import CUSTOMER, DAY, EXACT, MONEY_SUM, PRODUCT, Dimension
@@ -50,13 +56,18 @@ class Sheet:
         """The same for the model of a layer. No sale is shuffled, however many products there are."""
         if not self.shows_lines:
             return self.compute(model_without_products(tables), parameters)
-        return self._compute_with(tables, tables.layer.dimensions, parameters)
+        chosen = self._restrict(tables, parameters)
+        return self._compute_with(chosen.sales, chosen, tables.layer.dimensions, parameters)
 
     def compute_validated(self, tables: LayerTables, parameters: Parameters = DEFAULTS) -> DataFrame:
-        """The same for a layer whose foreign keys hold, such as a built star: unused dimensions are not joined."""
+        """The same for a layer whose foreign keys hold, such as a built star.
+
+        Unused dimensions are not joined, and a filter on the date is passed on to the scan of the sales.
+        """
         used = {"full_date" if name in _DATE_PARTS else name for name in self.grain}
         needed = [dimension for dimension, table in tables.layer.dimensions.items() if used & set(table.columns)]
-        return self._compute_with(tables, needed, parameters)
+        chosen = self._restrict(tables, parameters)
+        return self._compute_with(sales_of_chosen_dates(chosen), chosen, needed, parameters)
 
     def shows(self, parameters: Parameters) -> Column:
         """Whether a sale passes the sheet's filters."""
@@ -66,9 +77,13 @@ class Sheet:
         """The sheet's figures from the sums at its grain."""
         return self.present(summed.where(self.shows(parameters)))
 
-    def _compute_with(self, tables: LayerTables, joined: Collection[Dimension], parameters: Parameters) -> DataFrame:
-        chosen = tables.restricted({dimension: condition(parameters) for dimension, condition in self.filters.items()})
-        sales = sales_with(chosen, *{*joined} - {PRODUCT})
+    def _restrict(self, tables: LayerTables, parameters: Parameters) -> LayerTables:
+        return tables.restricted({dimension: condition(parameters) for dimension, condition in self.filters.items()})
+
+    def _compute_with(
+        self, sales: DataFrame, tables: LayerTables, joined: Collection[Dimension], parameters: Parameters
+    ) -> DataFrame:
+        sales = with_attributes(sales, tables, {*joined} - {PRODUCT}, "inner")
         if not self.shows_lines:
             return self.compute(sales, parameters)
         summed = sum_by_line(_with_date_parts(sales, self.grain), product_lines(tables), self.grain[1:])

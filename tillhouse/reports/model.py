@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import dangling_ids
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.periods import overlaps, touched
 from tillhouse.operators.sizes import is_small, measured
 from tillhouse.schemas import BRANCH, CUSTOMER, DAY, DIMENSIONS, FACT_SALES, PRODUCT, STAR, Dimension
 from tillhouse.sources.tables import LayerTables
@@ -38,6 +39,18 @@ def with_attributes(sales: DataFrame, tables: LayerTables, dimensions: Iterable[
     return sales
 
 
+def sales_of_chosen_dates(tables: LayerTables) -> DataFrame:
+    """At least the sales on the dates that the layer is restricted to.
+
+    A join alone would read all sales. As ranges of ids the dates reach the scan, which skips the other pages of
+    files that are sorted by date.
+    """
+    if DAY not in tables.conditions:
+        return tables.sales
+    chosen = touched(tables.dimension(DAY), DAY.id)
+    return tables.sales.where(overlaps([(date_id, date_id) for date_id in chosen], DAY.id))
+
+
 def sales_model(tables: LayerTables) -> DataFrame:
     """The 28 fields of the model, for the sales that all four dimensions know.
 
