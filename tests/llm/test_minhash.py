@@ -78,7 +78,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_dropping_leaves_a_repeated_row_once_however_the_rows_are_ordered(spark, as_if_large):
     rows = [*[(1, "a b c", {"site": str(n)}) for n in range(9)], *[(2, "A b c", None), (3, None, None)] * 2]
-    rows += [(4, "x", None), (4, "y", None), (None, "z", None), (None, "z", None)]
+    rows += [(4, "x", None), (4, "y", None), (None, "z", None), (None, "z", None), (None, "w", None)]
 
     def kept(ordered: list) -> list:
         docs = spark.createDataFrame(ordered, "doc_id long, text string, notes map<string, string>")
@@ -88,7 +88,7 @@ def test_dropping_leaves_a_repeated_row_once_however_the_rows_are_ordered(spark,
         return result.orderBy("doc_id", "text").collect()
 
     found = kept(rows)
-    assert [row[:2] for row in found] == [(None, "z"), (None, "z"), (1, "a b c"), (3, None), (4, "x"), (4, "y")]
+    assert [row[:2] for row in found] == [(None, "w"), (None, "z"), (1, "a b c"), (3, None), (4, "x"), (4, "y")]
     assert found == kept(rows[::-1])
 
 

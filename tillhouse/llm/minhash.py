@@ -165,7 +165,7 @@ def group_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches())
 def drop_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches()) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, in their own columns. Dropping the rest moves hardly any.
 
-    Of the rows that are equal in a non-null id and in text, only the one with the least hash of its columns stays.
+    Of the rows that are equal in id, be it null, and in text, only the one with the least hash of its columns stays.
     """
     own_id, found, goes = F.col("doc_id").cast("long"), spare_name(docs, "found"), spare_name(docs, "goes")
 
@@ -176,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, measure: OddSketches = OddSketches())
 
     joined = sparse_left_join(docs, own_id, outcome_of(docs.sparkSession, verdicts), found, own_id == F.col(found))
     single, repeated = (joined.where(test).drop(found, goes) for test in (F.isnull(goes), ~F.col(goes)))
-    return single.union(_one_row_each(repeated))
+    return single.where(own_id.isNotNull()).union(_one_row_each(repeated.union(docs.where(own_id.isNull()))))
 
 
 def _one_row_each(docs: DataFrame) -> DataFrame:
