@@ -83,6 +83,7 @@ def test_few_rows_of_long_repeated_values_are_not_taken_for_a_small_table(spark,
     assert "Broadcast" in plan_of(large.join(long_values, "key"))
     assert "Broadcast" not in plan_of(large.join(size_checked(long_values), "key"))
     assert "Broadcast" not in plan_of(lookup(large, long_values, ["key"]))
+    assert "SortMergeJoin LeftOuter" in plan_of(lookup(spark.range(3000).toDF("key"), long_values, ["key"], "left"))
 
 
 def test_finding_an_id_reads_no_more_of_a_history_ten_times_as_long(spark, tmp_path):

@@ -29,7 +29,7 @@ def lookup(
         return join(rows, F.broadcast(table), on, how, nulls_match)
     if is_small(rows):
         thinned = join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
-        return join(rows, thinned, on, how, nulls_match)
+        return join(rows, never_broadcast(thinned), on, how, nulls_match)
     is_hot = hot_key_test(rows, on)
     if is_hot is not None:
         salts = shuffle_partitions(rows.sparkSession)
