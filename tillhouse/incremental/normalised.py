@@ -19,7 +19,7 @@ from tillhouse.plans.dimensions import (
     members_of,
     number_members,
 )
-from tillhouse.schemas import DIMENSIONS, NORMALISED, Dimension
+from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
@@ -60,7 +60,7 @@ def upsert_sales(draft: Draft, stored: LayerTables, sales: DataFrame, voided: Da
 
     An invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included, unless
     their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling id
-    never comes to mean something.
+    never comes to mean something. Each file is sorted by date id, so that a report on a month can skip the others.
     """
     table = stored.layer.sales
     greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
@@ -71,7 +71,8 @@ def upsert_sales(draft: Draft, stored: LayerTables, sales: DataFrame, voided: Da
     incoming = attach_ids(sales, one_id_per_key).select(*table.columns)
     upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
     kept = untouched(stored.sales, sales, voided).withColumn("origin", F.lit("kept"))
-    return draft.replace_labelled(table.name, kept.unionByName(upserted), "origin")
+    by_date = kept.unionByName(upserted).sortWithinPartitions("origin", DAY.id)
+    return draft.replace_labelled(table.name, by_date, "origin")
 
 
 def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None = None) -> DataFrame:
