@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tillhouse.llm import passages
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.suffix_array import suffix_array
+from tillhouse.operators.joins import lookup
 
 
 def assert_plain_result(found: list, length: int) -> None:
@@ -58,6 +60,29 @@ def test_parts_that_are_too_large_give_the_same_result(spark, as_if_large):
     assert_plain_result(remove_repeated_passages(docs, length=16, max_part_bytes=1500).collect(), 16)
 
 
+def test_a_common_passage_is_not_joined_byte_by_byte(spark, monkeypatch):
+    joined_rows = []
+
+    def counting(*arguments):
+        joined = lookup(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(passages, "lookup", counting)
+    # A refrain that is made up for the test, of another length in each text.
+    texts = [f"{prose(seed, 20)} {'Ba den ki. ' * (100 + seed)}{prose(seed + 500, 20)}" for seed in range(80)]
+    assert_plain_result(remove_repeated_passages(documents(spark, enumerate(texts)), 200, 30_000).collect(), 200)
+    assert 0 < max(joined_rows) < sum(map(len, texts)) / 50
+
+
+def test_strings_that_repeat_only_across_the_slices_of_a_part_are_removed(spark):
+    chance, common = random.Random(1), "0123456789abcdefghijklmnop"
+    edges = ["".join(chance.choices("uvwxyz", k=12)) for _ in range(600)]
+    texts = [f"{before}{common}{after}" for before, after in zip(edges[::2], edges[1::2])]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])])
+    assert_plain_result(remove_repeated_passages(docs, length=32, max_part_bytes=400).collect(), 32)
+
+
 def test_empty_tables_and_odd_lengths(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="positive"):
