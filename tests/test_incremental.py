@@ -19,7 +19,7 @@ from tillhouse.plans.normalise import REJECTED_SALES
 from tillhouse.plans.star import build_star
 from tillhouse.reports.model import NATURAL_KEYS, facts_with_keys
 from tillhouse.schemas import NORMALISED, STAGING, STAR
-from tillhouse.sources.inputs import read_normalised, read_table
+from tillhouse.sources.inputs import open_tables, read_normalised, read_table
 from tillhouse.sources.tables import LayerTables
 
 
@@ -91,6 +91,28 @@ def test_an_update_stops_each_delivery_at_the_first_layer_that_it_breaks(spark,
     assert warehouse.read("data_quality_log").count() == 6
 
 
+def test_an_update_merges_each_stored_table_in_one_pass(spark, tmp_path, warehouse, written_plans):
+    invoices = ("corrected", "refused", "untouched", "voided")
+    layers = dict(
+        sales_data=map(staged, invoices),
+        nds_sales=map(stored, (None, *invoices, *invoices)),
+        fact_sales=map(stored, invoices),
+    )
+    tables = open_tables(spark, write_extracts(tmp_path / "extracts", **DIMENSION_ROWS, **layers))
+    changes = dict(corrected=dict(total="5"), refused=dict(gender="g" * 11), voided=dict(is_void=True))
+    feed = frame(spark, "till_feed", [delivery(n, name, **changes[name]) for n, name in enumerate(changes)])
+    outcomes = update(warehouse, [feed], tables)
+    assert values(outcomes, *outcomes.columns) == [
+        ("corrected", "updated", "updated", "updated", 5, 5, 5),
+        ("refused", "rejected", "rejected", "rejected", 21, 42, 21),
+        ("voided", "removed", "removed", "removed", None, None, None),
+    ]
+    assert values(warehouse.read("nds_sales"), "invoice_id") == [None, "corrected", *sorted(invoices[1:3] * 2)]
+    for name in ("sales_data", "fact_sales"):
+        assert values(warehouse.read(name), "invoice_id") == ["corrected", "refused", "untouched"]
+    assert ["".join(written_plans).count(f"/{name}.parquet") for name in layers] == [1, 1, 1]
+
+
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir, warehouse):
     staging = read_table(spark, awkward_dir, STAGING.name)
     with warehouse.draft() as first:

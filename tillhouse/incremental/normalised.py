@@ -1,5 +1,6 @@
 """Incremental normalising: dimensions grow without being renumbered, and staged invoices are upserted."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.sizes import size_checked
 from tillhouse.plans import normalise
 from tillhouse.plans.dimensions import (
     MEMBER_KEY,
@@ -52,11 +54,13 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame, voided:
             partial(draft.replace, normalise.REJECTED_SALES, normalise.rejected_sales(staging)),
         ],
     )
-    return merged
+    return _with_origin(merged)
 
 
-def upsert_sales(draft: Draft, stored: LayerTables, sales: DataFrame, voided: DataFrame | None) -> DataFrame:
-    """Store a layer with sales that carry natural keys merged in; returns the stored sales with their `origin`.
+def upsert_sales(
+    draft: Draft, stored: LayerTables, sales: DataFrame, voided: DataFrame | None, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Store a layer with sales that carry natural keys merged in; returns the rows that `merge_rows` reads back.
 
     An invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included, unless
     their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling id
@@ -67,12 +71,28 @@ def upsert_sales(draft: Draft, stored: LayerTables, sales: DataFrame, voided: Da
     extended = _write_extended(draft, stored, new_members(members_in(sales), stored, greatest_used))
     one_id_per_key = {d: rows.groupBy(*d.natural_key).agg(F.min(d.id).alias(d.id)) for d, rows in extended.items()}
 
-    stored_invoices = stored.sales.select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
     incoming = attach_ids(sales, one_id_per_key).select(*table.columns)
-    upserted = incoming.join(stored_invoices, "invoice_id", "left").fillna({"origin": "inserted"})
-    kept = untouched(stored.sales, sales, voided).withColumn("origin", F.lit("kept"))
-    by_date = kept.unionByName(upserted).sortWithinPartitions("origin", DAY.id)
-    return draft.replace_labelled(table.name, by_date, "origin")
+    return merge_rows(draft, table.name, stored.sales, incoming, fates_of(sales, voided, rejected), [DAY.id])
+
+
+def fates_of(upserted: DataFrame, voided: DataFrame | None, rejected: DataFrame | None) -> DataFrame:
+    """Per invoice, the `fate` of its stored rows: "displaced" by an upsert or a void, or "spared" by a rejection."""
+    causes = ((upserted, True), (voided, True), (rejected, False))
+    named = union_all(rows.select("invoice_id", F.lit(goes).alias("goes")) for rows, goes in causes if rows is not None)
+    return named.groupBy("invoice_id").agg(F.when(F.max("goes"), "displaced").otherwise("spared").alias("fate"))
+
+
+def merge_rows(
+    draft: Draft, name: str, stored: DataFrame, incoming: DataFrame, fates: DataFrame, order: Sequence[str] = ()
+) -> DataFrame:
+    """Store a table of the incoming rows and the stored ones that are not displaced, in one pass over both.
+
+    Returns all of them as read back, the displaced too, with their `fate`: "new" if incoming, and "kept" unless
+    `fates` names one. Each fate has its own folder, so what changed can be read without the rest of the table.
+    """
+    old = lookup(stored, fates, ["invoice_id"], "left").fillna({"fate": "kept"})
+    rows = old.unionByName(incoming.withColumn("fate", F.lit("new"))).sortWithinPartitions("fate", *order)
+    return draft.replace_labelled(name, rows, "fate", left_out="displaced")
 
 
 def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None = None) -> DataFrame:
@@ -81,6 +101,13 @@ def untouched(sales: DataFrame, upserted: DataFrame, voided: DataFrame | None =
     return lookup(sales, touched, ["invoice_id"], "anti")
 
 
+def _with_origin(merged: DataFrame) -> DataFrame:
+    replaced = merged.where("fate = 'displaced'").select("invoice_id").distinct().withColumn("origin", F.lit("updated"))
+    upserted = merged.where("fate = 'new'").join(size_checked(replaced), "invoice_id", "left")
+    kept = merged.where("fate IN ('kept', 'spared')").withColumn("origin", F.lit("kept"))
+    return kept.unionByName(upserted.fillna({"origin": "inserted"})).drop("fate")
+
+
 def _write_extended(draft: Draft, stored: LayerTables, added: DataFrame) -> dict[Dimension, DataFrame]:
     def write(dimension: Dimension) -> DataFrame:
         old = stored.dimensions[dimension].withColumn("is_new", F.lit(False))

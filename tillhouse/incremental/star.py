@@ -36,7 +36,7 @@ def merge_into_star(draft: Draft, staging: DataFrame, voided: DataFrame | None =
             partial(draft.replace, REJECTED_SALES.name, earlier.unionByName(too_wide.to(REJECTED_SALES.schema))),
         ],
     )
-    validate_sales(draft, STAR, facts.where(F.col("origin") != "kept"))
+    validate_sales(draft, STAR, facts.where(F.col("fate") == "new"))
 
 
 def with_lasting_ids(draft: Draft, layer: Layer, sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Unlike the plain merges it holds every delivery to the widths and ranges that ea
 that fails a layer changes nothing there or further on, so the invoice keeps its last version that did fit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of, first_that_applies, names_where
 from tillhouse.incremental.deliveries import per_invoice, with_sale_moment
-from tillhouse.incremental.normalised import untouched, upsert_sales
+from tillhouse.incremental.normalised import fates_of, merge_rows, upsert_sales
 from tillhouse.incremental.staging import not_outranked, note_ranks, set_aside, set_aside_without_id
 from tillhouse.operators.constraints import enforce, exceeds, key_violations, width_objections
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.plans import normalise, quality
 from tillhouse.plans.dimensions import validate_sales
 from tillhouse.schemas import DELIVERED, MONEY, MONEY_SUM, NDS_SALES, NORMALISED, STAGED_NAMES, STAGING, STAR, Layer
+from tillhouse.session import temporary_settings
 from tillhouse.sources.scratch import materialise, scratch_scope
 from tillhouse.sources.tables import LayerTables, TableSource
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -27,8 +28,11 @@ from tillhouse.sources.warehouse import Draft, Warehouse
 UPDATE_OUTCOMES = "update_outcomes"
 REJECTED_UPDATES = "rejected_updates"
 
-# The layers in order, each with its sales table and the type in which its totals are reported.
-_LAYERS = {"staging": (STAGING, DELIVERED), "normalised": (NDS_SALES, MONEY_SUM), "star": (STAR.sales, MONEY)}
+# The layers in order, each with the type in which its totals are reported.
+_LAYERS = {"staging": DELIVERED, "normalised": MONEY_SUM, "star": MONEY}
+
+# The JVM only interprets a longer method, and Spark would put all the checks on a delivery into one.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def update(warehouse: Warehouse, feeds: Sequence[DataFrame], stored: TableSource | None = None) -> DataFrame:
@@ -40,10 +44,10 @@ def update(warehouse: Warehouse, feeds: Sequence[DataFrame], stored: TableSource
     """
     stored = stored or warehouse.snapshot()
     deliveries = union_all(feed.select(F.lit(-place).alias("precedence"), "*") for place, feed in enumerate(feeds))
-    with scratch_scope(), warehouse.draft() as draft:
+    with scratch_scope(), temporary_settings(warehouse.spark, _COMPILABLE_METHODS), warehouse.draft() as draft:
         latest = materialise(_judged(not_outranked(draft, per_invoice(deliveries).drop("precedence"))))
         rejected = latest.where(F.isnotnull("layer")).select(*feeds[0].columns, "layer", "reason")
-        side_by_side(
+        staged, *_ = side_by_side(
             draft.spark,
             [
                 partial(_update_staging, draft, stored.read(STAGING.name), latest),
@@ -52,10 +56,10 @@ def update(warehouse: Warehouse, feeds: Sequence[DataFrame], stored: TableSource
                 partial(set_aside_without_id, draft, deliveries.drop("precedence")),
             ],
         )
-        _update_layer(draft, stored, NORMALISED, latest.where(_passes("normalised")))
+        sales = _update_layer(draft, stored, NORMALISED, latest, _passes("normalised"))
         quality.log_checks(draft, draft.read(NDS_SALES.name), NDS_SALES.name)
-        _update_layer(draft, stored, STAR, latest.where(_passes("star")))
-        return draft.replace(UPDATE_OUTCOMES, _outcomes(stored, draft, latest))
+        facts = _update_layer(draft, stored, STAR, latest, _passes("star"))
+        return draft.replace(UPDATE_OUTCOMES, _outcomes(latest, dict(zip(_LAYERS, (staged, sales, facts)))))
 
 
 def _judged(latest: DataFrame) -> DataFrame:
@@ -75,37 +79,39 @@ def _passes(layer: str) -> Column:
     return F.isnull("layer") | F.col("layer").isin(later)
 
 
-def _update_staging(draft: Draft, staging: DataFrame, latest: DataFrame) -> None:
-    applied = latest.where(_passes("staging"))
-    delivered = applied.where(~F.col("is_void")).to(staging.schema).withColumn("is_new", F.lit(True))
-    kept = untouched(staging, applied).withColumn("is_new", F.lit(False))
-    written = draft.replace_labelled(STAGING.name, kept.unionByName(delivered), "is_new").where("is_new")
+def _update_staging(draft: Draft, staging: DataFrame, latest: DataFrame) -> DataFrame:
+    applied, rejected = latest.where(_passes("staging")), latest.where(~_passes("staging"))
+    delivered = applied.where(~F.col("is_void")).to(staging.schema)
+    merged = merge_rows(draft, STAGING.name, staging, delivered, fates_of(applied, None, rejected))
+    written = merged.where(F.col("fate") == "new")
     enforce(
         {
             f"primary key of {STAGING.name}": key_violations(written, ["invoice_id"]),
             f"widths of {STAGING.name}": written.where(exceeds(STAGING.widths)),
         }
     )
+    return merged
 
 
-def _update_layer(draft: Draft, stored: TableSource, layer: Layer, applied: DataFrame) -> None:
+def _update_layer(draft: Draft, stored: TableSource, layer: Layer, latest: DataFrame, passes: Column) -> DataFrame:
+    applied, rejected = latest.where(passes), latest.where(~passes)
     sales = normalise.in_normalised_terms(applied.where(~F.col("is_void")))
-    written = upsert_sales(draft, LayerTables(stored, layer), sales, applied.where("is_void"))
-    validate_sales(draft, layer, written.where(F.col("origin") != "kept"))
-
-
-def _outcomes(before: TableSource, after: TableSource, latest: DataFrame) -> DataFrame:
-    """All six versions of the layers meet the deliveries in one narrow shuffle."""
-    parts, outcomes, totals = [], [], []
-    for name, (table, total_type) in _LAYERS.items():
-        parts.append(before.read(table.name).select("invoice_id", F.lit(True).alias(f"was_in_{name}")))
-        parts.append(after.read(table.name).select("invoice_id", F.col("total").alias(f"{name}_total")))
-        is_void, was_there = F.col("is_void"), F.col(f"was_in_{name}")
-        cases = {"removed": is_void & was_there, "absent": is_void, "rejected": ~_passes(name), "updated": was_there}
+    merged = upsert_sales(draft, LayerTables(stored, layer), sales, applied.where("is_void"), rejected)
+    validate_sales(draft, layer, merged.where(F.col("fate") == "new"))
+    return merged
+
+
+def _outcomes(latest: DataFrame, merged: Mapping[str, DataFrame]) -> DataFrame:
+    """The deliveries meet the written rows of their own invoices in one narrow shuffle. No other rows are read."""
+    parts = [latest.select("invoice_id", "is_void", *[(~_passes(name)).alias(f"fails_{name}") for name in _LAYERS])]
+    outcomes, totals, is_gone = [], [], F.col("fate") == "displaced"
+    for name, total_type in _LAYERS.items():
+        figures = is_gone.alias(f"was_in_{name}"), F.when(~is_gone, F.col("total")).alias(f"{name}_total")
+        parts.append(merged[name].where(F.col("fate") != "kept").select("invoice_id", *figures))
+        is_void, was_there, fails = F.col("is_void"), F.col(f"was_in_{name}"), F.col(f"fails_{name}")
+        cases = {"removed": is_void & was_there, "absent": is_void, "rejected": fails, "updated": was_there}
         outcomes.append(first_that_applies(cases, "inserted").alias(f"{name}_outcome"))
         totals.append(F.col(f"{name}_total").try_cast(total_type))
     found = union_all(parts)
-    figures = [(F.sum if column.endswith("_total") else F.max)(column).alias(column) for column in found.columns[1:]]
-    invoices = latest.select("invoice_id", "is_void", "layer")
-    described = lookup(invoices, found.groupBy("invoice_id").agg(*figures), ["invoice_id"], "left")
-    return described.select("invoice_id", *outcomes, *totals)
+    summed = [(F.sum if column.endswith("_total") else F.max)(column).alias(column) for column in found.columns[1:]]
+    return found.groupBy("invoice_id").agg(*summed).select("invoice_id", *outcomes, *totals)

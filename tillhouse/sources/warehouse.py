@@ -95,10 +95,17 @@ class Draft(Snapshot):
         self._point(name, rows.schema, [folder])
         return written
 
-    def replace_labelled(self, name: str, rows: DataFrame, label: str) -> DataFrame:
-        """Make the rows the whole table. The column `label`, which has few values, is only in the returned scan."""
+    def replace_labelled(self, name: str, rows: DataFrame, label: str, left_out: str | None = None) -> DataFrame:
+        """Make the rows the whole table. The column `label`, which has few values, is only in the returned scan.
+
+        So are the rows whose label is `left_out`.
+        """
         self.drop(name)
-        return self.replace_partitions(name, rows, label)
+        written = self.replace_partitions(name, rows, label)
+        if left_out is not None:
+            folders = [folder for folder in self._entry(name)["folders"] if not folder.endswith(f"/{label}={left_out}")]
+            self._point(name, self.schema(name), folders)
+        return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is absent."""
