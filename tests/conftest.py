@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_extracts
 from tests.samples import AS_IF_LARGE, plan_of, write_extracts
@@ -71,3 +71,17 @@ def written_plans(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     return plans
+
+
+@pytest.fixture
+def sampled_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of all rows that are searched for hot keys during the test."""
+    frames = type(spark.range(0))
+    plans, sample = [], frames.sample
+
+    def noting(rows: DataFrame, *arguments, **options) -> DataFrame:
+        plans.append(plan_of(rows))
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frames, "sample", noting)
+    return plans

@@ -113,6 +113,54 @@ def test_an_update_merges_each_stored_table_in_one_pass(spark, tmp_path, warehou
     assert ["".join(written_plans).count(f"/{name}.parquet") for name in layers] == [1, 1, 1]
 
 
+def test_an_update_repeats_no_pass_over_its_deliveries(
+    spark, tmp_path, warehouse, as_if_large, written_plans, sampled_plans
+):
+    feed = [delivery(n, f"I{n}") for n in range(4)]
+    layers = dict(sales_data=[staged("I1")], nds_sales=[stored("I1")] * 4, fact_sales=[stored("I1")])
+    tables = open_tables(spark, write_extracts(tmp_path / "extracts", **DIMENSION_ROWS, **layers, till_feed=feed))
+    update(warehouse, [tables.read("till_feed")], tables)
+    merges = [plan for name in layers for plan in written_plans if f"/{name}.parquet" in plan]
+    assert [plan.count("/rows]") for plan in merges] == [2, 2, 2]
+    assert ["_salt" in plan for plan in merges] == [False, True, True]
+    assert sum("Expand" in plan for plan in written_plans) == 1
+    sampled = "".join(sampled_plans)
+    assert "Join" not in sampled
+    assert sampled.count("/rows]") == len(STAR.dimensions)
+    assert [sampled.count(f"/{name}.parquet") for name in layers] == [0, 1, 0]
+
+
+def test_an_update_adds_to_each_layer_only_the_members_of_its_own_sales(spark, tmp_path, warehouse):
+    feed = [
+        delivery(1, "good", payment_method=None),
+        delivery(2, "wide", branch="AB", product_line="Jam"),
+        delivery(3, "wide too", branch="AB"),
+        delivery(4, "nowhere", city=None, product_line="Oil"),
+        delivery(5, "voided", is_void=True, product_line="Rye"),
+        delivery(6, None, product_line="Salt"),
+        delivery(7, "", product_line=""),
+        delivery(8, "undecided", is_void=None, product_line="Nuts"),
+    ]
+    facts = map(stored, ("wide", "wide", "undecided"))
+    twice = dict(till_feed=feed * 2, sales_data=[staged("good")] * 2, fact_sales=facts)
+    tables = open_tables(spark, write_extracts(tmp_path / "extracts", **twice))
+    outcomes = update(warehouse, [tables.read("till_feed"), tables.read("till_backlog")], tables)
+    assert values(outcomes, *outcomes.columns) == [
+        ("", "inserted", "inserted", "inserted", 21, 21, 21),
+        ("good", "updated", "inserted", "inserted", 21, 21, 21),
+        ("nowhere", "inserted", "rejected", "rejected", 21, None, None),
+        ("undecided", "inserted", "inserted", "inserted", None, None, None),
+        ("voided", "absent", "absent", "absent", None, None, None),
+        ("wide", "inserted", "inserted", "rejected", 21, 21, 42),
+        ("wide too", "inserted", "inserted", "rejected", 21, 21, None),
+    ]
+    assert values(warehouse.read("fact_sales"), "invoice_id") == ["", "good", "undecided", "wide", "wide"]
+    assert values(warehouse.read("nds_products"), "product_id", "product_line") == [(1, ""), (2, "Jam"), (3, "Tea")]
+    assert values(warehouse.read("dim_product"), "product_id", "product_line") == [(2, ""), (3, "Tea")]
+    assert values(warehouse.read("nds_branches"), "branch_code") == ["A", "AB"]
+    assert values(warehouse.read("dim_branch"), "branch_code") == ["A"]
+
+
 def test_extending_dimensions_again_adds_nothing(spark, awkward_dir, warehouse):
     staging = read_table(spark, awkward_dir, STAGING.name)
     with warehouse.draft() as first:

@@ -1,15 +1,18 @@
 """Incremental normalising: dimensions grow without being renumbered, and staged invoices are upserted."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.sizes import size_checked
+from tillhouse.operators.skew import HotKeys, hot_keys_of, no_hot_keys
 from tillhouse.plans import normalise
 from tillhouse.plans.dimensions import (
     MEMBER_KEY,
@@ -21,13 +24,32 @@ from tillhouse.plans.dimensions import (
     members_of,
     number_members,
 )
-from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension
+from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, STAR, Dimension
 from tillhouse.sources.tables import LayerTables
 from tillhouse.sources.warehouse import Draft
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What is merged into a layer: `sales` that carry natural keys, and the `fates` of the invoices' stored rows.
+
+    The sales' `members` and `hot_keys` come along, so that a job on several layers has to find them only once.
+    """
+
+    sales: DataFrame
+    fates: DataFrame
+    members: DataFrame
+    hot_keys: HotKeys
+
+    @classmethod
+    def of(cls, sales: DataFrame, voided: DataFrame | None) -> Self:
+        """The changes that upsert the sales and remove the voided invoices."""
+        invoices = union_all(rows.select("invoice_id") for rows in (sales, voided) if rows is not None).distinct()
+        return cls(sales, fates_of(invoices, F.lit(True)), members_in(sales), hot_keys_of(sales))
+
+
 def new_members(offered: DataFrame, stored: LayerTables, reserved: DataFrame | None = None) -> DataFrame:
-    """The offered members that the stored dimensions lack, numbered on from each dimension's largest id.
+    """Of distinct offered members, those that the stored dimensions lack, numbered on from each one's largest id.
 
     `reserved` holds further ids (`dimension`, `member_id`) that new ones have to stay above.
     """
@@ -35,7 +57,7 @@ def new_members(offered: DataFrame, stored: LayerTables, reserved: DataFrame | N
     used = known if reserved is None else union_all([known, reserved])
     last_ids = dict(used.groupBy("dimension").agg(or_zero(F.max("member_id"))).collect())
     last_id = F.coalesce(*[F.when(F.col("dimension") == d.name, last_ids.get(d.name, 0)) for d in DIMENSIONS])
-    lacking = lookup(offered, known, MEMBER_KEY, "anti", nulls_match=True)
+    lacking = lookup(offered, known, MEMBER_KEY, "anti", nulls_match=True, hot_keys=no_hot_keys)
     return number_members(lacking).withColumn("member_id", F.col("member_id") + last_id)
 
 
@@ -50,47 +72,53 @@ def merge_staging(draft: Draft, stored: LayerTables, staging: DataFrame, voided:
     merged, _ = side_by_side(
         draft.spark,
         [
-            partial(upsert_sales, draft, stored, normalise.accepted_sales(staging), voided),
+            partial(upsert_sales, draft, stored, Changes.of(normalise.accepted_sales(staging), voided)),
             partial(draft.replace, normalise.REJECTED_SALES, normalise.rejected_sales(staging)),
         ],
     )
     return _with_origin(merged)
 
 
-def upsert_sales(
-    draft: Draft, stored: LayerTables, sales: DataFrame, voided: DataFrame | None, rejected: DataFrame | None = None
-) -> DataFrame:
-    """Store a layer with sales that carry natural keys merged in; returns the rows that `merge_rows` reads back.
+def upsert_sales(draft: Draft, stored: LayerTables, changes: Changes) -> DataFrame:
+    """Store a layer with the changes merged in; returns the rows that `merge_rows` reads back.
 
     An invoice replaces all stored rows of its id. Other stored rows stay as they are, faults included, unless
-    their invoice is among the `voided`. New members avoid the ids that stored sales use, so a dangling id
-    never comes to mean something. Each file is sorted by date id, so that a report on a month can skip the others.
+    their invoice is voided. New members avoid the ids that stored sales use, so a dangling id never comes to
+    mean something. Each file is sorted by date id, so that a report on a month can skip the others.
     """
     table = stored.layer.sales
     greatest_used = ids_in(stored.sales.agg(*[F.max(d.id).alias(d.id) for d in DIMENSIONS]))
-    extended = _write_extended(draft, stored, new_members(members_in(sales), stored, greatest_used))
+    extended = _write_extended(draft, stored, new_members(changes.members, stored, greatest_used))
     one_id_per_key = {d: rows.groupBy(*d.natural_key).agg(F.min(d.id).alias(d.id)) for d, rows in extended.items()}
 
-    incoming = attach_ids(sales, one_id_per_key).select(*table.columns)
-    return merge_rows(draft, table.name, stored.sales, incoming, fates_of(sales, voided, rejected), [DAY.id])
+    incoming = attach_ids(changes.sales, one_id_per_key, changes.hot_keys).select(*table.columns)
+    # Normalised sales may hold null and repeated invoice ids, which the star never admits.
+    is_keyed = stored.layer is STAR
+    return merge_rows(draft, table.name, stored.sales, incoming, changes.fates, [DAY.id], is_keyed)
 
 
-def fates_of(upserted: DataFrame, voided: DataFrame | None, rejected: DataFrame | None) -> DataFrame:
-    """Per invoice, the `fate` of its stored rows: "displaced" by an upsert or a void, or "spared" by a rejection."""
-    causes = ((upserted, True), (voided, True), (rejected, False))
-    named = union_all(rows.select("invoice_id", F.lit(goes).alias("goes")) for rows, goes in causes if rows is not None)
-    return named.groupBy("invoice_id").agg(F.when(F.max("goes"), "displaced").otherwise("spared").alias("fate"))
+def fates_of(invoices: DataFrame, is_applied: Column) -> DataFrame:
+    """Of invoices listed once each, the `fate` of their stored rows: "displaced" by a change, or else "spared"."""
+    return invoices.select("invoice_id", F.when(is_applied, "displaced").otherwise("spared").alias("fate"))
 
 
 def merge_rows(
-    draft: Draft, name: str, stored: DataFrame, incoming: DataFrame, fates: DataFrame, order: Sequence[str] = ()
+    draft: Draft,
+    name: str,
+    stored: DataFrame,
+    incoming: DataFrame,
+    fates: DataFrame,
+    order: Sequence[str] = (),
+    is_keyed: bool = False,
 ) -> DataFrame:
     """Store a table of the incoming rows and the stored ones that are not displaced, in one pass over both.
 
     Returns all of them as read back, the displaced too, with their `fate`: "new" if incoming, and "kept" unless
     `fates` names one. Each fate has its own folder, so what changed can be read without the rest of the table.
+    A table that `is_keyed` by invoice is not searched for hot ids; the result is the same either way.
     """
-    old = lookup(stored, fates, ["invoice_id"], "left").fillna({"fate": "kept"})
+    hot_keys = no_hot_keys if is_keyed else None
+    old = lookup(stored, fates, ["invoice_id"], "left", hot_keys=hot_keys).fillna({"fate": "kept"})
     rows = old.unionByName(incoming.withColumn("fate", F.lit("new"))).sortWithinPartitions("fate", *order)
     return draft.replace_labelled(name, rows, "fate", left_out="displaced")
 

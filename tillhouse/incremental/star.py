@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import names_where
-from tillhouse.incremental.normalised import new_members, untouched, upsert_sales
+from tillhouse.incremental.normalised import Changes, new_members, untouched, upsert_sales
 from tillhouse.operators.constraints import exceeds, width_objections
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
@@ -32,7 +32,7 @@ def merge_into_star(draft: Draft, staging: DataFrame, voided: DataFrame | None =
     facts, _ = side_by_side(
         draft.spark,
         [
-            partial(upsert_sales, draft, LayerTables(draft, STAR), accepted.where(~is_too_wide), removed),
+            partial(upsert_sales, draft, LayerTables(draft, STAR), Changes.of(accepted.where(~is_too_wide), removed)),
             partial(draft.replace, REJECTED_SALES.name, earlier.unionByName(too_wide.to(REJECTED_SALES.schema))),
         ],
     )

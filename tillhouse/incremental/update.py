@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of, first_that_applies, names_where
 from tillhouse.incremental.deliveries import per_invoice, with_sale_moment
-from tillhouse.incremental.normalised import fates_of, merge_rows, upsert_sales
+from tillhouse.incremental.normalised import Changes, fates_of, merge_rows, upsert_sales
 from tillhouse.incremental.staging import not_outranked, note_ranks, set_aside, set_aside_without_id
 from tillhouse.operators.constraints import enforce, exceeds, key_violations, width_objections
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.skew import hot_keys_of
 from tillhouse.plans import normalise, quality
-from tillhouse.plans.dimensions import validate_sales
+from tillhouse.plans.dimensions import MEMBER_KEY, members_in, validate_sales
 from tillhouse.schemas import DELIVERED, MONEY, MONEY_SUM, NDS_SALES, NORMALISED, STAGED_NAMES, STAGING, STAR, Layer
 from tillhouse.session import temporary_settings
 from tillhouse.sources.scratch import materialise, scratch_scope
@@ -56,9 +57,10 @@ def update(warehouse: Warehouse, feeds: Sequence[DataFrame], stored: TableSource
                 partial(set_aside_without_id, draft, deliveries.drop("precedence")),
             ],
         )
-        sales = _update_layer(draft, stored, NORMALISED, latest, _passes("normalised"))
+        changes = _changes_by_layer(latest)
+        sales = _update_layer(draft, stored, NORMALISED, changes["normalised"])
         quality.log_checks(draft, draft.read(NDS_SALES.name), NDS_SALES.name)
-        facts = _update_layer(draft, stored, STAR, latest, _passes("star"))
+        facts = _update_layer(draft, stored, STAR, changes["star"])
         return draft.replace(UPDATE_OUTCOMES, _outcomes(latest, dict(zip(_LAYERS, (staged, sales, facts)))))
 
 
@@ -80,9 +82,8 @@ def _passes(layer: str) -> Column:
 
 
 def _update_staging(draft: Draft, staging: DataFrame, latest: DataFrame) -> DataFrame:
-    applied, rejected = latest.where(_passes("staging")), latest.where(~_passes("staging"))
-    delivered = applied.where(~F.col("is_void")).to(staging.schema)
-    merged = merge_rows(draft, STAGING.name, staging, delivered, fates_of(applied, None, rejected))
+    delivered = latest.where(_passes("staging") & ~F.col("is_void")).to(staging.schema)
+    merged = merge_rows(draft, STAGING.name, staging, delivered, fates_of(latest, _passes("staging")), is_keyed=True)
     written = merged.where(F.col("fate") == "new")
     enforce(
         {
@@ -93,10 +94,22 @@ def _update_staging(draft: Draft, staging: DataFrame, latest: DataFrame) -> Data
     return merged
 
 
-def _update_layer(draft: Draft, stored: TableSource, layer: Layer, latest: DataFrame, passes: Column) -> DataFrame:
-    applied, rejected = latest.where(passes), latest.where(~passes)
-    sales = normalise.in_normalised_terms(applied.where(~F.col("is_void")))
-    merged = upsert_sales(draft, LayerTables(stored, layer), sales, applied.where("is_void"), rejected)
+def _changes_by_layer(latest: DataFrame) -> dict[str, Changes]:
+    """The star's sales are among the normalised ones, so one search for members and hot keys serves both layers."""
+    passes = {name: _passes(name) for name in ("normalised", "star")}
+    sales = normalise.in_normalised_terms(latest.where(passes["normalised"] & ~F.col("is_void")))
+    members = materialise(members_in(sales, *[F.bool_or(fits).alias(name) for name, fits in passes.items()]))
+    hot_keys = hot_keys_of(sales)
+    # A delivery that is neither a sale nor a void displaces nothing here.
+    decided = latest.where(F.isnotnull("is_void"))
+    return {
+        name: Changes(sales.where(fits), fates_of(decided, fits), members.where(name).select(*MEMBER_KEY), hot_keys)
+        for name, fits in passes.items()
+    }
+
+
+def _update_layer(draft: Draft, stored: TableSource, layer: Layer, changes: Changes) -> DataFrame:
+    merged = upsert_sales(draft, LayerTables(stored, layer), changes)
     validate_sales(draft, layer, merged.where(F.col("fate") == "new"))
     return merged
 

@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of
 from tillhouse.operators.sizes import is_small, never_broadcast
-from tillhouse.operators.skew import hot_key_test
+from tillhouse.operators.skew import HotKeys, hot_key_test
 from tillhouse.session import shuffle_partitions
 
 _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table`. `how` is inner or left, for a table with few rows per key, or semi or anti.
 
     A small table is broadcast. If instead the rows are few, their distinct keys are broadcast to thin out the
     table before it is shuffled. Otherwise both sides are shuffled, with the rows of hot keys salted over all
     partitions and their table rows repeated. No filter is pushed below the salting, so filter both sides first.
+
+    Finding the hot keys takes a pass over the rows, unless the caller knows a cheaper source of `hot_keys`.
     """
     if how in ("semi", "anti"):
         table = table.select(*on).distinct()
@@ -30,7 +37,7 @@ def lookup(
     if is_small(rows):
         thinned = join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
         return join(rows, never_broadcast(thinned), on, how, nulls_match)
-    is_hot = hot_key_test(rows, on)
+    is_hot = hot_key_test(rows, on) if hot_keys is None else hot_keys(tuple(on))
     if is_hot is not None:
         salts = shuffle_partitions(rows.sparkSession)
         # Salting by input partition also spreads exact copies, and a retried task salts the same way.

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 
+# Gives, for the columns of a key, the condition that holds for its hot values, or None.
+HotKeys = Callable[[tuple[str, ...]], Column | None]
+
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys of `rows`; None if there are none.
@@ -32,3 +36,12 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     hot = [fingerprint for fingerprint, count in counts.items() if count >= threshold]
     typed_key = [F.col(column).try_cast(rows.schema[column].dataType) for column in key]
     return F.xxhash64(*typed_key).isin(hot) if hot else None
+
+
+def hot_keys_of(origin: DataFrame) -> HotKeys:
+    """The hot keys of all rows that stem from `origin`. A key is sampled once, when it is first asked for."""
+    return cache(partial(hot_key_test, origin))
+
+
+def no_hot_keys(_key: Sequence[str]) -> None:
+    """The hot keys of rows that hold each key once, which takes no sample to tell."""

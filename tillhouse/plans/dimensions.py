@@ -16,6 +16,7 @@ from tillhouse.operators.constraints import ConstraintViolation, dangling_ids, e
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.quality import count_offences, tally
 from tillhouse.schemas import DAY, DIMENSIONS, NORMALISED, Dimension, Layer
 from tillhouse.sources.tables import LayerTables, TableSource
@@ -25,10 +26,11 @@ MEMBER_ID = ("dimension", "member_id")
 MEMBER_KEY = ("dimension", *KEY_COLUMNS)
 
 
-def members_in(sales: DataFrame) -> DataFrame:
-    """The distinct members named by sales that carry all natural keys."""
+def members_in(sales: DataFrame, *figures: Column) -> DataFrame:
+    """The distinct members named by sales that carry all natural keys, with any aggregates over their sales."""
     dimension = first_that_applies({d.name: F.grouping(d.natural_key[0]) == 0 for d in DIMENSIONS})
-    return sales.groupingSets([d.natural_key for d in DIMENSIONS], *KEY_COLUMNS).agg(dimension.alias("dimension"))
+    members = sales.groupingSets([d.natural_key for d in DIMENSIONS], *KEY_COLUMNS)
+    return members.agg(dimension.alias("dimension"), *figures)
 
 
 def members_of(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -58,10 +60,13 @@ def dimension_rows(members: DataFrame, dimension: Dimension, *keep: str) -> Data
     return rows.select(*NORMALISED.dimensions[dimension].columns, *keep)
 
 
-def attach_ids(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def attach_ids(
+    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Look up the ids of sales by natural key, in dimensions that hold each key once."""
     for dimension, rows in dimensions.items():
-        sales = lookup(sales, rows.select(dimension.id, *dimension.natural_key), dimension.natural_key)
+        ids = rows.select(dimension.id, *dimension.natural_key)
+        sales = lookup(sales, ids, dimension.natural_key, hot_keys=hot_keys)
     return sales
 
 
