unload_sales_files: settle doubtful records without rereading the rest

Symptom: Unloading 1.5 million sales read 15.1 million rows.
Evidence: The event log shows six full scans of the stored records, five of them only to find the 95,003 that are unsound or share an invoice id. Copies were collapsed twice, and three dimension joins ran a second time just to sample product ids.
Fix: Plain and doubtful records go into separate folders in one unsorted write, so later steps read only the side they need, and copies are collapsed once. Hot keys are sampled from the stored sales, which meet the products before the other dimensions widen them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1075 -> 962 s, shuffle 4.11 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 2.95 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4946 -> 4607 s, shuffle 30.63 -> 29.07 GB, spill 0.00 -> 0.00 GB, read 31.29 -> 18.03 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 303 -> 270 MB; with hot keys, at 1 GB of input CPU 968 -> 965 s, shuffle 4.03 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.94 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -13,7 +13,9 @@ from tillhouse.functions.dates import hour_of_day, month_start
 from tillhouse.functions.records import all_well_formed, any_missing, typed
 from tillhouse.operators.copies import collapse_copies, flag_repeats_in_one_pass
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import hot_keys_of
 from tillhouse.schemas import DIMENSIONS, RECORD_FIELDS
+from tillhouse.session import temporary_settings
 from tillhouse.sources.exports import read_lines, write_records
 from tillhouse.sources.scratch import materialise, scratch_scope
 from tillhouse.sources.tables import LayerTables
@@ -23,6 +25,9 @@ LEFT_OUT_SALES = "unload_left_out_sales"
 
 _CURRENT_UNLOAD = "current_unload"
 
+# Below this limit of open files, a task fills two folders without sorting its rows. Each buffers half a row group.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3", "parquet.block.size": str(64 << 20)}
+
 
 def unload(draft: Draft, stored: LayerTables) -> None:
     """Write the sales as exports, one per month, in place of an earlier unload. `unloaded_folder` tells where.
@@ -32,17 +37,16 @@ def unload(draft: Draft, stored: LayerTables) -> None:
     """
     folder = f"unloads/{draft.version}-{uuid.uuid4().hex[:12]}"
     with scratch_scope():
-        records = materialise(flag_repeats_in_one_pass(_records(stored), "invoice_id", stored.sales))
-        sound, may_repeat = records.where(F.isnull("reason")), F.col("may_repeat")
-        repeated = sound.where(may_repeat).select(*RECORD_FIELDS)
-        invoices = collapse_copies(repeated, "invoice_id")
+        plain, doubtful = _stored_apart(flag_repeats_in_one_pass(_records(stored), "invoice_id", stored.sales))
+        repeated = doubtful.where(F.isnull("reason")).select(*RECORD_FIELDS)
+        invoices = materialise(collapse_copies(repeated, "invoice_id"))
         agreed = invoices.where(~F.col("is_conflict")).select(*RECORD_FIELDS)
-        written = sound.where(~may_repeat).select(*RECORD_FIELDS).union(agreed)
+        written = plain.select(*RECORD_FIELDS).union(agreed)
         name = F.concat(F.lit("sales-"), F.substring(typed("sale_date").cast("string"), 1, 7), F.lit(".csv"))
         write_records(written, name, f"{draft.location}/{folder}")
 
         conflicting = lookup(repeated, invoices.where("is_conflict"), ["invoice_id"], "semi")
-        unsound = records.where(F.isnotnull("reason")).drop("may_repeat")
+        unsound = doubtful.where(F.isnotnull("reason")).select(*RECORD_FIELDS, "reason")
         draft.replace(LEFT_OUT_SALES, unsound.union(conflicting.withColumn("reason", F.lit("conflicting_invoice"))))
     draft.notes[_CURRENT_UNLOAD] = folder
 
@@ -58,12 +62,21 @@ def unloaded_lines(source: Snapshot) -> DataFrame:
     return lines.select("invoice_id", month_start(typed("sale_date")).alias("month_start"), "line_text")
 
 
+def _stored_apart(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records with an invoice id of their own, and the few others. Reading either skips the rest."""
+    is_plain = F.isnull("reason") & ~F.col("may_repeat")
+    with temporary_settings(records.sparkSession, _TWO_OPEN_FILES):
+        stored = materialise(records.select(*RECORD_FIELDS, "reason", is_plain.alias("is_plain")), by="is_plain")
+    return stored.where("is_plain"), stored.where(~F.col("is_plain"))
+
+
 def _records(stored: LayerTables) -> DataFrame:
     """Every sale as 17 text fields, with the `reason` for which it cannot be written, if there is one."""
-    sales = stored.sales
-    for dimension in DIMENSIONS:
+    sales, hot_keys = stored.sales, hot_keys_of(stored.sales)
+    # Products come first: only they can outgrow a broadcast, and the sales are narrowest before any join.
+    for dimension in reversed(DIMENSIONS):
         members = stored.dimension(dimension).withColumn(f"has_{dimension.name}", F.lit(True))
-        sales = lookup(sales, members, [dimension.id], "left")
+        sales = lookup(sales, members, [dimension.id], "left", hot_keys=hot_keys)
     spelt = {
         "branch": F.col("branch_code"),
         "sale_date": F.concat_ws("/", *[part("full_date").cast("string") for part in (F.month, F.day, F.year)]),

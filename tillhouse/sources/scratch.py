@@ -41,15 +41,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialise(rows: DataFrame, session: SparkSession | None = None, by: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return its scan, in their own session by default.
 
     This cuts the lineage in a way that survives lost executors, fixes values that a recomputation
-    could change, and gives the optimiser the true size of the result.
+    could change, and gives the optimiser the true size of the result. Each value of the column `by`
+    gets its own folder, so that a filter on it reads no other rows.
     """
     spark = session or rows.sparkSession
     location = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(location)
 
 
