@@ -125,3 +125,10 @@ def test_after_the_load_only_validation_shuffles_good_invoices(warehouse, tmp_pa
     written_plans.clear()
     rebuild(warehouse, exports)
     assert written_plans and "hashpartitioning(invoice_id" not in "".join(written_plans)
+
+
+def test_no_join_is_run_just_to_find_hot_keys(warehouse, tmp_path, as_if_large, sampled_plans):
+    exports = write_exports(tmp_path / "exports", {"a.csv": [record("I1"), record("I2")]})
+    rebuild(warehouse, exports, all_or_nothing=True)
+    assert sampled_plans and "Join" not in "".join(sampled_plans)
+    assert values(warehouse.read("fact_sales"), "invoice_id") == ["I1", "I2"]

@@ -14,6 +14,7 @@ from tillhouse.functions.conditions import all_present, any_of, names_where
 from tillhouse.operators.constraints import enforce, exceeds, key_violations, width_objections
 from tillhouse.operators.parallel import side_by_side
 from tillhouse.operators.sizes import gathered
+from tillhouse.operators.skew import hot_keys_of
 from tillhouse.plans.dimensions import (
     KEY_COLUMNS,
     attach_ids,
@@ -56,7 +57,9 @@ def write_dimensions(draft: Draft, staging: DataFrame) -> None:
 def write_sales(draft: Draft, staging: DataFrame) -> dict[str, int]:
     """Replace the sales table, with ids from the draft's dimensions, and validate it; returns its quality counts."""
     dimensions = LayerTables(draft, NORMALISED).dimensions
-    sales = attach_ids(accepted_sales(staging), dimensions).select(*NDS_SALES.columns)
+    # A sample of all staged rows reads only the key, where one of the accepted rows would check every column.
+    hot_keys = hot_keys_of(in_normalised_terms(staging))
+    sales = attach_ids(accepted_sales(staging), dimensions, hot_keys).select(*NDS_SALES.columns)
     side_by_side(
         draft.spark,
         [

@@ -15,6 +15,7 @@ from tillhouse.functions.conditions import all_present, any_of, names_where
 from tillhouse.operators.copies import collapse_copies, flag_repeats_in_one_pass
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.parallel import side_by_side
+from tillhouse.operators.skew import hot_keys_of
 from tillhouse.plans.dimensions import (
     MEMBER_KEY,
     dimension_rows,
@@ -93,9 +94,10 @@ def _rekey(draft: Draft, translated: DataFrame) -> None:
 
 
 def _with_star_ids(source: TableSource, sales: DataFrame) -> DataFrame:
+    hot_keys = hot_keys_of(sales)
     for dimension in DIMENSIONS:
         key_map = source.read(_KEY_MAPS[dimension.name]).toDF(dimension.id, _STAR_IDS[dimension.id])
-        sales = lookup(sales, key_map, [dimension.id], "left")
+        sales = lookup(sales, key_map, [dimension.id], "left", hot_keys=hot_keys)
     return sales
 
 
